@@ -38,13 +38,11 @@ def parse_time(text: str, fractions: bool = False) -> str:
     """
     fraction = r"(?:\.\d{1,9})?" if fractions else ""
     pattern = rf"{_DATE}(?:[ T]{_CLOCK}:[0-5]\d{fraction}(?:Z|[+-]{_CLOCK})?)?"
-    sign = f"substr({text}, -6, 1)"
-    minutes = f"try_cast(substr({text}, -5, 2) AS INT) * 60 + try_cast(substr({text}, -2) AS INT)"
-    minutes_ahead = (
-        f"CASE WHEN length({text}) < 25 THEN 0 "
-        f"WHEN {sign} = '+' THEN {minutes} WHEN {sign} = '-' THEN -({minutes}) ELSE 0 END"
-    )
-    utc = f"try_cast({text} AS TIMESTAMP_NTZ) - INTERVAL 1 MINUTE * {minutes_ahead}"
+    has_offset = f"length({text}) >= 25 AND substr({text}, -6, 1) IN ('+', '-')"
+    local = f"try_cast(left({text}, length({text}) - 6) AS TIMESTAMP_NTZ)"
+    shifted = f"{local} - try_cast(right({text}, 6) AS INTERVAL HOUR TO MINUTE)"
+    in_calendar = f"if(year({shifted}) BETWEEN 1 AND 9999, {shifted}, NULL)"
+    utc = f"if({has_offset}, {in_calendar}, try_cast({text} AS TIMESTAMP_NTZ))"
     return _if_matches(text, pattern, utc)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from jobtriage.functions.sql import literal
@@ -30,8 +29,9 @@ def joined(first: str, second: str, separator: str) -> str:
 
 
 def mentions_any(text: str, words: Sequence[str]) -> str:
-    """True where the text holds one of the words, in any case and even inside another word."""
-    if not words:
-        return "false"
-    pattern = "|".join(re.escape(word.lower()) for word in words)
-    return f"(lower({text}) RLIKE {literal(pattern)})"
+    """True where the text holds one of the words, in any case and even inside another word.
+
+    Spark lowers the text once for all the words, and searching for each beats one regular expression.
+    """
+    found = (f"contains(lower({text}), {literal(word.lower())})" for word in words)
+    return f"({' OR '.join(found) or 'false'})"

@@ -6,30 +6,27 @@ a shuffle. The four kinds of children share one layout, so that one aggregate ha
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from jobtriage.functions import documents
-from jobtriage.functions.keys import ENTITY_KEY, JOB_KEY
-from jobtriage.functions.sql import aliased
-from jobtriage.functions.text import joined, lower_text, mentions_any
-from jobtriage.operators.revisions import (
-    REVISION,
-    Tables,
-    entity_key,
-    flagged,
-    latest_on_days,
-    latest_revision,
-    loaded_between,
-)
+from jobtriage.functions.keys import JOB_KEY
+from jobtriage.functions.sql import aliased, array_of
+from jobtriage.functions.text import clean_text, joined, lower_text, mentions_any
+from jobtriage.operators.joins import join_in_shards
+from jobtriage.operators.revisions import REVISION, Tables, entity_key, flagged, loaded_between
 from jobtriage.operators.tables import stack
 from jobtriage.policy import DEFAULT_POLICY, Policy
 from jobtriage.sources.schemas import APPOINTMENT, ESTIMATE, INVOICE, JOB, MONEY, QUOTE, TIME
+from jobtriage.vocabulary import KNOWN_JOB_STATUSES
 
-LEAD_SOURCE = "lower(coalesce(lead_source, 'unknown'))"
+CLEAN_STATUS = clean_text("status")
+
+# The status also travels as a number. A query that needs no other text then has fixed-width rows,
+# which Spark reduces by hashing instead of sorting. This turns the number back into text.
+KNOWN_STATUS = f"{array_of(['other', *KNOWN_JOB_STATUSES])}[status_code]"
 
 # The layout of all children, with the value of a fact for the kinds that it does not apply to.
 _NO_FACTS = {
@@ -37,7 +34,7 @@ _NO_FACTS = {
     "sent_ts": f"CAST(NULL AS {TIME})",
     "open_since": f"CAST(NULL AS {TIME})",
     "visit_ts": f"CAST(NULL AS {TIME})",
-    "is_demo": "false",
+    "marks_demo": "false",
     "is_draft": "false",
     "is_sent": "false",
     "was_sent": "false",
@@ -55,7 +52,7 @@ CHILD_FACTS = {
         "total": "total",
         "sent_ts": f"if({documents.QUOTE_WAS_SENT}, issued_timestamp, NULL)",
         "open_since": documents.QUOTE_OPEN_SINCE,
-        "is_demo": "job_is_demo IS TRUE",
+        "marks_demo": "job_is_demo IS TRUE",
         "is_draft": documents.QUOTE_IS_DRAFT,
         "is_sent": documents.QUOTE_IS_SENT,
         "was_sent": documents.QUOTE_WAS_SENT,
@@ -75,11 +72,11 @@ CHILD_FACTS = {
     },
     APPOINTMENT: {
         "visit_ts": "start_date",
-        "is_demo": "job_is_demo IS TRUE",
+        "marks_demo": "job_is_demo IS TRUE",
         "is_completed": f"contains({lower_text('last_appt_event_type')}, 'completed')",
     },
     ESTIMATE: {
-        "is_demo": "job_is_demo IS TRUE",
+        "marks_demo": "job_is_demo IS TRUE",
     },
 }
 
@@ -94,7 +91,9 @@ def job_facts(jobs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     facts = {
         "status": "status",
         "job_title": "job_title",
-        "lead_source": LEAD_SOURCE,
+        "lead_source": "lower(coalesce(lead_source, 'unknown'))",
+        "status_code": f"array_position({array_of(KNOWN_JOB_STATUSES)}, {CLEAN_STATUS})",
+        "status_is_padded": f"{CLEAN_STATUS} != {lower_text('status')}",
         "job_created_timestamp": "job_created_timestamp",
         "last_job_event_ts": "last_job_event_ts",
         "has_customer": "customer_id IS NOT NULL",
@@ -133,28 +132,33 @@ def _log_columns(rows: DataFrame) -> list[str]:
 
 @dataclass(frozen=True)
 class JobBook:
-    """The facts of jobs and of their children, with one row for each entity."""
+    """The facts of jobs and of their children. Of several rows of an entity the highest counts."""
 
     jobs: DataFrame
     children: DataFrame
     policy: Policy = DEFAULT_POLICY
 
     @classmethod
-    def current(cls, tables: Tables, policy: Policy = DEFAULT_POLICY) -> JobBook:
-        """Each entity at the revision that the warehouse marks as its latest."""
-        return cls.latest({entity: flagged(rows) for entity, rows in tables.items()}, policy)
+    def of(cls, tables: Tables, policy: Policy = DEFAULT_POLICY) -> JobBook:
+        """The book of all rows, whatever the latest-state flag says."""
+        return cls(job_facts(tables[JOB], policy), child_facts(tables), policy)
 
     @classmethod
-    def latest(cls, tables: Tables, policy: Policy = DEFAULT_POLICY) -> JobBook:
-        """Each entity at its highest revision, marked or not."""
-        jobs = latest_revision(job_facts(tables[JOB], policy), JOB_KEY)
-        return cls(jobs, latest_revision(child_facts(tables), ENTITY_KEY), policy)
+    def current(cls, tables: Tables, policy: Policy = DEFAULT_POLICY) -> JobBook:
+        """The book of the rows that the warehouse flags as latest."""
+        return cls.of({entity: flagged(rows) for entity, rows in tables.items()}, policy)
 
     @classmethod
-    def known_on(
-        cls, logs: Tables, days: Sequence[date], policy: Policy = DEFAULT_POLICY
-    ) -> JobBook:
-        """Each entity as it was known when each `as_of_date` began, from one scan of the logs."""
-        known = {entity: loaded_between(log, None, max(days)) for entity, log in logs.items()}
-        jobs = latest_on_days(job_facts(known[JOB], policy), JOB_KEY, days)
-        return cls(jobs, latest_on_days(child_facts(known), ENTITY_KEY, days), policy)
+    def known_on(cls, logs: Tables, day: date, policy: Policy = DEFAULT_POLICY) -> JobBook:
+        """The book of the rows that had been loaded when a date began."""
+        known = {entity: loaded_between(log, None, day) for entity, log in logs.items()}
+        return cls.of(known, policy)
+
+    def with_accounts(self, accounts: DataFrame) -> JobBook:
+        """Give each job the columns of its account, which are null for an account without a row.
+
+        This is the only join on another key than the job's. Doing it while job rows are narrow
+        keeps the wide job state from ever being shuffled.
+        """
+        spread = "xxhash64(job_id, spark_partition_id())"
+        return replace(self, jobs=join_in_shards(self.jobs, accounts, ["account_id"], "left", spread))

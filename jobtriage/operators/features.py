@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from jobtriage.functions.keys import JOB_KEY
 from jobtriage.functions.sql import aliased, first_match, flag, literal, one_of
 from jobtriage.operators.engagement import category_counts
-from jobtriage.operators.joins import join_in_shards
 from jobtriage.operators.tables import constant_table
 from jobtriage.vocabulary import JOB_CANCELLED
 
@@ -76,11 +75,11 @@ LIFECYCLE = {
 
 BEHAVIOUR = {
     **_flags("has_emergency_language", "status_indicates_done"),
-    "status_is_cancelled": flag(one_of("status_lower", JOB_CANCELLED)),
-    "status_is_new": flag("status_lower = 'new'"),
-    "status_is_quoted": flag("status_lower = 'quoted'"),
-    "status_is_confirmed": flag("status_lower = 'confirmed'"),
-    "status_mismatch": flag("status_lower = 'new' AND has_engagement"),
+    "status_is_cancelled": flag(one_of("exact_status", JOB_CANCELLED)),
+    "status_is_new": flag("exact_status = 'new'"),
+    "status_is_quoted": flag("exact_status = 'quoted'"),
+    "status_is_confirmed": flag("exact_status = 'confirmed'"),
+    "status_mismatch": flag("exact_status = 'new' AND has_engagement"),
     **_flags("has_future_appointment"),
     "work_done_no_invoice": flag("status_indicates_done AND NOT has_invoice"),
     **_flags("approved_no_next_step", "estimate_no_quote"),
@@ -136,13 +135,6 @@ def select_features(state: DataFrame, names: Sequence[str]) -> DataFrame:
     return state.selectExpr(*JOB_KEY, *aliased({name: DEFINITIONS.get(name, name) for name in names}))
 
 
-def attach_engagement(
-    jobs: DataFrame, engagement: DataFrame, sized_by: DataFrame | None = None
-) -> DataFrame:
-    """Copy each account's engagement onto its jobs. It is null for an account without events."""
-    return join_in_shards(jobs, engagement, ["account_id"], "left", "xxhash64(job_id)", sized_by)
-
-
 def fit_medians(features: DataFrame, names: Sequence[str]) -> dict[str, float]:
     """The exact medians of those features that can be missing and have a value somewhere.
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from jobtriage.functions.dates import days_between, midnight
 from jobtriage.functions.keys import ENTITY_KEY, JOB_KEY
 from jobtriage.functions.sql import aliased, columns, literal, money
-from jobtriage.functions.text import clean_text
 from jobtriage.operators.exposure import EXPOSURE_TOTALS, amounts_at_risk
+from jobtriage.operators.facts import CLEAN_STATUS
 from jobtriage.operators.revisions import AS_OF_DATE, REVISION, latest_revision, loaded_between
 from jobtriage.operators.rules import VERDICT_COLUMNS
 
@@ -31,7 +31,7 @@ def status_spells(
         *JOB_KEY,
         REVISION,
         f"floor({REVISION} / {revisions_per_block}) AS block",
-        f"{clean_text('status')} AS status_clean",
+        f"{CLEAN_STATUS} AS status_clean",
         "last_job_event_ts AS entered_ts",
     ).distinct()
     spells = _join_runs_across_blocks(_runs_within_blocks(revisions))

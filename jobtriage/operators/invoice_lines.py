@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from jobtriage.functions.parsing import csv_fields, parse_flag, parse_id, parse_money, parse_time
 from jobtriage.functions.sql import aliased, columns, first_match, money
+from jobtriage.operators.tables import filter_computed
 from jobtriage.sources.schemas import INVOICE, MONEY, TIME
 
 _PARSERS = {
@@ -35,19 +36,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         name: _PARSERS[data_type](f"get(fields, {index})")
         for index, (name, data_type) in enumerate(INVOICE.columns.items())
     }
-    # Behind a generator, a later filter cannot copy the splitting into each use of a field.
-    split = lines.selectExpr("*", f"explode_outer(array({csv_fields('line_text')})) AS fields")
+    split = lines.selectExpr("*", f"{csv_fields('line_text')} AS fields")
     return split.selectExpr(*lines.columns, f"{_OUTCOME} AS outcome", *aliased(typed))
 
 
 def accepted_invoices(parsed: DataFrame) -> DataFrame:
     """The typed invoice of every accepted line."""
-    return parsed.where("outcome = 'accepted'").selectExpr("line_id", *INVOICE.columns)
+    return filter_computed(parsed, "outcome = 'accepted'").selectExpr("line_id", *INVOICE.columns)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """Every rejected line, unchanged and with its reason."""
-    return parsed.where(_IS_REJECTED).selectExpr(
+    return filter_computed(parsed, _IS_REJECTED).selectExpr(
         "line_id", "file_name", "outcome AS reason", "line_text"
     )
 

@@ -53,9 +53,8 @@ def join_in_shards(
 
     dealt = sharded(rows, f"int(pmod({spread_by}, coalesce(_shards, 1))) AS _shard")
     copied = sharded(lookup, "explode(sequence(0, coalesce(_shards, 1) - 1)) AS _shard")
-    return dealt.join(copied, [*keys, "_shard"], how).selectExpr(
-        *rows.columns, *(name for name in lookup.columns if name not in keys)
-    )
+    joined = dealt.join(copied, [*keys, "_shard"], how).drop("_shard")
+    return joined.selectExpr(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
 def cohort_filter(

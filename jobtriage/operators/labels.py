@@ -22,15 +22,6 @@ DEFAULT_TEST_SHARE = 0.3
 ClassSizes = Mapping[int, int]
 
 
-def distinct_labels(labels: DataFrame) -> DataFrame:
-    """One row for each job, with its `target` code. Text off the scale has a null target."""
-    return (
-        labels.groupBy(*JOB_KEY)
-        .agg(*columns({"v1_category": "max(v1_category)"}))
-        .selectExpr("*", f"{category_code('v1_category')} AS target")
-    )
-
-
 def usable_labels(labels: DataFrame) -> DataFrame:
     """One row for each job whose label is exactly one of the four categories."""
     return (
@@ -41,9 +32,16 @@ def usable_labels(labels: DataFrame) -> DataFrame:
     )
 
 
-def labelled_only(jobs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The jobs that have a usable label, with `v1_category` and `target`."""
-    return jobs.join(usable_labels(labels), list(JOB_KEY))
+def attach_labels(jobs: DataFrame, labels: DataFrame, how: str) -> DataFrame:
+    """Join jobs to their usable label: `v1_category` and `target`."""
+    return jobs.join(usable_labels(labels), list(JOB_KEY), how)
+
+
+def attach_stored_labels(jobs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Give every job its `v1_category` as it is stored. Text off the scale has a null `target`."""
+    stored = labels.groupBy(*JOB_KEY).agg(*columns({"v1_category": "max(v1_category)"}))
+    coded = stored.selectExpr("*", f"{category_code('v1_category')} AS target")
+    return jobs.join(coded, list(JOB_KEY), "left")
 
 
 def class_balance(labels: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from jobtriage.functions.categories import category_code
 from jobtriage.functions.keys import JOB_KEY
 from jobtriage.functions.sql import columns, literal, money, one_of, ratio
 from jobtriage.operators.ordering import rank_rows
-from jobtriage.operators.tables import tabulate
+from jobtriage.operators.tables import filter_computed, tabulate
 from jobtriage.vocabulary import ACTIONABLE_CATEGORIES, CATEGORIES, COLD, FOLLOW_UP, URGENT
 
 _MOST_URGENT_FIRST = CATEGORIES[::-1]
@@ -60,14 +60,14 @@ def compare_with_labels(scored: DataFrame) -> DataFrame:
 
 def disagreements(scored: DataFrame) -> DataFrame:
     """Labelled jobs predicted otherwise. `steps_apart` is positive if the model is more alarmed."""
-    return scored.selectExpr(
+    return filter_computed(scored, "v1_category != predicted_category").selectExpr(
         *JOB_KEY,
         "v1_category",
         "predicted_category",
         f"{category_code('predicted_category')} - target AS steps_apart",
         "confidence",
         "money_at_risk",
-    ).where("steps_apart != 0")
+    )
 
 
 def summarize_accounts(scored: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def summarize_accounts(scored: DataFrame) -> DataFrame:
 
 def rank_urgent_jobs(actions: DataFrame) -> DataFrame:
     """All jobs predicted urgent, ranked by money at risk overall and within their account."""
-    urgent = actions.where(_predicted(URGENT)).selectExpr(
+    urgent = filter_computed(actions, _predicted(URGENT)).selectExpr(
         *JOB_KEY, "money_at_risk", "confidence", "next_action_type"
     )
     order = [F.desc("money_at_risk"), *JOB_KEY]

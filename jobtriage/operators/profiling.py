@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from jobtriage.functions.dates import STALENESS_BUCKETS, staleness_bucket
 from jobtriage.functions.sql import array_of, columns, literal, money, ratio
 from jobtriage.operators.engagement import activity_histogram, count_by_category
+from jobtriage.operators.facts import CLEAN_STATUS
 from jobtriage.operators.features import LIFECYCLE
 from jobtriage.operators.labels import class_balance
 from jobtriage.operators.ordering import describe_exactly
@@ -92,8 +93,9 @@ def funnel_by_source_and_month(state: DataFrame) -> DataFrame:
 
 def cross_status_with_stage(state: DataFrame) -> DataFrame:
     """Jobs by declared status and proven stage, with their share of the status."""
+    stage = LIFECYCLE["lifecycle_stage"]
     return (
-        state.selectExpr("status_clean", f"{LIFECYCLE['lifecycle_stage']} AS lifecycle_stage")
+        state.selectExpr(f"{CLEAN_STATUS} AS status_clean", f"{stage} AS lifecycle_stage")
         .groupBy("status_clean", "lifecycle_stage")
         .agg(*columns({"jobs": "count(*)"}))
         .selectExpr("*", "jobs / sum(jobs) OVER (PARTITION BY status_clean) AS share")

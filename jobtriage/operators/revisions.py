@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BooleanType, StructField
 
 from jobtriage.functions.dates import midnight
 from jobtriage.functions.keys import ENTITY_KEY, text_key
@@ -42,18 +43,25 @@ def latest_revision(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     Rows of one revision are copies, so each column can be picked on its own. That lets Spark drop
     unused columns at the scan, and use a hash aggregate when no text is left.
     """
-    names = rows.columns
-    if REVISION not in names:
+    if REVISION not in rows.columns:
         return rows
-    picks = {name: f"max_by({name}, {REVISION})" for name in names if name not in keys}
-    picks[REVISION] = f"max({REVISION})"
-    return rows.groupBy(*keys).agg(*columns(picks)).selectExpr(*names)
+    picks = {field.name: _latest_value(field) for field in rows.schema if field.name not in keys}
+    return rows.groupBy(*keys).agg(*columns(picks)).selectExpr(*rows.columns)
 
 
-def latest_on_days(log: DataFrame, keys: Sequence[str], days: Sequence[date]) -> DataFrame:
-    """For each `as_of_date`, the highest revision of each key loaded before that date began."""
-    seen_on = log.selectExpr("*", f"explode({array_of(days)}) AS {AS_OF_DATE}")
-    return latest_revision(seen_on.where(f"date(loaded_ts) < {AS_OF_DATE}"), [AS_OF_DATE, *keys])
+def _latest_value(field: StructField) -> str:
+    if field.name == REVISION:
+        return f"max({REVISION})"
+    if field.dataType == BooleanType() and not field.nullable:
+        # One number in the shuffle, where `max_by` needs the value and its revision.
+        return f"max(if({field.name}, {REVISION}, NULL)) <=> max({REVISION})"
+    return f"max_by({field.name}, {REVISION})"
+
+
+def seen_on_days(log: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Each row once for every `as_of_date` among the days that began after it was loaded."""
+    copies = log.selectExpr("*", f"explode({array_of(days)}) AS {AS_OF_DATE}")
+    return copies.where(f"date(loaded_ts) < {AS_OF_DATE}")
 
 
 def current_rows(rows: DataFrame, entity: Entity) -> DataFrame:

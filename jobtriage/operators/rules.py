@@ -45,7 +45,7 @@ class Rule(NamedTuple):
 # Jobs that triage leaves alone whatever else holds. These rules come first.
 EXCLUSIONS = (
     Rule(NO_ACTION, "Demo or test job", "is_demo"),
-    Rule(NO_ACTION, "Job cancelled", one_of("status_clean", JOB_CANCELLED)),
+    Rule(NO_ACTION, "Job cancelled", one_of("known_status", JOB_CANCELLED)),
     Rule(
         NO_ACTION,
         "Fully paid",
@@ -58,7 +58,7 @@ def triage_rules(policy: Policy = DEFAULT_POLICY) -> dict[int, Rule]:
     """The rules by number, in the order in which they are tried."""
 
     def still_open(*also_closed: str) -> str:
-        return f"NOT {one_of('status_clean', JOB_CLOSED + also_closed)}"
+        return f"NOT {one_of('known_status', JOB_CLOSED + also_closed)}"
 
     quiet = f"idle_days BETWEEN {policy.quiet_days[0]} AND {policy.quiet_days[1]}"
     recent = f"age_days < {policy.emergency_days}"
@@ -77,7 +77,7 @@ def triage_rules(policy: Policy = DEFAULT_POLICY) -> dict[int, Rule]:
             "Overdue invoice, work status unclear": f"has_overdue_invoice AND {quiet}",
             "Draft quote never sent": "draft_quote_unsent",
             "Quote sent {waiting_days}d ago, no response": "waiting_days IS NOT NULL",
-            "Confirmed, no appointment": "status_clean = 'confirmed' AND NOT has_appointment",
+            "Confirmed, no appointment": "known_status = 'confirmed' AND NOT has_appointment",
             "Draft invoice not sent": "draft_invoice_unsent",
             "Active job quiet {idle_days}d": (
                 f"has_engagement AND {quiet} AND {still_open('invoiced', 'paid')}"

@@ -14,11 +14,10 @@ from pyspark.sql import DataFrame
 
 from jobtriage import vocabulary
 from jobtriage.functions.dates import days_since, staleness_bucket
-from jobtriage.functions.keys import JOB_KEY, text_key
+from jobtriage.functions.keys import ENTITY_KEY, JOB_KEY, text_key
 from jobtriage.functions.sql import aliased, columns, first_match, literal, money, one_of
-from jobtriage.functions.text import clean_text, lower_text
-from jobtriage.operators.facts import JobBook
-from jobtriage.operators.revisions import AS_OF_DATE
+from jobtriage.operators.facts import KNOWN_STATUS, JobBook
+from jobtriage.operators.revisions import AS_OF_DATE, latest_revision, seen_on_days
 from jobtriage.policy import Policy
 from jobtriage.sources.schemas import CHILDREN
 
@@ -27,7 +26,7 @@ _INVOICE = "entity_type = 'invoice'"
 
 # Whether any child meets a condition.
 _ANY_CHILD = {
-    "has_demo_child": "is_demo",
+    "has_demo_child": "marks_demo",
     "has_draft_quote": f"is_draft AND {_QUOTE}",
     "has_sent_quote": f"is_sent AND {_QUOTE}",
     "has_ever_sent_quote": "was_sent",
@@ -43,28 +42,36 @@ _ANY_CHILD = {
 
 def build_job_state(book: JobBook, as_of: date) -> DataFrame:
     """The state of every job when the as-of date begins. Children without a job are ignored."""
-    return _job_state(book, JOB_KEY, literal(as_of))
+    return _job_state(book, literal(as_of), scope=())
 
 
-def build_job_state_by_day(book: JobBook) -> DataFrame:
-    """The state of every job on each `as_of_date` of a book from `JobBook.known_on`."""
-    return _job_state(book, (AS_OF_DATE, *JOB_KEY), AS_OF_DATE)
+def build_job_state_by_day(book: JobBook, days: Sequence[date]) -> DataFrame:
+    """The state of every job as it was known on each `as_of_date`, from one scan of the logs."""
+    by_day = JobBook(seen_on_days(book.jobs, days), seen_on_days(book.children, days), book.policy)
+    return _job_state(by_day, AS_OF_DATE, scope=(AS_OF_DATE,))
 
 
 def latest_events(book: JobBook) -> DataFrame:
     """A row for each job and for each kind of child that it has, with the `last_event_ts`."""
-    own = book.jobs.selectExpr(*JOB_KEY, "'job' AS entity_type", "last_job_event_ts AS last_event_ts")
-    children = book.children.groupBy(*JOB_KEY, "entity_type").agg(
-        *columns({"last_event_ts": "max(last_event_ts)"})
+    jobs = latest_revision(book.jobs, JOB_KEY).selectExpr(
+        *JOB_KEY, "'job' AS entity_type", "last_job_event_ts AS last_event_ts"
     )
-    return own.unionByName(children.join(book.jobs, list(JOB_KEY), "left_semi"))
+    children = (
+        latest_revision(book.children, ENTITY_KEY)
+        .groupBy(*JOB_KEY, "entity_type")
+        .agg(*columns({"last_event_ts": "max(last_event_ts)"}))
+    )
+    return jobs.unionByName(children.join(jobs, list(JOB_KEY), "left_semi"))
 
 
-def _job_state(book: JobBook, keys: Sequence[str], as_of: str) -> DataFrame:
+def _job_state(book: JobBook, as_of: str, scope: Sequence[str]) -> DataFrame:
+    keys = [*scope, *JOB_KEY]
+    jobs = latest_revision(book.jobs, keys)
     counts, amounts, extremes = _child_aggregates(book.policy)
     flags = {name: f"bool_or({condition})" for name, condition in _ANY_CHILD.items()}
     rollup = (
-        book.children.selectExpr("*", f"{days_since('open_since', as_of)} AS open_days")
+        latest_revision(book.children, [*scope, *ENTITY_KEY])
+        .selectExpr("*", f"{days_since('open_since', as_of)} AS open_days")
         .groupBy(*keys)
         .agg(*columns(counts | flags | amounts | extremes))
     )
@@ -74,8 +81,8 @@ def _job_state(book: JobBook, keys: Sequence[str], as_of: str) -> DataFrame:
         **{name: money(name) for name in amounts},
     }
     return (
-        book.jobs.join(rollup, list(keys), "left")
-        .selectExpr(*book.jobs.columns, *extremes, *aliased(without_children))
+        jobs.join(rollup, keys, "left")
+        .selectExpr(*jobs.columns, *extremes, *aliased(without_children))
         .selectExpr("*", *aliased(_measures(as_of)))
         .selectExpr("*", *aliased(_signals(book.policy)))
     )
@@ -120,9 +127,9 @@ def _measures(as_of: str) -> dict[str, str]:
     last_activity = "greatest(last_job_event_ts, last_child_event_ts)"
     return {
         "job_key": text_key("job_id"),
-        # The rule ladder forgives a padded status. `work_done` and the features do not.
-        "status_clean": clean_text("status"),
-        "status_lower": lower_text("status"),
+        # The rules forgive white space around a status. `work_done` and the features do not.
+        "known_status": KNOWN_STATUS,
+        "exact_status": f"if(status_is_padded, 'other', {KNOWN_STATUS})",
         **{f"has_{kind.name}": f"{kind.name}_count > 0" for kind in CHILDREN},
         "has_engagement": "total_entity_count > 0",
         "has_future_appointment": f"(date(last_visit_ts) > {as_of}) IS TRUE",
@@ -138,8 +145,8 @@ def _measures(as_of: str) -> dict[str, str]:
 
 
 def _signals(policy: Policy) -> dict[str, str]:
-    declared_done = one_of("status_lower", vocabulary.JOB_WORK_DONE)
-    not_started = one_of("status_lower", vocabulary.JOB_NOT_STARTED)
+    declared_done = one_of("exact_status", vocabulary.JOB_WORK_DONE)
+    not_started = one_of("exact_status", vocabulary.JOB_NOT_STARTED)
     work_done = [
         (f"{declared_done} OR has_completed_appointment", "'yes'"),
         (f"{not_started} AND NOT has_appointment", "'no'"),

@@ -17,6 +17,20 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def filter_computed(rows: DataFrame, condition: str) -> DataFrame:
+    """Filter on a condition that is costly to compute, after computing it once.
+
+    Spark pushes a plain filter down by copying into it the definition of every column that it
+    names, and a filter evaluates each copy anew. It cannot be pushed through a generator.
+    """
+    return (
+        rows.selectExpr("*", f"{condition} AS _holds")
+        .selectExpr("*", "explode(array(_holds)) AS _kept")
+        .where("_kept")
+        .drop("_holds", "_kept")
+    )
+
+
 def constant_table(spark: SparkSession, rows: Sequence[Sequence], schema: Schema) -> DataFrame:
     """A small table of Python values. Unlike `createDataFrame` it needs no Python worker."""
     values = ", ".join(f"({', '.join(map(literal, row))})" for row in rows or [[None] * len(schema)])

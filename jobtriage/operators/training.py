@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import PCA, VectorSlicer
+from pyspark.ml.feature import PCA, ElementwiseProduct, VectorSlicer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtriage.functions.sql import array_of, literal
@@ -19,6 +20,7 @@ from jobtriage.operators.features import FeatureEncoder, model_input
 from jobtriage.operators.labels import ClassSizes, class_sizes, class_weight
 from jobtriage.operators.scoring import INTERCEPT, Scorecard, score
 from jobtriage.operators.tables import constant_table
+from jobtriage.sources.storage import materialize
 from jobtriage.vocabulary import CATEGORIES, WEIGHT_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -26,12 +28,16 @@ log = logging.getLogger(__name__)
 # The inverse strength of the L2 penalty.
 DEFAULT_C = 1.0
 MAX_ITERATIONS = 1000
+# With fewer jobs than this, starting a task in every solver step costs more than its work.
+MIN_JOBS_PER_TASK = 12_000
 
 _WEIGHTS_SCHEMA = dict.fromkeys(WEIGHT_COLUMNS, "double")
 
 
-def _vector(expressions: Sequence[str]) -> Column:
-    return array_to_vector(F.expr(f"array({', '.join(expressions)})"))
+def examples_of(matrix: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The encoded jobs that have a `target`, with their features as one vector of `inputs`."""
+    inputs = array_to_vector(F.expr(f"array({', '.join(map(model_input, names))})"))
+    return materialize(matrix.where("target IS NOT NULL").select("target", inputs.alias("inputs")))
 
 
 @dataclass(frozen=True)
@@ -42,16 +48,14 @@ class Scaler:
     deviations: Mapping[str, float]
 
     @classmethod
-    def fit(cls, matrix: DataFrame, names: Sequence[str]) -> Scaler:
+    def fit(cls, examples: DataFrame, names: Sequence[str]) -> Scaler:
         """Measure all features in one pass. MLlib's own scaler would use the sample deviation."""
-        if matrix.isEmpty():
+        if examples.isEmpty():
             return cls(dict.fromkeys(names, 0.0), dict.fromkeys(names, 0.0))
-        summarizer = Summarizer.metrics("count", "mean", "variance", "min", "max")
-        summary = summarizer.summary(_vector([model_input(name) for name in names]))
-        count, *vectors = matrix.select(summary).first()[0]
-        means, variances, lowest, highest = (vector.toArray() for vector in vectors)
-        deviations = np.where(lowest < highest, np.sqrt(variances * (count - 1) / count), 0.0)
-        return cls(dict(zip(names, means.tolist())), dict(zip(names, deviations.tolist())))
+        summary = Summarizer.metrics("count", "mean", "variance").summary(F.col("inputs"))
+        count, means, variances = examples.select(summary).first()[0]
+        deviations = np.sqrt(variances.toArray() * (count - 1) / count)
+        return cls(dict(zip(names, means.toArray().tolist())), dict(zip(names, deviations.tolist())))
 
     def divisor(self, name: str) -> float:
         """What a centred feature is divided by. A constant one is left as it is."""
@@ -122,27 +126,25 @@ class CategoryModel:
 
 
 def train(matrix: DataFrame, encoder: FeatureEncoder, c: float = DEFAULT_C) -> CategoryModel:
-    """Fit the model to those encoded jobs that have a `target`. They should be materialised.
+    """Fit the model to those encoded jobs that have a `target`.
 
     It minimises the class-weighted log loss times `c`, plus half the squared coefficients. A class
     that does not occur is never predicted. With no labels at all, every class is equally likely.
     """
-    labelled = matrix.where("target IS NOT NULL")
-    sizes = class_sizes(labelled)
-    scaler = Scaler.fit(labelled, encoder.names)
-    varying = [name for name in encoder.names if scaler.deviations[name]]
+    names = encoder.names
+    examples = examples_of(matrix, names)
+    sizes, scaler = class_sizes(examples), Scaler.fit(examples, names)
     categories = [CATEGORIES[code] for code in sizes] or CATEGORIES
-    coefficients = {name: dict.fromkeys((INTERCEPT, *encoder.names), 0.0) for name in categories}
-    if len(sizes) > 1 and varying:
-        solution = _solve(labelled, [scaler.scaled(name) for name in varying], sizes, c)
-        for category, weights in zip(categories, solution.tolist()):
-            coefficients[category].update(zip((INTERCEPT, *varying), weights))
+    if len(sizes) > 1 and any(scaler.deviations.values()):
+        solution = _solve(examples, scaler, sizes, c)
     else:
-        log.warning("nothing to learn from %d classes and %d features", len(sizes), len(varying))
-    return CategoryModel(encoder, scaler, coefficients)
+        log.warning("the labelled jobs differ too little to learn from: class sizes %s", sizes)
+        solution = np.zeros((len(categories), 1 + len(names)))
+    coefficients = (dict(zip((INTERCEPT, *names), weights)) for weights in solution.tolist())
+    return CategoryModel(encoder, scaler, dict(zip(categories, coefficients)))
 
 
-def _solve(labelled: DataFrame, inputs: Sequence[str], sizes: ClassSizes, c: float) -> np.ndarray:
+def _solve(examples: DataFrame, scaler: Scaler, sizes: ClassSizes, c: float) -> np.ndarray:
     """The intercept and the coefficients of each class in `sizes`, one class in each row.
 
     Every solver step is a pass over all jobs, and overlapping features make it take many. So the
@@ -150,16 +152,19 @@ def _solve(labelled: DataFrame, inputs: Sequence[str], sizes: ClassSizes, c: flo
     the penalty, hence not the optimum, but it is reached in about a quarter of the passes.
     """
     jobs = sum(sizes.values())
-    examples = labelled.select(
-        F.expr(f"array_position({array_of(sizes)}, target) - 1 AS label"),
-        F.expr(f"{class_weight(sizes)} AS weight"),
-        _vector(inputs).alias("scaled"),
-    )
-    rotation = PCA(k=len(inputs), inputCol="scaled", outputCol="rotated").fit(examples)
+    factors = np.array([1 / spread if spread else 0.0 for spread in scaler.deviations.values()])
+    scaling = ElementwiseProduct(scalingVec=factors, inputCol="inputs", outputCol="scaled")
+    scaled = scaling.transform(examples)
+    rotation = PCA(k=len(factors), inputCol="scaled", outputCol="rotated").fit(scaled)
     # Some features are sums of others. Along such flat axes the penalty alone sets the weight to 0.
-    variances = rotation.explainedVariance.toArray() * len(inputs)
+    variances = rotation.explainedVariance.toArray() * np.count_nonzero(factors)
     axes = np.flatnonzero(variances > max(1e-3 / (c * jobs), 1e-12)).tolist()
     slicer = VectorSlicer(inputCol="rotated", outputCol="features", indices=axes)
+    rotated = slicer.transform(rotation.transform(scaled)).selectExpr(
+        f"array_position({array_of(sizes)}, target) - 1 AS label",
+        f"{class_weight(sizes)} AS weight",
+        "features",
+    )
     regression = LogisticRegression(
         family="multinomial",
         weightCol="weight",
@@ -167,7 +172,10 @@ def _solve(labelled: DataFrame, inputs: Sequence[str], sizes: ClassSizes, c: flo
         regParam=1 / (c * jobs),
         standardization=False,
         maxIter=MAX_ITERATIONS,
-    ).fit(slicer.transform(rotation.transform(examples)))
+    ).fit(materialize(rotated).coalesce(math.ceil(jobs / MIN_JOBS_PER_TASK)))
+
     slopes = regression.coefficientMatrix.toArray() @ rotation.pc.toArray()[:, axes].T
-    intercepts = regression.interceptVector.toArray()
+    slopes[:, factors == 0] = 0.0
+    centre = factors * list(scaler.means.values())
+    intercepts = regression.interceptVector.toArray() + slopes @ centre
     return np.column_stack([intercepts - intercepts.mean(), slopes])

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtriage.operators import engagement
-from jobtriage.operators.labels import labelled_only
+from jobtriage.operators.labels import attach_labels
 from jobtriage.plans.inputs import load, load_current, load_labels
 from jobtriage.policy import DEFAULT_AS_OF
 from jobtriage.sources.catalog import Source
@@ -53,5 +53,5 @@ def approx_active_accounts(spark: SparkSession, source: Source) -> DataFrame:
 
 def engagement_vs_cold_share(spark: SparkSession, source: Source) -> DataFrame:
     """Whether accounts that use the product more have fewer cold jobs."""
-    labelled = labelled_only(load_current(spark, source, JOB), load_labels(spark, source))
+    labelled = attach_labels(load_current(spark, source, JOB), load_labels(spark, source), "inner")
     return engagement.cold_share_by_band(labelled, load(spark, source, EVENTS))

@@ -11,17 +11,22 @@ from jobtriage.functions.keys import JOB_KEY
 from jobtriage.functions.sql import aliased, flag
 from jobtriage.operators import features
 from jobtriage.operators.correlation import correlate_strongest, rank_by_target_correlation
+from jobtriage.operators.engagement import measure_engagement
 from jobtriage.operators.features import MODEL_FEATURES, FeatureEncoder, select_features
+from jobtriage.operators.joins import join_in_shards
+from jobtriage.operators.labels import attach_stored_labels
+from jobtriage.operators.revisions import flagged
 from jobtriage.plans.inputs import (
     checked_sources,
-    load_current,
+    load,
+    load_engaged_state,
+    load_entities,
+    load_labels,
     load_state,
-    with_engagement,
-    with_labels,
 )
 from jobtriage.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
 from jobtriage.sources.catalog import Source
-from jobtriage.sources.schemas import ESTIMATE, INVOICE, JOB, QUOTE
+from jobtriage.sources.schemas import ESTIMATE, EVENTS, INVOICE, JOB, QUOTE
 from jobtriage.sources.storage import Folder, Output, materialize
 
 FEATURES = "features"
@@ -35,10 +40,11 @@ def load_features(
     spark: SparkSession, source: Source, as_of: date, policy: Policy, names: Sequence[str]
 ) -> tuple[DataFrame, FeatureEncoder]:
     """Every job's label and unencoded features, materialised, and an encoder fitted on them all."""
-    state = with_labels(load_state(spark, source, as_of, policy), source)
+    state = load_engaged_state(spark, source, as_of, policy)
+    labelled = attach_stored_labels(state, load_labels(spark, source))
     inputs = FeatureEncoder.inputs(names)
     kept = ["job_key", "status", *inputs, "sent_quote_amount", "v1_category", "target"]
-    unencoded = materialize(select_features(with_engagement(state, source, as_of), kept))
+    unencoded = materialize(select_features(labelled, kept))
     return unencoded, FeatureEncoder.fit(unencoded, names)
 
 
@@ -164,8 +170,10 @@ def job_engagement_features(
     spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """The front-end engagement of each job's account, all 0 for an account without events."""
-    jobs = load_current(spark, source, JOB).selectExpr(*JOB_KEY)
-    return select_features(with_engagement(jobs, source, as_of), features.ENGAGEMENT)
+    rows = flagged(load_entities(spark, source, [JOB])[JOB]).selectExpr(*JOB_KEY)
+    accounts = measure_engagement(load(spark, source, EVENTS), as_of)
+    jobs = join_in_shards(rows.distinct(), accounts, ["account_id"], "left", "xxhash64(job_id)", rows)
+    return select_features(jobs, features.ENGAGEMENT)
 
 
 def target_correlation(

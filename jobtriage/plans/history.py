@@ -54,7 +54,7 @@ def backfill_labels(
     logs: Tables, days: Sequence[date], path: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Store and return the rule labels of some dates. Other stored dates are left as they are."""
-    state = build_job_state_by_day(JobBook.known_on(logs, days, policy))
+    state = build_job_state_by_day(JobBook.known_on(logs, max(days), policy), days)
     labels = apply_rules(state, policy).selectExpr(*LABEL_COLUMNS, AS_OF_DATE)
     writer = labels.write.partitionBy(AS_OF_DATE).option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite")
@@ -84,8 +84,7 @@ def refresh_labels(
 
     Every job is judged again, because a job can change its category or reason by ageing alone.
     """
-    known = {entity: loaded_between(log, None, day) for entity, log in logs.items()}
-    state = build_job_state(JobBook.latest(known, policy), day)
+    state = build_job_state(JobBook.known_on(logs, day, policy), day)
     labels = apply_rules(state, policy).selectExpr(*JOB_KEY, *VERDICT_COLUMNS)
     version = day.toordinal()
     if table.exists(before=version):

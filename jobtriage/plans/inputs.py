@@ -7,12 +7,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobtriage.functions.keys import JOB_KEY
 from jobtriage.operators.engagement import measure_engagement
 from jobtriage.operators.facts import JobBook
-from jobtriage.operators.features import attach_engagement
-from jobtriage.operators.labels import distinct_labels
-from jobtriage.operators.revisions import Tables, current_rows, flagged
+from jobtriage.operators.revisions import Tables, current_rows
 from jobtriage.operators.state import build_job_state
 from jobtriage.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
 from jobtriage.sources.catalog import Source, Sources
@@ -60,16 +57,13 @@ def load_state(
     return build_job_state(JobBook.current(tables, policy), as_of)
 
 
-def with_labels(jobs: DataFrame, source: Source) -> DataFrame:
-    """Add `v1_category` and `target`, null for a job without a label."""
-    return jobs.join(distinct_labels(load_labels(jobs.sparkSession, source)), list(JOB_KEY), "left")
-
-
-def with_engagement(jobs: DataFrame, source: Source, as_of: date) -> DataFrame:
-    """Add the engagement of each job's account."""
-    spark = jobs.sparkSession
+def load_engaged_state(
+    spark: SparkSession, source: Source, as_of: date, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """The state of every current job together with the engagement of its account."""
+    book = JobBook.current(load_entities(spark, source), policy)
     engagement = measure_engagement(load(spark, source, EVENTS), as_of)
-    return attach_engagement(jobs, engagement, flagged(load_entities(spark, source, [JOB])[JOB]))
+    return build_job_state(book.with_accounts(engagement), as_of)
 
 
 def checked_sources(spark: SparkSession, source: Source, labels: bool = False) -> Sources:

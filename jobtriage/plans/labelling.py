@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from jobtriage.functions.keys import JOB_KEY
 from jobtriage.functions.sql import one_of
 from jobtriage.operators import rules
+from jobtriage.operators.facts import CLEAN_STATUS
+from jobtriage.operators.tables import filter_computed
 from jobtriage.plans.inputs import load_state
 from jobtriage.plans.state import ghost_leads
 from jobtriage.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
@@ -22,9 +24,9 @@ def rule_signals(
     spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """What the rules read of each job: status, age, idle days, work done, trial and engagement."""
-    return load_state(spark, source, as_of, policy).selectExpr(
-        *JOB_KEY, "status_clean", "age_days", "idle_days", "work_done", "is_demo", "has_engagement"
-    )
+    signals = ("age_days", "idle_days", "work_done", "is_demo", "has_engagement")
+    state = load_state(spark, source, as_of, policy)
+    return state.selectExpr(*JOB_KEY, f"{CLEAN_STATUS} AS status_clean", *signals)
 
 
 def open_quote_ages(
@@ -54,7 +56,7 @@ def rule_labels(
 
 
 def _decided_by(labels: DataFrame, numbers: Iterable[int]) -> DataFrame:
-    return labels.where(one_of("rule_number", numbers)).selectExpr(
+    return filter_computed(labels, one_of("rule_number", numbers)).selectExpr(
         *JOB_KEY, "rule_number", "v1_reasoning AS reason", "v1_money_at_risk AS money_at_risk"
     )
 

@@ -13,9 +13,9 @@ from jobtriage.operators import labels, metrics
 from jobtriage.operators.actions import ACTION_INPUTS
 from jobtriage.operators.features import MODEL_FEATURES, FeatureEncoder, select_features
 from jobtriage.operators.labels import DEFAULT_NOISE_RATE, DEFAULT_TEST_SHARE
-from jobtriage.operators.training import DEFAULT_C, CategoryModel, Scaler, train
+from jobtriage.operators.training import DEFAULT_C, CategoryModel, Scaler, examples_of, train
 from jobtriage.plans.features import FEATURE_LIST, FEATURES, load_features, write_features
-from jobtriage.plans.inputs import load_labels, load_state, with_engagement
+from jobtriage.plans.inputs import load_engaged_state, load_labels
 from jobtriage.policy import DEFAULT_AS_OF, DEFAULT_POLICY, DEFAULT_SEED, Policy
 from jobtriage.sources.catalog import Source
 from jobtriage.sources.storage import Folder, Output, materialize
@@ -89,7 +89,7 @@ def standard_scale(
     """Every job's features in standard units, by the mean and deviation of the labelled jobs."""
     unencoded, encoder = load_features(spark, source, as_of, policy, MODEL_FEATURES)
     matrix = encoder.encode(unencoded)
-    scaler = Scaler.fit(matrix.where("target IS NOT NULL"), encoder.names)
+    scaler = Scaler.fit(examples_of(matrix, encoder.names), encoder.names)
     scaled = {name: scaler.scaled(name) for name in encoder.names}
     return matrix.selectExpr(*JOB_KEY, "target", *aliased(scaled))
 
@@ -237,7 +237,7 @@ def score_with_saved_model(
 ) -> DataFrame:
     """Score every job with the `model` table of an earlier run, in one pass and without labels."""
     model = CategoryModel.from_table(spark.read.parquet(model_path))
-    state = with_engagement(load_state(spark, source, as_of, policy), source, as_of)
+    state = load_engaged_state(spark, source, as_of, policy)
     unencoded = select_features(state, FeatureEncoder.inputs(model.encoder.names))
     return model.score(model.encoder.encode(unencoded)).selectExpr(*_PREDICTION_COLUMNS)
 

@@ -11,14 +11,14 @@ from jobtriage.functions.dates import days_since
 from jobtriage.functions.sql import literal
 from jobtriage.operators import profiling
 from jobtriage.operators.features import select_features
-from jobtriage.operators.labels import class_balance, labelled_only
+from jobtriage.operators.labels import attach_labels, class_balance
 from jobtriage.operators.revisions import Tables
 from jobtriage.plans.inputs import (
     checked_sources,
     load_current,
+    load_engaged_state,
     load_labels,
     load_state,
-    with_engagement,
 )
 from jobtriage.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
 from jobtriage.sources.catalog import Source
@@ -108,9 +108,9 @@ def label_balance(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _key_features(spark: SparkSession, source: Source, as_of: date) -> DataFrame:
-    labelled = labelled_only(load_state(spark, source, as_of), load_labels(spark, source))
-    engaged = with_engagement(labelled, source, as_of)
-    return select_features(engaged, ["v1_category", *profiling.KEY_FEATURES])
+    state = load_engaged_state(spark, source, as_of)
+    labelled = attach_labels(state, load_labels(spark, source), "inner")
+    return select_features(labelled, ["v1_category", *profiling.KEY_FEATURES])
 
 
 def label_feature_profile(

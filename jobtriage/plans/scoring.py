@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from jobtriage.functions.keys import JOB_KEY
 from jobtriage.operators import metrics, outcomes
 from jobtriage.operators.features import FeatureEncoder, select_features
+from jobtriage.operators.labels import attach_labels
 from jobtriage.operators.scoring import SCORECARD_INPUTS, read_scorecard, score
-from jobtriage.plans.inputs import load, load_state, with_labels
+from jobtriage.plans.inputs import load, load_labels, load_state
 from jobtriage.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
 from jobtriage.sources.catalog import Source
 from jobtriage.sources.schemas import MODEL_WEIGHTS
@@ -30,8 +31,9 @@ def score_state(state: DataFrame, source: Source, keep: Sequence[str]) -> DataFr
 
 
 def _scores_and_labels(spark: SparkSession, source: Source, as_of: date, policy: Policy) -> DataFrame:
-    state = with_labels(load_state(spark, source, as_of, policy), source)
-    return score_state(state, source, ["money_at_risk", "v1_category", "target"])
+    state = load_state(spark, source, as_of, policy)
+    labelled = attach_labels(state, load_labels(spark, source), "left")
+    return score_state(labelled, source, ["money_at_risk", "v1_category", "target"])
 
 
 def _labelled_scores(spark: SparkSession, source: Source, as_of: date, policy: Policy) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobtriage.functions.keys import JOB_KEY
 from jobtriage.functions.sql import aliased
-from jobtriage.operators.facts import CHILD_FACTS, JobBook
+from jobtriage.operators.facts import CHILD_FACTS, CLEAN_STATUS, JobBook
 from jobtriage.operators.state import latest_events
 from jobtriage.plans.inputs import load_current, load_entities, load_state
 from jobtriage.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
@@ -23,7 +23,7 @@ def job_state(
     return load_state(spark, source, as_of, policy).selectExpr(
         *JOB_KEY,
         "job_key",
-        "status_clean",
+        f"{CLEAN_STATUS} AS status_clean",
         *(f"{kind.name}_count" for kind in CHILDREN),
         "open_quotes",
         *(f"has_{state}_quote" for state in ("draft", "sent", "approved")),

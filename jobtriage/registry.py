@@ -1,4 +1,4 @@
-"""Every job that returns a table, by the name under which the command line runs it."""
+"""Every job, by the name under which the command line runs it."""
 
 from __future__ import annotations
 
@@ -22,6 +22,7 @@ from jobtriage.plans import (
     state,
 )
 from jobtriage.streaming import events, invoice_lines, revisions
+from jobtriage.streaming.job import StreamJob
 
 JOBS: Mapping[str, Callable[..., DataFrame]] = {
     job.__name__: job
@@ -99,6 +100,7 @@ JOBS: Mapping[str, Callable[..., DataFrame]] = {
         modelling.top_coefficients,
         modelling.train_and_score_jobs,
         modelling.score_unlabelled_jobs,
+        modelling.score_with_saved_model,
         scoring.score_jobs,
         scoring.confusion_matrix,
         scoring.classification_report,
@@ -122,3 +124,13 @@ JOBS: Mapping[str, Callable[..., DataFrame]] = {
         invoice_lines.stream_invoice_csv_ingest,
     )
 }
+
+STREAMS: Mapping[str, type[StreamJob]] = {
+    "latest_jobs": revisions.LatestJobs,
+    "emergency_alerts": revisions.EmergencyAlerts,
+    "job_labels": revisions.JobLabels,
+    "money_at_risk": revisions.MoneyAtRisk,
+    "account_engagement": events.AccountEngagement,
+    "daily_action_counts": events.DailyActionCounts,
+    "invoice_ingest": invoice_lines.InvoiceIngest,
+}

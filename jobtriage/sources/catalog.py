@@ -36,6 +36,9 @@ class Sources:
 
     Entities come from their revision log (`job_revisions`) if there is one, and otherwise from a
     table with one row for each entity (`jobs`), such as the extraction stage writes.
+
+    The stages `check` their tables before they write anything. With `check_on_read`, every other
+    job does so too, at the price of one small Spark job for each table.
     """
 
     def __init__(
@@ -43,13 +46,16 @@ class Sources:
         spark: SparkSession,
         folder: str | os.PathLike | None = None,
         locations: Mapping[str, str] | None = None,
+        check_on_read: bool = False,
     ) -> None:
         self.spark = spark
         self.folder = None if folder is None else os.fspath(folder)
         self.locations = dict(locations or {})
+        self.check_on_read = check_on_read
         if unknown := self.locations.keys() - SCHEMAS.keys():
             raise SourceError(f"unknown source tables: {', '.join(sorted(unknown))}")
         self._found: dict[str, Location] = {}
+        self._checked: set[str] = set()
 
     @classmethod
     def of(cls, spark: SparkSession, source: Source) -> Sources:
@@ -71,6 +77,8 @@ class Sources:
 
     def read(self, name: str) -> DataFrame:
         """The declared columns of a table, with their declared types."""
+        if self.check_on_read:
+            self.check([name])
         location, schema = self.locate(name), SCHEMAS[name]
         if location.format == "parquet":
             return self.spark.read.schema(ddl(schema)).parquet(location.path)
@@ -95,9 +103,11 @@ class Sources:
         Spark fills a declared column that the files lack with nulls, which would quietly turn
         into wrong labels. Only footers and headers are read here.
         """
+        names = [name for name in names if name not in self._checked]
         found = run_together(self.spark, [lambda name=name: self._problem(name) for name in names])
         if problems := [problem for problem in found if problem]:
             raise SourceError("; ".join(problems))
+        self._checked.update(names)
 
     def _problem(self, name: str) -> str | None:
         location = self.find(name)

@@ -15,6 +15,8 @@ _DIALECT = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
+    # Left unset, this is the NUL character, which the reader then drops next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -23,13 +25,13 @@ _DIALECT = {
 ROWS_PER_FILE = 500_000
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace a CSV folder. Null and empty text are both written as an empty field."""
+def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write a CSV folder. Null and empty text are both written as an empty field."""
     rows.write.options(
         **_DIALECT,
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         maxRecordsPerFile=ROWS_PER_FILE,
-    ).csv(path, mode="overwrite")
+    ).csv(path, mode=mode)
 
 
 def csv_header(spark: SparkSession, path: str) -> list[str]:

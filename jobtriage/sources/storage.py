@@ -8,14 +8,19 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from jobtriage.session import SETTINGS
+
+_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+
 T = TypeVar("T")
 
 Folder = str | os.PathLike | None
@@ -34,10 +39,28 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+@contextmanager
+def _compilable_methods(spark: SparkSession) -> Iterator[None]:
+    """For one action, make Spark split generated methods that the JVM would refuse to compile.
+
+    Projections over all features exceed the JVM's limit and then run about ten times slower. A
+    limit that the session sets itself is left alone.
+    """
+    if spark.conf.get(_METHOD_LIMIT, None) is not None:
+        yield
+        return
+    spark.conf.set(_METHOD_LIMIT, SETTINGS[_METHOD_LIMIT])
+    try:
+        yield
+    finally:
+        spark.conf.unset(_METHOD_LIMIT)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in the shared folder, for work that takes several passes."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with _compilable_methods(rows.sparkSession):
+        return rows.checkpoint()
 
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
@@ -71,7 +94,8 @@ class Output:
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return its stored rows."""
-        rows.write.parquet(self.path(name), mode="overwrite")
+        with _compilable_methods(self.spark):
+            rows.write.parquet(self.path(name), mode="overwrite")
         self._schemas[name] = rows.schema
         return self.read(name)
 

@@ -15,10 +15,11 @@ from jobtriage.operators.joins import join_in_shards
 from jobtriage.operators.revisions import REVISION, latest_revision
 from jobtriage.operators.rules import VERDICT_COLUMNS, apply_rules
 from jobtriage.operators.state import build_job_state
+from jobtriage.operators.tables import filter_computed
 from jobtriage.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
 from jobtriage.sources.catalog import Source
 from jobtriage.sources.schemas import ENTITIES, INVOICE, JOB, QUOTE
-from jobtriage.sources.storage import Folder
+from jobtriage.sources.storage import Folder, materialize
 from jobtriage.streaming.job import StreamJob
 from jobtriage.vocabulary import JOB_CLOSED
 
@@ -70,9 +71,9 @@ class EmergencyAlerts(StreamJob):
     def prepare(self, revisions: DataFrame) -> DataFrame:
         deadline = f"job_created_timestamp + INTERVAL {self.policy.emergency_days} DAYS"
         closed = one_of(clean_text("status"), (*JOB_CLOSED, "invoiced"))
-        return revisions.where(
-            f"last_job_event_ts < {deadline} AND NOT {closed} AND {reports_emergency(self.policy)}"
-        ).selectExpr(*JOB_KEY, REVISION, "job_title", "last_job_event_ts")
+        recent = revisions.where(f"last_job_event_ts < {deadline} AND NOT {closed}")
+        emergencies = filter_computed(recent, reports_emergency(self.policy))
+        return emergencies.selectExpr(*JOB_KEY, REVISION, "job_title", "last_job_event_ts")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         values = [name for name in batch.columns if name not in JOB_KEY]
@@ -109,14 +110,14 @@ class JobLabels(StreamJob):
         jobs = (
             job_facts(logs[JOB], self.policy)
             .selectExpr(f"'{JOB.name}' AS entity_type", "job_id AS own_id", "*")
-            .drop("job_title", "lead_source", "has_customer", "has_emergency_language")
+            .drop("status", "job_title", "lead_source", "has_customer", "has_emergency_language")
         )
         return jobs.unionByName(child_facts(logs), allowMissingColumns=True).drop("loaded_ts")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.facts.upsert(latest_revision(batch, ENTITY_KEY), batch_id)
-        facts = self._affected_facts(arrived) if self.facts.exists(before=batch_id) else arrived
-        is_job = f"entity_type = '{JOB.name}'"
+        latest = self._affected_facts(arrived) if self.facts.exists(before=batch_id) else arrived
+        facts, is_job = latest.drop(REVISION), f"entity_type = '{JOB.name}'"
         book = JobBook(facts.where(is_job), facts.where(f"NOT {is_job}"), self.policy)
         labels = apply_rules(build_job_state(book, self.as_of), self.policy)
         self.labels.upsert(labels.selectExpr(*JOB_KEY, "rule_number", *VERDICT_COLUMNS), batch_id)
@@ -129,7 +130,7 @@ class JobLabels(StreamJob):
         links = self.facts.history().selectExpr(*ENTITY_KEY, "job_id")
         jobs = links.join(arrived, list(ENTITY_KEY), "left_semi").selectExpr(*JOB_KEY).distinct()
         members = join_in_shards(links, jobs, JOB_KEY, "left_semi", "xxhash64(own_id)")
-        return self.facts.read(matching=members)
+        return materialize(self.facts.read(matching=members))
 
     def result(self) -> DataFrame:
         return self.labels.read()

@@ -18,6 +18,8 @@ JOB_CANCELLED = ("cancelled", "canceled")
 JOB_CLOSED = ("done", "completed", "cancelled", "canceled")
 JOB_WORK_DONE = ("done", "work completed", "invoiced", "completed")
 JOB_NOT_STARTED = ("new", "quoted", "confirmed", "")
+# Every job status that a rule or a feature tests for. All others are alike to them.
+KNOWN_JOB_STATUSES = tuple(dict.fromkeys((*JOB_NOT_STARTED, *JOB_WORK_DONE, *JOB_CLOSED, "paid")))
 
 # Quote and invoice statuses, in lower case.
 DOCUMENT_DRAFT = ("draft", "created")
