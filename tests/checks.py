@@ -1,10 +1,13 @@
-"""Comparing DataFrames with expected rows and with the SQL definitions."""
+"""Assertions that several test modules share, and a way to stop a job partway."""
 
 from __future__ import annotations
 
+import itertools
 import math
+from collections import Counter
 from collections.abc import Iterable
 from functools import cache
+from unittest import mock
 
 import duckdb
 import pandas as pd
@@ -58,3 +61,31 @@ def assert_matches_definition(rows: DataFrame, name: str, folder: str) -> None:
     schema = [(name, _SPARK_NAMES.get(kind, kind)) for name, kind in zip(expected.columns, types)]
     assert rows.dtypes == schema, f"{rows.dtypes} != {schema}"
     assert_same_rows(rows.collect(), expected.fetchall())
+
+
+def assert_stratified(jobs: list[tuple]) -> None:
+    """Of the `(class, split)` pairs, 30% rounded up are test, and each class has its share."""
+    sizes = Counter(label for label, _ in jobs)
+    held_out = Counter(label for label, split in jobs if split == "test")
+    assert {split for _, split in jobs} <= {"train", "test"}
+    assert held_out.total() == -(-3 * len(jobs) // 10)
+    for label, size in sizes.items():
+        assert abs(held_out[label] - size * held_out.total() / len(jobs)) < 1
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_at_call(owner, name: str, number: int = 1, after: bool = False):
+    """A context in which one call of a function raises `Stopped`, before or after it has run."""
+    function, calls = getattr(owner, name), itertools.count(1)
+
+    def stopping(*args, **kwargs):
+        if next(calls) != number:
+            return function(*args, **kwargs)
+        if after:
+            function(*args, **kwargs)
+        raise Stopped
+
+    return mock.patch.object(owner, name, stopping)

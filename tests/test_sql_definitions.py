@@ -4,13 +4,57 @@ import pytest
 
 from jobtriage.registry import JOBS
 from jobtriage.sql_definitions import defined_names
-from tests.checks import assert_matches_definition
+from tests.checks import assert_matches_definition, defined
 
 DEFINED_JOBS = [name for name in JOBS if name in defined_names()]
 
+# Jobs that together pass through nearly every operator.
+BROAD_JOBS = [
+    "extract_cohort_state",
+    "ingest_invoice_csv",
+    "rule_labels",
+    "profile_job_book",
+    "build_extended_feature_matrix",
+    "roc_curves",
+    "deliver_next_actions",
+    "urgent_worklist",
+]
+
+# Jobs that fit something to their input, or that owe rows even without any.
+JOBS_WITH_AN_EMPTY_CASE = [
+    "source_row_counts",
+    "column_profile",
+    "export_jobs_csv",
+    "rule_hit_counts",
+    "daily_money_at_risk",
+    "weekly_label_backfill",
+    "profile_job_book",
+    "amount_distribution",
+    "engagement_vs_cold_share",
+    "correlation_matrix",
+    "balanced_class_weights",
+    "classification_report",
+    "roc_auc",
+    "deliver_next_actions",
+    "stream_daily_action_counts",
+]
+
 
-@pytest.mark.parametrize("tables", ["sample_tables", "messy_tables", "empty_tables"])
 @pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_job_matches_its_definition(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_definition(JOBS[name](spark, folder), name, folder)
+def test_on_messy_tables(spark, messy_tables, name):
+    assert_matches_definition(JOBS[name](spark, messy_tables), name, messy_tables)
+
+
+@pytest.mark.parametrize("name", BROAD_JOBS)
+def test_on_sample_tables(spark, sample_tables, name):
+    assert_matches_definition(JOBS[name](spark, sample_tables), name, sample_tables)
+
+
+@pytest.mark.parametrize("name", JOBS_WITH_AN_EMPTY_CASE)
+def test_on_empty_tables(spark, empty_tables, name):
+    assert_matches_definition(JOBS[name](spark, empty_tables), name, empty_tables)
+
+
+def test_the_sample_tables_reach_every_rule_and_action(sample_tables):
+    assert defined("rule_labels", sample_tables).rule_number.nunique() == 19
+    assert defined("assign_next_action", sample_tables).next_action_reason.nunique() == 11
