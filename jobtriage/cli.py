@@ -63,7 +63,7 @@ def _job(options: argparse.Namespace) -> None:
     if options.save is None:
         result.show(options.rows, truncate=60)
     elif options.save.endswith(".csv"):
-        write_csv(result, options.save, mode="errorifexists")
+        write_csv(result, options.save)
     else:
         result.write.parquet(options.save)
 
@@ -84,7 +84,7 @@ def _export(options: argparse.Namespace) -> None:
     """Copy tables of an output folder to CSV, as csv/NAME.csv inside it."""
     output = Output(_session(), options.output)
     for name in options.tables:
-        write_csv(output.read(name), f"{output.folder}/csv/{name}.csv")
+        write_csv(output.read(name), f"{output.folder}/csv/{name}.csv", mode="overwrite")
 
 
 def _session() -> SparkSession:

@@ -28,6 +28,16 @@ CLEAN_STATUS = clean_text("status")
 # which Spark reduces by hashing instead of sorting. This turns the number back into text.
 KNOWN_STATUS = f"{array_of(['other', *KNOWN_JOB_STATUSES])}[status_code]"
 
+# The job facts that the rules depend on.
+RULE_FACTS = (
+    "status_code",
+    "status_is_padded",
+    "job_created_timestamp",
+    "last_job_event_ts",
+    "has_demo_wording",
+    "reports_emergency",
+)
+
 # The layout of all children, with the value of a fact for the kinds that it does not apply to.
 _NO_FACTS = {
     "total": f"CAST(NULL AS {MONEY})",

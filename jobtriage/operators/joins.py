@@ -15,9 +15,10 @@ MAX_SHARDS = 10_000
 # Bounds the broadcast list of hot keys. Any key beyond it has under a ten-thousandth of the rows
 # and is joined in one piece.
 MAX_HOT_KEYS = 10_000
-MAX_BROADCAST_COHORT_BYTES = 64 * 1024**2
+MAX_BROADCAST_BYTES = 64 * 1024**2
 
 Cohort = DataFrame | Collection[str]
+RowFilter = Callable[[DataFrame], DataFrame]
 
 
 def join_in_shards(
@@ -57,22 +58,28 @@ def join_in_shards(
     return joined.selectExpr(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
-def cohort_filter(
-    cohort: Cohort, max_broadcast_bytes: int = MAX_BROADCAST_COHORT_BYTES
-) -> Callable[[DataFrame], DataFrame]:
-    """A function that keeps only the rows of a cohort's accounts.
+def key_filter(keys: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> RowFilter:
+    """A function that keeps the rows whose key is among some distinct, materialised keys.
 
-    A list of ids becomes a filter that reaches the scan. A table is measured once: a small one is
-    broadcast, so that other accounts never enter a shuffle, and a large one is joined by shards.
+    The keys are measured once. Few are broadcast, so that no other row ever enters a shuffle, and
+    many are joined in shards.
     """
-    if not isinstance(cohort, DataFrame):
-        listed = one_of("account_id", sorted(set(cohort))) if cohort else "false"
-        return lambda rows: rows.where(listed)
-
-    accounts = materialize(cohort.select("account_id").distinct())
-    (size,) = accounts.selectExpr("coalesce(sum(octet_length(account_id) + 32), 0)").first()
-    if size > max_broadcast_bytes:
-        by_task = "spark_partition_id()"
-        return lambda rows: join_in_shards(rows, accounts, ["account_id"], "left_semi", by_task)
-    small = F.broadcast(accounts)
-    return lambda rows: rows.join(small, "account_id", "left_semi").selectExpr(*rows.columns)
+    names = keys.columns
+    texts = ", ".join(f"string({name})" for name in names)
+    (size,) = keys.selectExpr(f"sum(32 + octet_length(concat_ws('', {texts})))").first()
+    if (size or 0) > max_broadcast_bytes:
+        return lambda rows: join_in_shards(rows, keys, names, "left_semi", "spark_partition_id()")
+    return lambda rows: rows.join(F.broadcast(keys), names, "left_semi").selectExpr(*rows.columns)
+
+
+def cohort_filter(cohort: Cohort | None) -> RowFilter:
+    """A function that keeps the rows of a cohort's accounts, or all rows if there is no cohort.
+
+    A list of ids becomes a plain filter, which reaches the scan.
+    """
+    if cohort is None:
+        return lambda rows: rows
+    if isinstance(cohort, DataFrame):
+        return key_filter(materialize(cohort.select("account_id").distinct()))
+    listed = one_of("account_id", sorted(set(cohort))) if cohort else "false"
+    return lambda rows: rows.where(listed)

@@ -18,13 +18,13 @@ from jobtriage.operators.labels import DEFAULT_NOISE_RATE
 from jobtriage.plans.delivery import FINAL_OUTPUT, RECOMMENDATION_COLUMNS, write_deliverables
 from jobtriage.plans.extraction import extracted_sources, write_current_tables, write_labels
 from jobtriage.plans.features import FEATURES, write_correlations, write_features
-from jobtriage.plans.inputs import checked_sources
+from jobtriage.plans.inputs import checked_sources, core_tables
 from jobtriage.plans.modelling import SCORED_JOBS, write_model
 from jobtriage.plans.profiling import profile_job_book
 from jobtriage.policy import DEFAULT_AS_OF, DEFAULT_POLICY, DEFAULT_SEED, Policy
 from jobtriage.sources import files
 from jobtriage.sources.catalog import Source, Sources
-from jobtriage.sources.schemas import ENTITIES, EVENTS, RULE_LABELS
+from jobtriage.sources.schemas import RULE_LABELS
 from jobtriage.sources.storage import Folder, Output
 
 log = logging.getLogger(__name__)
@@ -127,8 +127,7 @@ class TriageRun:
 
     @cached_property
     def _settings_digest(self) -> str:
-        names = (*map(self.sources.entity_table, ENTITIES), EVENTS)
-        locations = [self.sources.locate(name) for name in names]
+        locations = [self.sources.locate(name) for name in core_tables(self.sources)]
         if isinstance(self.cohort, DataFrame):
             accounts = self.cohort.select("account_id").distinct()
             cohort = tuple(accounts.selectExpr("count(*)", "bit_xor(xxhash64(account_id))").first())

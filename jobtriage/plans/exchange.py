@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobtriage.operators.invoice_lines import accepted_invoices, parse_lines, rejected_lines
 from jobtriage.operators.revisions import with_text_keys
 from jobtriage.plans.inputs import load, load_current
-from jobtriage.sources.catalog import Source
+from jobtriage.sources.catalog import Source, Sources
 from jobtriage.sources.csv_tables import read_csv, write_csv
 from jobtriage.sources.schemas import INVOICE_LINES, JOB
 from jobtriage.sources.storage import Folder, Output
@@ -34,7 +34,9 @@ def invoice_csv_quarantine(spark: SparkSession, source: Source, output: Folder =
 
 def export_jobs_csv(spark: SparkSession, source: Source, output: Folder = None) -> DataFrame:
     """Write the current jobs to the folder `jobs.csv`, and return what reading it back gives."""
-    schema = {**JOB.columns, "job_key": "string"}
+    sources, schema = Sources.of(spark, source), {**JOB.columns, "job_key": "string"}
     path = f"{Output(spark, output).folder}/{JOB.table}.csv"
-    write_csv(with_text_keys(load_current(spark, source, JOB), JOB).selectExpr(*schema), path)
+    sources.protect([sources.entity_table(JOB)], [path])
+    jobs = with_text_keys(load_current(spark, sources, JOB), JOB)
+    write_csv(jobs.selectExpr(*schema), path, mode="overwrite")
     return read_csv(spark, path, schema)

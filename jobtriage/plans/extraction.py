@@ -13,9 +13,8 @@ from jobtriage.operators.labels import DEFAULT_NOISE_RATE, add_label_noise
 from jobtriage.operators.revisions import REVISION, current_rows, entity_key, with_text_keys
 from jobtriage.operators.rules import LABEL_COLUMNS, apply_rules
 from jobtriage.operators.tables import stack, tabulate
-from jobtriage.plans.inputs import checked_sources, load_entities, load_state
+from jobtriage.plans.inputs import checked_sources, core_tables, load_entities, load_state
 from jobtriage.policy import DEFAULT_AS_OF, DEFAULT_POLICY, DEFAULT_SEED, Policy
-from jobtriage.sources import files
 from jobtriage.sources.catalog import Source, Sources
 from jobtriage.sources.schemas import COHORT, ENTITIES, EVENTS, RULE_LABELS
 from jobtriage.sources.storage import Folder, Output
@@ -36,8 +35,8 @@ def write_current_tables(
     sources: Sources, output: Output, cohort: Cohort | None = None
 ) -> dict[str, DataFrame]:
     """Write the current rows of each entity, with both keys, and the events, for a cohort or all."""
-    _refuse_to_replace_sources(sources, output)
-    restrict = (lambda rows: rows) if cohort is None else cohort_filter(cohort)
+    sources.protect(core_tables(sources), map(output.path, EXTRACTED_TABLES))
+    restrict = cohort_filter(cohort)
     tables = {
         entity.table: with_text_keys(current_rows(restrict(rows), entity), entity)
         for entity, rows in load_entities(sources.spark, sources).items()
@@ -45,14 +44,6 @@ def write_current_tables(
     return output.write_all({**tables, EVENTS: restrict(sources.read(EVENTS))})
 
 
-def _refuse_to_replace_sources(sources: Sources, output: Output) -> None:
-    inputs = [sources.locate(name) for name in (*map(sources.entity_table, ENTITIES), EVENTS)]
-    read = {files.qualified(sources.spark, path) for kind, path in inputs if kind != "table"}
-    written = {files.qualified(sources.spark, output.path(name)) for name in EXTRACTED_TABLES}
-    if clashes := read & written:
-        raise ValueError(f"the output would replace its own source: {', '.join(sorted(clashes))}")
-
-
 def write_labels(
     output: Output, as_of: date, policy: Policy, noise_rate: float, seed: int
 ) -> DataFrame:

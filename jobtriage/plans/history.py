@@ -25,6 +25,7 @@ from jobtriage.operators.revisions import (
 )
 from jobtriage.operators.rules import LABEL_COLUMNS, VERDICT_COLUMNS, apply_rules
 from jobtriage.operators.state import build_job_state, build_job_state_by_day
+from jobtriage.plans.fact_store import FactStore
 from jobtriage.plans.inputs import load, load_logs
 from jobtriage.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
 from jobtriage.sources.catalog import Source
@@ -77,20 +78,23 @@ def weekly_label_backfill(
     return history.category_moves(labels, days)
 
 
-def refresh_labels(
-    table: UpsertTable, logs: Tables, day: date, policy: Policy = DEFAULT_POLICY
-) -> None:
-    """Bring a stored label table to a date, writing only the jobs that are new or changed.
+def refresh_labels(table: UpsertTable, facts: FactStore, logs: Tables, day: date) -> None:
+    """Bring a stored label table to a date that has begun, writing only new and changed jobs.
 
-    Every job is judged again, because a job can change its category or reason by ageing alone.
+    Of the logs, only the rows loaded since the last refresh are read. But every job is judged again
+    from its stored facts, because it can change its category or reason by ageing alone.
     """
-    state = build_job_state(JobBook.known_on(logs, day, policy), day)
-    labels = apply_rules(state, policy).selectExpr(*JOB_KEY, *VERDICT_COLUMNS)
     version = day.toordinal()
-    if table.exists(before=version):
-        changes = history.changed_labels(labels, table.read(before=version))
-    else:
+    last_refresh = max((date.fromordinal(v) for v in table.versions() if v < version), default=None)
+    arrived = {entity: loaded_between(log, last_refresh, day) for entity, log in logs.items()}
+    facts.merge(JobBook.of(arrived, facts.policy), version)
+
+    state = build_job_state(facts.whole(), day)
+    labels = apply_rules(state, facts.policy).selectExpr(*JOB_KEY, *VERDICT_COLUMNS)
+    if last_refresh is None:
         changes = labels.selectExpr("*", "string(NULL) AS previous_category")
+    else:
+        changes = history.changed_labels(labels, table.read(before=version))
     table.upsert(changes.selectExpr("*", f"{literal(day)} AS changed_on"), version)
 
 
@@ -105,11 +109,11 @@ def refresh_job_labels(
 
     If there is no table yet, it is first built for the day before.
     """
-    logs = load_logs(spark, source)
-    table = UpsertTable(spark, f"{Output(spark, output).folder}/current_labels", JOB_KEY)
+    logs, folder = load_logs(spark, source), Output(spark, output).folder
+    table, facts = UpsertTable(spark, f"{folder}/current_labels", JOB_KEY), FactStore(spark, folder, policy)
     if not table.exists():
-        refresh_labels(table, logs, as_of - timedelta(days=1), policy)
-    refresh_labels(table, logs, as_of, policy)
+        refresh_labels(table, facts, logs, as_of - timedelta(days=1))
+    refresh_labels(table, facts, logs, as_of)
     untouched = f"changed_on < {literal(as_of)}"
     change = [(untouched, "'unchanged'"), ("previous_category IS NULL", "'inserted'")]
     return table.read().selectExpr(

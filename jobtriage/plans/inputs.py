@@ -66,9 +66,14 @@ def load_engaged_state(
     return build_job_state(book.with_accounts(engagement), as_of)
 
 
+def core_tables(sources: Sources) -> list[str]:
+    """The names of the five entity tables and of the events."""
+    return [*map(sources.entity_table, ENTITIES), EVENTS]
+
+
 def checked_sources(spark: SparkSession, source: Source, labels: bool = False) -> Sources:
     """The sources, once the entity and event tables are known to have all their columns."""
     sources = Sources.of(spark, source)
-    names = [*map(sources.entity_table, ENTITIES), EVENTS]
+    names = core_tables(sources)
     sources.check([*names, sources.label_table()] if labels else names)
     return sources

@@ -18,7 +18,7 @@ TABLE_PREFIX = "table:"
 
 
 class SourceError(ValueError):
-    """A source table is absent or lacks a required column."""
+    """A source table is absent, lacks a required column, or lies where output would replace it."""
 
 
 class Location(NamedTuple):
@@ -109,6 +109,13 @@ class Sources:
             raise SourceError("; ".join(problems))
         self._checked.update(names)
 
+    def protect(self, names: Iterable[str], outputs: Iterable[str]) -> None:
+        """Raise a `SourceError` if replacing one of the output paths would destroy a named table."""
+        replaced = tuple(f"{files.qualified(self.spark, path)}/" for path in outputs)
+        for kind, path in map(self.locate, names):
+            if kind != "table" and f"{files.qualified(self.spark, path)}/".startswith(replaced):
+                raise SourceError(f"the output would replace its own source {path}")
+
     def _problem(self, name: str) -> str | None:
         location = self.find(name)
         if location is None:

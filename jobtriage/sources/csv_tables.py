@@ -25,7 +25,7 @@ _DIALECT = {
 ROWS_PER_FILE = 500_000
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a CSV folder. Null and empty text are both written as an empty field."""
     rows.write.options(
         **_DIALECT,

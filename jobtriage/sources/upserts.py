@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from jobtriage.functions.sql import aliased, columns
+from jobtriage.functions.sql import columns
 from jobtriage.sources import files
 
 _COMMITTED = "_COMMITTED"
@@ -50,15 +50,15 @@ class UpsertTable:
         """Whether anything was committed, or anything before a version."""
         return any(before is None or version < before for version in self.versions())
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, before: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
         """The table, or the table as it was before a version.
 
-        With `matching`, only keys that occur in it are read, and only their rows are shuffled.
+        `only` is a filter on the keys. It is applied first, so that no other row is shuffled.
         """
         parts = self._parts(before)
-        rows = self._stack(parts)
-        if matching is not None:
-            rows = rows.join(matching.select(*self.keys), self.keys, "left_semi")
+        rows = self._stack(parts) if only is None else only(self._stack(parts))
         if len(parts) == 1:
             return rows.drop("_version")
         values = [name for name in rows.columns if name not in (*self.keys, "_version")]
@@ -81,22 +81,6 @@ class UpsertTable:
             self._commit(self.read(before=version), "snapshot", max(earlier))
         return self._commit(rows, "changes", version)
 
-    def accumulate(self, rows: DataFrame, version: int, add: Sequence[str]) -> None:
-        """Upsert rows with distinct keys, adding the stored values to the columns in `add`.
-
-        Stored rows are read as they were before this version, so a repeat counts nothing twice.
-        """
-        if self.exists(before=version):
-            stored = self.read(before=version).selectExpr(
-                *self.keys, f"struct({', '.join(add)}) AS stored"
-            )
-            updated = {
-                name: f"CAST({name} + coalesce(stored.{name}, 0) AS {kind})" if name in add else name
-                for name, kind in rows.dtypes
-            }
-            rows = rows.join(stored, self.keys, "left").selectExpr(*aliased(updated))
-        self.upsert(rows, version)
-
     def _folder(self, kind: str, version: int) -> str:
         return f"{self.path}/{kind}-{version:010d}"
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobtriage.functions.sql import aliased, columns
 from jobtriage.operators.engagement import ACTION_VELOCITY
 from jobtriage.sources.catalog import Source
 from jobtriage.sources.schemas import EVENTS
 from jobtriage.sources.storage import Folder
-from jobtriage.streaming.job import StreamJob
+from jobtriage.streaming.job import StreamJob, accumulate
 
 
 class _EventTotals(StreamJob):
@@ -37,10 +38,9 @@ class _EventTotals(StreamJob):
         self.table = self._table(self.table_name, list(self.keys))
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        # In a stream this is the time of the batch, which a repeated batch keeps.
-        stamped = events.withColumns(
-            dict(zip([*self.keys, "batch"], columns({**self.keys, "batch": "current_timestamp()"})))
-        )
+        # In a stream the current time is that of the batch, which a repeated batch keeps.
+        added = {**self.keys, "batch": "current_timestamp()"}
+        stamped = events.withColumns({name: F.expr(value) for name, value in added.items()})
         by_key, by_member = list(self.keys), [*self.keys, self.member]
         marks = {"is_total": f"grouping({self.member}) = 1", "is_new": "min(batch) = max(batch)"}
         return (
@@ -54,7 +54,7 @@ class _EventTotals(StreamJob):
         figures[self.member_count] = f"count({self.member}) FILTER (WHERE is_new)"
         changed = batch.groupBy(*self.keys).agg(*columns(figures))
         changed = changed.selectExpr("*", *aliased(self.derived))
-        self.table.accumulate(changed, batch_id, add=[self.member_count])
+        accumulate(self.table, changed, batch_id, add=[self.member_count])
 
     def result(self) -> DataFrame:
         return self.table.read()

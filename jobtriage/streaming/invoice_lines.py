@@ -8,7 +8,7 @@ from jobtriage.operators import invoice_lines
 from jobtriage.sources.catalog import Source
 from jobtriage.sources.schemas import INVOICE_LINES
 from jobtriage.sources.storage import Folder, run_together
-from jobtriage.streaming.job import StreamJob
+from jobtriage.streaming.job import StreamJob, accumulate, cached
 
 
 class InvoiceIngest(StreamJob):
@@ -32,17 +32,14 @@ class InvoiceIngest(StreamJob):
         def append(rows: DataFrame, path: str) -> None:
             rows.write.parquet(f"{path}/batch_id={batch_id}", mode="overwrite")
 
-        parsed = batch.persist()
-        counts = invoice_lines.count_outcomes(parsed)
-        writes = [
-            lambda: append(invoice_lines.accepted_invoices(parsed), self.invoices_path),
-            lambda: append(invoice_lines.rejected_lines(parsed), self.quarantine_path),
-            lambda: self.report.accumulate(counts, batch_id, add=counts.drop("file_name").columns),
-        ]
-        try:
+        with cached(batch) as parsed:
+            counts = invoice_lines.count_outcomes(parsed)
+            writes = [
+                lambda: append(invoice_lines.accepted_invoices(parsed), self.invoices_path),
+                lambda: append(invoice_lines.rejected_lines(parsed), self.quarantine_path),
+                lambda: accumulate(self.report, counts, batch_id, add=counts.drop("file_name").columns),
+            ]
             run_together(self.spark, writes)
-        finally:
-            parsed.unpersist()
 
     def result(self) -> DataFrame:
         return self.report.read()

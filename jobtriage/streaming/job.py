@@ -3,17 +3,46 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from jobtriage.functions.sql import aliased
+from jobtriage.operators.joins import key_filter
 from jobtriage.sources.catalog import Source, Sources
-from jobtriage.sources.storage import Folder, Output, run_together
+from jobtriage.sources.storage import Folder, Output, materialize, run_together
 from jobtriage.sources.streams import DEFAULT_BATCHES, replay_table
 from jobtriage.sources.upserts import UpsertTable
 
 
+def accumulate(table: UpsertTable, rows: DataFrame, version: int, add: Sequence[str]) -> None:
+    """Upsert rows with distinct keys, adding the stored values to the columns in `add`.
+
+    Stored rows are read as they were before this version, so a repeat counts nothing twice.
+    """
+    if table.exists(before=version):
+        rows = materialize(rows)
+        stored = table.read(before=version, only=key_filter(rows.selectExpr(*table.keys)))
+        earlier = stored.selectExpr(*table.keys, f"struct({', '.join(add)}) AS earlier")
+        updated = {
+            name: f"CAST({name} + coalesce(earlier.{name}, 0) AS {kind})" if name in add else name
+            for name, kind in rows.dtypes
+        }
+        rows = rows.join(earlier, table.keys, "left").selectExpr(*aliased(updated))
+    table.upsert(rows, version)
+
+
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch in memory while it is written to several tables."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
+
+
 class StreamJob(ABC):
     """A streaming query and the tables that it keeps, together in one folder.
 

@@ -10,17 +10,17 @@ from jobtriage.functions.keys import ENTITY_KEY, JOB_KEY
 from jobtriage.functions.sql import columns, one_of
 from jobtriage.functions.text import clean_text
 from jobtriage.operators.exposure import EXPOSURE_TOTALS, amounts_at_risk
-from jobtriage.operators.facts import JobBook, child_facts, job_facts, reports_emergency
-from jobtriage.operators.joins import join_in_shards
+from jobtriage.operators.facts import RULE_FACTS, JobBook, reports_emergency
 from jobtriage.operators.revisions import REVISION, latest_revision
 from jobtriage.operators.rules import VERDICT_COLUMNS, apply_rules
 from jobtriage.operators.state import build_job_state
 from jobtriage.operators.tables import filter_computed
+from jobtriage.plans.fact_store import FactStore
 from jobtriage.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
 from jobtriage.sources.catalog import Source
 from jobtriage.sources.schemas import ENTITIES, INVOICE, JOB, QUOTE
-from jobtriage.sources.storage import Folder, materialize
-from jobtriage.streaming.job import StreamJob
+from jobtriage.sources.storage import Folder
+from jobtriage.streaming.job import StreamJob, accumulate, cached
 from jobtriage.vocabulary import JOB_CLOSED
 
 
@@ -87,7 +87,7 @@ class EmergencyAlerts(StreamJob):
 class JobLabels(StreamJob):
     """Keeps `labels` current from all five logs, judging only the jobs that a batch affects.
 
-    The facts of every entity are kept in `facts`, so a child may arrive before its job.
+    The facts of every entity are stored too, so a child may arrive before its job.
     """
 
     inputs = tuple(entity.log for entity in ENTITIES)
@@ -102,36 +102,23 @@ class JobLabels(StreamJob):
         super().__init__(spark, folder)
         self.as_of = as_of
         self.policy = policy
-        self.facts = self._table("facts", ENTITY_KEY, precedence=REVISION)
+        self.facts = FactStore(spark, self.folder, policy)
         self.labels = self._table("labels", JOB_KEY)
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
-        logs = dict(zip(ENTITIES, streams, strict=True))
-        jobs = (
-            job_facts(logs[JOB], self.policy)
-            .selectExpr(f"'{JOB.name}' AS entity_type", "job_id AS own_id", "*")
-            .drop("status", "job_title", "lead_source", "has_customer", "has_emergency_language")
-        )
-        return jobs.unionByName(child_facts(logs), allowMissingColumns=True).drop("loaded_ts")
+        book = JobBook.of(dict(zip(ENTITIES, streams, strict=True)), self.policy)
+        jobs = book.jobs.selectExpr(*JOB_KEY, REVISION, *RULE_FACTS).selectExpr("struct(*) AS job")
+        return jobs.unionByName(book.children.selectExpr("struct(*) AS child"), allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.facts.upsert(latest_revision(batch, ENTITY_KEY), batch_id)
-        latest = self._affected_facts(arrived) if self.facts.exists(before=batch_id) else arrived
-        facts, is_job = latest.drop(REVISION), f"entity_type = '{JOB.name}'"
-        book = JobBook(facts.where(is_job), facts.where(f"NOT {is_job}"), self.policy)
+        with cached(batch) as rows:
+            sides = (rows.where(f"{side} IS NOT NULL").selectExpr(f"{side}.*") for side in ("job", "child"))
+            book = self.facts.merge(JobBook(*sides), batch_id)
+        if self.labels.exists(before=batch_id):
+            book = self.facts.affected_by(book)
         labels = apply_rules(build_job_state(book, self.as_of), self.policy)
         self.labels.upsert(labels.selectExpr(*JOB_KEY, "rule_number", *VERDICT_COLUMNS), batch_id)
 
-    def _affected_facts(self, arrived: DataFrame) -> DataFrame:
-        """The current facts of every job that an arrived entity names or named, and its children.
-
-        Earlier revisions count because a child that moves away changes the job that it leaves.
-        """
-        links = self.facts.history().selectExpr(*ENTITY_KEY, "job_id")
-        jobs = links.join(arrived, list(ENTITY_KEY), "left_semi").selectExpr(*JOB_KEY).distinct()
-        members = join_in_shards(links, jobs, JOB_KEY, "left_semi", "xxhash64(own_id)")
-        return materialize(self.facts.read(matching=members))
-
     def result(self) -> DataFrame:
         return self.labels.read()
 
@@ -164,7 +151,7 @@ class MoneyAtRisk(StreamJob):
             .groupBy("account_id")
             .agg(*columns(EXPOSURE_TOTALS))
         )
-        self.totals.accumulate(changes, batch_id, add=list(EXPOSURE_TOTALS))
+        accumulate(self.totals, changes, batch_id, add=list(EXPOSURE_TOTALS))
 
     def result(self) -> DataFrame:
         return self.totals.read()

@@ -13,8 +13,7 @@ from tests.books import Book, messy_book
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "2g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn256m -XX:TieredStopAtLevel=1"
-        " -XX:ReservedCodeCacheSize=256m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn256m",
         "spark.sql.shuffle.partitions": "4",
         # Small inputs would otherwise collapse into one partition and hide errors between them.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",

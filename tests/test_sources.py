@@ -98,7 +98,7 @@ def test_missing_and_unknown_tables_are_named(spark, tmp_path):
 
 def test_output_never_replaces_a_source(spark, tmp_path):
     folder = Book().job(1).write(tmp_path)
-    with pytest.raises(ValueError, match="would replace its own source"):
+    with pytest.raises(SourceError, match="would replace its own source"):
         extract_cohort_state(spark, folder, f"file:{folder}/.")
     assert (tmp_path / f"{EVENTS}.parquet").is_file()
 

@@ -18,7 +18,7 @@ from tests.checks import assert_matches_definition, by_job, stop_at_call
     [
         (revisions.stream_job_state_upsert, 2),
         (revisions.stream_emergency_alerts, 2),
-        (revisions.stream_job_labels, 3),
+        (revisions.stream_job_labels, 5),
         (revisions.stream_money_at_risk, 3),
         (revisions.stream_money_at_risk, 4),
         (events.stream_account_engagement, 2),

@@ -10,6 +10,7 @@ from jobtriage.plans import history
 from jobtriage.plans.inputs import load_logs
 from jobtriage.sources import files
 from jobtriage.sources.upserts import UpsertTable
+from jobtriage.streaming.job import accumulate
 from tests.books import Book, ago
 from tests.checks import Stopped, assert_matches_definition, stop_at_call
 
@@ -30,7 +31,7 @@ def test_later_versions_replace_whole_rows(spark, tmp_path, rows):
     table.upsert(rows(b=None, c=3), 5)
     assert contents(UpsertTable(spark, str(tmp_path), ["key"])) == {"a": 1, "b": None, "c": 3}
     assert contents(table, before=5) == {"a": 1, "b": 2}
-    assert contents(table, matching=rows(c=0, d=0)) == {"c": 3}
+    assert contents(table, only=lambda rows: rows.where("key > 'b'")) == {"c": 3}
     with pytest.raises(ValueError, match="versions after 4"):
         table.upsert(rows(a=9), 4)
 
@@ -38,7 +39,7 @@ def test_later_versions_replace_whole_rows(spark, tmp_path, rows):
 def test_totals_survive_compaction_and_repeated_versions(spark, tmp_path, rows):
     table = UpsertTable(spark, str(tmp_path), ["key"], compact_after=2)
     for version in (0, 1, 2, 3, 3, 4, 5, 5):
-        table.accumulate(rows(total=1, **{f"v{version}": version}), version, add=["n"])
+        accumulate(table, rows(total=1, **{f"v{version}": version}), version, add=["n"])
     assert contents(table) == {"total": 6, **{f"v{version}": version for version in range(6)}}
     assert {row["_version"] for row in table.history().collect()} == {4, 5}
 
