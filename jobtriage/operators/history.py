@@ -16,7 +16,7 @@ from jobtriage.operators.revisions import AS_OF_DATE, REVISION, latest_revision,
 from jobtriage.operators.rules import VERDICT_COLUMNS
 
 # Revisions are 32-bit, so this bounds both the size of a block and the number of a job's blocks.
-REVISIONS_PER_BLOCK = 2**16
+REVISIONS_PER_BLOCK = 2**12
 
 
 def status_spells(

@@ -15,10 +15,11 @@ MAX_SHARDS = 10_000
 # Bounds the broadcast list of hot keys. Any key beyond it has under a ten-thousandth of the rows
 # and is joined in one piece.
 MAX_HOT_KEYS = 10_000
-MAX_BROADCAST_BYTES = 64 * 1024**2
+
+MAX_BROADCAST_BYTES = 16 * 1024**2
+_BYTES_PER_ROW = 32
 
 Cohort = DataFrame | Collection[str]
-RowFilter = Callable[[DataFrame], DataFrame]
 
 
 def join_in_shards(
@@ -58,28 +59,31 @@ def join_in_shards(
     return joined.selectExpr(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
-def key_filter(keys: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> RowFilter:
-    """A function that keeps the rows whose key is among some distinct, materialised keys.
+def fits_broadcast(keys: DataFrame) -> bool:
+    """Measure whether some materialised keys are few enough to be sent to every executor."""
+    text = f"concat_ws('', {', '.join(f'string({name})' for name in keys.columns)})"
+    (size,) = keys.selectExpr(f"coalesce(sum({_BYTES_PER_ROW} + octet_length({text})), 0)").first()
+    return size < MAX_BROADCAST_BYTES
 
-    The keys are measured once. Few are broadcast, so that no other row ever enters a shuffle, and
-    many are joined in shards.
-    """
-    names = keys.columns
-    texts = ", ".join(f"string({name})" for name in names)
-    (size,) = keys.selectExpr(f"sum(32 + octet_length(concat_ws('', {texts})))").first()
-    if (size or 0) > max_broadcast_bytes:
-        return lambda rows: join_in_shards(rows, keys, names, "left_semi", "spark_partition_id()")
-    return lambda rows: rows.join(F.broadcast(keys), names, "left_semi").selectExpr(*rows.columns)
+
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Materialised keys, marked for broadcast if they fit, so that a lookup shuffles only its hits."""
+    return F.broadcast(keys) if fits_broadcast(keys) else keys
 
 
-def cohort_filter(cohort: Cohort | None) -> RowFilter:
+def cohort_filter(cohort: Cohort | None) -> Callable[[DataFrame], DataFrame]:
     """A function that keeps the rows of a cohort's accounts, or all rows if there is no cohort.
 
-    A list of ids becomes a plain filter, which reaches the scan.
+    A list of ids becomes a filter that reaches the scan. A table is measured once: a small one is
+    broadcast, so that other accounts never enter a shuffle, and a large one is joined in shards.
     """
     if cohort is None:
         return lambda rows: rows
-    if isinstance(cohort, DataFrame):
-        return key_filter(materialize(cohort.select("account_id").distinct()))
-    listed = one_of("account_id", sorted(set(cohort))) if cohort else "false"
-    return lambda rows: rows.where(listed)
+    if not isinstance(cohort, DataFrame):
+        listed = one_of("account_id", sorted(set(cohort))) if cohort else "false"
+        return lambda rows: rows.where(listed)
+    key = ["account_id"]
+    accounts = materialize(cohort.select(key).distinct())
+    if fits_broadcast(accounts):
+        return lambda rows: rows.join(F.broadcast(accounts), key, "left_semi").selectExpr(*rows.columns)
+    return lambda rows: join_in_shards(rows, accounts, key, "left_semi", "spark_partition_id()")

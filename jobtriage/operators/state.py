@@ -21,18 +21,15 @@ from jobtriage.operators.revisions import AS_OF_DATE, latest_revision, seen_on_d
 from jobtriage.policy import Policy
 from jobtriage.sources.schemas import CHILDREN
 
-_QUOTE = "entity_type = 'quote'"
-_INVOICE = "entity_type = 'invoice'"
-
 # Whether any child meets a condition.
 _ANY_CHILD = {
     "has_demo_child": "marks_demo",
-    "has_draft_quote": f"is_draft AND {_QUOTE}",
-    "has_sent_quote": f"is_sent AND {_QUOTE}",
+    "has_draft_quote": "is_draft AND is_quote",
+    "has_sent_quote": "is_sent AND is_quote",
     "has_ever_sent_quote": "was_sent",
     "has_approved_quote": "is_approved",
-    "has_draft_invoice": f"is_draft AND {_INVOICE}",
-    "has_sent_invoice": f"is_sent AND {_INVOICE}",
+    "has_draft_invoice": "is_draft AND is_invoice",
+    "has_sent_invoice": "is_sent AND is_invoice",
     "has_overdue_invoice": "is_overdue",
     "has_paid_invoice": "has_payment",
     "has_settled_invoice": "is_settled",
@@ -69,9 +66,10 @@ def _job_state(book: JobBook, as_of: str, scope: Sequence[str]) -> DataFrame:
     jobs = latest_revision(book.jobs, keys)
     counts, amounts, extremes = _child_aggregates(book.policy)
     flags = {name: f"bool_or({condition})" for name, condition in _ANY_CHILD.items()}
+    kinds = {f"is_{kind.name}": f"entity_type = '{kind.name}'" for kind in CHILDREN}
     rollup = (
         latest_revision(book.children, [*scope, *ENTITY_KEY])
-        .selectExpr("*", f"{days_since('open_since', as_of)} AS open_days")
+        .selectExpr("*", *aliased(kinds), f"{days_since('open_since', as_of)} AS open_days")
         .groupBy(*keys)
         .agg(*columns(counts | flags | amounts | extremes))
     )
@@ -96,25 +94,25 @@ def _child_aggregates(policy: Policy) -> tuple[dict[str, str], ...]:
 
     unanswered = f"open_days > {policy.waiting_quote_days[1]}"
     counts = {
-        **{f"{kind.name}_count": f"count_if(entity_type = '{kind.name}')" for kind in CHILDREN},
+        **{f"{kind.name}_count": f"count_if(is_{kind.name})" for kind in CHILDREN},
         "total_entity_count": "count(*)",
         "open_quotes": "count_if(is_open)",
         "unanswered_count": f"count_if({unanswered})",
     }
     amounts = {
-        "max_quote_total": f"max(total) FILTER (WHERE {_QUOTE})",
-        "sum_quote_total": f"sum(total) FILTER (WHERE {_QUOTE})",
-        "sent_quote_amount": f"sum(total) FILTER (WHERE is_at_risk AND {_QUOTE})",
+        "max_quote_total": "max(total) FILTER (WHERE is_quote)",
+        "sum_quote_total": "sum(total) FILTER (WHERE is_quote)",
+        "sent_quote_amount": "sum(total) FILTER (WHERE is_at_risk AND is_quote)",
         "unanswered_amount": f"sum(total) FILTER (WHERE {unanswered})",
-        "max_invoice_total": f"max(total) FILTER (WHERE {_INVOICE})",
-        "sum_invoice_total": f"sum(total) FILTER (WHERE {_INVOICE})",
-        "unpaid_invoice_amount": f"sum(total) FILTER (WHERE is_at_risk AND {_INVOICE})",
+        "max_invoice_total": "max(total) FILTER (WHERE is_invoice)",
+        "sum_invoice_total": "sum(total) FILTER (WHERE is_invoice)",
+        "unpaid_invoice_amount": "sum(total) FILTER (WHERE is_at_risk AND is_invoice)",
         "overdue_amount": "sum(total) FILTER (WHERE is_overdue)",
     }
     extremes = {
         "last_child_event_ts": "max(last_event_ts)",
-        "last_quote_sent_ts": f"max(sent_ts) FILTER (WHERE {_QUOTE})",
-        "last_invoice_sent_ts": f"max(sent_ts) FILTER (WHERE {_INVOICE})",
+        "last_quote_sent_ts": "max(sent_ts) FILTER (WHERE is_quote)",
+        "last_invoice_sent_ts": "max(sent_ts) FILTER (WHERE is_invoice)",
         "last_visit_ts": "max(visit_ts)",
         "warm_days": youngest(policy.warm_quote_days),
         "waiting_days": youngest(policy.waiting_quote_days),

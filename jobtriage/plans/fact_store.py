@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from jobtriage.functions.keys import ENTITY_KEY, JOB_KEY
 from jobtriage.operators.facts import RULE_FACTS, JobBook
-from jobtriage.operators.joins import key_filter
+from jobtriage.operators.joins import broadcast_if_small, fits_broadcast
 from jobtriage.operators.revisions import REVISION, latest_revision
 from jobtriage.policy import Policy
 from jobtriage.sources.storage import materialize, run_together
@@ -41,11 +42,17 @@ class FactStore:
 
         A child that moves away changes the job that it leaves. So children are picked by every job
         that they ever named, and with all their revisions, of which only the highest then counts.
-        While these keys are few, the stored tables are scanned for them but never shuffled.
+        While these keys are few, the stored tables are scanned for them but never shuffled. For
+        many jobs, picking their children would cost as much as rolling all children up.
         """
         book = self.whole()
         links = book.children.selectExpr(*ENTITY_KEY, "job_id")
         named = links.join(merged.children, list(ENTITY_KEY), "left_semi").selectExpr(*JOB_KEY)
-        of_jobs = key_filter(materialize(named.union(merged.jobs.selectExpr(*JOB_KEY)).distinct()))
-        of_children = key_filter(materialize(of_jobs(links).selectExpr(*ENTITY_KEY).distinct()))
-        return JobBook(of_jobs(book.jobs), of_children(book.children), self.policy)
+        job_keys = materialize(named.union(merged.jobs.selectExpr(*JOB_KEY)).distinct())
+        children = book.children
+        if fits_broadcast(job_keys):
+            job_keys = F.broadcast(job_keys)
+            child_keys = links.join(job_keys, list(JOB_KEY), "left_semi").selectExpr(*ENTITY_KEY)
+            child_keys = broadcast_if_small(materialize(child_keys))
+            children = children.join(child_keys, list(ENTITY_KEY), "left_semi")
+        return JobBook(book.jobs.join(job_keys, list(JOB_KEY), "left_semi"), children, self.policy)

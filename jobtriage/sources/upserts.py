@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,15 +50,12 @@ class UpsertTable:
         """Whether anything was committed, or anything before a version."""
         return any(before is None or version < before for version in self.versions())
 
-    def read(
-        self, before: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
-        """The table, or the table as it was before a version.
-
-        `only` is a filter on the keys. It is applied first, so that no other row is shuffled.
-        """
+    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The table, or the table as it was before a version, for all or only for some `keys`."""
         parts = self._parts(before)
-        rows = self._stack(parts) if only is None else only(self._stack(parts))
+        rows = self._stack(parts)
+        if keys is not None:
+            rows = rows.join(keys, self.keys, "left_semi")
         if len(parts) == 1:
             return rows.drop("_version")
         values = [name for name in rows.columns if name not in (*self.keys, "_version")]

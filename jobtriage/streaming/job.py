@@ -10,27 +10,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from jobtriage.functions.sql import aliased
-from jobtriage.operators.joins import key_filter
+from jobtriage.operators.joins import broadcast_if_small
 from jobtriage.sources.catalog import Source, Sources
 from jobtriage.sources.storage import Folder, Output, materialize, run_together
 from jobtriage.sources.streams import DEFAULT_BATCHES, replay_table
 from jobtriage.sources.upserts import UpsertTable
 
 
-def accumulate(table: UpsertTable, rows: DataFrame, version: int, add: Sequence[str]) -> None:
-    """Upsert rows with distinct keys, adding the stored values to the columns in `add`.
+def with_stored(table: UpsertTable, rows: DataFrame, version: int) -> DataFrame:
+    """Add `stored`, the table's row of the same key as it was before a version, or null.
 
-    Stored rows are read as they were before this version, so a repeat counts nothing twice.
+    Looking before the version gives a repeated batch the same answer as its first attempt.
     """
+    rows = materialize(rows)
+    stored = table.read(before=version, keys=broadcast_if_small(rows.selectExpr(*table.keys)))
+    return rows.join(stored.selectExpr(*table.keys, "struct(*) AS stored"), table.keys, "left")
+
+
+def accumulate(table: UpsertTable, rows: DataFrame, version: int, add: Sequence[str]) -> None:
+    """Upsert rows with distinct keys, adding the stored values to the columns in `add`."""
     if table.exists(before=version):
-        rows = materialize(rows)
-        stored = table.read(before=version, only=key_filter(rows.selectExpr(*table.keys)))
-        earlier = stored.selectExpr(*table.keys, f"struct({', '.join(add)}) AS earlier")
         updated = {
-            name: f"CAST({name} + coalesce(earlier.{name}, 0) AS {kind})" if name in add else name
+            name: f"CAST({name} + coalesce(stored.{name}, 0) AS {kind})" if name in add else name
             for name, kind in rows.dtypes
         }
-        rows = rows.join(earlier, table.keys, "left").selectExpr(*aliased(updated))
+        rows = with_stored(table, rows, version).selectExpr(*aliased(updated))
     table.upsert(rows, version)
 
 

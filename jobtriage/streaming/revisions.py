@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobtriage.functions.keys import ENTITY_KEY, JOB_KEY
 from jobtriage.functions.sql import columns, one_of
-from jobtriage.functions.text import clean_text
 from jobtriage.operators.exposure import EXPOSURE_TOTALS, amounts_at_risk
-from jobtriage.operators.facts import RULE_FACTS, JobBook, reports_emergency
+from jobtriage.operators.facts import CLEAN_STATUS, RULE_FACTS, JobBook, reports_emergency
 from jobtriage.operators.revisions import REVISION, latest_revision
 from jobtriage.operators.rules import VERDICT_COLUMNS, apply_rules
 from jobtriage.operators.state import build_job_state
@@ -20,7 +19,7 @@ from jobtriage.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
 from jobtriage.sources.catalog import Source
 from jobtriage.sources.schemas import ENTITIES, INVOICE, JOB, QUOTE
 from jobtriage.sources.storage import Folder
-from jobtriage.streaming.job import StreamJob, accumulate, cached
+from jobtriage.streaming.job import StreamJob, accumulate, cached, with_stored
 from jobtriage.vocabulary import JOB_CLOSED
 
 
@@ -56,7 +55,7 @@ class LatestJobs(StreamJob):
 class EmergencyAlerts(StreamJob):
     """Keeps `alerts` at the first revision in which a recent, open job uses emergency wording.
 
-    An earlier revision that arrives late corrects the job's alert and raises no second one.
+    A job is written once. Only an earlier revision that arrives late writes it again, to correct it.
     """
 
     inputs = (JOB.log,)
@@ -66,11 +65,11 @@ class EmergencyAlerts(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.policy = policy
-        self.alerts = self._table("alerts", JOB_KEY, precedence=f"-bigint({REVISION})")
+        self.alerts = self._table("alerts", JOB_KEY)
 
     def prepare(self, revisions: DataFrame) -> DataFrame:
         deadline = f"job_created_timestamp + INTERVAL {self.policy.emergency_days} DAYS"
-        closed = one_of(clean_text("status"), (*JOB_CLOSED, "invoiced"))
+        closed = one_of(CLEAN_STATUS, (*JOB_CLOSED, "invoiced"))
         recent = revisions.where(f"last_job_event_ts < {deadline} AND NOT {closed}")
         emergencies = filter_computed(recent, reports_emergency(self.policy))
         return emergencies.selectExpr(*JOB_KEY, REVISION, "job_title", "last_job_event_ts")
@@ -78,7 +77,11 @@ class EmergencyAlerts(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         values = [name for name in batch.columns if name not in JOB_KEY]
         first = {name: f"min_by({name}, {REVISION})" for name in values}
-        self.alerts.upsert(batch.groupBy(*JOB_KEY).agg(*columns(first)), batch_id)
+        alerts = batch.groupBy(*JOB_KEY).agg(*columns(first))
+        if self.alerts.exists(before=batch_id):
+            is_news = f"stored IS NULL OR {REVISION} < stored.{REVISION}"
+            alerts = with_stored(self.alerts, alerts, batch_id).where(is_news).drop("stored")
+        self.alerts.upsert(alerts, batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

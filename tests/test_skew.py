@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobtriage import DEFAULT_AS_OF
+from jobtriage.operators import joins
 from jobtriage.operators.engagement import activity_histogram, gaps_between_events
 from jobtriage.operators.history import status_spells
-from jobtriage.operators.joins import cohort_filter, join_in_shards, key_filter
+from jobtriage.operators.joins import cohort_filter, join_in_shards
 from jobtriage.operators.ordering import describe_exactly, rank_rows
 from jobtriage.plans.inputs import load
 from jobtriage.sources.schemas import COHORT, EVENTS, JOB
@@ -59,13 +60,14 @@ def test_a_sharded_join_spreads_the_hot_key(lopsided, shuffled_joins):
     assert largest_task(sharded) < 1300
 
 
-def test_every_form_of_cohort_keeps_the_same_rows(spark, messy_tables, shuffled_joins):
+def test_every_form_of_cohort_keeps_the_same_rows(spark, messy_tables, shuffled_joins, monkeypatch):
     events, cohort = load(spark, messy_tables, EVENTS), load(spark, messy_tables, COHORT)
     accounts = [row.account_id for row in cohort.collect()]
     expected = [row for row in events.collect() if row.account_id in accounts]
     assert_same_rows(cohort_filter(accounts)(events).collect(), expected)
     assert_same_rows(cohort_filter(cohort)(events).collect(), expected)
-    assert_same_rows(key_filter(cohort.distinct(), max_broadcast_bytes=0)(events).collect(), expected)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    assert_same_rows(cohort_filter(cohort)(events).collect(), expected)
     assert cohort_filter([])(events).isEmpty()
 
 

@@ -5,6 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from jobtriage.operators import joins
 from jobtriage.sources import files
 from jobtriage.sources.streams import read_stream
 from jobtriage.streaming import events, invoice_lines, revisions
@@ -45,6 +46,12 @@ def test_each_invoice_line_is_written_once_despite_a_restart(spark, messy_tables
         assert_matches_definition(spark.read.parquet(path).drop("batch_id"), name, messy_tables)
 
 
+def test_labels_are_the_same_when_a_batch_is_too_large_to_broadcast(spark, messy_tables, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    labels = revisions.JobLabels(spark).replay(messy_tables, batches=2)
+    assert_matches_definition(labels, "stream_job_labels", messy_tables)
+
+
 @pytest.fixture
 def arrive(spark, tmp_path):
     """Land a book's rows as new files, let a job catch up, and return its result."""
@@ -87,5 +94,7 @@ def test_an_alert_is_corrected_but_never_repeated_or_withdrawn(spark, arrive):
     job = revisions.EmergencyAlerts(spark)
     leak = {"job_title": "leak", "job_created_timestamp": ago(2)}
     assert alerts(Book().job(1, entity_revision=2, **leak)) == [(2, "leak")]
-    later = Book().job(1, entity_revision=3, status="Done").job(1, **leak | {"job_title": "flood"})
-    assert alerts(later) == [(1, "flood")]
+    later = Book().job(1, entity_revision=3, **leak).job(1, entity_revision=4, status="Done")
+    assert alerts(later) == [(2, "leak")]
+    assert job.alerts.history().count() == 1
+    assert alerts(Book().job(1, **leak | {"job_title": "flood"})) == [(1, "flood")]

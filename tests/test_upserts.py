@@ -31,7 +31,7 @@ def test_later_versions_replace_whole_rows(spark, tmp_path, rows):
     table.upsert(rows(b=None, c=3), 5)
     assert contents(UpsertTable(spark, str(tmp_path), ["key"])) == {"a": 1, "b": None, "c": 3}
     assert contents(table, before=5) == {"a": 1, "b": 2}
-    assert contents(table, only=lambda rows: rows.where("key > 'b'")) == {"c": 3}
+    assert contents(table, keys=rows(c=0, d=0)) == {"c": 3}
     with pytest.raises(ValueError, match="versions after 4"):
         table.upsert(rows(a=9), 4)
 
