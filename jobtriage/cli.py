@@ -25,6 +25,7 @@ from jobtriage.sources.streams import read_stream
 
 # Options that are passed on, under the same name, to whichever job takes them.
 _JOB_OPTIONS = ("as_of", "policy", "seed", "noise_rate", "cohort", "model_path")
+_REQUIRED = inspect.Parameter.empty
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -98,8 +99,13 @@ def _sources(options: argparse.Namespace) -> Sources:
 def _settings(options: argparse.Namespace, job: Callable, *more: str) -> dict:
     given = {name: getattr(options, name) for name in (*_JOB_OPTIONS, *more)}
     settings = {name: value for name, value in given.items() if value is not None}
-    for name in settings.keys() - inspect.signature(job).parameters.keys():
-        raise SystemExit(f"error: {job.__name__} takes no --{name.replace('_', '-')}")
+    parameters = inspect.signature(job).parameters
+    for name in given:
+        option = f"--{name.replace('_', '-')}"
+        if name in settings and name not in parameters:
+            raise SystemExit(f"error: {job.__name__} takes no {option}")
+        if name not in settings and name in parameters and parameters[name].default is _REQUIRED:
+            raise SystemExit(f"error: {job.__name__} needs {option}")
     if "cohort" in settings:
         listing = Sources(_session(), locations={COHORT: options.cohort}, check_on_read=True)
         settings["cohort"] = listing.read(COHORT)
@@ -107,8 +113,11 @@ def _settings(options: argparse.Namespace, job: Callable, *more: str) -> dict:
 
 
 def _policy_file(path: str) -> Policy:
-    fields = json.loads(Path(path).read_text(encoding="utf-8")).items()
-    return Policy(**{name: tuple(it) if isinstance(it, list) else it for name, it in fields})
+    try:
+        fields = json.loads(Path(path).read_text(encoding="utf-8")).items()
+        return Policy(**{name: tuple(it) if isinstance(it, list) else it for name, it in fields})
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
 
 
 def _table_location(text: str) -> tuple[str, str]:

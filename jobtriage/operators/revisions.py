@@ -37,16 +37,23 @@ def loaded_between(log: DataFrame, start: date | None, end: date | None) -> Data
     return log if end is None else log.where(f"loaded_ts < {midnight(end)}")
 
 
-def latest_revision(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def latest_revision(rows: DataFrame, keys: Sequence[str], whole: bool = False) -> DataFrame:
     """The highest revision of each key, once. A table without revisions is returned as it is.
 
     Rows of one revision are copies, so each column can be picked on its own. That lets Spark drop
-    unused columns at the scan, and use a hash aggregate when no text is left.
+    unused columns at the scan, and use a hash aggregate when no text is left. Where all columns are
+    going to be used, picking the `whole` row is cheaper.
     """
     if REVISION not in rows.columns:
         return rows
-    picks = {field.name: _latest_value(field) for field in rows.schema if field.name not in keys}
-    return rows.groupBy(*keys).agg(*columns(picks)).selectExpr(*rows.columns)
+    values = {field.name: _latest_value(field) for field in rows.schema if field.name not in keys}
+    by_key = rows.groupBy(*keys)
+    if whole:
+        row = f"max_by(struct({', '.join(values)}), {REVISION})"
+        latest = by_key.agg(*columns({"row": row})).selectExpr(*keys, "row.*")
+    else:
+        latest = by_key.agg(*columns(values))
+    return latest.selectExpr(*rows.columns)
 
 
 def _latest_value(field: StructField) -> str:
@@ -64,9 +71,9 @@ def seen_on_days(log: DataFrame, days: Sequence[date]) -> DataFrame:
     return copies.where(f"date(loaded_ts) < {AS_OF_DATE}")
 
 
-def current_rows(rows: DataFrame, entity: Entity) -> DataFrame:
+def current_rows(rows: DataFrame, entity: Entity, whole: bool = False) -> DataFrame:
     """Each entity's highest flagged revision. An entity without a flagged row is absent."""
-    return latest_revision(flagged(rows), entity.key)
+    return latest_revision(flagged(rows), entity.key, whole)
 
 
 def with_text_keys(rows: DataFrame, entity: Entity) -> DataFrame:

@@ -1,15 +1,13 @@
-"""Fitting the four-category model: class-balanced multinomial logistic regression on MLlib."""
+"""The four-category model: scaling, a class-balanced fit, scoring, and storing it as a table."""
 
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import PCA, ElementwiseProduct, VectorSlicer
+from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +16,7 @@ from pyspark.sql import functions as F
 from jobtriage.functions.sql import array_of, literal
 from jobtriage.operators.features import FeatureEncoder, model_input
 from jobtriage.operators.labels import ClassSizes, class_sizes, class_weight
+from jobtriage.operators.regression import fit_regression
 from jobtriage.operators.scoring import INTERCEPT, Scorecard, score
 from jobtriage.operators.tables import constant_table
 from jobtriage.sources.storage import materialize
@@ -27,9 +26,6 @@ log = logging.getLogger(__name__)
 
 # The inverse strength of the L2 penalty.
 DEFAULT_C = 1.0
-MAX_ITERATIONS = 1000
-# With fewer jobs than this, starting a task in every solver step costs more than its work.
-MIN_JOBS_PER_TASK = 12_000
 
 _WEIGHTS_SCHEMA = dict.fromkeys(WEIGHT_COLUMNS, "double")
 
@@ -145,37 +141,16 @@ def train(matrix: DataFrame, encoder: FeatureEncoder, c: float = DEFAULT_C) -> C
 
 
 def _solve(examples: DataFrame, scaler: Scaler, sizes: ClassSizes, c: float) -> np.ndarray:
-    """The intercept and the coefficients of each class in `sizes`, one class in each row.
-
-    Every solver step is a pass over all jobs, and overlapping features make it take many. So the
-    features are first rotated onto their principal axes. A rotation changes neither the loss nor
-    the penalty, hence not the optimum, but it is reached in about a quarter of the passes.
-    """
-    jobs = sum(sizes.values())
+    """The intercept and the coefficients of each class in `sizes`, one class in each row."""
     factors = np.array([1 / spread if spread else 0.0 for spread in scaler.deviations.values()])
     scaling = ElementwiseProduct(scalingVec=factors, inputCol="inputs", outputCol="scaled")
-    scaled = scaling.transform(examples)
-    rotation = PCA(k=len(factors), inputCol="scaled", outputCol="rotated").fit(scaled)
-    # Some features are sums of others. Along such flat axes the penalty alone sets the weight to 0.
-    variances = rotation.explainedVariance.toArray() * np.count_nonzero(factors)
-    axes = np.flatnonzero(variances > max(1e-3 / (c * jobs), 1e-12)).tolist()
-    slicer = VectorSlicer(inputCol="rotated", outputCol="features", indices=axes)
-    rotated = slicer.transform(rotation.transform(scaled)).selectExpr(
+    weighted = scaling.transform(examples).selectExpr(
         f"array_position({array_of(sizes)}, target) - 1 AS label",
         f"{class_weight(sizes)} AS weight",
-        "features",
+        "scaled",
     )
-    regression = LogisticRegression(
-        family="multinomial",
-        weightCol="weight",
-        # MLlib averages the loss over the weights, which sum to the number of jobs.
-        regParam=1 / (c * jobs),
-        standardization=False,
-        maxIter=MAX_ITERATIONS,
-    ).fit(materialize(rotated).coalesce(math.ceil(jobs / MIN_JOBS_PER_TASK)))
-
-    slopes = regression.coefficientMatrix.toArray() @ rotation.pc.toArray()[:, axes].T
+    intercepts, slopes = fit_regression(weighted, sum(sizes.values()), c)
     slopes[:, factors == 0] = 0.0
-    centre = factors * list(scaler.means.values())
-    intercepts = regression.interceptVector.toArray() + slopes @ centre
+    # The features were scaled but not centred, which only shifts the intercepts.
+    intercepts = intercepts + slopes @ (factors * list(scaler.means.values()))
     return np.column_stack([intercepts - intercepts.mean(), slopes])

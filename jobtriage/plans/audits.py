@@ -29,7 +29,7 @@ def orphan_children(spark: SparkSession, source: Source) -> DataFrame:
 def column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Type, nulls, distinct values and range of every column of the current rows and the events."""
     logs = load_logs(spark, source)
-    tables = {entity.log: current_rows(log, entity) for entity, log in logs.items()}
+    tables = {entity.log: current_rows(log, entity, whole=True) for entity, log in logs.items()}
     return quality.profile_columns({**tables, EVENTS: load(spark, source, EVENTS)})
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,10 +62,11 @@ def write_deliverables(scored: DataFrame, features: DataFrame, output: Output) -
     context = ("job_key", "status", "v1_category", *_SHOWN_FEATURES, *ACTION_INPUTS)
     actions = recommend(with_context(scored, features, context))
     deliverable = output.write(FINAL_OUTPUT, actions.selectExpr(*DELIVERABLE_COLUMNS))
-    run_together(
-        output.spark,
-        [lambda name=name: output.write(name, _SUMMARIES[name](deliverable)) for name in _SUMMARIES],
-    )
+
+    def write_summary(name: str) -> None:
+        output.write(name, _SUMMARIES[name](deliverable))
+
+    run_together(output.spark, [partial(write_summary, name) for name in _SUMMARIES])
     return deliverable
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtriage.operators.invoice_lines import accepted_invoices, parse_lines, rejected_lines
-from jobtriage.operators.revisions import with_text_keys
-from jobtriage.plans.inputs import load, load_current
+from jobtriage.operators.revisions import current_rows, with_text_keys
+from jobtriage.plans.inputs import load
 from jobtriage.sources.catalog import Source, Sources
 from jobtriage.sources.csv_tables import read_csv, write_csv
 from jobtriage.sources.schemas import INVOICE_LINES, JOB
@@ -36,7 +36,8 @@ def export_jobs_csv(spark: SparkSession, source: Source, output: Folder = None)
     """Write the current jobs to the folder `jobs.csv`, and return what reading it back gives."""
     sources, schema = Sources.of(spark, source), {**JOB.columns, "job_key": "string"}
     path = f"{Output(spark, output).folder}/{JOB.table}.csv"
-    sources.protect([sources.entity_table(JOB)], [path])
-    jobs = with_text_keys(load_current(spark, sources, JOB), JOB)
+    job_table = sources.entity_table(JOB)
+    sources.protect([job_table], [path])
+    jobs = with_text_keys(current_rows(sources.read(job_table), JOB, whole=True), JOB)
     write_csv(jobs.selectExpr(*schema), path, mode="overwrite")
     return read_csv(spark, path, schema)

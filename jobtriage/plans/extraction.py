@@ -38,7 +38,7 @@ def write_current_tables(
     sources.protect(core_tables(sources), map(output.path, EXTRACTED_TABLES))
     restrict = cohort_filter(cohort)
     tables = {
-        entity.table: with_text_keys(current_rows(restrict(rows), entity), entity)
+        entity.table: with_text_keys(current_rows(restrict(rows), entity, whole=True), entity)
         for entity, rows in load_entities(sources.spark, sources).items()
     }
     return output.write_all({**tables, EVENTS: restrict(sources.read(EVENTS))})

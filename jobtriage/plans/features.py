@@ -102,12 +102,17 @@ def build_extended_feature_matrix(
 
 
 def feature_list(
-    spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    source: Source,
+    output: Folder = None,
+    as_of: date = DEFAULT_AS_OF,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """The model's features in order, each with the median that fills it or the source it flags."""
+    """Store and return the features in order, with the median or the lead source behind each."""
     state = load_state(spark, source, as_of, policy)
     fitted_on = materialize(select_features(state, [*features.RECENCY, "lead_source"]))
-    return FeatureEncoder.fit(fitted_on, MODEL_FEATURES).to_table(spark)
+    encoder = FeatureEncoder.fit(fitted_on, MODEL_FEATURES)
+    return Output(spark, output).write(FEATURE_LIST, encoder.to_table(spark))
 
 
 def recency_features(

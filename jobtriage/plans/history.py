@@ -126,7 +126,7 @@ def refresh_job_labels(
 
 def merge_load(table: UpsertTable, revisions: DataFrame, load_number: int) -> None:
     """Upsert one load of a log. Late and repeated revisions lose to the stored row."""
-    table.upsert(latest_revision(revisions, table.keys), load_number)
+    table.upsert(latest_revision(revisions, table.keys, whole=True), load_number)
 
 
 def merge_quote_revisions(
@@ -138,7 +138,7 @@ def merge_quote_revisions(
     """Keep the table `latest_quotes` up to date load by load, and say which quotes changed.
 
     It is built from the rows loaded before the first of `load_dates`, and each date starts another
-    load. A rerun takes up at the last load that was merged, which is open-ended if it is the final.
+    load. A rerun repeats the last load that was merged, as rows may have joined it since, and goes on.
     """
     log = load(spark, source, QUOTE.log)
     table = UpsertTable(spark, f"{Output(spark, output).folder}/latest_quotes", QUOTE.key, REVISION)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,7 +87,7 @@ class Sources:
             return read_csv(self.spark, location.path, schema)
         table = self.spark.table(location.path)
         stored = dict(table.dtypes)
-        casts = {name: _cast(name, stored.get(name), kind) for name, kind in schema.items()}
+        casts = {column: _cast(column, stored.get(column), kind) for column, kind in schema.items()}
         return table.selectExpr(*aliased(casts))
 
     def entity_table(self, entity: Entity) -> str:
@@ -104,7 +105,7 @@ class Sources:
         into wrong labels. Only footers and headers are read here.
         """
         names = [name for name in names if name not in self._checked]
-        found = run_together(self.spark, [lambda name=name: self._problem(name) for name in names])
+        found = run_together(self.spark, [partial(self._problem, name) for name in names])
         if problems := [problem for problem in found if problem]:
             raise SourceError("; ".join(problems))
         self._checked.update(names)

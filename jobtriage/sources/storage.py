@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -101,5 +102,5 @@ class Output:
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several independent tables at once and return their stored rows."""
-        writes = [lambda name=name: self.write(name, tables[name]) for name in tables]
+        writes = [partial(self.write, name, rows) for name, rows in tables.items()]
         return dict(zip(tables, run_together(self.spark, writes)))

@@ -6,9 +6,9 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from jobtriage.functions.sql import columns
 from jobtriage.sources import files
 
 _COMMITTED = "_COMMITTED"
@@ -56,11 +56,12 @@ class UpsertTable:
         rows = self._stack(parts)
         if keys is not None:
             rows = rows.join(keys, self.keys, "left_semi")
-        if len(parts) == 1:
-            return rows.drop("_version")
-        values = [name for name in rows.columns if name not in (*self.keys, "_version")]
-        winners = {name: f"max_by({name}, {self.precedence})" for name in values}
-        return rows.groupBy(*self.keys).agg(*columns(winners))
+        names = self._schema.names
+        if len(parts) > 1:
+            values = ", ".join(name for name in names if name not in self.keys)
+            winner = F.expr(f"max_by(struct({values}), {self.precedence}) AS row")
+            rows = rows.groupBy(*self.keys).agg(winner).selectExpr(*self.keys, "row.*")
+        return rows.selectExpr(*names)
 
     def history(self) -> DataFrame:
         """Every row since the last snapshot, winning or not, with its `_version`.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -91,7 +92,7 @@ class StreamJob(ABC):
     def replay(self, source: Source, batches: int = DEFAULT_BATCHES) -> DataFrame:
         """Run the job over stored tables, in about so many batches, and return the result."""
         sources, folder = Sources.of(self.spark, source), f"{self.folder}/_replay"
-        opening = [lambda n=name: replay_table(sources, n, folder, batches) for name in self.inputs]
+        opening = [partial(replay_table, sources, name, folder, batches) for name in self.inputs]
         return self.catch_up(*run_together(self.spark, opening))
 
     def _table(self, name: str, keys: Sequence[str], precedence: str = "_version") -> UpsertTable:

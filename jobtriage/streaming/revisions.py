@@ -46,7 +46,7 @@ class LatestJobs(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.jobs.upsert(latest_revision(batch, JOB_KEY), batch_id)
+        self.jobs.upsert(latest_revision(batch, JOB_KEY, whole=True), batch_id)
 
     def result(self) -> DataFrame:
         return self.jobs.read()

@@ -36,6 +36,8 @@ def test_a_job_takes_its_settings_and_saves_csv(spark, tmp_path):
 def test_mistakes_end_with_a_message(spark, empty_tables, tmp_path):
     with pytest.raises(SystemExit, match="label_balance takes no --as-of"):
         run("job", "label_balance", "--source", empty_tables, "--as-of", "2026-01-01")
+    with pytest.raises(SystemExit, match="needs --model-path"):
+        run("job", "score_with_saved_model", "--source", empty_tables)
     with pytest.raises(SystemExit, match="job_labels is missing"):
         run("job", "label_balance", "--source", tmp_path)
 

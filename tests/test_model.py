@@ -7,6 +7,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from jobtriage.operators import regression
 from jobtriage.operators.features import MISSING_MARKERS, MODEL_FEATURES, FeatureEncoder
 from jobtriage.operators.scoring import INTERCEPT, score
 from jobtriage.operators.training import CategoryModel, train
@@ -40,6 +41,14 @@ def indexed(rows) -> pd.DataFrame:
     return rows.toPandas().set_index(KEY).sort_index()
 
 
+def weights_of(model: CategoryModel) -> np.ndarray:
+    return np.array([list(row.values()) for row in model.coefficients.values()])
+
+
+def assert_minimal(weights: np.ndarray, exact: ExactModel) -> None:
+    assert exact.objective(weights) <= 1.0001 * exact.objective(exact.weights)
+
+
 def assert_consistent_predictions(scored: pd.DataFrame) -> None:
     probabilities = scored[PROBABILITIES].to_numpy()
     assert np.allclose(probabilities.sum(axis=1), 1)
@@ -52,8 +61,7 @@ def test_the_fit_reaches_the_minimum(spark, request, tables):
     folder = request.getfixturevalue(tables)
     table = modelling.fit_category_model(spark, folder).toPandas().set_index("feature")
     weights = table.loc[[INTERCEPT, *MODEL_FEATURES], list(WEIGHT_COLUMNS)].to_numpy().T
-    exact = exact_fit(matrix_of(folder))
-    assert exact.objective(weights) <= 1.0001 * exact.objective(exact.weights)
+    assert_minimal(weights, exact_fit(matrix_of(folder)))
     assert weights[:, 0].sum() == pytest.approx(0, abs=1e-9)
 
     ranked = table.drop(INTERCEPT)
@@ -72,14 +80,20 @@ def test_an_absent_class_a_constant_and_an_outlier_do_no_harm(spark):
 
     assert list(model.coefficients) == [COLD, URGENT]
     assert model.coefficients[COLD]["fixed"] == 0
-    weights = np.array([list(row.values()) for row in model.coefficients.values()])
-    exact = ExactModel(np.column_stack(list(columns.values())), targets)
-    assert exact.objective(weights) <= 1.0001 * exact.objective(exact.weights)
+    assert_minimal(weights_of(model), ExactModel(np.column_stack(list(columns.values())), targets))
     assert CategoryModel.from_table(model.to_table(spark)) == model
     assert model.coefficient_table(spark).where("no_action IS NOT NULL").isEmpty()
     assert model.score(jobs).where("prob_null + prob_followup > 0").isEmpty()
 
 
+def test_few_passes_suffice_despite_nearly_identical_features(spark, messy_tables, monkeypatch):
+    monkeypatch.setattr(regression, "MAX_ITERATIONS", 40)
+    labelled = matrix_of(messy_tables).dropna(subset="target")
+    columns = dict(zip(MODEL_FEATURES, inputs(labelled).T), target=labelled.target.to_numpy("int32"))
+    model = train(spark.createDataFrame(pa.table(columns)), FeatureEncoder(MODEL_FEATURES, {}, {}))
+    assert_minimal(weights_of(model), exact_fit(labelled))
+
+
 def test_a_single_class_gives_no_coefficients(spark, tmp_path):
     book = Book().job(1).job(2, age=90)
     for job_id in (1, 2):
