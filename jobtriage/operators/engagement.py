@@ -29,14 +29,14 @@ def category_counts(categories: Sequence[str] = ACTION_CATEGORIES) -> dict[str,
     }
 
 
-def measure_engagement(events: DataFrame, as_of: date) -> DataFrame:
-    """Volume, variety, recency and pace of each account's events, and its category counts."""
+def measure_engagement(events: DataFrame, as_of: date, by_category: bool = False) -> DataFrame:
+    """Volume, variety, recency and pace of each account's events, and optionally its category counts."""
     totals = {
         "fe_total_action_count": "count(*)",
         "fe_distinct_action_categories": "count(DISTINCT action_category)",
         "first_action_date": "min(action_date)",
         "last_action_date": "max(action_date)",
-        **category_counts(),
+        **(category_counts() if by_category else {}),
     }
     derived = {
         "fe_days_since_last_action": f"bigint(datediff({literal(as_of)}, last_action_date))",

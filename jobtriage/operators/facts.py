@@ -15,7 +15,7 @@ from jobtriage.functions import documents
 from jobtriage.functions.keys import JOB_KEY
 from jobtriage.functions.sql import aliased, array_of
 from jobtriage.functions.text import clean_text, joined, lower_text, mentions_any
-from jobtriage.operators.joins import join_in_shards
+from jobtriage.operators.joins import account_join
 from jobtriage.operators.revisions import REVISION, Tables, entity_key, flagged, loaded_between
 from jobtriage.operators.tables import stack
 from jobtriage.policy import DEFAULT_POLICY, Policy
@@ -170,5 +170,4 @@ class JobBook:
         This is the only join on another key than the job's. Doing it while job rows are narrow
         keeps the wide job state from ever being shuffled.
         """
-        spread = "xxhash64(job_id, spark_partition_id())"
-        return replace(self, jobs=join_in_shards(self.jobs, accounts, ["account_id"], "left", spread))
+        return replace(self, jobs=account_join(accounts, "left")(self.jobs))

@@ -17,7 +17,7 @@ MAX_SHARDS = 10_000
 MAX_HOT_KEYS = 10_000
 
 MAX_BROADCAST_BYTES = 16 * 1024**2
-_BYTES_PER_ROW = 32
+_BYTES_PER_ROW = 16
 
 Cohort = DataFrame | Collection[str]
 
@@ -29,7 +29,6 @@ def join_in_shards(
     how: str,
     spread_by: str,
     sized_by: DataFrame | None = None,
-    rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
     """Join rows to a lookup table with one row for each key, splitting hot keys into shards.
 
@@ -43,7 +42,7 @@ def join_in_shards(
         (rows if sized_by is None else sized_by)
         .selectExpr(f"{key_hash} AS _key")
         .groupBy("_key")
-        .agg(F.expr(f"int(least(ceil(count(*) / {rows_per_shard}), {MAX_SHARDS})) AS _shards"))
+        .agg(F.expr(f"int(least(ceil(count(*) / {ROWS_PER_SHARD}), {MAX_SHARDS})) AS _shards"))
         .where("_shards > 1")
         .orderBy(F.desc("_shards"), "_key")
         .limit(MAX_HOT_KEYS)
@@ -55,14 +54,18 @@ def join_in_shards(
 
     dealt = sharded(rows, f"int(pmod({spread_by}, coalesce(_shards, 1))) AS _shard")
     copied = sharded(lookup, "explode(sequence(0, coalesce(_shards, 1) - 1)) AS _shard")
-    joined = dealt.join(copied, [*keys, "_shard"], how).drop("_shard")
+    return _own_columns_first(rows, dealt.join(copied, [*keys, "_shard"], how).drop("_shard"))
+
+
+def _own_columns_first(rows: DataFrame, joined: DataFrame) -> DataFrame:
     return joined.selectExpr(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
-def fits_broadcast(keys: DataFrame) -> bool:
-    """Measure whether some materialised keys are few enough to be sent to every executor."""
-    text = f"concat_ws('', {', '.join(f'string({name})' for name in keys.columns)})"
-    (size,) = keys.selectExpr(f"coalesce(sum({_BYTES_PER_ROW} + octet_length({text})), 0)").first()
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether some materialised rows of plain columns may be sent to every executor."""
+    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
+    row_size = " + ".join([str(_BYTES_PER_ROW + 8 * len(rows.columns)), *texts])
+    (size,) = rows.selectExpr(f"coalesce(sum({row_size}), 0)").first()
     return size < MAX_BROADCAST_BYTES
 
 
@@ -71,19 +74,33 @@ def broadcast_if_small(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if fits_broadcast(keys) else keys
 
 
+def account_join(accounts: DataFrame, how: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that joins rows to a table with one row for each account.
+
+    The table is measured once. A small one is broadcast, and the rows are not shuffled at all. With
+    a large one, the rows of big accounts are split into shards.
+    """
+    accounts = materialize(accounts)
+    is_small = fits_broadcast(accounts)
+
+    def join(rows: DataFrame) -> DataFrame:
+        if is_small:
+            return _own_columns_first(rows, rows.join(F.broadcast(accounts), "account_id", how))
+        # The partition spreads even exact copies of a row, and is the same when a task is retried.
+        spread = f"xxhash64(spark_partition_id(), {'job_id' if 'job_id' in rows.columns else 0})"
+        return join_in_shards(rows, accounts, ["account_id"], how, spread)
+
+    return join
+
+
 def cohort_filter(cohort: Cohort | None) -> Callable[[DataFrame], DataFrame]:
     """A function that keeps the rows of a cohort's accounts, or all rows if there is no cohort.
 
-    A list of ids becomes a filter that reaches the scan. A table is measured once: a small one is
-    broadcast, so that other accounts never enter a shuffle, and a large one is joined in shards.
+    A list of ids becomes a filter that reaches the scan.
     """
     if cohort is None:
         return lambda rows: rows
-    if not isinstance(cohort, DataFrame):
-        listed = one_of("account_id", sorted(set(cohort))) if cohort else "false"
-        return lambda rows: rows.where(listed)
-    key = ["account_id"]
-    accounts = materialize(cohort.select(key).distinct())
-    if fits_broadcast(accounts):
-        return lambda rows: rows.join(F.broadcast(accounts), key, "left_semi").selectExpr(*rows.columns)
-    return lambda rows: join_in_shards(rows, accounts, key, "left_semi", "spark_partition_id()")
+    if isinstance(cohort, DataFrame):
+        return account_join(cohort.select("account_id").distinct(), "left_semi")
+    listed = one_of("account_id", sorted(set(cohort))) if cohort else "false"
+    return lambda rows: rows.where(listed)

@@ -30,8 +30,7 @@ def account_engagement(
     spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """The volume, variety, recency and pace of each account's events."""
-    accounts = engagement.measure_engagement(load(spark, source, EVENTS), as_of)
-    return accounts.drop(*engagement.category_counts())
+    return engagement.measure_engagement(load(spark, source, EVENTS), as_of)
 
 
 def action_category_pivot(

@@ -10,6 +10,7 @@ from jobtriage.operators.facts import RULE_FACTS, JobBook
 from jobtriage.operators.joins import broadcast_if_small, fits_broadcast
 from jobtriage.operators.revisions import REVISION, latest_revision
 from jobtriage.policy import Policy
+from jobtriage.sources import files
 from jobtriage.sources.storage import materialize, run_together
 from jobtriage.sources.upserts import UpsertTable
 
@@ -22,12 +23,14 @@ class FactStore:
 
     def __init__(self, spark: SparkSession, folder: str, policy: Policy) -> None:
         self.spark = spark
+        self.folder = folder
         self.policy = policy
         self.jobs = UpsertTable(spark, f"{folder}/job_facts", JOB_KEY, precedence=REVISION)
         self.children = UpsertTable(spark, f"{folder}/child_facts", ENTITY_KEY, precedence=REVISION)
 
     def merge(self, arrived: JobBook, version: int) -> JobBook:
         """Upsert newly arrived revisions, and return them as stored."""
+        self._require_same_wording()
         jobs = latest_revision(arrived.jobs.selectExpr(*JOB_KEY, REVISION, *RULE_FACTS), JOB_KEY)
         children = latest_revision(arrived.children.drop("loaded_ts"), ENTITY_KEY)
         upserts = [lambda: self.jobs.upsert(jobs, version), lambda: self.children.upsert(children, version)]
@@ -56,3 +59,11 @@ class FactStore:
             child_keys = broadcast_if_small(materialize(child_keys))
             children = children.join(child_keys, list(ENTITY_KEY), "left_semi")
         return JobBook(book.jobs.join(job_keys, list(JOB_KEY), "left_semi"), children, self.policy)
+
+    def _require_same_wording(self) -> None:
+        record = f"{self.folder}/_fact_wording"
+        wording = repr((sorted(self.policy.emergency_words), sorted(self.policy.demo_words)))
+        if not self.jobs.exists():
+            files.write_text(self.spark, record, wording)
+        elif files.read_text(self.spark, record) != wording:
+            raise ValueError(f"the facts in {self.folder} rest on other words; use a new folder")

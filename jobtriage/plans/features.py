@@ -13,14 +13,13 @@ from jobtriage.operators import features
 from jobtriage.operators.correlation import correlate_strongest, rank_by_target_correlation
 from jobtriage.operators.engagement import measure_engagement
 from jobtriage.operators.features import MODEL_FEATURES, FeatureEncoder, select_features
-from jobtriage.operators.joins import join_in_shards
+from jobtriage.operators.joins import account_join
 from jobtriage.operators.labels import attach_stored_labels
-from jobtriage.operators.revisions import flagged
 from jobtriage.plans.inputs import (
     checked_sources,
     load,
+    load_current,
     load_engaged_state,
-    load_entities,
     load_labels,
     load_state,
 )
@@ -40,7 +39,7 @@ def load_features(
     spark: SparkSession, source: Source, as_of: date, policy: Policy, names: Sequence[str]
 ) -> tuple[DataFrame, FeatureEncoder]:
     """Every job's label and unencoded features, materialised, and an encoder fitted on them all."""
-    state = load_engaged_state(spark, source, as_of, policy)
+    state = load_engaged_state(spark, source, as_of, policy, names)
     labelled = attach_stored_labels(state, load_labels(spark, source))
     inputs = FeatureEncoder.inputs(names)
     kept = ["job_key", "status", *inputs, "sent_quote_amount", "v1_category", "target"]
@@ -175,9 +174,8 @@ def job_engagement_features(
     spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """The front-end engagement of each job's account, all 0 for an account without events."""
-    rows = flagged(load_entities(spark, source, [JOB])[JOB]).selectExpr(*JOB_KEY)
     accounts = measure_engagement(load(spark, source, EVENTS), as_of)
-    jobs = join_in_shards(rows.distinct(), accounts, ["account_id"], "left", "xxhash64(job_id)", rows)
+    jobs = account_join(accounts, "left")(load_current(spark, source, JOB))
     return select_features(jobs, features.ENGAGEMENT)
 
 

@@ -116,7 +116,7 @@ def refresh_job_labels(
     refresh_labels(table, facts, logs, as_of)
     untouched = f"changed_on < {literal(as_of)}"
     change = [(untouched, "'unchanged'"), ("previous_category IS NULL", "'inserted'")]
-    return table.read().selectExpr(
+    return table.read(before=as_of.toordinal() + 1).selectExpr(
         *JOB_KEY,
         f"if({untouched}, v1_category, previous_category) AS previous_category",
         *VERDICT_COLUMNS,
@@ -124,9 +124,17 @@ def refresh_job_labels(
     )
 
 
-def merge_load(table: UpsertTable, revisions: DataFrame, load_number: int) -> None:
-    """Upsert one load of a log. Late and repeated revisions lose to the stored row."""
-    table.upsert(latest_revision(revisions, table.keys, whole=True), load_number)
+def merge_loads(table: UpsertTable, log: DataFrame, load_dates: Sequence[date]) -> None:
+    """Upsert the loads of a log that the table still lacks. Each of the dates starts a new load.
+
+    Late and repeated revisions lose to the stored row, so a rerun can safely take up at the start of
+    the last day that the table has rows of.
+    """
+    (reached,) = table.history().selectExpr("date(max(loaded_ts))").first() if table.exists() else (None,)
+    ahead = [day for day in sorted(load_dates) if reached is None or day > reached]
+    for start, end in pairwise([reached, *ahead, None]):
+        revisions = latest_revision(loaded_between(log, start, end), table.keys, whole=True)
+        table.upsert(revisions, table.next_version())
 
 
 def merge_quote_revisions(
@@ -137,15 +145,10 @@ def merge_quote_revisions(
 ) -> DataFrame:
     """Keep the table `latest_quotes` up to date load by load, and say which quotes changed.
 
-    It is built from the rows loaded before the first of `load_dates`, and each date starts another
-    load. A rerun repeats the last load that was merged, as rows may have joined it since, and goes on.
+    It is built from the rows loaded before the first of `load_dates`, and changes count from there.
     """
-    log = load(spark, source, QUOTE.log)
     table = UpsertTable(spark, f"{Output(spark, output).folder}/latest_quotes", QUOTE.key, REVISION)
-    resume_at = max(table.versions(), default=0)
-    for number, (start, end) in enumerate(pairwise([None, *sorted(load_dates), None])):
-        if number >= resume_at:
-            merge_load(table, loaded_between(log, start, end), number)
+    merge_loads(table, load(spark, source, QUOTE.log), load_dates)
 
     first_build = table.read(before=1).selectExpr(*QUOTE.key, f"{REVISION} AS built_at")
     change = [("built_at IS NULL", "'inserted'"), (f"{REVISION} > built_at", "'updated'")]

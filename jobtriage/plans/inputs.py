@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobtriage.operators.engagement import measure_engagement
+from jobtriage.operators.engagement import category_counts, measure_engagement
 from jobtriage.operators.facts import JobBook
 from jobtriage.operators.revisions import Tables, current_rows
 from jobtriage.operators.state import build_job_state
@@ -58,11 +58,12 @@ def load_state(
 
 
 def load_engaged_state(
-    spark: SparkSession, source: Source, as_of: date, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, as_of: date, policy: Policy, features: Sequence[str]
 ) -> DataFrame:
-    """The state of every current job together with the engagement of its account."""
+    """The state of every current job, with as much of its account's engagement as some features need."""
+    by_category = not category_counts().keys().isdisjoint(features)
     book = JobBook.current(load_entities(spark, source), policy)
-    engagement = measure_engagement(load(spark, source, EVENTS), as_of)
+    engagement = measure_engagement(load(spark, source, EVENTS), as_of, by_category)
     return build_job_state(book.with_accounts(engagement), as_of)
 
 

@@ -237,7 +237,7 @@ def score_with_saved_model(
 ) -> DataFrame:
     """Score every job with the `model` table of an earlier run, in one pass and without labels."""
     model = CategoryModel.from_table(spark.read.parquet(model_path))
-    state = load_engaged_state(spark, source, as_of, policy)
+    state = load_engaged_state(spark, source, as_of, policy, model.encoder.names)
     unencoded = select_features(state, FeatureEncoder.inputs(model.encoder.names))
     return model.score(model.encoder.encode(unencoded)).selectExpr(*_PREDICTION_COLUMNS)
 

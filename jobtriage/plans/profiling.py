@@ -108,7 +108,7 @@ def label_balance(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _key_features(spark: SparkSession, source: Source, as_of: date) -> DataFrame:
-    state = load_engaged_state(spark, source, as_of)
+    state = load_engaged_state(spark, source, as_of, DEFAULT_POLICY, profiling.KEY_FEATURES)
     labelled = attach_labels(state, load_labels(spark, source), "inner")
     return select_features(labelled, ["v1_category", *profiling.KEY_FEATURES])
 

@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from jobtriage.sources import files
 
+COMPACT_AFTER = 16
+
 _COMMITTED = "_COMMITTED"
 
 
@@ -18,34 +20,34 @@ class UpsertTable:
     """One row for each key, kept as a series of numbered versions.
 
     An upsert writes only its own rows, to `changes-VERSION`, and counts once its marker file
-    exists. A stop at any point therefore leaves the earlier table readable, and repeating the
-    latest version replaces it. Readers take the winning row of each key: the one of the latest
-    version, or the one with the highest `precedence` if that expression is given.
+    exists. A committed version is never touched again, so a stop at any point leaves the earlier
+    table readable. Readers take the winning row of each key: the one of the latest version, or the
+    one with the highest `precedence` if that expression is given.
 
-    After `compact_after` upserts the table is written whole to `snapshot-VERSION`, which keeps
+    After `COMPACT_AFTER` upserts the table is written whole to `snapshot-VERSION`, which keeps
     reads short. Superseded folders stay for readers that still use them. There must be only one
     writer at a time.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        precedence: str = "_version",
-        compact_after: int = 16,
+        self, spark: SparkSession, path: str, keys: Sequence[str], precedence: str = "_version"
     ) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.precedence = precedence
-        self.compact_after = compact_after
         self._schema: StructType | None = None
+        # Being the only writer, an instance that has written needs to list the folder no more.
+        self._known_versions: dict[str, list[int]] = {}
 
     def versions(self) -> list[int]:
         """The committed upserts, oldest first."""
         return self._committed("changes")
 
+    def next_version(self) -> int:
+        """The lowest version that can still be committed."""
+        return max(self.versions(), default=-1) + 1
+
     def exists(self, before: int | None = None) -> bool:
         """Whether anything was committed, or anything before a version."""
         return any(before is None or version < before for version in self.versions())
@@ -71,11 +73,14 @@ class UpsertTable:
         return self._stack(self._parts(None))
 
     def upsert(self, rows: DataFrame, version: int) -> DataFrame:
-        """Commit rows with distinct keys as a version, and return them as stored."""
-        if any(committed > version for committed in self.versions()):
+        """Commit rows with distinct keys as a version, unless it exists, and return its rows."""
+        self._known_versions = {kind: self._committed(kind) for kind in ("changes", "snapshot")}
+        if version in self.versions():
+            return self._scan(self._folder("changes", version))
+        if version < self.next_version():
             raise ValueError(f"{self.path} already holds versions after {version}")
         earlier = self._parts(version)
-        if len(earlier) > self.compact_after:
+        if len(earlier) > COMPACT_AFTER:
             self._commit(self.read(before=version), "snapshot", max(earlier))
         return self._commit(rows, "changes", version)
 
@@ -83,6 +88,8 @@ class UpsertTable:
         return f"{self.path}/{kind}-{version:010d}"
 
     def _committed(self, kind: str) -> list[int]:
+        if self._known_versions:
+            return list(self._known_versions[kind])
         markers = files.glob(self.spark, f"{self.path}/{kind}-*/{_COMMITTED}")
         return sorted(int(marker.split("/")[-2].removeprefix(f"{kind}-")) for marker in markers)
 
@@ -107,6 +114,9 @@ class UpsertTable:
     def _commit(self, rows: DataFrame, kind: str, version: int) -> DataFrame:
         folder = self._folder(kind, version)
         rows.write.parquet(folder, mode="overwrite")
+        # Should writing the marker fail, it is open whether it exists, and the folder is listed again.
+        known, self._known_versions = self._known_versions, {}
         files.write_text(self.spark, f"{folder}/{_COMMITTED}", "")
+        self._known_versions = {**known, kind: [*known[kind], version]}
         self._schema = rows.schema
         return self._scan(folder)

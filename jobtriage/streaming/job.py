@@ -19,17 +19,18 @@ from jobtriage.sources.upserts import UpsertTable
 
 
 def with_stored(table: UpsertTable, rows: DataFrame, version: int) -> DataFrame:
-    """Add `stored`, the table's row of the same key as it was before a version, or null.
+    """Give materialised rows `stored`: the table's row of their key before a version, or null.
 
     Looking before the version gives a repeated batch the same answer as its first attempt.
     """
-    rows = materialize(rows)
     stored = table.read(before=version, keys=broadcast_if_small(rows.selectExpr(*table.keys)))
     return rows.join(stored.selectExpr(*table.keys, "struct(*) AS stored"), table.keys, "left")
 
 
 def accumulate(table: UpsertTable, rows: DataFrame, version: int, add: Sequence[str]) -> None:
     """Upsert rows with distinct keys, adding the stored values to the columns in `add`."""
+    # This also runs a repeated batch to its end, which a stateful query needs to save its state.
+    rows = materialize(rows)
     if table.exists(before=version):
         updated = {
             name: f"CAST({name} + coalesce(stored.{name}, 0) AS {kind})" if name in add else name
@@ -52,7 +53,7 @@ class StreamJob(ABC):
     """A streaming query and the tables that it keeps, together in one folder.
 
     Spark repeats the batch that was running when a query stopped. Each batch is stored as the table
-    version of its own number, so a repeat replaces its first attempt and nothing counts twice.
+    version of its own number, so a repeat skips what its first attempt has already committed.
     """
 
     # The source tables, in the order in which their streams are passed.

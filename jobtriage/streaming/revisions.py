@@ -16,9 +16,10 @@ from jobtriage.operators.state import build_job_state
 from jobtriage.operators.tables import filter_computed
 from jobtriage.plans.fact_store import FactStore
 from jobtriage.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
+from jobtriage.sources import files
 from jobtriage.sources.catalog import Source
 from jobtriage.sources.schemas import ENTITIES, INVOICE, JOB, QUOTE
-from jobtriage.sources.storage import Folder
+from jobtriage.sources.storage import Folder, materialize
 from jobtriage.streaming.job import StreamJob, accumulate, cached, with_stored
 from jobtriage.vocabulary import JOB_CLOSED
 
@@ -80,7 +81,8 @@ class EmergencyAlerts(StreamJob):
         alerts = batch.groupBy(*JOB_KEY).agg(*columns(first))
         if self.alerts.exists(before=batch_id):
             is_news = f"stored IS NULL OR {REVISION} < stored.{REVISION}"
-            alerts = with_stored(self.alerts, alerts, batch_id).where(is_news).drop("stored")
+            compared = with_stored(self.alerts, materialize(alerts), batch_id)
+            alerts = compared.where(is_news).drop("stored")
         self.alerts.upsert(alerts, batch_id)
 
     def result(self) -> DataFrame:
@@ -90,7 +92,8 @@ class EmergencyAlerts(StreamJob):
 class JobLabels(StreamJob):
     """Keeps `labels` current from all five logs, judging only the jobs that a batch affects.
 
-    The facts of every entity are stored too, so a child may arrive before its job.
+    The facts of every entity are stored too, so a child may arrive before its job. To let the jobs
+    age, restart with a later `as_of`: the first batch under new settings judges every job again.
     """
 
     inputs = tuple(entity.log for entity in ENTITIES)
@@ -114,11 +117,22 @@ class JobLabels(StreamJob):
         return jobs.unionByName(book.children.selectExpr("struct(*) AS child"), allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id in self.labels.versions():
+            return
         with cached(batch) as rows:
-            sides = (rows.where(f"{side} IS NOT NULL").selectExpr(f"{side}.*") for side in ("job", "child"))
-            book = self.facts.merge(JobBook(*sides), batch_id)
-        if self.labels.exists(before=batch_id):
-            book = self.facts.affected_by(book)
+            jobs = rows.where("job IS NOT NULL").selectExpr("job.*")
+            children = rows.where("child IS NOT NULL").selectExpr("child.*")
+            merged = self.facts.merge(JobBook(jobs, children), batch_id)
+
+        record, settings = f"{self.folder}/_label_settings", repr((self.as_of, self.policy))
+        if files.read_text(self.spark, record) == settings:
+            self._judge(self.facts.affected_by(merged), batch_id)
+        else:
+            files.write_text(self.spark, record, "")
+            self._judge(self.facts.whole(), batch_id)
+            files.write_text(self.spark, record, settings)
+
+    def _judge(self, book: JobBook, batch_id: int) -> None:
         labels = apply_rules(build_job_state(book, self.as_of), self.policy)
         self.labels.upsert(labels.selectExpr(*JOB_KEY, "rule_number", *VERDICT_COLUMNS), batch_id)
 

@@ -96,13 +96,13 @@ class Book:
 
 
 # One account holds about half of the rows. The last two order differently as UTF-16 and as UTF-8.
-_ACCOUNTS = ["big"] * 7 + ["a", "A", "a ", "it's ${x}\\", "é|1", "￮", "\U0001f527"]
+_ACCOUNTS = ["big"] * 7 + ["a", "A", "a ", "it's ${x}\\", "é|1", "\uffee", "\U0001f527"]
 _DAYS = [-2, -1, 0, 1, 2, 3, 4, 7, 8, 13, 14, 15, 29, 30, 31, 59, 60, 61, 90, 200, 365, 366, 500]
 _TEXTS = ["fence", "roof", "gate", "tap", "", "LEAK", "no hot", "water", "de", "mo"]
 _TEXTS += ['a,"b"\\', " x\r\ny\rz\n", "Größe 请 👍", "deck " * 3000 + "burst"]
 _CHOICES = {
     "status": "New,New,new,Quoted,Confirmed,Confirmed\t,Scheduled,Scheduled,Work Completed,"
-    "Invoiced,Paid,DONE, Done , completed\xa0,Cancelled,On Hold,",
+    "Invoiced,Paid,DONE, Done ,\u2003completed\xa0,Cancelled,On Hold,",
     "lead_source": "direct,DIRECT,marketplace,o'brien ${ads}\\,repeat,unknown,, direct ,van",
     "quote_status": "Draft,created,Sent,Sent,ISSUED, Sent,Approved,Rejected,Expired,",
     "invoice_status": "Draft,Created,Sent,issued,OVERDUE,Paid,Paid\t,Void,",

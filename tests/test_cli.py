@@ -1,6 +1,8 @@
 """The command line, run inside the test session."""
 
 import json
+import re
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -25,6 +27,11 @@ def test_list_describes_every_job(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
 
 
+def test_the_documentation_lists_every_job():
+    text = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)` \|", text, re.MULTILINE) == list(JOBS)
+
+
 def test_a_job_takes_its_settings_and_saves_csv(spark, tmp_path):
     source = Book().job(1).write(tmp_path / "source")
     (tmp_path / "policy.json").write_text(json.dumps({"cold_days": 5, "quiet_days": [1, 4]}))

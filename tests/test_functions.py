@@ -58,7 +58,7 @@ def test_staleness_buckets_include_their_last_day(check):
 
 
 def test_cleaning_strips_all_unicode_white_space(check):
-    cases = {None: "", " On Hold\t": "on hold", "\xa0DONE　\x85": "done", "​x": "​x"}
+    cases = {None: "", " On Hold\t": "on hold", "\xa0DONE\u3000\x85": "done", "\u200bx": "\u200bx"}
     check(clean_text("x"), cases)
 
 

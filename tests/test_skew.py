@@ -15,6 +15,7 @@ from jobtriage.operators.history import status_spells
 from jobtriage.operators.joins import cohort_filter, join_in_shards
 from jobtriage.operators.ordering import describe_exactly, rank_rows
 from jobtriage.plans.inputs import load
+from jobtriage.registry import JOBS
 from jobtriage.sources.schemas import COHORT, EVENTS, JOB
 from tests.checks import assert_matches_definition, assert_same_rows
 
@@ -33,6 +34,13 @@ def shuffled_joins(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def all_keys_hot(shuffled_joins, monkeypatch):
+    """Treat no table as small, and any key with more than two rows as hot."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SHARD", 2)
+
+
 @pytest.fixture
 def lopsided(spark):
     """Rows of which half share one key and a quarter have none, and a lookup of most keys."""
@@ -42,20 +50,27 @@ def lopsided(spark):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_a_sharded_join_equals_the_plain_join(lopsided, shuffled_joins, how):
+def test_a_sharded_join_equals_the_plain_join(lopsided, all_keys_hot, how):
     rows, lookup = lopsided
-    sharded = join_in_shards(rows, lookup, ["key"], how, "xxhash64(id)", rows_per_shard=50)
+    sharded = join_in_shards(rows, lookup, ["key"], how, "xxhash64(id)")
     plain = rows.join(lookup, "key", how).select(sharded.columns)
     assert_same_rows(sharded.collect(), plain.collect())
 
 
-def test_a_sharded_join_spreads_the_hot_key(lopsided, shuffled_joins):
+def test_hot_keys_beyond_the_broadcast_list_are_joined_whole(lopsided, all_keys_hot, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 5)
+    rows, lookup = lopsided
+    sharded = join_in_shards(rows, lookup, ["key"], "left", "xxhash64(id)")
+    assert_same_rows(sharded.collect(), rows.join(lookup, "key", "left").select(sharded.columns).collect())
+
+
+def test_a_sharded_join_spreads_the_hot_key(lopsided, all_keys_hot):
     def largest_task(joined) -> int:
         tasks = joined.selectExpr("spark_partition_id() AS task", "figure").collect()
         return max(Counter(row.task for row in tasks).values())
 
     rows, lookup = lopsided
-    sharded = join_in_shards(rows, lookup, ["key"], "left", "xxhash64(id)", rows_per_shard=10)
+    sharded = join_in_shards(rows, lookup, ["key"], "left", "xxhash64(id)")
     assert largest_task(rows.join(lookup, "key", "left")) >= 2000
     assert largest_task(sharded) < 1300
 
@@ -71,6 +86,11 @@ def test_every_form_of_cohort_keeps_the_same_rows(spark, messy_tables, shuffled_
     assert cohort_filter([])(events).isEmpty()
 
 
+@pytest.mark.parametrize("name", ["build_feature_matrix", "job_engagement_features", "orphan_children"])
+def test_results_stay_the_same_when_every_join_is_sharded(spark, messy_tables, all_keys_hot, name):
+    assert_matches_definition(JOBS[name](spark, messy_tables), name, messy_tables)
+
+
 def test_ranks_are_exact_when_one_value_and_one_group_span_partitions(spark):
     rows = spark.range(3000).selectExpr(
         "id", "if(id % 3 = 0, id % 17, 0) AS money", "if(id % 5 < 3, 'big', string(id % 40)) AS owner"

@@ -22,7 +22,7 @@ from tests.checks import assert_matches_definition, by_job
 
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
     # Made-up text built from everything that CSV readers tend to treat specially.
-    pieces = [*'a,"\\ \t\r\n#;\'é请👍\0﻿\x85 ', "\r\n", '""', "null", "NaN", "job_title"]
+    pieces = [*'a,"\\ \t\r\n#;\'é请👍\0\ufeff\x85\u2028', "\r\n", '""', "null", "NaN", "job_title"]
     draw, book = random.Random(5), Book()
     texts = [*pieces, *("".join(draw.choices(pieces, k=draw.randrange(6))) for _ in range(1500))]
     for number, text in enumerate([*texts, "long, " * 20_000]):

@@ -1,13 +1,16 @@
 """Stream jobs that are stopped in the middle of a batch, and fed rows in awkward orders."""
 
+from datetime import timedelta
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from jobtriage import DEFAULT_AS_OF
 from jobtriage.operators import joins
-from jobtriage.sources import files
+from jobtriage.sources import upserts
 from jobtriage.sources.streams import read_stream
+from jobtriage.sources.upserts import UpsertTable
 from jobtriage.streaming import events, invoice_lines, revisions
 from jobtriage.streaming.job import StreamJob
 from tests.books import Book, ago, write_rows
@@ -19,23 +22,25 @@ from tests.checks import assert_matches_definition, by_job, stop_at_call
     [
         (revisions.stream_job_state_upsert, 2),
         (revisions.stream_emergency_alerts, 2),
+        (revisions.stream_job_labels, 3),
         (revisions.stream_job_labels, 5),
         (revisions.stream_money_at_risk, 3),
         (revisions.stream_money_at_risk, 4),
         (events.stream_account_engagement, 2),
+        (events.stream_daily_action_counts, 1),
         (events.stream_daily_action_counts, 2),
     ],
 )
 def test_a_restart_loses_and_doubles_nothing(spark, messy_tables, tmp_path, job, commits_before_stop):
-    """The stop comes in the second batch, once a table has it but the stream has not noted that."""
-    stop = stop_at_call(files, "write_text", commits_before_stop, after=True)
+    """The stop comes once a table has committed a batch, but the stream has not noted that."""
+    stop = stop_at_call(UpsertTable, "upsert", commits_before_stop, after=True)
     with stop, pytest.raises(StreamingQueryException, match="Stopped"):
         job(spark, messy_tables, tmp_path)
     assert_matches_definition(job(spark, messy_tables, tmp_path), job.__name__, messy_tables)
 
 
 def test_each_invoice_line_is_written_once_despite_a_restart(spark, messy_tables, tmp_path):
-    stop = stop_at_call(files, "write_text", 2, after=True)
+    stop = stop_at_call(UpsertTable, "upsert", 2, after=True)
     with stop, pytest.raises(StreamingQueryException, match="Stopped"):
         invoice_lines.InvoiceIngest(spark, tmp_path).replay(messy_tables)
     job = invoice_lines.InvoiceIngest(spark, tmp_path)
@@ -46,6 +51,15 @@ def test_each_invoice_line_is_written_once_despite_a_restart(spark, messy_tables
         assert_matches_definition(spark.read.parquet(path).drop("batch_id"), name, messy_tables)
 
 
+@pytest.mark.parametrize(
+    ("job_class", "name"),
+    [(revisions.JobLabels, "stream_job_labels"), (revisions.MoneyAtRisk, "stream_money_at_risk")],
+)
+def test_compaction_keeps_the_rows_that_a_batch_replaces(spark, messy_tables, monkeypatch, job_class, name):
+    monkeypatch.setattr(upserts, "COMPACT_AFTER", 1)
+    assert_matches_definition(job_class(spark).replay(messy_tables), name, messy_tables)
+
+
 def test_labels_are_the_same_when_a_batch_is_too_large_to_broadcast(spark, messy_tables, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     labels = revisions.JobLabels(spark).replay(messy_tables, batches=2)
@@ -77,6 +91,12 @@ def test_a_child_may_come_before_its_job_and_later_move_away(spark, arrive):
     assert job.labels.history().where("_version = 1").count() == 1
 
 
+def test_a_restart_on_a_later_date_ages_untouched_jobs(spark, arrive, tmp_path):
+    arrive(revisions.JobLabels(spark, tmp_path / "out"), Book().job(1, idle=59))
+    next_day = revisions.JobLabels(spark, tmp_path / "out", DEFAULT_AS_OF + timedelta(days=1))
+    assert by_job(arrive(next_day, Book().job(2)))[1].v1_reasoning == "Inactive 60d"
+
+
 def test_a_newer_revision_withdraws_money_and_an_older_one_does_not(spark, arrive):
     def money(book: Book) -> Decimal:
         return arrive(job, book).first().money_at_risk

@@ -4,11 +4,11 @@ from datetime import date, timedelta
 
 import pytest
 
-from jobtriage import DEFAULT_AS_OF
+from jobtriage import DEFAULT_AS_OF, Policy
 from jobtriage.operators.tables import constant_table
 from jobtriage.plans import history
 from jobtriage.plans.inputs import load_logs
-from jobtriage.sources import files
+from jobtriage.sources import files, upserts
 from jobtriage.sources.upserts import UpsertTable
 from jobtriage.streaming.job import accumulate
 from tests.books import Book, ago
@@ -32,12 +32,14 @@ def test_later_versions_replace_whole_rows(spark, tmp_path, rows):
     assert contents(UpsertTable(spark, str(tmp_path), ["key"])) == {"a": 1, "b": None, "c": 3}
     assert contents(table, before=5) == {"a": 1, "b": 2}
     assert contents(table, keys=rows(c=0, d=0)) == {"c": 3}
+    assert dict(table.upsert(rows(a=9), 0).collect()) == {"a": 1, "b": 2}
     with pytest.raises(ValueError, match="versions after 4"):
         table.upsert(rows(a=9), 4)
 
 
-def test_totals_survive_compaction_and_repeated_versions(spark, tmp_path, rows):
-    table = UpsertTable(spark, str(tmp_path), ["key"], compact_after=2)
+def test_totals_survive_compaction_and_repeated_versions(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(upserts, "COMPACT_AFTER", 2)
+    table = UpsertTable(spark, str(tmp_path), ["key"])
     for version in (0, 1, 2, 3, 3, 4, 5, 5):
         accumulate(table, rows(total=1, **{f"v{version}": version}), version, add=["n"])
     assert contents(table) == {"total": 6, **{f"v{version}": version for version in range(6)}}
@@ -64,11 +66,14 @@ def test_a_stopped_merge_is_finished_whatever_the_later_loads(spark, messy_table
 
 
 def test_a_stopped_or_repeated_refresh_gives_the_same_table(spark, messy_tables, tmp_path):
-    with stop_at_call(files, "write_text", 2), pytest.raises(Stopped):
+    # The sixth upsert is that of the second day's labels, whose facts are stored by then.
+    with stop_at_call(UpsertTable, "upsert", 6), pytest.raises(Stopped):
         history.refresh_job_labels(spark, messy_tables, tmp_path)
     for _ in range(2):
         refreshed = history.refresh_job_labels(spark, messy_tables, tmp_path)
         assert_matches_definition(refreshed, "refresh_job_labels", messy_tables)
+    with pytest.raises(ValueError, match="other words"):
+        history.refresh_job_labels(spark, messy_tables, tmp_path, policy=Policy(demo_words=()))
 
 
 def test_backfilling_one_date_again_leaves_the_others(spark, tmp_path):
