@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from jobtriage.functions.sql import aliased, array_of, columns, literal
 from jobtriage.sources.storage import materialize
@@ -26,13 +27,15 @@ def running_totals(
     groups: Sequence[str],
     order: str,
     weights: Sequence[str],
-    only_blocks: str = "true",
+    only_blocks: str | None = None,
 ) -> DataFrame:
     """Add `W_running`, up to and including each row, and the group's `W_total` for each weight W.
 
     The rows need a `block` column that never falls as `order` advances, and are read twice.
-    `only_blocks` keeps just the blocks whose `W_before`, `W_in_block` and `W_total` meet it, which
-    spares sorting the others when only a few positions are wanted.
+
+    To look up a few positions in a few groups, pass as `only_blocks` a condition on `W_before`,
+    `W_in_block` and `W_total` that picks their blocks. That short list is broadcast, and the rows of
+    all other blocks are neither shuffled nor returned.
     """
     by_group = f"PARTITION BY {', '.join(groups)}"
     offsets, running = {}, {}
@@ -50,8 +53,9 @@ def running_totals(
         rows.groupBy(*groups, BLOCK)
         .agg(*columns({f"{weight}_in_block": f"sum({weight})" for weight in weights}))
         .selectExpr("*", *aliased(offsets))
-        .where(only_blocks)
     )
+    if only_blocks is not None:
+        blocks = F.broadcast(blocks.where(only_blocks))
     totals = [f"{weight}_total" for weight in weights]
     return rows.join(blocks, [*groups, BLOCK]).selectExpr(*rows.columns, *totals, *aliased(running))
 
@@ -91,7 +95,7 @@ def rank_rows(
 def describe_exactly(
     values: DataFrame, groups: Sequence[str], quantiles: Mapping[str, float]
 ) -> DataFrame:
-    """`n`, `mean`, `lowest`, `highest` and the named quantiles of each group's non-null `value`.
+    """`n`, `mean`, `lowest`, `highest` and named quantiles of the non-null `value` in a few groups.
 
     Quantile p is the value at position p * (n - 1), interpolated between neighbours. Spark's
     `percentile` gives the same but holds all distinct values of a group in one task's memory.

@@ -50,15 +50,19 @@ def build_job_state_by_day(book: JobBook, days: Sequence[date]) -> DataFrame:
 
 def latest_events(book: JobBook) -> DataFrame:
     """A row for each job and for each kind of child that it has, with the `last_event_ts`."""
-    jobs = latest_revision(book.jobs, JOB_KEY).selectExpr(
-        *JOB_KEY, "'job' AS entity_type", "last_job_event_ts AS last_event_ts"
-    )
-    children = (
-        latest_revision(book.children, ENTITY_KEY)
-        .groupBy(*JOB_KEY, "entity_type")
-        .agg(*columns({"last_event_ts": "max(last_event_ts)"}))
+    figures, events = {}, ["struct('job' AS entity_type, last_job_event_ts AS last_event_ts, 1L AS n)"]
+    for kind in CHILDREN:
+        of_kind = f"FILTER (WHERE entity_type = '{kind.name}')"
+        figures[kind.name] = f"struct(max(last_event_ts) {of_kind} AS last_event_ts, count(*) {of_kind} AS n)"
+        events.append(f"struct('{kind.name}' AS entity_type, {kind.name}.*)")
+    children = latest_revision(book.children, ENTITY_KEY).groupBy(*JOB_KEY).agg(*columns(figures))
+    return (
+        latest_revision(book.jobs, JOB_KEY)
+        .join(children, list(JOB_KEY), "left")
+        .selectExpr(*JOB_KEY, f"inline(array({', '.join(events)}))")
+        .where("n > 0")
+        .drop("n")
     )
-    return jobs.unionByName(children.join(jobs, list(JOB_KEY), "left_semi"))
 
 
 def _job_state(book: JobBook, as_of: str, scope: Sequence[str]) -> DataFrame:

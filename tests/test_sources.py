@@ -11,13 +11,14 @@ import pytest
 from jobtriage import SourceError, Sources
 from jobtriage.plans.end_to_end import triage_end_to_end
 from jobtriage.plans.exchange import export_jobs_csv
-from jobtriage.plans.extraction import extract_cohort_state
+from jobtriage.plans.extraction import extract_and_label_jobs, extract_cohort_state
 from jobtriage.plans.labelling import rule_labels
 from jobtriage.sources.csv_tables import write_csv
-from jobtriage.sources.schemas import APPOINTMENT, ENTITIES, ESTIMATE, EVENTS, INVOICE, JOB, QUOTE
+from jobtriage.sources.schemas import APPOINTMENT, ENTITIES, ESTIMATE, EVENTS, INVOICE, JOB, QUOTE, SCHEMAS
 from jobtriage.sources.storage import Output, shared_folder
+from jobtriage.sql_definitions import sql_definition
 from tests.books import Book, ago
-from tests.checks import assert_matches_definition, by_job
+from tests.checks import assert_matches_definition, assert_same_rows, by_job, database
 
 
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
@@ -45,6 +46,14 @@ def test_revision_logs_can_be_csv_folders(spark, messy_tables, tmp_path):
     assert_matches_definition(rule_labels(spark, tmp_path), "rule_labels", messy_tables)
 
 
+def test_extraction_gives_the_same_labels_from_plain_csv_files(spark, messy_tables, tmp_path):
+    tables = {entity.table: sql_definition(f"current_{entity.table}") for entity in ENTITIES}
+    for name, query in {**tables, EVENTS: f"SELECT * FROM {EVENTS}"}.items():
+        database(messy_tables).sql(query).select(*SCHEMAS[name]).write_csv(str(tmp_path / f"{name}.csv"))
+    from_csv = extract_and_label_jobs(spark, tmp_path, tmp_path / "out")
+    assert_same_rows(from_csv.collect(), extract_and_label_jobs(spark, messy_tables).collect())
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_plain_csv_files_need_no_revision_columns(spark, tmp_path, line_end):
     def write(entity, *rows: dict) -> None:
