@@ -47,11 +47,9 @@ def load_features(
     return unencoded, FeatureEncoder.fit(unencoded, names)
 
 
-def _numeric_matrix(unencoded: DataFrame, encoder: FeatureEncoder) -> DataFrame:
-    numbers = {name: f"double({name})" for name in (*encoder.names, "sent_quote_amount")}
-    return encoder.encode(unencoded).selectExpr(
-        "job_key", *JOB_KEY, "status", *aliased(numbers), "v1_category", "target"
-    )
+def _as_doubles(matrix: DataFrame, names: Sequence[str]) -> DataFrame:
+    numbers = {name: f"double({name})" for name in (*names, "sent_quote_amount")}
+    return matrix.selectExpr("job_key", *JOB_KEY, "status", *aliased(numbers), "v1_category", "target")
 
 
 def write_features(
@@ -83,21 +81,30 @@ def _ranked(matrix: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def build_feature_matrix(
-    spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    source: Source,
+    output: Folder = None,
+    as_of: date = DEFAULT_AS_OF,
+    policy: Policy = DEFAULT_POLICY,
+    names: Sequence[str] = MODEL_FEATURES,
 ) -> DataFrame:
-    """One row for each job with the model's 63 features, as doubles, and its label."""
-    return _numeric_matrix(*load_features(spark, source, as_of, policy, MODEL_FEATURES))
+    """Store each job's 63 model features and its label, and return them with features as doubles."""
+    return _as_doubles(write_features(spark, source, Output(spark, output), as_of, policy, names), names)
 
 
 def build_extended_feature_matrix(
-    spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    source: Source,
+    output: Folder = None,
+    as_of: date = DEFAULT_AS_OF,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """The feature matrix widened to 73 features.
 
     It adds the days since an invoice was last sent, the number of kinds of children, and the
     account's event count in each of eight action categories.
     """
-    return _numeric_matrix(*load_features(spark, source, as_of, policy, features.EXTENDED_FEATURES))
+    return build_feature_matrix(spark, source, output, as_of, policy, features.EXTENDED_FEATURES)
 
 
 def feature_list(
@@ -183,12 +190,14 @@ def target_correlation(
     spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """All features ranked by their correlation with the urgency target, the top 20 marked."""
-    return _ranked(build_feature_matrix(spark, source, as_of, policy), MODEL_FEATURES)
+    unencoded, encoder = load_features(spark, source, as_of, policy, MODEL_FEATURES)
+    return _ranked(encoder.encode(unencoded), MODEL_FEATURES)
 
 
 def correlation_matrix(
     spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """How the 15 features closest to the target correlate with each other and with the target."""
-    matrix = build_feature_matrix(spark, source, as_of, policy)
+    unencoded, encoder = load_features(spark, source, as_of, policy, MODEL_FEATURES)
+    matrix = encoder.encode(unencoded)
     return correlate_strongest(matrix, _ranked(matrix, MODEL_FEATURES), TOP_IN_MATRIX)

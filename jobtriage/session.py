@@ -19,6 +19,11 @@ SETTINGS = {
     # Spark removes a checkpoint's files once nothing refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    # Stream state never expires, since late events must count, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The JVM's own case mapping is enough, and loading the ICU tables takes seconds per executor.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every column costs several JVM round trips each.
