@@ -73,10 +73,12 @@ def _stream(options: argparse.Namespace) -> None:
     """Keep a stream job's tables current from folders in which Parquet files arrive."""
     sources, job_class = _sources(options), STREAMS[options.name]
     job = job_class(sources.spark, options.output, **_settings(options, job_class))
-    streams = [
-        read_stream(sources.spark, name, sources.locate(name).path, options.files_per_batch)
-        for name in job.inputs
-    ]
+    streams = []
+    for name in job.inputs:
+        kind, folder = sources.locate(name)
+        if kind != "parquet":
+            raise SourceError(f"to be streamed, {name} must be a folder of Parquet files")
+        streams.append(read_stream(sources.spark, name, folder, options.files_per_batch))
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     job.writer(*streams).trigger(**trigger).start().awaitTermination()
 

@@ -100,6 +100,8 @@ def cohort_filter(cohort: Cohort | None) -> Callable[[DataFrame], DataFrame]:
     """
     if cohort is None:
         return lambda rows: rows
+    if isinstance(cohort, str):
+        raise TypeError("a cohort is a table or a collection of account ids, not one text")
     if isinstance(cohort, DataFrame):
         return account_join(cohort.select("account_id").distinct(), "left_semi")
     listed = one_of("account_id", sorted(set(cohort))) if cohort else "false"

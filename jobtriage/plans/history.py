@@ -109,8 +109,10 @@ def refresh_job_labels(
 
     If there is no table yet, it is first built for the day before.
     """
-    logs, folder = load_logs(spark, source), Output(spark, output).folder
-    table, facts = UpsertTable(spark, f"{folder}/current_labels", JOB_KEY), FactStore(spark, folder, policy)
+    logs = load_logs(spark, source)
+    folder = Output(spark, output).folder
+    table = UpsertTable(spark, f"{folder}/current_labels", JOB_KEY)
+    facts = FactStore(spark, folder, policy)
     if not table.exists():
         refresh_labels(table, facts, logs, as_of - timedelta(days=1))
     refresh_labels(table, facts, logs, as_of)
@@ -130,7 +132,9 @@ def merge_loads(table: UpsertTable, log: DataFrame, load_dates: Sequence[date])
     Late and repeated revisions lose to the stored row, so a rerun can safely take up at the start of
     the last day that the table has rows of.
     """
-    (reached,) = table.history().selectExpr("date(max(loaded_ts))").first() if table.exists() else (None,)
+    reached = None
+    if table.exists():
+        (reached,) = table.history().selectExpr("date(max(loaded_ts))").first()
     ahead = [day for day in sorted(load_dates) if reached is None or day > reached]
     for start, end in pairwise([reached, *ahead, None]):
         revisions = latest_revision(loaded_between(log, start, end), table.keys, whole=True)

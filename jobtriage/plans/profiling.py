@@ -56,7 +56,8 @@ def staleness_distribution(
     spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Jobs by how long ago their own last event was. Their children play no part."""
-    jobs, days = load_current(spark, source, JOB), days_since("last_job_event_ts", literal(as_of))
+    jobs = load_current(spark, source, JOB)
+    days = days_since("last_job_event_ts", literal(as_of))
     return profiling.count_by_staleness(jobs, days, policy.bucket_day_zero)
 
 
@@ -64,7 +65,8 @@ def job_age_distribution(
     spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Jobs by their age since creation, in the staleness buckets."""
-    jobs, days = load_current(spark, source, JOB), days_since("job_created_timestamp", literal(as_of))
+    jobs = load_current(spark, source, JOB)
+    days = days_since("job_created_timestamp", literal(as_of))
     return profiling.count_by_staleness(jobs, days, policy.bucket_day_zero)
 
 

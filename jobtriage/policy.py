@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from datetime import date
 
 # Ages run to 00:00 UTC of an as-of date, never to the clock, so that every run can be repeated.
@@ -45,5 +45,22 @@ class Policy:
     # Whether activity within the last day falls in the first staleness bucket or in none.
     bucket_day_zero: bool = False
 
+    def __post_init__(self) -> None:
+        for field in fields(self):
+            value = getattr(self, field.name)
+            if not _is_like(value, field.default):
+                raise ValueError(f"{field.name} must be like {field.default!r}, not {value!r}")
+
+
+def _is_like(value: object, default: object) -> bool:
+    """Whether a value has the form of its default. A bare or empty word would match nearly any text."""
+    if type(value) is not type(default):
+        return False
+    if not isinstance(value, tuple):
+        return True
+    if isinstance(default[0], str):
+        return all(isinstance(word, str) and word for word in value)
+    return [type(day) for day in value] == [int, int] and value[0] <= value[1]
+
 
 DEFAULT_POLICY = Policy()

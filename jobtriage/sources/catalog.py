@@ -82,7 +82,9 @@ class Sources:
             self.check([name])
         location, schema = self.locate(name), SCHEMAS[name]
         if location.format == "parquet":
-            return self.spark.read.schema(ddl(schema)).parquet(location.path)
+            rows = self.spark.read.schema(ddl(schema)).parquet(location.path)
+            # A partitioned folder brings its partition columns along, and puts them last.
+            return rows if rows.columns == list(schema) else rows.selectExpr(*schema)
         if location.format == "csv":
             return read_csv(self.spark, location.path, schema)
         table = self.spark.table(location.path)

@@ -45,6 +45,8 @@ def test_mistakes_end_with_a_message(spark, empty_tables, tmp_path):
         run("job", "label_balance", "--source", empty_tables, "--as-of", "2026-01-01")
     with pytest.raises(SystemExit, match="needs --model-path"):
         run("job", "score_with_saved_model", "--source", empty_tables)
+    with pytest.raises(SystemExit, match="folder of Parquet files"):
+        run("stream", "latest_jobs", "--table", f"{JOB.log}=table:jobs", "--output", tmp_path)
     with pytest.raises(SystemExit, match="job_labels is missing"):
         run("job", "label_balance", "--source", tmp_path)
 

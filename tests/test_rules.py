@@ -162,6 +162,15 @@ def test_children_count_once_and_only_for_their_own_job(spark, tmp_path):
     assert found == {("A", 1): 320, ("A", 2): 7, ("B", 1): 0}
 
 
+@pytest.mark.parametrize(
+    "setting",
+    [{"demo_words": "demo"}, {"demo_words": ("",)}, {"quiet_days": (60, 14)}, {"cold_days": "60"}],
+)
+def test_a_malformed_policy_is_refused(setting):
+    with pytest.raises(ValueError, match="must be like"):
+        Policy(**setting)
+
+
 def test_the_policy_and_the_as_of_date_are_honoured(spark, tmp_path):
     book = Book().job(1, job_title="Demolition", idle=8).job(2, job_title="GAS smell", age=2)
     policy = Policy(demo_words=(), emergency_words=("gas",), cold_days=10)

@@ -84,6 +84,8 @@ def test_every_form_of_cohort_keeps_the_same_rows(spark, messy_tables, shuffled_
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     assert_same_rows(cohort_filter(cohort)(events).collect(), expected)
     assert cohort_filter([])(events).isEmpty()
+    with pytest.raises(TypeError, match="not one text"):
+        cohort_filter("big")
 
 
 @pytest.mark.parametrize("name", ["build_feature_matrix", "job_engagement_features", "orphan_children"])

@@ -4,9 +4,11 @@ import random
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from jobtriage import SourceError, Sources
 from jobtriage.plans.end_to_end import triage_end_to_end
@@ -15,8 +17,9 @@ from jobtriage.plans.extraction import extract_and_label_jobs, extract_cohort_st
 from jobtriage.plans.labelling import rule_labels
 from jobtriage.sources.csv_tables import write_csv
 from jobtriage.sources.schemas import APPOINTMENT, ENTITIES, ESTIMATE, EVENTS, INVOICE, JOB, QUOTE, SCHEMAS
-from jobtriage.sources.storage import Output, shared_folder
+from jobtriage.sources.storage import Output, materialize, shared_folder
 from jobtriage.sql_definitions import sql_definition
+from jobtriage.streaming.events import stream_daily_action_counts
 from tests.books import Book, ago
 from tests.checks import assert_matches_definition, assert_same_rows, by_job, database
 
@@ -78,6 +81,18 @@ def test_plain_csv_files_need_no_revision_columns(spark, tmp_path, line_end):
     assert label.v1_money_at_risk == Decimal("99.50")
 
 
+def test_a_partitioned_folder_with_zoned_times_reads_as_declared(spark, messy_tables, tmp_path):
+    events = Sources(spark, messy_tables).read(EVENTS)
+    zoned = F.expr("to_timestamp(string(action_timestamp) || 'Z')")
+    stored = events.withColumns({"action_timestamp": zoned, "feed": F.lit("web")})
+    stored.write.partitionBy("feed", "action_date").parquet(str(tmp_path / EVENTS))
+    assert_same_rows(Sources(spark, tmp_path, check_on_read=True).read(EVENTS).collect(), events.collect())
+
+    counts = stream_daily_action_counts(spark, tmp_path, tmp_path / "out")
+    assert_matches_definition(counts, "stream_daily_action_counts", messy_tables)
+    assert not (tmp_path / "out" / "_replay").exists()
+
+
 def test_a_catalog_table_is_read_in_utc(spark):
     spark.sql(
         "SELECT 17 AS account_id, TIMESTAMP '2026-03-01 23:30:00Z' AS action_timestamp, "
@@ -116,3 +131,21 @@ def test_each_unnamed_output_is_a_new_folder_in_the_shared_one(spark):
     first, second = Output(spark).folder, Output(spark).folder
     assert first != second
     assert second.startswith(shared_folder(spark))
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    session = mock.Mock(conf={})
+    session.sparkContext.configure_mock(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session)
+
+
+def test_a_callers_session_keeps_its_own_settings(spark):
+    limit, session = "spark.sql.codegen.hugeMethodLimit", spark.newSession()
+    session.conf.unset(limit)
+    materialize(session.range(1))
+    assert session.conf.get(limit, None) is None
+    session.conf.set(limit, "9000")
+    materialize(session.range(1))
+    assert session.conf.get(limit) == "9000"
