@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtriage.llm.arrays import bounded_slices
+from jobtriage.llm.arrays import bounded_slices, offsets_of, run_heads
 from jobtriage.llm.cluster import supply_executors
 
 # Array code needs some tens of bytes for each byte of text, so Spark's batches are cut to this size.
@@ -20,7 +21,25 @@ _ROW_BYTES = 256
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Slices of whole texts of at most `limit` bytes. A longer text has a slice to itself."""
-    return bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, limit)
+    return bounded_slices(_sizes(texts), limit)
+
+
+def _sizes(texts: pa.Array) -> np.ndarray:
+    return pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """Recut batches that are sorted by a key into whole groups with about `limit` bytes of `data`."""
+    held = []
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        borders = np.append(np.flatnonzero(run_heads(rows[key].to_numpy())), len(rows))
+        parts = bounded_slices(np.diff(offsets_of(_sizes(rows["data"]))[borders]), limit)
+        held = [rows[borders[part.start] : borders[part.stop]] for part in parts]
+        # The last group may go on in the next batch.
+        yield from held[:-1]
+        held = held[-1:]
+    yield from held
 
 
 def text_function(
@@ -51,6 +70,11 @@ def map_batches(
     return rows.mapInArrow(compute, schema)
 
 
+def content_digest(column: str) -> Column:
+    """The first 128 bits of a text's SHA-256, which stand for the text in keys."""
+    return F.unhex(F.substring(F.sha2(column, 256), 1, 32))
+
+
 def spare_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {name.lower() for name in rows.columns}
