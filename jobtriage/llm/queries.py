@@ -5,22 +5,31 @@ Each takes a session and the folder that holds the tables as `NAME.parquet`.
 
 from __future__ import annotations
 
+import logging
 import os
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from jobtriage.llm.batches import content_digest
 from jobtriage.llm.boosting import Forest
 from jobtriage.llm.cluster import fresh_folder
 from jobtriage.llm.decontamination import find_leaks
 from jobtriage.llm.language import fit_language_model, identify_language
+from jobtriage.llm.near_duplicates import Similarity, group_near_duplicates
 from jobtriage.llm.pieces import encode_pieces
 from jobtriage.llm.quality import fit_quality_model, score_quality
+from jobtriage.llm.repeats import find_repeats
+from jobtriage.llm.similar_vectors import group_similar_vectors
+from jobtriage.llm.surrogates import replace_personal_data
 from jobtriage.llm.token_files import read_token_files, write_token_files
 from jobtriage.llm.warc import read_warc, write_warc
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
+# Spark hides the value of a setting with this ending in its logs.
+SURROGATE_KEY_SETTING = "spark.jobtriage.surrogate.secret"
 
 # A quarter of the documents is never learned from, so that models can be judged on it. A row without
 # an id is in no fold: it is neither learned from nor held out.
@@ -39,11 +48,35 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return f"{tokenizer_dir or 'file:' + os.path.abspath(os.environ['TOKENIZER_DIR'])}/{name}"
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's key for surrogates. Without one, a public key is taken, which suits trials only."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, None)
+    if not key:
+        logging.getLogger(__name__).warning("%s is not set; surrogates use a public key", SURROGATE_KEY_SETTING)
+    return key or "trial"
+
+
 def learn_quality(docs: DataFrame, folder: str) -> Forest:
     """The quality model for these documents, from the folder's labels that are not held out."""
     return fit_quality_model(docs, read_table(docs.sparkSession, folder, "labels").where(_LEARNED_FROM))
 
 
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near duplicates, linked by sharing 80% of their word pairs."""
+    return group_near_duplicates(read_table(spark, folder, "documents"), Similarity(shingle_words=2))
+
+
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text with surrogates for its personal data, and how many of which kinds."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return replace_personal_data(docs, surrogate_key(spark)).selectExpr(
+        "doc_id",
+        "text",
+        "bigint(size(surrogates)) AS n_replaced",
+        "array_join(array_sort(array_distinct(surrogates.kind)), ',') AS kinds",
+    )
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of good quality, and whether that is enough to accept it."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
@@ -51,6 +84,33 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.selectExpr("doc_id", _HELD_OUT, "score", "predicted")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in repeated strings of 400 bytes, and a digest of the rest."""
+    docs = read_table(spark, folder, "documents").selectExpr("doc_id", "coalesce(text, '') AS text")
+    edits = find_repeats(docs).selectExpr(
+        "digest", "length(kept_bytes) AS n_kept", "size(removed_spans) AS n", "sha2(kept_bytes, 256) AS cut"
+    )
+    # Both sides are reduced to digests first, so that this join moves no text.
+    wholes = docs.select(
+        "doc_id",
+        content_digest("text").alias("digest"),
+        F.octet_length("text").cast("long").alias("n_bytes"),
+        F.sha2("text", 256).alias("whole"),
+    )
+    return wholes.join(edits, "digest", "left").selectExpr(
+        "doc_id",
+        "n_bytes",
+        "coalesce(n_bytes - n_kept, 0L) AS n_removed",
+        "coalesce(bigint(n), 0L) AS n_spans",
+        "coalesce(cut, whole) AS kept_sha256",
+    )
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's links and group, at a cosine of 0.95 or more."""
+    return group_similar_vectors(read_table(spark, folder, "embeddings"))
+
+
 def token_file_index(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents as token files, and read back each one's place, length and checksum."""
     output = fresh_folder(spark, "tokens")
