@@ -32,8 +32,8 @@ def prose(seed: int, count: int) -> str:
     draw, supply, sentences = random.Random(seed), words(seed, count), []
     while supply:
         size = draw.randint(4, 14)
-        sentences.append(" ".join(supply[:size]).capitalize() + draw.choice([". ", ". ", ".\n"]))
-        supply = supply[size:]
+        sentences.append(" ".join(supply[-size:]).capitalize() + draw.choice([". ", ". ", ".\n"]))
+        del supply[-size:]
     return "".join(sentences).strip()
 
 
