@@ -38,31 +38,33 @@ def loaded_between(log: DataFrame, start: date | None, end: date | None) -> Data
 
 
 def latest_revision(rows: DataFrame, keys: Sequence[str], whole: bool = False) -> DataFrame:
-    """The highest revision of each key, once. A table without revisions is returned as it is.
+    """The highest revision of each key, once. In a table without revisions, its latest event wins.
 
     Rows of one revision are copies, so each column can be picked on its own. That lets Spark drop
     unused columns at the scan, and use a hash aggregate when no text is left. Where all columns are
     going to be used, picking the `whole` row is cheaper.
     """
+    order = REVISION
     if REVISION not in rows.columns:
-        return rows
-    values = {field.name: _latest_value(field) for field in rows.schema if field.name not in keys}
+        event = next(name for name in rows.columns if name.endswith("_event_ts"))
+        order = f"coalesce({event}, {midnight(date.min)})"
+    values = {field.name: _latest_value(field, order) for field in rows.schema if field.name not in keys}
     by_key = rows.groupBy(*keys)
     if whole:
-        row = f"max_by(struct({', '.join(values)}), {REVISION})"
+        row = f"max_by(struct({', '.join(values)}), {order})"
         latest = by_key.agg(*columns({"row": row})).selectExpr(*keys, "row.*")
     else:
         latest = by_key.agg(*columns(values))
     return latest.selectExpr(*rows.columns)
 
 
-def _latest_value(field: StructField) -> str:
-    if field.name == REVISION:
-        return f"max({REVISION})"
+def _latest_value(field: StructField, order: str) -> str:
+    if field.name == order:
+        return f"max({order})"
     if field.dataType == BooleanType() and not field.nullable:
         # One number in the shuffle, where `max_by` needs the value and its revision.
-        return f"max(if({field.name}, {REVISION}, NULL)) <=> max({REVISION})"
-    return f"max_by({field.name}, {REVISION})"
+        return f"max(if({field.name}, {order}, NULL)) <=> max({order})"
+    return f"max_by({field.name}, {order})"
 
 
 def seen_on_days(log: DataFrame, days: Sequence[date]) -> DataFrame:

@@ -23,7 +23,9 @@ def load(spark: SparkSession, source: Source, name: str) -> DataFrame:
 
 def load_logs(spark: SparkSession, source: Source) -> Tables:
     """The five revision logs."""
-    return {entity: load(spark, source, entity.log) for entity in ENTITIES}
+    sources = Sources.of(spark, source)
+    sources.check(entity.log for entity in ENTITIES)
+    return {entity: sources.read(entity.log) for entity in ENTITIES}
 
 
 def load_entities(
@@ -31,6 +33,7 @@ def load_entities(
 ) -> Tables:
     """The revision log of each entity, or its plain table where there is no log."""
     sources = Sources.of(spark, source)
+    sources.check(map(sources.entity_table, entities))
     return {entity: sources.read(sources.entity_table(entity)) for entity in entities}
 
 

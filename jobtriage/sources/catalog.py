@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -12,7 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from jobtriage.functions.sql import aliased
 from jobtriage.sources import files
 from jobtriage.sources.csv_tables import csv_header, read_csv
-from jobtriage.sources.schemas import RULE_LABELS, SCHEMAS, STORED_LABELS, TIME, Entity, ddl
+from jobtriage.sources.schemas import (
+    FREE_TEXT_TABLES,
+    OPTIONAL_COLUMNS,
+    RULE_LABELS,
+    SCHEMAS,
+    STORED_LABELS,
+    TIME,
+    Entity,
+    ddl,
+)
 from jobtriage.sources.storage import run_together
 
 TABLE_PREFIX = "table:"
@@ -38,8 +47,8 @@ class Sources:
     Entities come from their revision log (`job_revisions`) if there is one, and otherwise from a
     table with one row for each entity (`jobs`), such as the extraction stage writes.
 
-    The stages `check` their tables before they write anything. With `check_on_read`, every other
-    job does so too, at the price of one small Spark job for each table.
+    A CSV file is split among tasks, unless `multiline` names its table as one whose fields may hold line
+    breaks. Every table is checked for its columns before it is first read.
     """
 
     def __init__(
@@ -47,16 +56,16 @@ class Sources:
         spark: SparkSession,
         folder: str | os.PathLike | None = None,
         locations: Mapping[str, str] | None = None,
-        check_on_read: bool = False,
+        multiline: Collection[str] = FREE_TEXT_TABLES,
     ) -> None:
         self.spark = spark
         self.folder = None if folder is None else os.fspath(folder)
         self.locations = dict(locations or {})
-        self.check_on_read = check_on_read
-        if unknown := self.locations.keys() - SCHEMAS.keys():
+        self.multiline = set(multiline)
+        if unknown := (self.locations.keys() | self.multiline) - SCHEMAS.keys():
             raise SourceError(f"unknown source tables: {', '.join(sorted(unknown))}")
         self._found: dict[str, Location] = {}
-        self._checked: set[str] = set()
+        self._columns: dict[str, list[str]] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, source: Source) -> Sources:
@@ -78,15 +87,16 @@ class Sources:
 
     def read(self, name: str) -> DataFrame:
         """The declared columns of a table, with their declared types."""
-        if self.check_on_read:
-            self.check([name])
-        location, schema = self.locate(name), SCHEMAS[name]
+        self.check([name])
+        optional = OPTIONAL_COLUMNS.get(name, {}).items()
+        schema = {**SCHEMAS[name], **{it: kind for it, kind in optional if it in self._columns[name]}}
+        location = self.locate(name)
         if location.format == "parquet":
             rows = self.spark.read.schema(ddl(schema)).parquet(location.path)
             # A partitioned folder brings its partition columns along, and puts them last.
             return rows if rows.columns == list(schema) else rows.selectExpr(*schema)
         if location.format == "csv":
-            return read_csv(self.spark, location.path, schema)
+            return read_csv(self.spark, location.path, schema, multiline=name in self.multiline)
         table = self.spark.table(location.path)
         stored = dict(table.dtypes)
         casts = {column: _cast(column, stored.get(column), kind) for column, kind in schema.items()}
@@ -106,11 +116,19 @@ class Sources:
         Spark fills a declared column that the files lack with nulls, which would quietly turn
         into wrong labels. Only footers and headers are read here.
         """
-        names = [name for name in names if name not in self._checked]
+        names = [name for name in names if name not in self._columns]
         found = run_together(self.spark, [partial(self._problem, name) for name in names])
         if problems := [problem for problem in found if problem]:
             raise SourceError("; ".join(problems))
-        self._checked.update(names)
+
+    def fingerprint(self, names: Iterable[str]) -> tuple:
+        """A value that changes when a named table moves or one of its files does. No content is read."""
+        locations = [self.locate(name) for name in names]
+        listed = [sorted(self.spark.table(path).inputFiles()) for kind, path in locations if kind == "table"]
+        if paths := [path for kind, path in locations if kind != "table"]:
+            found = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+            listed.append(found.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
+        return locations, listed
 
     def protect(self, names: Iterable[str], outputs: Iterable[str]) -> None:
         """Raise a `SourceError` if replacing one of the output paths would destroy a named table."""
@@ -131,6 +149,7 @@ class Sources:
             present = self.spark.table(location.path).columns
         if missing := [column for column in SCHEMAS[name] if column not in present]:
             return f"{name} at {location.path} lacks required columns: {', '.join(missing)}"
+        self._columns[name] = present
         return None
 
     def _first_present(self, preferred: str, fallback: str) -> str:

@@ -39,14 +39,19 @@ def csv_header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**_DIALECT, multiLine=True).csv(path).columns
 
 
-def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: Schema, multiline: bool = True) -> DataFrame:
     """Read the declared columns by name, with their declared types.
 
     Columns may come in any order and others are ignored, but all files of a folder must have the
     same header. Empty fields and unreadable values are null.
+
+    If fields may hold line breaks, which is `multiline`, each file is read by one task. Otherwise files
+    are split among tasks, and a line that is not a whole record is an error, so that a wrong promise
+    cannot garble rows unnoticed.
     """
     layout = StructType([StructField(name, StringType()) for name in csv_header(spark, path)])
-    text = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path, layout)
+    lines = {"multiLine": True} if multiline else {"mode": "FAILFAST", "columnPruning": False}
+    text = spark.read.options(**_DIALECT, **lines, enforceSchema=False).csv(path, layout)
     return text.selectExpr(*aliased({name: _typed(name, kind) for name, kind in schema.items()}))
 
 

@@ -172,6 +172,14 @@ SCHEMAS: Mapping[str, Schema] = {
     },
 }
 
+# Columns that are read where a table has them.
+OPTIONAL_COLUMNS: Mapping[str, Schema] = dict.fromkeys(
+    (STORED_LABELS, RULE_LABELS), {"v1_money_at_risk": "decimal(28,2)"}
+)
+
+# The tables with a column of free text, which can hold line breaks.
+FREE_TEXT_TABLES = (JOB.log, JOB.table, ESTIMATE.log, ESTIMATE.table, INVOICE_LINES)
+
 
 def ddl(schema: Schema) -> str:
     """A schema in the form that Spark's readers take."""

@@ -7,7 +7,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -21,6 +23,9 @@ from pyspark.sql.types import StructType
 from jobtriage.session import SETTINGS
 
 _METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+# For each session, the running actions on whose behalf that limit is set.
+_limit_users: Counter[SparkSession] = Counter()
+_limit_lock = threading.Lock()
 
 T = TypeVar("T")
 
@@ -45,16 +50,21 @@ def _compilable_methods(spark: SparkSession) -> Iterator[None]:
     """For one action, make Spark split generated methods that the JVM would refuse to compile.
 
     Projections over all features exceed the JVM's limit and then run about ten times slower. A
-    limit that the session sets itself is left alone.
+    limit that the session sets itself is left alone. Of actions that overlap, the last one unsets it.
     """
-    if spark.conf.get(_METHOD_LIMIT, None) is not None:
-        yield
-        return
-    spark.conf.set(_METHOD_LIMIT, SETTINGS[_METHOD_LIMIT])
+    with _limit_lock:
+        is_ours = spark in _limit_users or spark.conf.get(_METHOD_LIMIT, None) is None
+        if is_ours:
+            spark.conf.set(_METHOD_LIMIT, SETTINGS[_METHOD_LIMIT])
+            _limit_users[spark] += 1
     try:
         yield
     finally:
-        spark.conf.unset(_METHOD_LIMIT)
+        with _limit_lock:
+            if is_ours and (users := _limit_users.pop(spark)) > 1:
+                _limit_users[spark] = users - 1
+            elif is_ours:
+                spark.conf.unset(_METHOD_LIMIT)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

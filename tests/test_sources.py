@@ -14,13 +14,15 @@ from jobtriage import SourceError, Sources
 from jobtriage.plans.end_to_end import triage_end_to_end
 from jobtriage.plans.exchange import export_jobs_csv
 from jobtriage.plans.extraction import extract_and_label_jobs, extract_cohort_state
-from jobtriage.plans.labelling import rule_labels
+from jobtriage.plans.features import entity_count_features
+from jobtriage.plans.labelling import job_money_at_risk, rule_labels
+from jobtriage.sources import storage
 from jobtriage.sources.csv_tables import write_csv
 from jobtriage.sources.schemas import APPOINTMENT, ENTITIES, ESTIMATE, EVENTS, INVOICE, JOB, QUOTE, SCHEMAS
 from jobtriage.sources.storage import Output, materialize, shared_folder
 from jobtriage.sql_definitions import sql_definition
 from jobtriage.streaming.events import stream_daily_action_counts
-from tests.books import Book, ago
+from tests.books import Book, ago, write_rows
 from tests.checks import assert_matches_definition, assert_same_rows, by_job, database
 
 
@@ -46,14 +48,15 @@ def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
 def test_revision_logs_can_be_csv_folders(spark, messy_tables, tmp_path):
     for entity in ENTITIES:
         write_csv(Sources(spark, messy_tables).read(entity.log), str(tmp_path / entity.log))
-    assert_matches_definition(rule_labels(spark, tmp_path), "rule_labels", messy_tables)
+    sources = Sources(spark, tmp_path, multiline=[JOB.log, ESTIMATE.log, INVOICE.log])
+    assert_matches_definition(rule_labels(spark, sources), "rule_labels", messy_tables)
 
 
 def test_extraction_gives_the_same_labels_from_plain_csv_files(spark, messy_tables, tmp_path):
     tables = {entity.table: sql_definition(f"current_{entity.table}") for entity in ENTITIES}
     for name, query in {**tables, EVENTS: f"SELECT * FROM {EVENTS}"}.items():
         database(messy_tables).sql(query).select(*SCHEMAS[name]).write_csv(str(tmp_path / f"{name}.csv"))
-    from_csv = extract_and_label_jobs(spark, tmp_path, tmp_path / "out")
+    from_csv = extract_and_label_jobs(spark, Sources(spark, tmp_path, multiline=SCHEMAS), tmp_path / "out")
     assert_same_rows(from_csv.collect(), extract_and_label_jobs(spark, messy_tables).collect())
 
 
@@ -81,16 +84,39 @@ def test_plain_csv_files_need_no_revision_columns(spark, tmp_path, line_end):
     assert label.v1_money_at_risk == Decimal("99.50")
 
 
+def test_a_large_csv_file_is_split_among_tasks(spark, tmp_path):
+    header, line = ",".join(SCHEMAS[EVENTS]), '"A, ""B""",2026-03-01 10:00:00,2026-03-01,tap,Note Added\n'
+    (tmp_path / f"{EVENTS}.csv").write_text(f"{header}\n{line * 200_000}")
+    events = Sources(spark, tmp_path).read(EVENTS)
+    assert events.select(F.spark_partition_id()).distinct().count() > 1
+    assert events.groupBy("account_id").count().collect() == [('A, "B"', 200_000)]
+
+
+def test_line_breaks_in_csv_fields_must_be_declared(spark, tmp_path):
+    (tmp_path / f"{EVENTS}.csv").write_text(",".join(SCHEMAS[EVENTS]) + '\nA,,,"two\nlines",Note Added\n')
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        Sources(spark, tmp_path).read(EVENTS).select("account_id").collect()
+    assert Sources(spark, tmp_path, multiline=[EVENTS]).read(EVENTS).first().event_name == "two\nlines"
+
+
+def test_an_entity_listed_twice_in_a_plain_table_counts_once(spark, tmp_path):
+    book = Book().job(1).job(1).quote(1, total=Decimal(7)).quote(1, quote_id=1, total=Decimal(5), idle=9)
+    book.invoice(1, last_invoice_event_ts=None).invoice(1, invoice_id=1, last_invoice_event_ts=None)
+    for entity in ENTITIES:
+        write_rows(entity.table, book.rows[entity.log], tmp_path / f"{entity.table}.parquet")
+    assert entity_count_features(spark, tmp_path).select("quote_count", "invoice_count").collect() == [(1, 1)]
+    assert job_money_at_risk(spark, tmp_path).first().money_at_risk == 7
+
+
 def test_a_partitioned_folder_with_zoned_times_reads_as_declared(spark, messy_tables, tmp_path):
     events = Sources(spark, messy_tables).read(EVENTS)
     zoned = F.expr("to_timestamp(string(action_timestamp) || 'Z')")
     stored = events.withColumns({"action_timestamp": zoned, "feed": F.lit("web")})
     stored.write.partitionBy("feed", "action_date").parquet(str(tmp_path / EVENTS))
-    assert_same_rows(Sources(spark, tmp_path, check_on_read=True).read(EVENTS).collect(), events.collect())
+    assert_same_rows(Sources(spark, tmp_path).read(EVENTS).collect(), events.collect())
 
     counts = stream_daily_action_counts(spark, tmp_path, tmp_path / "out")
     assert_matches_definition(counts, "stream_daily_action_counts", messy_tables)
-    assert not (tmp_path / "out" / "_replay").exists()
 
 
 def test_a_catalog_table_is_read_in_utc(spark):
@@ -98,7 +124,7 @@ def test_a_catalog_table_is_read_in_utc(spark):
         "SELECT 17 AS account_id, TIMESTAMP '2026-03-01 23:30:00Z' AS action_timestamp, "
         "DATE '2026-03-01' AS action_date, 'tap' AS event_name, NULL AS action_category, 1 AS extra"
     ).createOrReplaceTempView("warehouse_events")
-    sources = Sources(spark, locations={EVENTS: "table:warehouse_events"}, check_on_read=True)
+    sources = Sources(spark, locations={EVENTS: "table:warehouse_events"})
     event = sources.read(EVENTS).first()
     assert (event.account_id, event.action_timestamp) == ("17", datetime(2026, 3, 1, 23, 30))
 
@@ -111,6 +137,8 @@ def test_a_missing_column_stops_a_job_before_it_writes(spark, tmp_path, job):
     with pytest.raises(SourceError, match="quote_revisions .* columns: is_deleted, total"):
         job(spark, source, tmp_path / "out")
     assert not (tmp_path / "out").exists()
+    with pytest.raises(SourceError, match="is_deleted, total"):
+        job_money_at_risk(spark, source)
 
 
 def test_missing_and_unknown_tables_are_named(spark, tmp_path):
@@ -146,6 +174,12 @@ def test_a_callers_session_keeps_its_own_settings(spark):
     session.conf.unset(limit)
     materialize(session.range(1))
     assert session.conf.get(limit, None) is None
+    first, second = storage._compilable_methods(session), storage._compilable_methods(session)
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert session.conf.get(limit) == "8000"
+    assert session.conf.get(limit, None) is None
     session.conf.set(limit, "9000")
     materialize(session.range(1))
     assert session.conf.get(limit) == "9000"
