@@ -19,9 +19,9 @@ from jobtriage.registry import JOBS, STREAMS
 from jobtriage.session import build_session
 from jobtriage.sources.catalog import SourceError, Sources
 from jobtriage.sources.csv_tables import write_csv
-from jobtriage.sources.schemas import COHORT
+from jobtriage.sources.schemas import COHORT, FREE_TEXT_TABLES
 from jobtriage.sources.storage import Output
-from jobtriage.sources.streams import read_stream
+from jobtriage.sources.streams import DEFAULT_BATCH_BYTES
 
 # Options that are passed on, under the same name, to whichever job takes them.
 _JOB_OPTIONS = ("as_of", "policy", "seed", "noise_rate", "cohort", "model_path")
@@ -73,14 +73,8 @@ def _stream(options: argparse.Namespace) -> None:
     """Keep a stream job's tables current from folders in which Parquet files arrive."""
     sources, job_class = _sources(options), STREAMS[options.name]
     job = job_class(sources.spark, options.output, **_settings(options, job_class))
-    streams = []
-    for name in job.inputs:
-        kind, folder = sources.locate(name)
-        if kind != "parquet":
-            raise SourceError(f"to be streamed, {name} must be a folder of Parquet files")
-        streams.append(read_stream(sources.spark, name, folder, options.files_per_batch))
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    job.writer(*streams).trigger(**trigger).start().awaitTermination()
+    job.writer(sources, options.batch_bytes).trigger(**trigger).start().awaitTermination()
 
 
 def _export(options: argparse.Namespace) -> None:
@@ -95,7 +89,7 @@ def _session() -> SparkSession:
 
 
 def _sources(options: argparse.Namespace) -> Sources:
-    return Sources(_session(), options.source, dict(options.table), check_on_read=True)
+    return Sources(_session(), options.source, dict(options.table), options.multiline)
 
 
 def _settings(options: argparse.Namespace, job: Callable, *more: str) -> dict:
@@ -109,7 +103,7 @@ def _settings(options: argparse.Namespace, job: Callable, *more: str) -> dict:
         if name not in settings and name in parameters and parameters[name].default is _REQUIRED:
             raise SystemExit(f"error: {job.__name__} needs {option}")
     if "cohort" in settings:
-        listing = Sources(_session(), locations={COHORT: options.cohort}, check_on_read=True)
+        listing = Sources(_session(), locations={COHORT: options.cohort})
         settings["cohort"] = listing.read(COHORT)
     return settings
 
@@ -139,6 +133,13 @@ def _parser() -> argparse.ArgumentParser:
         metavar="NAME=LOCATION",
         help="a source table that lies elsewhere: a path, or table:CATALOG_NAME",
     )
+    option(
+        "--multiline",
+        nargs="*",
+        default=FREE_TEXT_TABLES,
+        metavar="NAME",
+        help="the CSV tables whose fields may hold line breaks; by default those with free text",
+    )
     option("--as-of", type=date.fromisoformat, metavar="DATE", help="ages run to 00:00 UTC of it")
     option("--policy", type=_policy_file, metavar="FILE", help="JSON with fields of the policy")
     option("--seed", type=int, help="seed of the label noise and the split")
@@ -173,7 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     option("name", choices=STREAMS)
     option("--output", required=True, metavar="FOLDER", help="folder for tables and checkpoint")
     option("--every", metavar="INTERVAL", help="such as '5 minutes'; without it, catch up and stop")
-    option("--files-per-batch", type=int, default=1000, help="most files of a table in one batch")
+    option("--batch-bytes", type=int, default=DEFAULT_BATCH_BYTES, help="most bytes of a table in a batch")
 
     option = command("export", _export)
     option("tables", nargs="+", metavar="NAME")

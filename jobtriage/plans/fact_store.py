@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from jobtriage.functions.keys import ENTITY_KEY, JOB_KEY
 from jobtriage.operators.facts import RULE_FACTS, JobBook
-from jobtriage.operators.joins import broadcast_if_small, fits_broadcast
+from jobtriage.operators.joins import broadcast_if_small
 from jobtriage.operators.revisions import REVISION, latest_revision
 from jobtriage.policy import Policy
 from jobtriage.sources import files
@@ -18,6 +17,7 @@ from jobtriage.sources.upserts import UpsertTable
 class FactStore:
     """What the rules need of each job and child at its highest revision, in two narrow tables.
 
+    A third lists every child that has ever named a job, so that children can be looked up by job.
     Wording is judged when a revision is merged, so a policy with other words needs a new store.
     """
 
@@ -27,13 +27,20 @@ class FactStore:
         self.policy = policy
         self.jobs = UpsertTable(spark, f"{folder}/job_facts", JOB_KEY, precedence=REVISION)
         self.children = UpsertTable(spark, f"{folder}/child_facts", ENTITY_KEY, precedence=REVISION)
+        self.links = UpsertTable(spark, f"{folder}/job_children", (*ENTITY_KEY, "job_id"), found_by=JOB_KEY)
 
     def merge(self, arrived: JobBook, version: int) -> JobBook:
         """Upsert newly arrived revisions, and return them as stored."""
-        self._require_same_wording()
+        self.require_same_wording()
         jobs = latest_revision(arrived.jobs.selectExpr(*JOB_KEY, REVISION, *RULE_FACTS), JOB_KEY)
         children = latest_revision(arrived.children.drop("loaded_ts"), ENTITY_KEY)
-        upserts = [lambda: self.jobs.upsert(jobs, version), lambda: self.children.upsert(children, version)]
+
+        def store_children() -> DataFrame:
+            stored = self.children.upsert(children, version)
+            self.links.upsert(stored.where("job_id IS NOT NULL").selectExpr(*self.links.keys), version)
+            return stored
+
+        upserts = [lambda: self.jobs.upsert(jobs, version), store_children]
         return JobBook(*run_together(self.spark, upserts), self.policy)
 
     def whole(self) -> JobBook:
@@ -45,22 +52,17 @@ class FactStore:
 
         A child that moves away changes the job that it leaves. So children are picked by every job
         that they ever named, and with all their revisions, of which only the highest then counts.
-        While these keys are few, the stored tables are scanned for them but never shuffled. For
-        many jobs, picking their children would cost as much as rolling all children up.
+        Only the rows of these keys are rolled up; their number decides nothing but the kind of join.
         """
-        book = self.whole()
-        links = book.children.selectExpr(*ENTITY_KEY, "job_id")
-        named = links.join(merged.children, list(ENTITY_KEY), "left_semi").selectExpr(*JOB_KEY)
-        job_keys = materialize(named.union(merged.jobs.selectExpr(*JOB_KEY)).distinct())
-        children = book.children
-        if fits_broadcast(job_keys):
-            job_keys = F.broadcast(job_keys)
-            child_keys = links.join(job_keys, list(JOB_KEY), "left_semi").selectExpr(*ENTITY_KEY)
-            child_keys = broadcast_if_small(materialize(child_keys))
-            children = children.join(child_keys, list(ENTITY_KEY), "left_semi")
-        return JobBook(book.jobs.join(job_keys, list(JOB_KEY), "left_semi"), children, self.policy)
+        named = self.children.history(keys=broadcast_if_small(merged.children.selectExpr(*ENTITY_KEY)))
+        job_keys = named.selectExpr(*JOB_KEY).union(merged.jobs.selectExpr(*JOB_KEY)).distinct()
+        job_keys = broadcast_if_small(materialize(job_keys))
+        child_keys = materialize(self.links.history(keys=job_keys).selectExpr(*ENTITY_KEY))
+        children = self.children.history(keys=broadcast_if_small(child_keys))
+        return JobBook(self.jobs.history(keys=job_keys), children, self.policy)
 
-    def _require_same_wording(self) -> None:
+    def require_same_wording(self) -> None:
+        """Raise a `ValueError` if the stored facts were judged by other words than the policy's."""
         record = f"{self.folder}/_fact_wording"
         wording = repr((sorted(self.policy.emergency_words), sorted(self.policy.demo_words)))
         if not self.jobs.exists():

@@ -13,7 +13,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtriage.functions.keys import JOB_KEY
-from jobtriage.functions.sql import first_match, literal, one_of
+from jobtriage.functions.sql import columns, first_match, literal, one_of
 from jobtriage.operators import history
 from jobtriage.operators.facts import JobBook
 from jobtriage.operators.revisions import (
@@ -127,16 +127,18 @@ def refresh_job_labels(
 
 
 def merge_loads(table: UpsertTable, log: DataFrame, load_dates: Sequence[date]) -> None:
-    """Upsert the loads of a log that the table still lacks. Each of the dates starts a new load.
+    """Upsert every row of a log. For a new table, each of the dates starts a new load.
 
-    Late and repeated revisions lose to the stored row, so a rerun can safely take up at the start of
-    the last day that the table has rows of.
+    An existing table may lack rows of any day, since loads can come in any order. So all rows are
+    compared with it, whenever they were loaded, and only those that win are written.
     """
-    reached = None
     if table.exists():
-        (reached,) = table.history().selectExpr("date(max(loaded_ts))").first()
-    ahead = [day for day in sorted(load_dates) if reached is None or day > reached]
-    for start, end in pairwise([reached, *ahead, None]):
+        stored = table.history().groupBy(*table.keys).agg(*columns({"stored": f"max({REVISION})"}))
+        compared = latest_revision(log, table.keys, whole=True).join(stored, table.keys, "left")
+        news = compared.where(f"stored IS NULL OR {REVISION} > stored").selectExpr(*log.columns)
+        table.upsert(news, table.next_version())
+        return
+    for start, end in pairwise([None, *sorted(load_dates), None]):
         revisions = latest_revision(loaded_between(log, start, end), table.keys, whole=True)
         table.upsert(revisions, table.next_version())
 
@@ -150,6 +152,7 @@ def merge_quote_revisions(
     """Keep the table `latest_quotes` up to date load by load, and say which quotes changed.
 
     It is built from the rows loaded before the first of `load_dates`, and changes count from there.
+    On a later call, the source may hold the whole log again or only new loads, in any order.
     """
     table = UpsertTable(spark, f"{Output(spark, output).folder}/latest_quotes", QUOTE.key, REVISION)
     merge_loads(table, load(spark, source, QUOTE.log), load_dates)

@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at the path."""
+    file_system, hadoop_path = _open(spark, path)
+    return file_system.isDirectory(hadoop_path)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The full form of a path, by which two spellings of one place compare equal."""
     file_system, hadoop_path = _open(spark, path)

@@ -2,37 +2,26 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from jobtriage.sources import files
-from jobtriage.sources.catalog import Sources
+from jobtriage.sources.catalog import SourceError, Sources
 from jobtriage.sources.schemas import SCHEMAS, ddl
 
-DEFAULT_BATCHES = 3
-
+DEFAULT_BATCH_BYTES = 4 * 1024**3
 
-def read_stream(spark: SparkSession, name: str, folder: str, files_per_batch: int) -> DataFrame:
-    """The rows of a source table, with its declared schema, as files arrive in a folder."""
-    reader = spark.readStream.schema(ddl(SCHEMAS[name]))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
+def read_stream(sources: Sources, name: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
+    """The rows of a source table, with its declared schema, as files arrive in its folder.
 
-def replay_table(
-    sources: Sources, name: str, scratch: str, batches: int = DEFAULT_BATCHES
-) -> DataFrame:
-    """A stored table as a stream of about so many batches, to start a stream job from history.
-
-    A batch is made of whole files. A Parquet table with enough of them is streamed where it lies.
-    Any other is first copied to `scratch`, rows unchanged, and a restart reuses that copy.
+    The folder is read where it lies, so a restart sees every file that has come since. A batch takes
+    whole files of together at most `batch_bytes`, but at least one. A source that cannot be followed,
+    such as a single file or a catalog table, is refused.
     """
-    spark, rows = sources.spark, sources.read(name)
-    kind, folder = sources.locate(name)
-    if kind != "parquet" or len(rows.inputFiles()) < max(batches, 2):
-        folder = f"{scratch}/{name}"
-        if not files.exists(spark, f"{folder}/_SUCCESS"):
-            rows_per_file = math.ceil(rows.count() / batches)
-            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="overwrite")
-        rows = spark.read.schema(rows.schema).parquet(folder)
-    return read_stream(spark, name, folder, max(round(len(rows.inputFiles()) / batches), 1))
+    spark, (kind, folder) = sources.spark, sources.locate(name)
+    if kind != "parquet" or not files.is_folder(spark, folder):
+        raise SourceError(f"to be streamed, {name} must be a folder of Parquet files, not {folder}")
+    if files.any_match(spark, f"{folder}/[^._]*"):
+        sources.check([name])
+    reader = spark.readStream.schema(ddl(SCHEMAS[name]))
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(folder)

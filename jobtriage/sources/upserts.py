@@ -2,47 +2,67 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from jobtriage.functions.sql import one_of
 from jobtriage.sources import files
 
-COMPACT_AFTER = 16
+MERGE_PARTS = 8
+BUCKETS = 4096
 
+_ROWS_PER_PAGE = 2000
 _COMMITTED = "_COMMITTED"
 
 
+class _Part(NamedTuple):
+    """A folder with the winning rows of `MERGE_PARTS ** tier` upserts, the last of which is `version`."""
+
+    version: int
+    tier: int
+
+
 class UpsertTable:
     """One row for each key, kept as a series of numbered versions.
 
-    An upsert writes only its own rows, to `changes-VERSION`, and counts once its marker file
-    exists. A committed version is never touched again, so a stop at any point leaves the earlier
-    table readable. Readers take the winning row of each key: the one of the latest version, or the
-    one with the highest `precedence` if that expression is given.
+    An upsert writes only its own rows, as a new part that counts once its marker file exists. A
+    committed part is never touched again, so a stop at any point leaves the earlier table readable.
+    Readers take the winning row of each key: the one of the latest version, or the one with the highest
+    `precedence` if that expression is given. There must be only one writer at a time.
+
+    Parts are partitioned and sorted by a hash bucket of the columns in `found_by`, by default the key.
+    A lookup filters on the buckets of its keys, so Parquet skips all other row groups and pages.
 
-    After `COMPACT_AFTER` upserts the table is written whole to `snapshot-VERSION`, which keeps
-    reads short. Superseded folders stay for readers that still use them. There must be only one
-    writer at a time.
+    The newest `MERGE_PARTS` parts of a tier are merged into one of the next. So reads stay short, while
+    older rows are left alone and each row is rewritten only a logarithmic number of times.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], precedence: str = "_version"
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        precedence: str = "_version",
+        found_by: Sequence[str] | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.precedence = precedence
+        self.found_by = list(found_by or keys)
+        self._bucket = f"int(pmod(xxhash64({', '.join(self.found_by)}), {BUCKETS}))"
         self._schema: StructType | None = None
         # Being the only writer, an instance that has written needs to list the folder no more.
-        self._known_versions: dict[str, list[int]] = {}
+        self._known_parts: list[_Part] | None = None
 
     def versions(self) -> list[int]:
-        """The committed upserts, oldest first."""
-        return self._committed("changes")
+        """The committed upserts that can still be told apart, oldest first."""
+        return sorted({part.version for part in self._committed()})
 
     def next_version(self) -> int:
         """The lowest version that can still be committed."""
@@ -50,73 +70,89 @@ class UpsertTable:
 
     def exists(self, before: int | None = None) -> bool:
         """Whether anything was committed, or anything before a version."""
-        return any(before is None or version < before for version in self.versions())
+        return bool(self._parts(before))
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The table, or the table as it was before a version, for all or only for some `keys`."""
-        parts = self._parts(before)
-        rows = self._stack(parts)
-        if keys is not None:
-            rows = rows.join(keys, self.keys, "left_semi")
-        names = self._schema.names
-        if len(parts) > 1:
-            values = ", ".join(name for name in names if name not in self.keys)
-            winner = F.expr(f"max_by(struct({values}), {self.precedence}) AS row")
-            rows = rows.groupBy(*self.keys).agg(winner).selectExpr(*self.keys, "row.*")
-        return rows.selectExpr(*names)
+        """The table, or the table as it was before a version, for all or some materialised `keys`."""
+        return self._winners(self._parts(before), keys)
 
-    def history(self) -> DataFrame:
-        """Every row since the last snapshot, winning or not, with its `_version`.
+    def history(self, keys: DataFrame | None = None) -> DataFrame:
+        """Stored rows, winning or not, with their `_version`, for all or some materialised `keys`.
 
         It always includes the rows that the latest upsert replaced.
         """
-        return self._stack(self._parts(None))
+        return self._stack(self._parts(None), keys)
 
     def upsert(self, rows: DataFrame, version: int) -> DataFrame:
         """Commit rows with distinct keys as a version, unless it exists, and return its rows."""
-        self._known_versions = {kind: self._committed(kind) for kind in ("changes", "snapshot")}
-        if version in self.versions():
-            return self._scan(self._folder("changes", version))
-        if version < self.next_version():
-            raise ValueError(f"{self.path} already holds versions after {version}")
-        earlier = self._parts(version)
-        if len(earlier) > COMPACT_AFTER:
-            self._commit(self.read(before=version), "snapshot", max(earlier))
-        return self._commit(rows, "changes", version)
-
-    def _folder(self, kind: str, version: int) -> str:
-        return f"{self.path}/{kind}-{version:010d}"
-
-    def _committed(self, kind: str) -> list[int]:
-        if self._known_versions:
-            return list(self._known_versions[kind])
-        markers = files.glob(self.spark, f"{self.path}/{kind}-*/{_COMMITTED}")
-        return sorted(int(marker.split("/")[-2].removeprefix(f"{kind}-")) for marker in markers)
-
-    def _parts(self, before: int | None) -> dict[int, str]:
-        """The latest snapshot and the changes after it, by version."""
-        limit = float("inf") if before is None else before
-        base = max((v for v in self._committed("snapshot") if v < limit), default=-1)
-        parts = {v: self._folder("changes", v) for v in self.versions() if base < v < limit}
-        return parts if base < 0 else {base: self._folder("snapshot", base), **parts}
-
-    def _stack(self, parts: Mapping[int, str]) -> DataFrame:
+        self._known_parts, new = self._committed(), _Part(version, 0)
+        if new not in self._known_parts:
+            if version < self.next_version():
+                raise ValueError(f"{self.path} already holds versions after {version}")
+            newest = self._parts(version)[-MERGE_PARTS:]
+            while len(newest) == MERGE_PARTS and newest[0].tier == newest[-1].tier:
+                self._commit(self._winners(newest), _Part(newest[-1].version, newest[-1].tier + 1))
+                newest = self._parts(version)[-MERGE_PARTS:]
+            self._commit(rows, new)
+        return self._scan(new).drop("_bucket")
+
+    def expired_folders(self, keep: int = MERGE_PARTS) -> list[str]:
+        """The folders that a retention job may delete. The first and the last `keep` versions stay."""
+        versions = self.versions()
+        kept = [*versions[:1], *versions[-max(keep, 1) :]]
+        needed = {part for v in kept for part in (*self._parts(v), *self._parts(v + 1), _Part(v, 0))}
+        return [self._folder(part) for part in sorted(self._committed()) if part not in needed]
+
+    def _folder(self, part: _Part) -> str:
+        return f"{self.path}/version-{part.version:010d}-tier-{part.tier}"
+
+    def _committed(self) -> list[_Part]:
+        if self._known_parts is not None:
+            return self._known_parts
+        markers = files.glob(self.spark, f"{self.path}/*/{_COMMITTED}")
+        names = [marker.split("/")[-2].split("-") for marker in markers]
+        if any(name[::2] != ["version", "tier"] for name in names):
+            raise ValueError(f"{self.path} holds a table in another layout; use a new folder")
+        return [_Part(*map(int, name[1::2])) for name in names]
+
+    def _parts(self, before: int | None) -> list[_Part]:
+        """The fewest parts that hold all upserts before a version, oldest first."""
+        parts: list[_Part] = []
+        for part in sorted(self._committed(), key=lambda part: (-part.tier, part.version)):
+            if (before is None or part.version < before) and (not parts or part.version > parts[-1].version):
+                parts.append(part)
+        return parts
+
+    def _winners(self, parts: Sequence[_Part], keys: DataFrame | None = None) -> DataFrame:
+        rows = self._stack(parts, keys)
+        names = rows.columns[:-1]
+        if len(parts) > 1:
+            values = ", ".join(name for name in rows.columns if name not in self.keys)
+            winner = F.expr(f"max_by(struct({values}), {self.precedence}) AS row")
+            rows = rows.groupBy(*self.keys).agg(winner).selectExpr(*self.keys, "row.*")
+        return rows.selectExpr(*names)
+
+    def _stack(self, parts: Sequence[_Part], keys: DataFrame | None) -> DataFrame:
         if not parts:
             raise FileNotFoundError(f"{self.path} holds no committed version")
-        scans = [self._scan(parts[v]).selectExpr("*", f"{v}L AS _version") for v in parts]
-        return reduce(DataFrame.union, scans)
+        scans = (self._scan(part).selectExpr("*", f"{part.version}L AS _version") for part in parts)
+        rows = reduce(DataFrame.union, scans)
+        if keys is not None:
+            (buckets,) = keys.selectExpr(f"collect_set({self._bucket})").first()
+            near = rows.where(one_of("_bucket", buckets) if buckets else "false")
+            rows = near.join(keys, self.found_by, "left_semi").selectExpr(*rows.columns)
+        return rows.drop("_bucket")
 
-    def _scan(self, folder: str) -> DataFrame:
+    def _scan(self, part: _Part) -> DataFrame:
         if self._schema is None:
-            self._schema = self.spark.read.parquet(folder).schema
-        return self.spark.read.schema(self._schema).parquet(folder)
+            self._schema = self.spark.read.parquet(self._folder(part)).schema
+        return self.spark.read.schema(self._schema).parquet(self._folder(part))
 
-    def _commit(self, rows: DataFrame, kind: str, version: int) -> DataFrame:
-        folder = self._folder(kind, version)
-        rows.write.parquet(folder, mode="overwrite")
+    def _commit(self, rows: DataFrame, part: _Part) -> None:
+        placed = rows.selectExpr("*", f"{self._bucket} AS _bucket").hint("rebalance", "_bucket")
+        writer = placed.sortWithinPartitions("_bucket").write.mode("overwrite")
+        writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(self._folder(part))
         # Should writing the marker fail, it is open whether it exists, and the folder is listed again.
-        known, self._known_versions = self._known_versions, {}
-        files.write_text(self.spark, f"{folder}/{_COMMITTED}", "")
-        self._known_versions = {**known, kind: [*known[kind], version]}
-        self._schema = rows.schema
-        return self._scan(folder)
+        known, self._known_parts = self._known_parts, None
+        files.write_text(self.spark, f"{self._folder(part)}/{_COMMITTED}", "")
+        self._known_parts, self._schema = [*known, part], placed.schema

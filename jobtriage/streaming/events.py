@@ -12,6 +12,7 @@ from jobtriage.operators.engagement import ACTION_VELOCITY
 from jobtriage.sources.catalog import Source
 from jobtriage.sources.schemas import EVENTS
 from jobtriage.sources.storage import Folder
+from jobtriage.sources.streams import DEFAULT_BATCH_BYTES
 from jobtriage.streaming.job import StreamJob, accumulate
 
 
@@ -86,12 +87,12 @@ class DailyActionCounts(_EventTotals):
 
 
 def stream_account_engagement(
-    spark: SparkSession, source: Source, output: Folder = None
+    spark: SparkSession, source: Source, output: Folder = None, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
     """Stream the events into each account's stored engagement features, and return them."""
     return (
         AccountEngagement(spark, output)
-        .replay(source)
+        .catch_up(source, batch_bytes)
         .selectExpr(
             "account_id",
             "fe_total_action_count",
@@ -104,7 +105,7 @@ def stream_account_engagement(
 
 
 def stream_daily_action_counts(
-    spark: SparkSession, source: Source, output: Folder = None
+    spark: SparkSession, source: Source, output: Folder = None, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
     """Stream the events into stored daily counts, which late events correct, and return them."""
-    return DailyActionCounts(spark, output).replay(source)
+    return DailyActionCounts(spark, output).catch_up(source, batch_bytes)

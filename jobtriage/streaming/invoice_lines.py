@@ -8,6 +8,7 @@ from jobtriage.operators import invoice_lines
 from jobtriage.sources.catalog import Source
 from jobtriage.sources.schemas import INVOICE_LINES
 from jobtriage.sources.storage import Folder, run_together
+from jobtriage.sources.streams import DEFAULT_BATCH_BYTES
 from jobtriage.streaming.job import StreamJob, accumulate, cached
 
 
@@ -46,7 +47,7 @@ class InvoiceIngest(StreamJob):
 
 
 def stream_invoice_csv_ingest(
-    spark: SparkSession, source: Source, output: Folder = None
+    spark: SparkSession, source: Source, output: Folder = None, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
     """Stream invoice lines into a typed table and a quarantine, and return each file's report."""
-    return InvoiceIngest(spark, output).replay(source)
+    return InvoiceIngest(spark, output).catch_up(source, batch_bytes)

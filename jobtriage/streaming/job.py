@@ -5,7 +5,6 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,8 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from jobtriage.functions.sql import aliased
 from jobtriage.operators.joins import broadcast_if_small
 from jobtriage.sources.catalog import Source, Sources
-from jobtriage.sources.storage import Folder, Output, materialize, run_together
-from jobtriage.sources.streams import DEFAULT_BATCHES, replay_table
+from jobtriage.sources.storage import Folder, Output, materialize
+from jobtriage.sources.streams import DEFAULT_BATCH_BYTES, read_stream
 from jobtriage.sources.upserts import UpsertTable
 
 
@@ -76,25 +75,20 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The main stored table as it stands."""
 
-    def writer(self, *streams: DataFrame) -> DataStreamWriter:
-        """The query, ready to be given a trigger and started."""
+    def writer(self, source: Source, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataStreamWriter:
+        """The query over the sources' folders, ready to be given a trigger and started."""
+        sources = Sources.of(self.spark, source)
         return (
-            self.prepare(*streams)
+            self.prepare(*(read_stream(sources, name, batch_bytes) for name in self.inputs))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/_checkpoint")
             .foreachBatch(self.apply)
         )
 
-    def catch_up(self, *streams: DataFrame) -> DataFrame:
+    def catch_up(self, source: Source, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
         """Process whatever has arrived since the last run, stop, and return the result."""
-        self.writer(*streams).trigger(availableNow=True).start().awaitTermination()
+        self.writer(source, batch_bytes).trigger(availableNow=True).start().awaitTermination()
         return self.result()
 
-    def replay(self, source: Source, batches: int = DEFAULT_BATCHES) -> DataFrame:
-        """Run the job over stored tables, in about so many batches, and return the result."""
-        sources, folder = Sources.of(self.spark, source), f"{self.folder}/_replay"
-        opening = [partial(replay_table, sources, name, folder, batches) for name in self.inputs]
-        return self.catch_up(*run_together(self.spark, opening))
-
     def _table(self, name: str, keys: Sequence[str], precedence: str = "_version") -> UpsertTable:
         return UpsertTable(self.spark, f"{self.folder}/{name}", keys, precedence)

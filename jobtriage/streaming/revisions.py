@@ -5,11 +5,13 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from jobtriage.functions.keys import ENTITY_KEY, JOB_KEY
 from jobtriage.functions.sql import columns, one_of
 from jobtriage.operators.exposure import EXPOSURE_TOTALS, amounts_at_risk
 from jobtriage.operators.facts import CLEAN_STATUS, RULE_FACTS, JobBook, reports_emergency
+from jobtriage.operators.joins import broadcast_if_small
 from jobtriage.operators.revisions import REVISION, latest_revision
 from jobtriage.operators.rules import VERDICT_COLUMNS, apply_rules
 from jobtriage.operators.state import build_job_state
@@ -20,6 +22,7 @@ from jobtriage.sources import files
 from jobtriage.sources.catalog import Source
 from jobtriage.sources.schemas import ENTITIES, INVOICE, JOB, QUOTE
 from jobtriage.sources.storage import Folder, materialize
+from jobtriage.sources.streams import DEFAULT_BATCH_BYTES
 from jobtriage.streaming.job import StreamJob, accumulate, cached, with_stored
 from jobtriage.vocabulary import JOB_CLOSED
 
@@ -93,7 +96,7 @@ class JobLabels(StreamJob):
     """Keeps `labels` current from all five logs, judging only the jobs that a batch affects.
 
     The facts of every entity are stored too, so a child may arrive before its job. To let the jobs
-    age, restart with a later `as_of`: the first batch under new settings judges every job again.
+    age, restart with a later `as_of`: a start under new settings judges every job again.
     """
 
     inputs = tuple(entity.log for entity in ENTITIES)
@@ -116,25 +119,28 @@ class JobLabels(StreamJob):
         jobs = book.jobs.selectExpr(*JOB_KEY, REVISION, *RULE_FACTS).selectExpr("struct(*) AS job")
         return jobs.unionByName(book.children.selectExpr("struct(*) AS child"), allowMissingColumns=True)
 
+    def writer(self, source: Source, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataStreamWriter:
+        record, settings = f"{self.folder}/_label_settings", repr((self.as_of, self.policy))
+        if files.read_text(self.spark, record) != settings:
+            self.facts.require_same_wording()
+            if self.labels.exists():
+                files.write_text(self.spark, record, "")
+                self._judge(self.facts.whole())
+            files.write_text(self.spark, record, settings)
+        return super().writer(source, batch_bytes)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id in self.labels.versions():
-            return
         with cached(batch) as rows:
             jobs = rows.where("job IS NOT NULL").selectExpr("job.*")
             children = rows.where("child IS NOT NULL").selectExpr("child.*")
             merged = self.facts.merge(JobBook(jobs, children), batch_id)
+        self._judge(self.facts.affected_by(merged) if batch_id else merged)
 
-        record, settings = f"{self.folder}/_label_settings", repr((self.as_of, self.policy))
-        if files.read_text(self.spark, record) == settings:
-            self._judge(self.facts.affected_by(merged), batch_id)
-        else:
-            files.write_text(self.spark, record, "")
-            self._judge(self.facts.whole(), batch_id)
-            files.write_text(self.spark, record, settings)
-
-    def _judge(self, book: JobBook, batch_id: int) -> None:
+    def _judge(self, book: JobBook) -> None:
+        """Labels follow from the facts alone, so storing them again after a stop does no harm."""
         labels = apply_rules(build_job_state(book, self.as_of), self.policy)
-        self.labels.upsert(labels.selectExpr(*JOB_KEY, "rule_number", *VERDICT_COLUMNS), batch_id)
+        verdicts = labels.selectExpr(*JOB_KEY, "rule_number", *VERDICT_COLUMNS)
+        self.labels.upsert(verdicts, self.labels.next_version())
 
     def result(self) -> DataFrame:
         return self.labels.read()
@@ -161,8 +167,7 @@ class MoneyAtRisk(StreamJob):
         now = f"max_by(amount, {REVISION})"
         before = f"coalesce({now} FILTER (WHERE _version < {batch_id}), 0)"
         changes = (
-            self.documents.history()
-            .join(arrived, list(ENTITY_KEY), "left_semi")
+            self.documents.history(keys=broadcast_if_small(arrived.selectExpr(*ENTITY_KEY)))
             .groupBy(*ENTITY_KEY)
             .agg(*columns({"amount": f"{now} - {before}"}))
             .groupBy("account_id")
@@ -175,17 +180,21 @@ class MoneyAtRisk(StreamJob):
 
 
 def stream_job_state_upsert(
-    spark: SparkSession, source: Source, output: Folder = None
+    spark: SparkSession, source: Source, output: Folder = None, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
     """Stream the job log into a stored table of every job's latest state, and return it."""
-    return LatestJobs(spark, output).replay(source)
+    return LatestJobs(spark, output).catch_up(source, batch_bytes)
 
 
 def stream_emergency_alerts(
-    spark: SparkSession, source: Source, output: Folder = None, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    source: Source,
+    output: Folder = None,
+    policy: Policy = DEFAULT_POLICY,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> DataFrame:
     """Stream the job log into one stored alert for each emergency, and return the alerts."""
-    return EmergencyAlerts(spark, output, policy).replay(source)
+    return EmergencyAlerts(spark, output, policy).catch_up(source, batch_bytes)
 
 
 def stream_job_labels(
@@ -194,11 +203,14 @@ def stream_job_labels(
     output: Folder = None,
     as_of: date = DEFAULT_AS_OF,
     policy: Policy = DEFAULT_POLICY,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> DataFrame:
     """Stream the five logs into a stored table of every job's rule label, and return it."""
-    return JobLabels(spark, output, as_of, policy).replay(source)
+    return JobLabels(spark, output, as_of, policy).catch_up(source, batch_bytes)
 
 
-def stream_money_at_risk(spark: SparkSession, source: Source, output: Folder = None) -> DataFrame:
+def stream_money_at_risk(
+    spark: SparkSession, source: Source, output: Folder = None, batch_bytes: int = DEFAULT_BATCH_BYTES
+) -> DataFrame:
     """Stream quotes and invoices into each account's stored money at risk, and return it."""
-    return MoneyAtRisk(spark, output).replay(source)
+    return MoneyAtRisk(spark, output).catch_up(source, batch_bytes)

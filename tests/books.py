@@ -94,6 +94,13 @@ class Book:
             write_rows(name, self.rows[name], folder / f"{name}.parquet")
         return str(folder)
 
+    def land(self, folder: Path, rows: slice = slice(None)) -> str:
+        """Add a file with some of the rows to each table's own folder."""
+        for name in TABLES:
+            number = len(list((folder / name).glob("*")))
+            write_rows(name, self.rows[name][rows], folder / name / f"{number}.parquet")
+        return str(folder)
+
 
 # One account holds about half of the rows. The last two order differently as UTF-16 and as UTF-8.
 _ACCOUNTS = ["big"] * 7 + ["a", "A", "a ", "it's ${x}\\", "é|1", "\uffee", "\U0001f527"]

@@ -32,6 +32,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     """About 5,000 generated jobs."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01/", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -41,6 +43,15 @@ def messy_tables(tmp_path_factory) -> str:
     return messy_book(seed=7).write(tmp_path_factory.mktemp("messy"))
 
 
+@pytest.fixture(scope="session")
+def landed_tables(tmp_path_factory) -> str:
+    """The messy book as folders of three files each, for the stream jobs."""
+    book, folder = messy_book(seed=7), tmp_path_factory.mktemp("landed")
+    for part in range(3):
+        book.land(folder, slice(part, None, 3))
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory) -> str:
     return Book().write(tmp_path_factory.mktemp("empty"))

@@ -36,13 +36,13 @@ JOBS_WITH_AN_EMPTY_CASE = [
     "classification_report",
     "roc_auc",
     "deliver_next_actions",
-    "stream_daily_action_counts",
 ]
 
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_on_messy_tables(spark, messy_tables, name):
-    assert_matches_definition(JOBS[name](spark, messy_tables), name, messy_tables)
+def test_on_messy_tables(spark, messy_tables, landed_tables, name):
+    source = landed_tables if name.startswith("stream_") else messy_tables
+    assert_matches_definition(JOBS[name](spark, source), name, messy_tables)
 
 
 @pytest.mark.parametrize("name", BROAD_JOBS)

@@ -6,24 +6,26 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from jobtriage import DEFAULT_AS_OF
+from jobtriage import DEFAULT_AS_OF, SourceError
 from jobtriage.operators import joins
 from jobtriage.sources import upserts
-from jobtriage.sources.streams import read_stream
 from jobtriage.sources.upserts import UpsertTable
 from jobtriage.streaming import events, invoice_lines, revisions
 from jobtriage.streaming.job import StreamJob
-from tests.books import Book, ago, write_rows
+from tests.books import Book, ago, messy_book
 from tests.checks import assert_matches_definition, by_job, stop_at_call
 
+# A batch always takes a whole file.
+ONE_FILE = {"batch_bytes": 1}
+
 
 @pytest.mark.parametrize(
     ("job", "commits_before_stop"),
     [
         (revisions.stream_job_state_upsert, 2),
         (revisions.stream_emergency_alerts, 2),
-        (revisions.stream_job_labels, 3),
-        (revisions.stream_job_labels, 5),
+        (revisions.stream_job_labels, 4),
+        (revisions.stream_job_labels, 6),
         (revisions.stream_money_at_risk, 3),
         (revisions.stream_money_at_risk, 4),
         (events.stream_account_engagement, 2),
@@ -31,20 +33,52 @@ from tests.checks import assert_matches_definition, by_job, stop_at_call
         (events.stream_daily_action_counts, 2),
     ],
 )
-def test_a_restart_loses_and_doubles_nothing(spark, messy_tables, tmp_path, job, commits_before_stop):
+def test_a_restart_loses_and_doubles_nothing(
+    spark, messy_tables, landed_tables, tmp_path, job, commits_before_stop
+):
     """The stop comes once a table has committed a batch, but the stream has not noted that."""
     stop = stop_at_call(UpsertTable, "upsert", commits_before_stop, after=True)
     with stop, pytest.raises(StreamingQueryException, match="Stopped"):
-        job(spark, messy_tables, tmp_path)
-    assert_matches_definition(job(spark, messy_tables, tmp_path), job.__name__, messy_tables)
+        job(spark, landed_tables, tmp_path, **ONE_FILE)
+    assert_matches_definition(job(spark, landed_tables, tmp_path, **ONE_FILE), job.__name__, messy_tables)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        revisions.stream_job_state_upsert,
+        revisions.stream_emergency_alerts,
+        revisions.stream_job_labels,
+        revisions.stream_money_at_risk,
+        events.stream_account_engagement,
+        events.stream_daily_action_counts,
+        invoice_lines.stream_invoice_csv_ingest,
+    ],
+)
+def test_every_restart_sees_the_files_that_came_since(spark, messy_tables, tmp_path, job):
+    book = messy_book(seed=7)
+    for part in range(4):
+        result = job(spark, book.land(tmp_path / "landing", slice(part, None, 4)), tmp_path / "out")
+    assert_matches_definition(result, job.__name__, messy_tables)
+
+
+def test_files_without_rows(spark, empty_tables, tmp_path):
+    counts = events.stream_daily_action_counts(spark, Book().land(tmp_path))
+    assert_matches_definition(counts, "stream_daily_action_counts", empty_tables)
+
+
+def test_a_source_that_cannot_be_followed_is_refused(spark, messy_tables):
+    with pytest.raises(SourceError, match="must be a folder of Parquet files"):
+        events.stream_account_engagement(spark, messy_tables)
 
 
-def test_each_invoice_line_is_written_once_despite_a_restart(spark, messy_tables, tmp_path):
+def test_each_invoice_line_is_written_once_despite_a_restart(spark, messy_tables, landed_tables, tmp_path):
     stop = stop_at_call(UpsertTable, "upsert", 2, after=True)
     with stop, pytest.raises(StreamingQueryException, match="Stopped"):
-        invoice_lines.InvoiceIngest(spark, tmp_path).replay(messy_tables)
+        invoice_lines.InvoiceIngest(spark, tmp_path).catch_up(landed_tables, **ONE_FILE)
     job = invoice_lines.InvoiceIngest(spark, tmp_path)
-    assert_matches_definition(job.replay(messy_tables), "stream_invoice_csv_ingest", messy_tables)
+    report = job.catch_up(landed_tables, **ONE_FILE)
+    assert_matches_definition(report, "stream_invoice_csv_ingest", messy_tables)
     assert job.report.versions() == [0, 1, 2]
     stored = {"ingest_invoice_csv": job.invoices_path, "invoice_csv_quarantine": job.quarantine_path}
     for name, path in stored.items():
@@ -55,26 +89,27 @@ def test_each_invoice_line_is_written_once_despite_a_restart(spark, messy_tables
     ("job_class", "name"),
     [(revisions.JobLabels, "stream_job_labels"), (revisions.MoneyAtRisk, "stream_money_at_risk")],
 )
-def test_compaction_keeps_the_rows_that_a_batch_replaces(spark, messy_tables, monkeypatch, job_class, name):
-    monkeypatch.setattr(upserts, "COMPACT_AFTER", 1)
-    assert_matches_definition(job_class(spark).replay(messy_tables), name, messy_tables)
+def test_compaction_keeps_the_rows_that_a_batch_replaces(
+    spark, messy_tables, landed_tables, monkeypatch, job_class, name
+):
+    monkeypatch.setattr(upserts, "MERGE_PARTS", 2)
+    assert_matches_definition(job_class(spark).catch_up(landed_tables, **ONE_FILE), name, messy_tables)
 
 
-def test_labels_are_the_same_when_a_batch_is_too_large_to_broadcast(spark, messy_tables, monkeypatch):
+def test_labels_are_the_same_when_a_batch_is_too_large_to_broadcast(
+    spark, messy_tables, landed_tables, monkeypatch
+):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
-    labels = revisions.JobLabels(spark).replay(messy_tables, batches=2)
+    labels = revisions.JobLabels(spark).catch_up(landed_tables, **ONE_FILE)
     assert_matches_definition(labels, "stream_job_labels", messy_tables)
 
 
 @pytest.fixture
-def arrive(spark, tmp_path):
+def arrive(tmp_path):
     """Land a book's rows as new files, let a job catch up, and return its result."""
 
     def land(job: StreamJob, book: Book):
-        for name in job.inputs:
-            folder = tmp_path / name
-            write_rows(name, book.rows[name], folder / f"{len(list(folder.glob('*')))}.parquet")
-        return job.catch_up(*(read_stream(spark, n, str(tmp_path / n), 1) for n in job.inputs))
+        return job.catch_up(book.land(tmp_path))
 
     return land
 
@@ -94,7 +129,9 @@ def test_a_child_may_come_before_its_job_and_later_move_away(spark, arrive):
 def test_a_restart_on_a_later_date_ages_untouched_jobs(spark, arrive, tmp_path):
     arrive(revisions.JobLabels(spark, tmp_path / "out"), Book().job(1, idle=59))
     next_day = revisions.JobLabels(spark, tmp_path / "out", DEFAULT_AS_OF + timedelta(days=1))
-    assert by_job(arrive(next_day, Book().job(2)))[1].v1_reasoning == "Inactive 60d"
+    assert by_job(next_day.catch_up(tmp_path))[1].v1_reasoning == "Inactive 60d"
+    labels = by_job(arrive(next_day, Book().job(2)))
+    assert labels.keys() == {1, 2} and labels[1].v1_reasoning == "Inactive 60d"
 
 
 def test_a_newer_revision_withdraws_money_and_an_older_one_does_not(spark, arrive):

@@ -1,12 +1,16 @@
 """Stored tables that are brought up to date load by load, also across failures."""
 
+import shutil
 from datetime import date, timedelta
 
 import pytest
 
 from jobtriage import DEFAULT_AS_OF, Policy
+from jobtriage.operators import joins
+from jobtriage.operators.facts import JobBook
 from jobtriage.operators.tables import constant_table
 from jobtriage.plans import history
+from jobtriage.plans.fact_store import FactStore
 from jobtriage.plans.inputs import load_logs
 from jobtriage.sources import files, upserts
 from jobtriage.sources.upserts import UpsertTable
@@ -38,12 +42,45 @@ def test_later_versions_replace_whole_rows(spark, tmp_path, rows):
 
 
 def test_totals_survive_compaction_and_repeated_versions(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr(upserts, "COMPACT_AFTER", 2)
+    monkeypatch.setattr(upserts, "MERGE_PARTS", 2)
     table = UpsertTable(spark, str(tmp_path), ["key"])
     for version in (0, 1, 2, 3, 3, 4, 5, 5):
         accumulate(table, rows(total=1, **{f"v{version}": version}), version, add=["n"])
     assert contents(table) == {"total": 6, **{f"v{version}": version for version in range(6)}}
-    assert {row["_version"] for row in table.history().collect()} == {4, 5}
+    assert {row["_version"] for row in table.history().collect()} == {3, 4, 5}
+
+    # What a retention job would leave: the first version, the merge of 0 to 3, and the last two.
+    expired = table.expired_folders(keep=1)
+    kept = [part for part in tmp_path.iterdir() if str(part) not in expired]
+    for part in kept:
+        shutil.copytree(part, tmp_path / "trimmed" / part.name)
+    trimmed = UpsertTable(spark, str(tmp_path / "trimmed"), ["key"])
+    assert len(kept) == 4 and contents(trimmed) == contents(table)
+    for version in (5, 6):
+        accumulate(trimmed, rows(total=1), version, add=["n"])
+    assert contents(trimmed) == contents(table) | {"total": 7}
+
+
+def test_a_lookup_reads_only_the_pages_of_its_keys(spark, tmp_path, rows):
+    table = UpsertTable(spark, str(tmp_path), ["key"])
+    table.upsert(spark.range(300_000).selectExpr("'k' || id AS key", "int(id) AS n"), 0)
+    found = table.read(keys=rows(k123456=0))
+    assert found.collect() == [("k123456", 123456)]
+    leaves = found._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves()
+    assert leaves.head().nodeName().startswith("Scan parquet")
+    assert leaves.head().metrics().apply("numOutputRows").value() <= 4000
+
+
+def test_only_the_children_of_affected_jobs_are_rolled_up(spark, tmp_path, monkeypatch):
+    def merge(book: Book, version: int) -> JobBook:
+        return facts.merge(JobBook.of(load_logs(spark, book.write(tmp_path / str(version)))), version)
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    facts = FactStore(spark, str(tmp_path / "facts"), Policy())
+    merge(Book().job(1).job(2).job(3).quote(1).quote(2).quote(3).invoice(1), 0)
+    affected = facts.affected_by(merge(Book().quote(2, entity_revision=2), 1))
+    assert sorted(row.job_id for row in affected.jobs.collect()) == [1, 2]
+    assert sorted(row.job_id for row in affected.children.collect()) == [1, 1, 2, 2]
 
 
 def test_an_uncommitted_write_is_invisible_until_it_is_repeated(spark, tmp_path, rows):
@@ -65,6 +102,29 @@ def test_a_stopped_merge_is_finished_whatever_the_later_loads(spark, messy_table
         assert_matches_definition(merged, "merge_quote_revisions", messy_tables)
 
 
+@pytest.mark.parametrize("order", [(10, 2, 10), (2, 10, 2)])
+def test_loads_can_be_merged_in_any_order(spark, tmp_path, order):
+    def load(days_ago: int, *revisions: tuple[int, int, str]) -> str:
+        book = Book()
+        for quote_id, revision, status in revisions:
+            book.quote(1, status, quote_id=quote_id, entity_revision=revision, loaded_ts=ago(days_ago))
+        return book.write(tmp_path / str(days_ago))
+
+    loads = {
+        30: load(30, (1, 1, "Draft"), (2, 1, "Draft"), (3, 2, "Sent")),
+        10: load(10, (1, 2, "Sent"), (2, 2, "Sent"), (4, 1, "Draft")),
+        2: load(2, (2, 3, None), (3, 1, "Draft")),
+    }
+    for days_ago in (30, *order):
+        merged = history.merge_quote_revisions(spark, loads[days_ago], tmp_path / "out")
+    assert sorted(merged.select("quote_id", "entity_revision", "quote_status", "change_kind").collect()) == [
+        (1, 2, "Sent", "updated"),
+        (2, 3, None, "updated"),
+        (3, 2, "Sent", "unchanged"),
+        (4, 1, "Draft", "inserted"),
+    ]
+
+
 def test_a_stopped_or_repeated_refresh_gives_the_same_table(spark, messy_tables, tmp_path):
     # The sixth upsert is that of the second day's labels, whose facts are stored by then.
     with stop_at_call(UpsertTable, "upsert", 6), pytest.raises(Stopped):
