@@ -22,31 +22,39 @@ _BYTES_PER_ROW = 16
 Cohort = DataFrame | Collection[str]
 
 
+def _key_hash(keys: Sequence[str]) -> str:
+    """Counted by hash, a null key is split like any other. A collision only splits one key more."""
+    return f"xxhash64({', '.join(keys)})"
+
+
+def count_shards(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hot keys of some rows, each with the number of shards that it needs."""
+    return (
+        rows.selectExpr(f"{_key_hash(keys)} AS _key")
+        .groupBy("_key")
+        .agg(F.expr(f"int(least(ceil(count(*) / {ROWS_PER_SHARD}), {MAX_SHARDS})) AS _shards"))
+        .where("_shards > 1")
+        .orderBy(F.desc("_shards"), "_key")
+        .limit(MAX_HOT_KEYS)
+    )
+
+
 def join_in_shards(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     how: str,
     spread_by: str,
-    sized_by: DataFrame | None = None,
+    shards: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows to a lookup table with one row for each key, splitting hot keys into shards.
 
     A hot key's rows are dealt to its shards by the integer `spread_by`, and only its own lookup
-    row is copied to each. Keys are counted on `sized_by` if that is cheaper than the rows
-    themselves; rough counts are enough, as they never change the result.
+    row is copied to each. Pass `shards` from `count_shards` where counting other rows is cheaper or
+    serves several joins; rough counts are enough, as they never change the result.
     """
-    # Counted by hash, a null key is split like any other. A collision only splits one key more.
-    key_hash = f"xxhash64({', '.join(keys)})"
-    shard_counts = F.broadcast(
-        (rows if sized_by is None else sized_by)
-        .selectExpr(f"{key_hash} AS _key")
-        .groupBy("_key")
-        .agg(F.expr(f"int(least(ceil(count(*) / {ROWS_PER_SHARD}), {MAX_SHARDS})) AS _shards"))
-        .where("_shards > 1")
-        .orderBy(F.desc("_shards"), "_key")
-        .limit(MAX_HOT_KEYS)
-    )
+    key_hash = _key_hash(keys)
+    shard_counts = F.broadcast(count_shards(rows, keys) if shards is None else shards)
 
     def sharded(side: DataFrame, shard: str) -> DataFrame:
         is_hot = F.expr(f"_key = {key_hash}")
@@ -74,35 +82,43 @@ def broadcast_if_small(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if fits_broadcast(keys) else keys
 
 
-def account_join(accounts: DataFrame, how: str) -> Callable[[DataFrame], DataFrame]:
+def account_join(
+    accounts: DataFrame, how: str, sized_by: DataFrame | None = None
+) -> Callable[[DataFrame], DataFrame]:
     """A function that joins rows to a table with one row for each account.
 
     The table is measured once. A small one is broadcast, and the rows are not shuffled at all. With
-    a large one, the rows of big accounts are split into shards.
+    a large one, the rows of big accounts are split into shards, and those are counted once on
+    `sized_by` if it is given. Filter rows before the join, as no filter is pushed through the split.
     """
     accounts = materialize(accounts)
-    is_small = fits_broadcast(accounts)
+    is_small, shards = fits_broadcast(accounts), None
+    if not is_small and sized_by is not None:
+        shards = materialize(count_shards(sized_by, ["account_id"]))
 
     def join(rows: DataFrame) -> DataFrame:
         if is_small:
             return _own_columns_first(rows, rows.join(F.broadcast(accounts), "account_id", how))
         # The partition spreads even exact copies of a row, and is the same when a task is retried.
-        spread = f"xxhash64(spark_partition_id(), {'job_id' if 'job_id' in rows.columns else 0})"
-        return join_in_shards(rows, accounts, ["account_id"], how, spread)
+        varied = [name for name in ("job_id", "action_timestamp") if name in rows.columns]
+        spread = f"xxhash64({', '.join(['spark_partition_id()', *varied])})"
+        return join_in_shards(rows, accounts, ["account_id"], how, spread, shards)
 
     return join
 
 
-def cohort_filter(cohort: Cohort | None) -> Callable[[DataFrame], DataFrame]:
+def cohort_filter(
+    cohort: Cohort | None, sized_by: DataFrame | None = None
+) -> Callable[[DataFrame], DataFrame]:
     """A function that keeps the rows of a cohort's accounts, or all rows if there is no cohort.
 
-    A list of ids becomes a filter that reaches the scan.
+    A list of ids becomes a filter that reaches the scan. A table is joined by `account_join`.
     """
     if cohort is None:
         return lambda rows: rows
     if isinstance(cohort, str):
         raise TypeError("a cohort is a table or a collection of account ids, not one text")
     if isinstance(cohort, DataFrame):
-        return account_join(cohort.select("account_id").distinct(), "left_semi")
+        return account_join(cohort.select("account_id").distinct(), "left_semi", sized_by)
     listed = one_of("account_id", sorted(set(cohort))) if cohort else "false"
     return lambda rows: rows.where(listed)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from jobtriage.functions.keys import ENTITY_KEY, JOB_KEY
 from jobtriage.functions.sql import columns, literal, ratio, struct_of
 from jobtriage.operators.engagement import SKETCH_BITS
-from jobtriage.operators.joins import join_in_shards
+from jobtriage.operators.joins import count_shards, join_in_shards
 from jobtriage.operators.revisions import IS_LAST, Tables, current_rows, entity_key, flagged
 from jobtriage.operators.tables import complete, constant_table, stack, tabulate
 from jobtriage.sources.schemas import ESTIMATE, EVENTS, INVOICE, JOB, MONEY, QUOTE, TIME
@@ -52,7 +52,8 @@ def find_orphans(tables: Tables) -> DataFrame:
     )
     jobs = flagged(tables[JOB]).selectExpr(*JOB_KEY).distinct()
     named_jobs = stack(flagged(tables[kind]).selectExpr(*JOB_KEY) for kind in kinds)
-    orphans = join_in_shards(children, jobs, JOB_KEY, "left_anti", "xxhash64(own_id)", named_jobs)
+    shards = count_shards(named_jobs, JOB_KEY)
+    orphans = join_in_shards(children, jobs, JOB_KEY, "left_anti", "xxhash64(own_id)", shards)
     problem = "if(job_id IS NULL, 'no_job_id', 'unknown_job')"
     return orphans.selectExpr(*ENTITY_KEY, "job_id", f"{problem} AS problem", "amount")
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobtriage.functions.sql import aliased, literal
 from jobtriage.operators.joins import Cohort, cohort_filter
 from jobtriage.operators.labels import DEFAULT_NOISE_RATE, add_label_noise
-from jobtriage.operators.revisions import REVISION, current_rows, entity_key, with_text_keys
+from jobtriage.operators.revisions import REVISION, entity_key, flagged, latest_revision, with_text_keys
 from jobtriage.operators.rules import LABEL_COLUMNS, apply_rules
 from jobtriage.operators.tables import stack, tabulate
 from jobtriage.plans.inputs import checked_sources, core_tables, load_entities, load_state
@@ -36,12 +36,14 @@ def write_current_tables(
 ) -> dict[str, DataFrame]:
     """Write the current rows of each entity, with both keys, and the events, for a cohort or all."""
     sources.protect(core_tables(sources), map(output.path, EXTRACTED_TABLES))
-    restrict = cohort_filter(cohort)
+    latest = {entity: flagged(rows) for entity, rows in load_entities(sources.spark, sources).items()}
+    events = sources.read(EVENTS)
+    restrict = cohort_filter(cohort, stack(rows.select("account_id") for rows in (*latest.values(), events)))
     tables = {
-        entity.table: with_text_keys(current_rows(restrict(rows), entity, whole=True), entity)
-        for entity, rows in load_entities(sources.spark, sources).items()
+        entity.table: with_text_keys(latest_revision(restrict(rows), entity.key, whole=True), entity)
+        for entity, rows in latest.items()
     }
-    return output.write_all({**tables, EVENTS: restrict(sources.read(EVENTS))})
+    return output.write_all({**tables, EVENTS: restrict(events)})
 
 
 def write_labels(

@@ -8,15 +8,17 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from jobtriage import DEFAULT_AS_OF
+from jobtriage import DEFAULT_AS_OF, Sources
 from jobtriage.operators import joins
 from jobtriage.operators.engagement import activity_histogram, gaps_between_events
 from jobtriage.operators.history import status_spells
 from jobtriage.operators.joins import cohort_filter, join_in_shards
 from jobtriage.operators.ordering import describe_exactly, rank_rows
+from jobtriage.plans.extraction import write_current_tables
 from jobtriage.plans.inputs import load
 from jobtriage.registry import JOBS
 from jobtriage.sources.schemas import COHORT, EVENTS, JOB
+from jobtriage.sources.storage import Output
 from tests.checks import assert_matches_definition, assert_same_rows
 
 
@@ -88,6 +90,20 @@ def test_every_form_of_cohort_keeps_the_same_rows(spark, messy_tables, shuffled_
         cohort_filter("big")
 
 
+def test_a_large_cohort_keeps_the_flag_pushed_down_and_spreads_accounts(
+    spark, messy_tables, all_keys_hot, monkeypatch, capsys
+):
+    monkeypatch.setattr(Output, "write_all", lambda _, tables: tables)
+    sources = Sources(spark, messy_tables)
+    tables = write_current_tables(sources, Output(spark), sources.read(COHORT))
+    events = tables.pop(EVENTS).selectExpr("account_id", "spark_partition_id() AS task").collect()
+    assert len({row.task for row in events if row.account_id == "big"}) > 1
+    for rows in tables.values():
+        rows.explain("formatted")
+        (scan,) = [line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line]
+        assert "EqualTo(is_last_entity_revision,true)" in scan
+
+
 @pytest.mark.parametrize("name", ["build_feature_matrix", "job_engagement_features", "orphan_children"])
 def test_results_stay_the_same_when_every_join_is_sharded(spark, messy_tables, all_keys_hot, name):
     assert_matches_definition(JOBS[name](spark, messy_tables), name, messy_tables)
