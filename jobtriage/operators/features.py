@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from jobtriage.functions.keys import JOB_KEY
 from jobtriage.functions.sql import aliased, first_match, flag, literal, one_of
 from jobtriage.operators.engagement import category_counts
 from jobtriage.operators.tables import constant_table
+from jobtriage.sources.storage import run_together
 from jobtriage.vocabulary import JOB_CANCELLED
 
 
@@ -168,7 +170,8 @@ class FeatureEncoder:
     @classmethod
     def fit(cls, features: DataFrame, names: Sequence[str]) -> FeatureEncoder:
         """Learn from jobs with `inputs(names)`, which should be materialised."""
-        return cls(tuple(names), fit_medians(features, names), fit_lead_sources(features, names))
+        fits = [partial(fit, features, names) for fit in (fit_medians, fit_lead_sources)]
+        return cls(tuple(names), *run_together(features.sparkSession, fits))
 
     @staticmethod
     def inputs(names: Sequence[str]) -> list[str]:

@@ -38,8 +38,12 @@ def attach_labels(jobs: DataFrame, labels: DataFrame, how: str) -> DataFrame:
 
 
 def attach_stored_labels(jobs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Give every job its `v1_category` as it is stored. Text off the scale has a null `target`."""
-    stored = labels.groupBy(*JOB_KEY).agg(*columns({"v1_category": "max(v1_category)"}))
+    """Give every job its `v1_category` as it is stored. Text off the scale has a null `target`.
+
+    The label's `v1_money_at_risk` comes along where the table has it.
+    """
+    values = {name: f"max({name})" for name in ("v1_category", "v1_money_at_risk") if name in labels.columns}
+    stored = labels.groupBy(*JOB_KEY).agg(*columns(values))
     coded = stored.selectExpr("*", f"{category_code('v1_category')} AS target")
     return jobs.join(coded, list(JOB_KEY), "left")
 

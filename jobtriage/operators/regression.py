@@ -15,8 +15,6 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import DCT, PCA, VectorAssembler, VectorSlicer
 from pyspark.sql import DataFrame
 
-from jobtriage.sources.storage import materialize
-
 MAX_ITERATIONS = 1000
 # With fewer rows than this, starting a task in every solver step costs more than its work.
 MIN_ROWS_PER_TASK = 12_000
@@ -24,16 +22,16 @@ MIN_ROWS_PER_TASK = 12_000
 _FLAT_VARIANCE = 10
 
 
-def fit_regression(examples: DataFrame, count: int, c: float) -> tuple[np.ndarray, np.ndarray]:
+def fit_regression(examples: DataFrame, count: int, size: int, c: float) -> tuple[np.ndarray, np.ndarray]:
     """The intercept and the coefficients of each class.
 
     `examples` are `count` rows of a `label` counted from 0, a `weight` that averages 1, and a vector
-    `scaled` whose features have a variance of 1 or are constant.
+    `scaled` whose `size` features have a variance of 1 or are constant. They should be materialised.
     """
     # MLlib averages the loss over the rows, where the objective sums it.
     penalty = 1 / (c * count)
-    rotation, axes = _fit_rotation(examples, penalty)
-    rotated = materialize(rotation.transform(examples).select("label", "weight", "features"))
+    rotation, axes = _fit_rotation(examples, size, penalty)
+    rotated = rotation.transform(examples).select("label", "weight", "features")
     regression = LogisticRegression(
         family="multinomial",
         weightCol="weight",
@@ -44,14 +42,13 @@ def fit_regression(examples: DataFrame, count: int, c: float) -> tuple[np.ndarra
     return regression.interceptVector.toArray(), regression.coefficientMatrix.toArray() @ axes.T
 
 
-def _fit_rotation(examples: DataFrame, penalty: float) -> tuple[PipelineModel, np.ndarray]:
+def _fit_rotation(examples: DataFrame, size: int, penalty: float) -> tuple[PipelineModel, np.ndarray]:
     """A rotation from `scaled` to `features`, and its axes as the columns of a matrix.
 
     It starts from the principal axes. MLlib stretches every axis to unit variance, which would blow
     up the penalty along a nearly flat one. So the flattest axes are turned once more, by a cosine
     transform, to share their variance evenly.
     """
-    size = len(examples.first().scaled)
     principal = PCA(k=size, inputCol="scaled", outputCol="principal").fit(examples)
     variances = principal.explainedVariance.toArray() * size
     enough = _FLAT_VARIANCE * penalty

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from jobtriage.functions.sql import array_of, literal
 from jobtriage.operators.features import FeatureEncoder, model_input
-from jobtriage.operators.labels import ClassSizes, class_sizes, class_weight
+from jobtriage.operators.labels import ClassSizes, class_weight
 from jobtriage.operators.regression import fit_regression
 from jobtriage.operators.scoring import INTERCEPT, Scorecard, score
 from jobtriage.operators.tables import constant_table
@@ -33,7 +33,7 @@ _WEIGHTS_SCHEMA = dict.fromkeys(WEIGHT_COLUMNS, "double")
 def examples_of(matrix: DataFrame, names: Sequence[str]) -> DataFrame:
     """The encoded jobs that have a `target`, with their features as one vector of `inputs`."""
     inputs = array_to_vector(F.expr(f"array({', '.join(map(model_input, names))})"))
-    return materialize(matrix.where("target IS NOT NULL").select("target", inputs.alias("inputs")))
+    return matrix.where("target IS NOT NULL").select("target", inputs.alias("inputs"))
 
 
 @dataclass(frozen=True)
@@ -43,16 +43,6 @@ class Scaler:
     means: Mapping[str, float]
     deviations: Mapping[str, float]
 
-    @classmethod
-    def fit(cls, examples: DataFrame, names: Sequence[str]) -> Scaler:
-        """Measure all features in one pass. MLlib's own scaler would use the sample deviation."""
-        if examples.isEmpty():
-            return cls(dict.fromkeys(names, 0.0), dict.fromkeys(names, 0.0))
-        summary = Summarizer.metrics("count", "mean", "variance").summary(F.col("inputs"))
-        count, means, variances = examples.select(summary).first()[0]
-        deviations = np.sqrt(variances.toArray() * (count - 1) / count)
-        return cls(dict(zip(names, means.toArray().tolist())), dict(zip(names, deviations.tolist())))
-
     def divisor(self, name: str) -> float:
         """What a centred feature is divided by. A constant one is left as it is."""
         return self.deviations[name] or 1.0
@@ -63,6 +53,20 @@ class Scaler:
         return f"({centred}) / {literal(self.divisor(name))}"
 
 
+def measure(examples: DataFrame, names: Sequence[str]) -> tuple[Scaler, ClassSizes]:
+    """The scaler and the class sizes, from one pass. MLlib's own scaler would use the sample deviation."""
+    summary = Summarizer.metrics("count", "mean", "variance").summary(F.col("inputs"))
+    in_class = F.array(*(F.count_if(F.col("target") == code) for code in range(len(CATEGORIES))))
+    # The summary of no rows is an error, whereas no rows make no group.
+    measured = examples.groupBy(F.lit("all")).agg(summary, in_class).collect()
+    if not measured:
+        return Scaler(dict.fromkeys(names, 0.0), dict.fromkeys(names, 0.0)), {}
+    _, (count, means, variances), sizes = measured[0]
+    deviations = np.sqrt(variances.toArray() * (count - 1) / count)
+    scaler = Scaler(dict(zip(names, means.toArray().tolist())), dict(zip(names, deviations.tolist())))
+    return scaler, {code: size for code, size in enumerate(sizes) if size}
+
+
 @dataclass(frozen=True)
 class CategoryModel:
     """Everything needed to score a job. The coefficients apply to features in standard units."""
@@ -128,8 +132,8 @@ def train(matrix: DataFrame, encoder: FeatureEncoder, c: float = DEFAULT_C) -> C
     that does not occur is never predicted. With no labels at all, every class is equally likely.
     """
     names = encoder.names
-    examples = examples_of(matrix, names)
-    sizes, scaler = class_sizes(examples), Scaler.fit(examples, names)
+    examples = materialize(examples_of(matrix, names))
+    scaler, sizes = measure(examples, names)
     categories = [CATEGORIES[code] for code in sizes] or CATEGORIES
     if len(sizes) > 1 and any(scaler.deviations.values()):
         solution = _solve(examples, scaler, sizes, c)
@@ -149,7 +153,7 @@ def _solve(examples: DataFrame, scaler: Scaler, sizes: ClassSizes, c: float) ->
         f"{class_weight(sizes)} AS weight",
         "scaled",
     )
-    intercepts, slopes = fit_regression(weighted, sum(sizes.values()), c)
+    intercepts, slopes = fit_regression(weighted, sum(sizes.values()), len(factors), c)
     slopes[:, factors == 0] = 0.0
     # The features were scaled but not centred, which only shifts the intercepts.
     intercepts = intercepts + slopes @ (factors * list(scaler.means.values()))

@@ -34,7 +34,8 @@ _SHOWN_FEATURES = (
     "has_overdue_invoice",
     "fe_total_action_count",
 )
-RECOMMENDATION_COLUMNS = ("predicted_category", "confidence", *PROBABILITY_COLUMNS, *ACTION_COLUMNS)
+_PREDICTION_COLUMNS = ("predicted_category", "confidence", *PROBABILITY_COLUMNS)
+RECOMMENDATION_COLUMNS = (*_PREDICTION_COLUMNS, *ACTION_COLUMNS)
 DELIVERABLE_COLUMNS = (
     "job_key",
     *JOB_KEY,
@@ -80,7 +81,8 @@ def deliver_next_actions(
 ) -> DataFrame:
     """Store and return every job with its score, next action and context.
 
-    Scores come from the stored scorecard, unless `scored` gives those of a trained model.
+    Scores come from the stored scorecard, unless `scored` gives those of a trained model. Only its
+    key and predictions are used, since a model holds even money and counts as doubles.
     """
     sources = checked_sources(spark, source, labels=True)
     names = list(dict.fromkeys((*SCORECARD_INPUTS, *_SHOWN_FEATURES, *ACTION_INPUTS)))
@@ -88,6 +90,8 @@ def deliver_next_actions(
     features = encoder.encode(unencoded)
     if scored is None:
         scored = score(features, read_scorecard(sources.read(MODEL_WEIGHTS)))
+    else:
+        scored = scored.selectExpr(*JOB_KEY, *_PREDICTION_COLUMNS)
     return write_deliverables(scored, features, Output(spark, output))
 
 

@@ -44,7 +44,8 @@ class TriageRun:
     """The settings of one run, and the record of its finished stages in `_stages/`.
 
     A stage's record names what it was built on, followed by a token of its own. So it counts as
-    finished only under the same settings, and only while no stage before it has been run again.
+    finished only under the same settings and source files, and only while no stage before it has been
+    run again.
     """
 
     sources: Sources
@@ -127,14 +128,14 @@ class TriageRun:
 
     @cached_property
     def _settings_digest(self) -> str:
-        locations = [self.sources.locate(name) for name in core_tables(self.sources)]
+        tables = self.sources.fingerprint(core_tables(self.sources))
         if isinstance(self.cohort, DataFrame):
             accounts = self.cohort.select("account_id").distinct()
             cohort = tuple(accounts.selectExpr("count(*)", "bit_xor(xxhash64(account_id))").first())
         else:
             cohort = None if self.cohort is None else sorted(set(self.cohort))
         settings = (self.as_of, self.policy, self.noise_rate, self.seed, self.features)
-        return hashlib.sha256(repr((locations, cohort, settings)).encode()).hexdigest()
+        return hashlib.sha256(repr((tables, cohort, settings)).encode()).hexdigest()
 
 
 def triage_end_to_end(
@@ -150,8 +151,8 @@ def triage_end_to_end(
 ) -> DataFrame:
     """From raw sources through rule labels and a freshly trained model to one action for each job.
 
-    Called again with the same output and settings, it reuses the stages that were finished. Pass
-    `resume=False` when the sources have changed since.
+    Called again with the same output, settings and source files, it reuses the stages that were
+    finished. Pass `resume=False` for a catalog table that can change while its files do not.
     """
     sources, folder = Sources.of(spark, source), Output(spark, output)
     run = TriageRun(sources, folder, as_of, policy, noise_rate, seed, cohort)

@@ -38,12 +38,16 @@ TOP_IN_MATRIX = 15
 def load_features(
     spark: SparkSession, source: Source, as_of: date, policy: Policy, names: Sequence[str]
 ) -> tuple[DataFrame, FeatureEncoder]:
-    """Every job's label and unencoded features, materialised, and an encoder fitted on them all."""
+    """Every job's label and unencoded features, and an encoder fitted on them all.
+
+    They are stored as Parquet, so that a pass for medians or the split reads only its own columns.
+    """
     state = load_engaged_state(spark, source, as_of, policy, names)
     labelled = attach_stored_labels(state, load_labels(spark, source))
     inputs = FeatureEncoder.inputs(names)
-    kept = ["job_key", "status", *inputs, "sent_quote_amount", "v1_category", "target"]
-    unencoded = materialize(select_features(labelled, kept))
+    label = [name for name in ("v1_category", "v1_money_at_risk", "target") if name in labelled.columns]
+    kept = ["job_key", "status", *inputs, "sent_quote_amount", *label]
+    unencoded = Output(spark).write("unencoded_features", select_features(labelled, kept))
     return unencoded, FeatureEncoder.fit(unencoded, names)
 
 

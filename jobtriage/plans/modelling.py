@@ -8,12 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtriage.functions.keys import JOB_KEY
-from jobtriage.functions.sql import aliased, literal, ratio, struct_of
+from jobtriage.functions.sql import aliased, first_match, literal, ratio, struct_of
 from jobtriage.operators import labels, metrics
 from jobtriage.operators.actions import ACTION_INPUTS
 from jobtriage.operators.features import MODEL_FEATURES, FeatureEncoder, select_features
 from jobtriage.operators.labels import DEFAULT_NOISE_RATE, DEFAULT_TEST_SHARE
-from jobtriage.operators.training import DEFAULT_C, CategoryModel, Scaler, examples_of, train
+from jobtriage.operators.training import DEFAULT_C, CategoryModel, examples_of, measure, train
 from jobtriage.plans.features import FEATURE_LIST, FEATURES, load_features, write_features
 from jobtriage.plans.inputs import load_engaged_state, load_labels
 from jobtriage.policy import DEFAULT_AS_OF, DEFAULT_POLICY, DEFAULT_SEED, Policy
@@ -89,7 +89,7 @@ def standard_scale(
     """Every job's features in standard units, by the mean and deviation of the labelled jobs."""
     unencoded, encoder = load_features(spark, source, as_of, policy, MODEL_FEATURES)
     matrix = encoder.encode(unencoded)
-    scaler = Scaler.fit(examples_of(matrix, encoder.names), encoder.names)
+    scaler, _ = measure(examples_of(matrix, encoder.names), encoder.names)
     scaled = {name: scaler.scaled(name) for name in encoder.names}
     return matrix.selectExpr(*JOB_KEY, "target", *aliased(scaled))
 
@@ -105,10 +105,16 @@ def fit_category_model(
 
     With fewer than two categories among the labels there is nothing to fit, and no row.
     """
+    coefficients, _ = _fit_on_all(spark, source, as_of, policy)
+    return Output(spark, output).write("model_coefficients", coefficients)
+
+
+def _fit_on_all(
+    spark: SparkSession, source: Source, as_of: date, policy: Policy
+) -> tuple[DataFrame, FeatureEncoder]:
     unencoded, encoder = load_features(spark, source, as_of, policy, MODEL_FEATURES)
     coefficients = train(encoder.encode(unencoded), encoder).coefficient_table(spark)
-    is_fitted = literal(len(labels.class_sizes(unencoded)) > 1)
-    return Output(spark, output).write("model_coefficients", coefficients.where(is_fitted))
+    return coefficients.where(literal(len(labels.class_sizes(unencoded)) > 1)), encoder
 
 
 def _split_train_score(
@@ -129,7 +135,9 @@ def holdout_report(
     """Train on 70% of the labelled jobs, and judge each category on the other 30%."""
     unencoded, encoder = load_features(spark, source, as_of, policy, MODEL_FEATURES)
     _, scored = _split_train_score(encoder.encode(unencoded), encoder, seed)
-    return metrics.judge_holdout(scored, metrics.threshold_counts(metrics.held_out(scored)))
+    labelled = scored.where("target IS NOT NULL")
+    judged = materialize(labelled.selectExpr("target", "split", "predicted_category", *PROBABILITY_COLUMNS))
+    return metrics.judge_holdout(judged, metrics.threshold_counts(metrics.held_out(judged)))
 
 
 def _describe_run(holdout: DataFrame, n_features: int) -> DataFrame:
@@ -159,16 +167,18 @@ def model_metadata(
     return Output(spark, output).write("model_metadata", run)
 
 
-def _strongest(coefficients: DataFrame, top: int) -> DataFrame:
+def _strongest(coefficients: DataFrame, encoder: FeatureEncoder, top: int) -> DataFrame:
     by_category = ", ".join(
         struct_of({"category": literal(category), "weight": column})
         for category, column in zip(CATEGORIES, WEIGHT_COLUMNS)
     )
     in_category = "row_number() OVER (PARTITION BY category ORDER BY weight DESC, feature)"
+    flagged = ((f"feature = {literal(name)}", literal(value)) for name, value in encoder.lead_sources.items())
     return (
         coefficients.where(f"weight_rank <= {top}")
         .selectExpr("feature", "weight_rank", f"inline(array({by_category}))")
         .selectExpr("*", f"{in_category} AS rank_in_category")
+        .selectExpr("*", f"string({first_match(flagged)}) AS lead_source")
     )
 
 
@@ -179,8 +189,11 @@ def top_coefficients(
     policy: Policy = DEFAULT_POLICY,
     top: int = STRONGEST_FEATURES,
 ) -> DataFrame:
-    """The model's strongest features, with their weight and their rank in each category."""
-    return _strongest(fit_category_model(spark, source, as_of=as_of, policy=policy), top)
+    """The model's strongest features, with their weight and their rank in each category.
+
+    For a feature that flags a lead source, `lead_source` says which one.
+    """
+    return _strongest(*_fit_on_all(spark, source, as_of, policy), top)
 
 
 def write_model(output: Output, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -201,7 +214,7 @@ def write_model(output: Output, seed: int = DEFAULT_SEED) -> DataFrame:
         {
             MODEL: model.to_table(spark),
             "model_coefficients": coefficients,
-            "top_coefficients": _strongest(coefficients, STRONGEST_FEATURES),
+            "top_coefficients": _strongest(coefficients, encoder, STRONGEST_FEATURES),
             "holdout_report": metrics.judge_holdout(scored, thresholds),
             "confusion_matrix": metrics.confusion_counts(test_jobs),
             "roc_curves": metrics.roc_points(thresholds),

@@ -12,6 +12,7 @@ from jobtriage.operators.features import MISSING_MARKERS, MODEL_FEATURES, Featur
 from jobtriage.operators.scoring import INTERCEPT, score
 from jobtriage.operators.training import CategoryModel, train
 from jobtriage.plans import modelling
+from jobtriage.plans.features import feature_list
 from jobtriage.plans.features import feature_list, impute_recency_features, recency_features
 from jobtriage.sources.schemas import STORED_LABELS
 from jobtriage.sources.storage import Output
@@ -202,6 +203,13 @@ def test_the_strongest_features_are_ranked_in_each_category(spark, messy_tables)
         assert np.allclose(rows.weight, exact.loc[category, rows.feature], atol=0.02)
 
 
+def test_lead_source_flags_are_named_beside_their_weights(spark, messy_tables):
+    top = modelling.top_coefficients(spark, messy_tables, top=63).where("lead_source IS NOT NULL")
+    encoding = feature_list(spark, messy_tables).where("lead_source IS NOT NULL")
+    named = set(top.select("feature", "lead_source").collect())
+    assert len(named) == 5 and named == set(encoding.select("feature", "lead_source").collect())
+
+
 def test_a_saved_model_scores_a_job_alike_in_any_company(spark, messy_tables, tmp_path):
     scored = indexed(modelling.score_unlabelled_jobs(spark, messy_tables, tmp_path))
     matrix = matrix_of(messy_tables)

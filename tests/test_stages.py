@@ -10,9 +10,11 @@ from jobtriage.plans import end_to_end
 from jobtriage.plans.delivery import deliver_next_actions
 from jobtriage.plans.end_to_end import TriageRun, triage_end_to_end
 from jobtriage.plans.extraction import extract_and_label_jobs, extract_cohort_state
+from jobtriage.plans.modelling import train_and_score_jobs
 from jobtriage.sources.schemas import EVENTS, QUOTE, REVISION_COLUMNS
 from jobtriage.sources.storage import Output
 from jobtriage.vocabulary import CATEGORIES
+from tests.books import Book
 from tests.checks import Stopped, assert_same_rows, database, defined, stop_at_call
 
 KEY = ["account_id", "job_id"]
@@ -46,6 +48,17 @@ def test_extracting_another_cohort_replaces_the_first(spark, messy_tables, tmp_p
     assert output.read(QUOTE.table).columns == stored_columns
 
 
+def test_trained_scores_are_delivered_with_exact_types(spark, messy_tables, tmp_path):
+    scored = train_and_score_jobs(spark, messy_tables)
+    delivered = deliver_next_actions(spark, messy_tables, tmp_path, scored=scored)
+    assert delivered.dtypes == deliver_next_actions(spark, messy_tables).dtypes
+    predictions = [*KEY, "predicted_category", "confidence"]
+    assert_same_rows(delivered.select(predictions).collect(), scored.select(predictions).collect())
+    summary = Output(spark, tmp_path).read("account_summary").select("account_id", "total_money_at_risk")
+    totals = delivered.groupBy("account_id").sum("money_at_risk")
+    assert summary.dtypes[1][1] == "decimal(28,2)" and dict(summary.collect()) == dict(totals.collect())
+
+
 class TestEndToEnd:
     @pytest.fixture(scope="class")
     @staticmethod
@@ -93,6 +106,12 @@ class TestEndToEnd:
         assert stored.total_jobs.sum() == jobs
         assert stored.total_money_at_risk.sum() == pytest.approx(money)
 
+    def test_the_stored_features_carry_the_labels_money(self, run, result):
+        features, labels = (run.output.read(name) for name in ("features", "v1_labels"))
+        money = [*KEY, "v1_money_at_risk"]
+        assert_same_rows(features.select(money).collect(), labels.select(money).collect())
+        assert run.output.read("model_metadata").first().n_features == 63
+
     def test_stages_of_other_settings_are_not_built_on(self, run, result):
         with pytest.raises(RuntimeError, match="needs stage features"):
             replace(run, seed=1).run_stage("model")
@@ -104,3 +123,15 @@ def test_running_a_stage_again_outdates_the_stages_built_on_it(spark, empty_tabl
     run.run_stage("model")
     assert run.run() == ["deliver"]
     assert run.result().isEmpty()
+
+
+def test_a_new_source_file_outdates_finished_stages(spark, tmp_path):
+    def run() -> TriageRun:
+        return TriageRun(Sources(spark, tmp_path / "source"), Output(spark, tmp_path / "out"))
+
+    Book().job(1).land(tmp_path / "source")
+    run().run_stage("extract")
+    run().run_stage("profile")
+    Book().job(2).land(tmp_path / "source")
+    with pytest.raises(RuntimeError, match="needs stage extract"):
+        run().run_stage("profile")
