@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def _open(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for a path."""
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     settings = spark._jsparkSession.sessionState().newHadoopConf()
     return hadoop_path.getFileSystem(settings), hadoop_path
@@ -13,37 +14,37 @@ def _open(spark: SparkSession, path: str):
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, hadoop_path = _open(spark, path)
+    file_system, hadoop_path = locate(spark, path)
     return file_system.exists(hadoop_path)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether there is a folder at the path."""
-    file_system, hadoop_path = _open(spark, path)
+    file_system, hadoop_path = locate(spark, path)
     return file_system.isDirectory(hadoop_path)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The full form of a path, by which two spellings of one place compare equal."""
-    file_system, hadoop_path = _open(spark, path)
+    file_system, hadoop_path = locate(spark, path)
     return file_system.makeQualified(hadoop_path).toString()
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern."""
-    file_system, hadoop_path = _open(spark, pattern)
+    file_system, hadoop_path = locate(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or []]
 
 
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether some path matches a pattern."""
-    file_system, hadoop_path = _open(spark, pattern)
+    file_system, hadoop_path = locate(spark, pattern)
     return bool(file_system.globStatus(hadoop_path))
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create or replace a small file."""
-    file_system, hadoop_path = _open(spark, path)
+    file_system, hadoop_path = locate(spark, path)
     stream = file_system.create(hadoop_path, True)
     try:
         stream.write(content)
@@ -53,7 +54,7 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
-    file_system, hadoop_path = _open(spark, path)
+    file_system, hadoop_path = locate(spark, path)
     stream = file_system.open(hadoop_path)
     try:
         return bytes(stream.readAllBytes())
