@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from jobtriage.llm.arrays import bounded_slices, offsets_of, run_heads
 from jobtriage.llm.cluster import supply_executors
@@ -63,7 +64,7 @@ def text_function(
 def map_batches(
     rows: DataFrame,
     compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-    schema: str,
+    schema: StructType | str,
 ) -> DataFrame:
     """`mapInArrow` for code of this library."""
     supply_executors(rows.sparkSession)

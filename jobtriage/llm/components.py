@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtriage.llm.cluster import store
+from jobtriage.llm.cluster import Scratch
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """`node` and `root`, the smallest node that it can reach, for every linked node that is not a root.
 
     `links` has two columns of node numbers. Each step is an aggregate that combines before its shuffle
@@ -18,15 +18,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.toDF("one", "other").where("one != other")
     edges = ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS root")
     while True:
-        edges = store(edges.distinct(), "edges")
+        edges = scratch.store(edges.distinct())
         both_ways = edges.union(edges.select("root", "node"))
         extremes = [F.min("node").alias("lowest"), F.max("node").alias("highest")]
-        neighbours = store(both_ways.groupBy("root").agg(*extremes), "neighbours")
+        neighbours = scratch.store(both_ways.groupBy("root").agg(*extremes))
         if neighbours.where("lowest < root AND lowest < highest").isEmpty():
             return edges
         # Every node passes its larger neighbours on to its smallest one, and then its smaller ones.
         moved = edges.join(neighbours, "root").selectExpr("node", "least(root, lowest) AS root")
-        smallest = store(moved.groupBy("node").agg(F.min("root").alias("lowest")), "neighbours")
+        smallest = scratch.store(moved.groupBy("node").agg(F.min("root").alias("lowest")))
         edges = moved.join(smallest, "node").selectExpr(
             "if(root = lowest, node, root) AS node", "lowest AS root"
         )
@@ -37,8 +37,8 @@ def with_component(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return nodes.join(roots, "node", "left").withColumn("component", F.coalesce("root", "node")).drop("root")
 
 
-def with_leader(nodes: DataFrame, roots: DataFrame, column: str) -> DataFrame:
+def with_leader(nodes: DataFrame, roots: DataFrame, column: str, scratch: Scratch) -> DataFrame:
     """Add `leader` to rows with a `node`: the smallest value of a column in the node's component."""
     placed = with_component(nodes, roots)
     leaders = placed.groupBy("component").agg(F.min(column).alias("leader"))
-    return placed.join(store(leaders, "leaders"), "component").drop("component")
+    return placed.join(scratch.store(leaders), "component").drop("component")

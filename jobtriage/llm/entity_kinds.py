@@ -106,6 +106,16 @@ def _draw_iban() -> str:
     return _let("account", _scrambled("substr(value, 5)"), iban)
 
 
+def _draw_social_security() -> str:
+    area, group, serial = (f"1 + {_random(count, count)}" for count in (665, 99, 9999))
+    return f"format_string('%03d%02d%04d', {area}, {group}, {serial})"
+
+
+def _draw_phone() -> str:
+    rest = _scrambled("concat(substr(value, 2), repeat('0', spare))", _DIGITS)
+    return f"concat(2 + {_random(8, -1)}, {rest})"
+
+
 def _draw_ipv4() -> str:
     octet = first_match(
         [
@@ -120,7 +130,8 @@ def _draw_ipv4() -> str:
 
 def _invented_name(script: Script, ending: str) -> str:
     syllable = f"concat({_letter(script.consonants, '0, i')}, {_letter(script.vowels, '1, i')})"
-    return f"initcap(concat(array_join(transform(sequence(0, 1 + spare DIV 2), i -> {syllable}), ''), {ending}))"
+    stem = f"array_join(transform(sequence(0, 1 + spare DIV 2), i -> {syllable}), '')"
+    return f"initcap(concat({stem}, {ending}))"
 
 
 def _by_script(draws: dict[str, str]) -> str:
@@ -139,8 +150,11 @@ def _draw_given_name(female: bool) -> str:
 
 def _draw_family_name() -> str:
     feminine = matches("value", _any_of(person_names.FEMININE_ENDINGS) + "$")
-    endings = {name: ", ".join(map(literal, script.family_endings)) for name, script in SCRIPTS.items()}
-    return _by_script({name: _invented_name(SCRIPTS[name], f"if({feminine}, {endings[name]})") for name in SCRIPTS})
+    draws = {}
+    for name, script in SCRIPTS.items():
+        female, male = map(literal, script.family_endings)
+        draws[name] = _invented_name(script, f"if({feminine}, {female}, {male})")
+    return _by_script(draws)
 
 
 @dataclass(frozen=True)
@@ -157,10 +171,12 @@ class Kind:
 
 _COMPACT = _without("body", "[^0-9A-Z]")
 _IN_SAME_LAYOUT = (
-    "array_join(zip_with(split(body, '[0-9A-Z]'), split(surrogate, ''), (gap, c) -> concat_ws('', gap, c)), '')"
+    "array_join(zip_with(split(body, '[0-9A-Z]'), split(surrogate, ''), "
+    "(gap, c) -> concat_ws('', gap, c)), '')"
 )
 _IN_SAME_CASE = (
-    "array_join(zip_with(split(body, ''), split(surrogate, ''), (old, c) -> if(old != lower(old), upper(c), c)), '')"
+    "array_join(zip_with(split(body, ''), split(surrogate, ''), "
+    "(old, c) -> if(old != lower(old), upper(c), c)), '')"
 )
 
 _SECRET_LABEL = (
@@ -203,7 +219,7 @@ KINDS = {
     "social_security": Kind(
         pattern=r"\d{3}-\d\d-\d{4}",
         value=_COMPACT,
-        draw=f"format_string('%03d%02d%04d', 1 + {_random(665, 0)}, 1 + {_random(99, 1)}, 1 + {_random(9999, 2)})",
+        draw=_draw_social_security(),
         written=_IN_SAME_LAYOUT,
     ),
     "ipv4": Kind(pattern=rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", draw=_draw_ipv4()),
@@ -219,7 +235,7 @@ KINDS = {
         r"|\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){6,11}(?![.-]\d)",
         lead_in=r"\+(?:[17]|\d{1,3}(?=\D)|\d\d)",
         value=_COMPACT,
-        draw=f"concat(2 + {_random(8, -1)}, {_scrambled('concat(substr(value, 2), repeat(0, spare))', _DIGITS)})",
+        draw=_draw_phone(),
         written=_IN_SAME_LAYOUT,
     ),
     "female_name": Kind(draw=_draw_given_name(female=True)),
@@ -278,5 +294,5 @@ def kind_of(mention: str) -> str:
 
 def lead_in_of(mention: str) -> str:
     """The start of a mention that stays as it is, by the column `kind`."""
-    lead_ins = ((name, kind.lead_in) for name, kind in KINDS.items() if kind.lead_in)
-    return first_match(((f"kind = {literal(name)}", _extract(mention, f"^{start}")) for name, start in lead_ins), "''")
+    lead_ins = {name: _extract(mention, f"^{kind.lead_in}") for name, kind in KINDS.items() if kind.lead_in}
+    return first_match(((f"kind = {literal(name)}", start) for name, start in lead_ins.items()), "''")

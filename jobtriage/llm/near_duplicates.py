@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from jobtriage.llm.arrays import list_array, owners_of
 from jobtriage.llm.batches import spare_name, text_function, with_fields
-from jobtriage.llm.cluster import store
+from jobtriage.llm.cluster import Scratch, store
 from jobtriage.llm.components import connected_components, with_component, with_leader
 from jobtriage.llm.sketches import band_keys, fast_sketches, shingle_sets
 
@@ -77,31 +77,29 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     key = spare_name(docs, "document")
     losers = _with_leaders(docs, similarity).where("document != leader").selectExpr(f"document AS {key}")
     distinct = docs.withColumn(key, F.expr(_DOCUMENT)).dropDuplicates([key])
-    return distinct.join(store(losers.distinct(), "duplicates"), key, "left_anti").drop(key)
+    return distinct.join(losers.distinct(), key, "left_anti").drop(key)
 
 
 def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """For each row: its `document`, `n_shingles`, and the first document of its group as `leader`."""
     texts = docs.selectExpr(f"{_DOCUMENT} AS document", "text")
-    sketched = store(_sketch(texts, similarity), "sketches")
-    distinct_sets = (
-        sketched.where("n_shingles > 0")
-        .groupBy("set_digest", "n_shingles")
-        .agg(F.min("document").alias("document"), F.first("buckets").alias("buckets"))
-    )
-    nodes = store(distinct_sets.withColumn("node", F.monotonically_increasing_id()), "nodes")
-
-    members = _shared_buckets(nodes)
-    sets = _full_sets(texts, nodes.join(members.select("node").distinct(), "node"), similarity)
-    roots = connected_components(_pivot_links(members, sets, similarity))
-    more_links = store(_remaining_links(members, roots, sets, similarity), "links")
-    if not more_links.isEmpty():
-        roots = connected_components(roots.union(more_links))
-
-    leaders = with_leader(nodes, roots, "document").select("set_digest", "leader")
-    return sketched.join(leaders, "set_digest", "left").selectExpr(
-        "document", "n_shingles", "coalesce(leader, document) AS leader"
-    )
+    with Scratch(docs.sparkSession) as scratch:
+        sketched = scratch.store(_sketch(texts, similarity))
+        nodes = scratch.store(_distinct_sets(sketched))
+        members = scratch.store(_shared_buckets(nodes, scratch))
+        contested = nodes.join(members.select("node").distinct(), "node")
+        sets = scratch.store(_full_sets(texts, contested, similarity))
+
+        roots = connected_components(_pivot_links(members, sets, similarity), scratch)
+        more_links = scratch.store(_remaining_links(members, roots, sets, similarity, scratch))
+        if not more_links.isEmpty():
+            roots = connected_components(roots.union(more_links), scratch)
+
+        leaders = with_leader(nodes, roots, "document", scratch).select("set_digest", "leader")
+        rows = sketched.join(leaders, "set_digest", "left").selectExpr(
+            "document", "n_shingles", "coalesce(leader, document) AS leader"
+        )
+        return store(rows, "duplicate-groups")
 
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -120,11 +118,21 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return with_fields(texts, text_function(texts.sparkSession, sketch, result_type)("text")).drop("text")
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
+def _distinct_sets(sketched: DataFrame) -> DataFrame:
+    """One numbered `node` for each distinct shingle set. The numbers are fixed only once stored."""
+    return (
+        sketched.where("n_shingles > 0")
+        .groupBy("set_digest", "n_shingles")
+        .agg(F.min("document").alias("document"), F.first("buckets").alias("buckets"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+
+
+def _shared_buckets(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     """The members of all buckets that have several, with the bucket's `pivot` and `n_members`."""
     entries = nodes.selectExpr("node", "n_shingles", "explode(buckets) AS bucket")
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n_members"))
-    return store(entries.join(store(buckets.where("n_members > 1"), "buckets"), "bucket"), "members")
+    return entries.join(scratch.store(buckets.where("n_members > 1")), "bucket")
 
 
 def _full_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -136,26 +144,27 @@ def _full_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
 
     shingles_of = text_function(texts.sparkSession, shingles, "array<long>")
     chosen = texts.dropDuplicates(["document"]).join(nodes.select("document", "node"), "document")
-    return store(chosen.select("node", shingles_of("text").alias("shingles")), "shingles")
+    return chosen.select("node", shingles_of("text").alias("shingles"))
 
 
 def _pivot_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that are similar to their pivots. A union is both sizes less what is shared."""
     pairs = members.where("node != pivot").select("node", "pivot").distinct()
-    shared, both_sizes = F.size(F.array_intersect("shingles", "others")), F.size("shingles") + F.size("others")
-    percent = F.lit(similarity.min_percent).cast("long")
     return (
         pairs.join(sets, "node")
         .join(sets.toDF("pivot", "others"), "pivot")
-        .where((100 + percent) * shared >= percent * both_sizes)
+        .withColumn("shared", F.expr("bigint(size(array_intersect(shingles, others)))"))
+        .withColumn("both_sizes", F.expr("bigint(size(shingles)) + size(others)"))
+        .where(f"{100 + similarity.min_percent} * shared >= {similarity.min_percent} * both_sizes")
         .select("node", "pivot")
     )
 
 
 def _remaining_links(
-    members: DataFrame, roots: DataFrame, sets: DataFrame, similarity: Similarity
+    members: DataFrame, roots: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
     """Links between components that share a bucket but are not connected through its pivot."""
-    placed = store(with_component(members.where("n_members > 2 AND node != pivot"), roots), "members")
+    placed = scratch.store(with_component(members.where("n_members > 2 AND node != pivot"), roots))
     shares = placed.groupBy("bucket", "component").agg(F.sum("n_shingles").alias("size"))
     mixed = shares.groupBy("bucket").agg(
         F.max_by("component", "size").alias("largest"),
@@ -166,7 +175,7 @@ def _remaining_links(
     block = "if(outside, pmod(hash(node), outer_blocks), outer_blocks + pmod(hash(node), inner_blocks))"
     partners = "sequence(0L, outer_blocks - 1 + if(outside, inner_blocks, 0))"
     tiles = (
-        placed.join(store(mixed.where("outer_blocks > 0"), "buckets"), "bucket")
+        placed.join(scratch.store(mixed.where("outer_blocks > 0")), "bucket")
         .withColumn("outside", F.expr("component != largest"))
         .join(sets, "node")
         .selectExpr("*", f"{block} AS block", f"explode({partners}) AS partner")

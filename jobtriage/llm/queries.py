@@ -26,6 +26,8 @@ from jobtriage.llm.surrogates import replace_personal_data
 from jobtriage.llm.token_files import read_token_files, write_token_files
 from jobtriage.llm.warc import read_warc, write_warc
 
+log = logging.getLogger(__name__)
+
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 # Spark hides the value of a setting with this ending in its logs.
@@ -52,7 +54,7 @@ def surrogate_key(spark: SparkSession) -> str:
     """The session's key for surrogates. Without one, a public key is taken, which suits trials only."""
     key = spark.conf.get(SURROGATE_KEY_SETTING, None)
     if not key:
-        logging.getLogger(__name__).warning("%s is not set; surrogates use a public key", SURROGATE_KEY_SETTING)
+        log.warning("%s is not set; surrogates use a public key", SURROGATE_KEY_SETTING)
     return key or "trial"
 
 

@@ -14,11 +14,13 @@ so that order is needed only among windows that can be equal:
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from jobtriage.llm.arrays import flat_bytes, list_array, offsets_of, ranges, run_heads
 from jobtriage.llm.batches import (
@@ -29,7 +31,7 @@ from jobtriage.llm.batches import (
     text_slices,
     whole_groups,
 )
-from jobtriage.llm.cluster import store
+from jobtriage.llm.cluster import Scratch, store
 from jobtriage.llm.prefix_free import PrefixFreeIndex, doubling_steps, rolling_hashes
 
 MIN_BYTES = 400
@@ -59,10 +61,12 @@ def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, key_bytes: int = K
     rows = rows.withColumn("digest", content_digest("data"))
     # Once keys are hashes of whole windows, counting identical runs once leaves next to nothing of a key.
     key_widths = [-(-min_bytes // 4), min_bytes - min_bytes // 16, min_bytes, min_bytes]
-    suspects, spans = _repeated_spans(rows, _distinct_texts(rows), min_bytes, key_widths, key_bytes)
-    by_text = spans.groupBy("digest").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    schema = "digest binary, removed_spans array<struct<start: long, end: long>>, kept_bytes binary"
-    return map_batches(suspects.select("digest", "data").join(by_text, "digest"), _cut_out, schema)
+    with Scratch(docs.sparkSession) as scratch:
+        search = _RepeatSearch(min_bytes, key_bytes, scratch)
+        suspects, spans = search.find(rows, _distinct_texts(rows), key_widths)
+        by_text = spans.groupBy("digest").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+        affected = suspects.select("digest", "data").join(by_text, "digest")
+        return store(map_batches(affected, _cut_out, from_arrow_schema(_EDITS)), "repeats")
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, key_bytes: int = KEY_BYTES) -> DataFrame:
@@ -81,43 +85,59 @@ def _distinct_texts(rows: DataFrame) -> DataFrame:
     return rows.groupBy("digest").agg(F.first("data").alias("data"), F.count("*").alias("copies"))
 
 
-def _repeated_spans(
-    rows: DataFrame, texts: DataFrame, window: int, key_widths: Sequence[int], key_bytes: int
-) -> tuple[DataFrame, DataFrame]:
-    """The distinct `texts` of `rows` that may hold repeats, and their repeated spans, which can overlap."""
-    spark = rows.sparkSession
+@dataclass(frozen=True)
+class _RepeatSearch:
+    window: int
+    key_bytes: int
+    scratch: Scratch
+
+    def find(
+        self, rows: DataFrame, texts: DataFrame, key_widths: Sequence[int]
+    ) -> tuple[DataFrame, DataFrame]:
+        """Those of the distinct `texts` of `rows` that may hold repeats, and their repeated spans."""
+        runs = self.scratch.store(_cut_into_runs(rows, self.window, key_widths[0]))
+        runs = runs.selectExpr("digest", "inline(runs)")
+        crowded = (F.sum("size") > self.key_bytes) & F.lit(len(key_widths) > 1)
+        totals = runs.groupBy("key").agg(F.sum("weight").alias("n"), crowded.alias("crowded"))
+        keys = self.scratch.store(totals.where("n > 1").drop("n"))
+
+        shared = F.collect_set(F.struct("key", "start", "size", "crowded")).alias("runs")
+        with_runs = texts.join(runs.join(keys, "key").groupBy("digest").agg(shared), "digest", "left")
+        suspects = self.scratch.store(with_runs.where("copies > 1 OR runs IS NOT NULL"))
+        pieces = suspects.selectExpr("digest", "data", "inline(runs)").selectExpr(
+            "digest", "key", "start", "crowded", "substring(data, start + 1, size) AS data"
+        )
+
+        copied = suspects.where("copies > 1").selectExpr("digest", "0L", "bigint(length(data))")
+        spans = _search_by_key(pieces.where("NOT crowded"), self.window).union(copied)
+        if not keys.where("crowded").isEmpty():
+            spans = spans.union(self._search_crowded(pieces.where("crowded"), key_widths[1:]))
+        return suspects, spans
+
+    def _search_crowded(self, pieces: DataFrame, key_widths: Sequence[int]) -> DataFrame:
+        """The repeated spans of runs, found by taking each distinct run as a text of its own."""
+        placed = pieces.selectExpr("digest AS owner", "start AS shift", "data")
+        placed = placed.withColumn("digest", content_digest("data"))
+        texts = self.scratch.store(_distinct_texts(placed))
+        _, spans = self.find(texts, texts, key_widths)
+        found = placed.join(self.scratch.store(spans), "digest")
+        return found.selectExpr("owner", "shift + start", "shift + end")
+
+
+def _cut_into_runs(rows: DataFrame, window: int, key_width: int) -> DataFrame:
+    def runs_of(texts: pa.Array) -> pa.Array:
+        return _runs_of_texts(texts, window, key_width)
 
-    def runs_of(batch: pa.Array) -> pa.Array:
-        return _runs_of_texts(batch, window, key_widths[0])
+    result_type = "array<struct<key: long, start: int, size: int, weight: int>>"
+    return rows.select("digest", text_function(rows.sparkSession, runs_of, result_type)("data").alias("runs"))
 
+
+def _search_by_key(pieces: DataFrame, window: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_search_shard(shard, window) for shard in whole_groups(batches, "key", _SHARD_BYTES))
 
-    cut = text_function(spark, runs_of, "array<struct<key: long, start: int, size: int, weight: int>>")
-    runs = store(rows.select("digest", cut("data").alias("runs")), "runs").selectExpr("digest", "inline(runs)")
-    crowded = (F.sum("size") > key_bytes) & F.lit(len(key_widths) > 1)
-    totals = runs.groupBy("key").agg(F.sum("weight").alias("n"), crowded.alias("crowded"))
-    keys = store(totals.where("n > 1").drop("n"), "keys")
-    shared = F.collect_set(F.struct("key", "start", "size", "crowded")).alias("runs")
-    with_runs = texts.join(runs.join(keys, "key").groupBy("digest").agg(shared), "digest", "left")
-    suspects = store(with_runs.where("copies > 1 OR runs IS NOT NULL"), "suspects")
-
-    # Spark copies only the substring for each run here, not the text that it is taken from.
-    pieces = suspects.selectExpr("digest", "data", "inline(runs)").selectExpr(
-        "digest", "key", "start", "crowded", "substring(data, start + 1, size) AS data"
-    )
-    shards = pieces.where("NOT crowded").drop("crowded").repartition("key").sortWithinPartitions("key")
-    spans = map_batches(shards, search, "digest binary, start long, end long")
-    spans = spans.union(suspects.where("copies > 1").selectExpr("digest", "0L", "bigint(length(data))"))
-    if keys.where("crowded").isEmpty():
-        return suspects, spans
-
-    surplus = pieces.where("crowded").selectExpr("digest AS owner", "start AS shift", "data")
-    surplus = surplus.withColumn("digest", content_digest("data"))
-    inner = store(_distinct_texts(surplus), "crowded-runs")
-    _, inner_spans = _repeated_spans(inner, inner, window, key_widths[1:], key_bytes)
-    placed = surplus.join(store(inner_spans, "spans"), "digest")
-    return suspects, spans.union(placed.selectExpr("owner", "shift + start", "shift + end"))
+    shards = pieces.drop("crowded").repartition("key").sortWithinPartitions("key")
+    return map_batches(shards, search, "digest binary, start long, end long")
 
 
 def _runs_of_texts(texts: pa.Array, window: int, key_width: int) -> pa.Array:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from jobtriage.llm.arrays import list_array
 from jobtriage.llm.batches import map_batches
-from jobtriage.llm.cluster import store, supply_executors
+from jobtriage.llm.cluster import Scratch, store, supply_executors
 from jobtriage.llm.components import connected_components, with_leader
 from jobtriage.llm.cosine_tiles import SLACK, CosineSearch, principal_coordinates, unite
 from jobtriage.operators.ordering import rank_rows
@@ -48,29 +48,41 @@ def group_similar_vectors(vectors: DataFrame, min_cosine: float = 0.95, tile_row
     supply_executors(vectors.sparkSession)
     rows = vectors.select("vec_id", "embedding")
     copies = [F.count("*").alias("weight"), F.min("vec_id").alias("first_id")]
-    distinct = store(rows.where(_USABLE).groupBy("embedding").agg(*copies), "vectors")
-    distinct = distinct.withColumn("length", F.size("embedding"))
+    with Scratch(vectors.sparkSession) as scratch:
+        distinct = scratch.store(rows.where(_USABLE).groupBy("embedding").agg(*copies))
+        nodes, links = _link(distinct, min_cosine, tile_rows, scratch)
+        roots = connected_components(links.select("node", "root"), scratch)
+        grouped = (
+            with_leader(nodes, roots, "first_id", scratch)
+            .join(links.groupBy("node").agg(F.sum("n").alias("n")), "node", "left")
+            .selectExpr("embedding", "leader", "weight - 1 + coalesce(n, 0) AS n_links")
+        )
+        linked = store(grouped.where("n_links > 0"), "vector-groups")
+    return (
+        rows.join(linked, "embedding", "left")
+        .selectExpr("vec_id", "coalesce(n_links, 0L) AS n_links", "coalesce(leader, vec_id) AS component_id")
+        .withColumn("kept", F.expr("vec_id <=> component_id"))
+    )
 
-    axes = vectors.sparkSession.sparkContext.broadcast(_principal_axes(distinct))
+
+def _link(
+    distinct: DataFrame, min_cosine: float, tile_rows: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The distinct vectors as numbered nodes, and what `_compare_tiles` finds in all close tiles."""
+    distinct = distinct.withColumn("length", F.size("embedding"))
+    axes = distinct.sparkSession.sparkContext.broadcast(_principal_axes(distinct))
     radius = math.sqrt(2 - 2 * min_cosine + SLACK)
-    nodes = _tiled(distinct, axes, radius, tile_rows)
+    nodes = scratch.store(_tiled(distinct, axes, radius, tile_rows))
 
     def compare(key: tuple[pa.Scalar, ...], tiles: pa.Table) -> pa.Table:
-        return _compare_tiles(tiles, key[1].as_py(), key[2].as_py(), axes.value, min_cosine)
+        _, low, high = (part.as_py() for part in key)
+        return _compare_tiles(tiles, low, high, axes.value, min_cosine)
 
-    sides = _close_tiles(nodes, radius).selectExpr("*", "explode(array_distinct(array(low, high))) AS tile")
+    pairs = _close_tiles(scratch.store(_bounding_boxes(nodes)), radius)
+    sides = pairs.selectExpr("*", "explode(array_distinct(array(low, high))) AS tile")
     meetings = nodes.select("length", "tile", "node", "weight", "embedding").join(sides, ["length", "tile"])
-    compared = meetings.groupBy("length", "low", "high").applyInArrow(compare, "node long, root long, n long")
-    found = store(compared, "links")
-
-    grouped = with_leader(nodes, connected_components(found.select("node", "root")), "first_id")
-    counted = grouped.join(found.groupBy("node").agg(F.sum("n").alias("n")), "node", "left")
-    results = counted.selectExpr("embedding", "leader", "weight - 1 + coalesce(n, 0) AS n_links")
-    return (
-        rows.join(results, "embedding", "left")
-        .selectExpr("vec_id", "coalesce(n_links, 0L) AS n_links", "coalesce(leader, vec_id) AS component_id")
-        .withColumn("kept", F.expr("vec_id <=> component_id"))
-    )
+    links = meetings.groupBy("length", "low", "high").applyInArrow(compare, "node long, root long, n long")
+    return nodes, scratch.store(links)
 
 
 def _matrix(embeddings: pa.Array) -> np.ndarray:
@@ -116,16 +128,19 @@ def _tiled(distinct: DataFrame, axes: Broadcast, radius: float, tile_rows: int)
     gridded = located.withColumn("cells", F.transform("leading", lambda x: F.floor(2 * x / radius)))
     nodes = rank_rows(gridded, ["length", "cells", F.xxhash64("embedding")], "node")
     rows_in_tile = f"least({tile_rows}, {_TILE_VALUES} DIV length + 1)"
-    return store(nodes.withColumn("tile", F.expr(f"node DIV {rows_in_tile}")).drop("cells"), "nodes")
+    return nodes.withColumn("tile", F.expr(f"node DIV {rows_in_tile}")).drop("cells")
 
 
-def _close_tiles(nodes: DataFrame, radius: float) -> DataFrame:
-    """The `length` and the tiles `low <= high` of each pair whose boxes are at most the radius apart."""
+def _bounding_boxes(nodes: DataFrame) -> DataFrame:
     corners = [
         F.array(*(extreme(F.col("leading")[axis]) for axis in range(_BOX_AXES))).alias(name)
         for name, extreme in (("bottom", F.min), ("top", F.max))
     ]
-    boxes = store(nodes.groupBy("length", "tile").agg(*corners), "boxes")
+    return nodes.groupBy("length", "tile").agg(*corners)
+
+
+def _close_tiles(boxes: DataFrame, radius: float) -> DataFrame:
+    """The `length` and the tiles `low <= high` of each pair whose boxes are at most the radius apart."""
     first_cell, last_cell = (F.floor(2 * F.col(name)[0] / radius) for name in ("bottom", "top"))
 
     # Tiles ascend on the first axis, where a link spans two cells. So a tile's partners are consecutive.
@@ -137,7 +152,10 @@ def _close_tiles(nodes: DataFrame, radius: float) -> DataFrame:
         .agg(F.max("last").alias("last"))
         .withColumn("high", F.explode(F.sequence("low", "last")))
     )
-    gaps = (f"greatest(other_bottom[{a}] - top[{a}], bottom[{a}] - other_top[{a}], 0)" for a in range(_BOX_AXES))
+    gaps = (
+        f"greatest(other_bottom[{axis}] - top[{axis}], bottom[{axis}] - other_top[{axis}], 0)"
+        for axis in range(_BOX_AXES)
+    )
     return (
         in_reach.join(boxes.toDF("length", "high", "other_bottom", "other_top"), ["length", "high"])
         .where(F.expr(" + ".join(f"pow({gap}, 2)" for gap in gaps)) <= radius**2)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from jobtriage.functions.sql import literal
 from jobtriage.llm import entity_kinds
 from jobtriage.llm.batches import content_digest, spare_name
-from jobtriage.llm.cluster import store
+from jobtriage.llm.cluster import Scratch, store
 from jobtriage.llm.entity_kinds import FORMATTED, PERSON, WORD_END, WORD_START, for_each_kind
 
 # So many draws keep the exact format. Later ones widen it, so that a crowded format still has room.
@@ -32,20 +32,22 @@ def replace_personal_data(docs: DataFrame, key: str, column: str = "surrogates")
     each word of the name is replaced throughout it. The same key and corpus give the same result; in
     another corpus an entity gets the same surrogate unless that collides there.
 
-    Whoever has the key can confirm a guessed original. A value derived from it appears in query plans,
-    and working tables in the shared folder hold the originals.
+    Whoever has the key can confirm a guessed original, and a value derived from it appears in query
+    plans. The working tables that hold originals are removed before this returns.
 
     A text without personal data, which includes null and empty ones, stays as it is, as do all other
     columns. Every row is returned, and equal texts are rewritten alike.
     """
     if not key:
         raise ValueError("the key must not be empty")
-    texts = store(_split_at_mentions(docs), "personal-texts")
-    mentions = store(_classify(texts), "mentions")
-    surrogates = assign_surrogates(mentions.where("kind IS NOT NULL"), key)
+    with Scratch(docs.sparkSession) as scratch:
+        texts = scratch.store(_split_at_mentions(docs))
+        mentions = scratch.store(_classify(texts))
+        surrogates = assign_surrogates(mentions.where("kind IS NOT NULL"), key, scratch)
+        rewritten = store(_rewrite(texts, mentions, surrogates), "rewritten-texts")
 
     edit = spare_name(docs, "edit")
-    edits = store(_rewrite(texts, mentions, surrogates), "rewritten-texts").select(F.struct("*").alias(edit))
+    edits = rewritten.select(F.struct("*").alias(edit))
     results = {
         "text": F.expr(f"coalesce({edit}.text, text)"),
         column: F.expr(f"coalesce({edit}.surrogates, array())"),
@@ -54,14 +56,14 @@ def replace_personal_data(docs: DataFrame, key: str, column: str = "surrogates")
     return joined.withColumns(results).drop(edit)
 
 
-def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
+def assign_surrogates(entities: DataFrame, key: str, scratch: Scratch) -> DataFrame:
     """A `surrogate` of its own for each distinct `kind` and `value`.
 
     Every entity draws from the key, itself and the number of the attempt. A draw fails if it equals a
     real value or an earlier surrogate, or if an entity that sorts first drew the same. Losers draw again.
     """
     secret = literal(hashlib.sha256(key.encode()).hexdigest())
-    waiting = store(entities.select(*_ENTITY).distinct(), "entities")
+    waiting = scratch.store(entities.select(*_ENTITY).distinct())
     real_values = waiting.selectExpr("value AS surrogate")
     assigned = waiting.selectExpr("*", "value AS surrogate").limit(0)
     for attempt in range(_MAX_DRAWS):
@@ -74,9 +76,9 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
             .agg(F.min(F.struct(*_ENTITY)).alias("entity"))
             .join(real_values.union(assigned.select("surrogate")), "surrogate", "left_anti")
         )
-        winners = store(winners.select("entity.*", "surrogate"), "surrogates")
+        winners = scratch.store(winners.select("entity.*", "surrogate"))
         assigned = assigned.union(winners)
-        waiting = store(waiting.join(winners, _ENTITY, "left_anti"), "entities")
+        waiting = scratch.store(waiting.join(winners, _ENTITY, "left_anti"))
     raise RuntimeError(f"some entities have no free surrogate after {_MAX_DRAWS} draws")
 
 
@@ -93,7 +95,10 @@ def _split_at_mentions(docs: DataFrame) -> DataFrame:
         .selectExpr("*", f"{entity_kinds.names_in('text')} AS names")
         .selectExpr("*", f"{pattern} AS pattern")
         .selectExpr(
-            "digest", "names", "split(text, pattern) AS gaps", "regexp_extract_all(text, pattern, 0) AS mentions"
+            "digest",
+            "names",
+            "split(text, pattern) AS gaps",
+            "regexp_extract_all(text, pattern, 0) AS mentions",
         )
     )
 
@@ -113,10 +118,11 @@ def _classify(texts: DataFrame) -> DataFrame:
 
 def _rewrite(texts: DataFrame, mentions: DataFrame, surrogates: DataFrame) -> DataFrame:
     written = F.expr(f"concat(lead_in, coalesce({for_each_kind('written')}, body))").alias("text")
+    edit = F.struct("place", F.struct("kind", written).alias("new"))
     in_order = (
         mentions.join(surrogates, _ENTITY, "left")
         .groupBy("digest")
-        .agg(F.sort_array(F.collect_list(F.struct("place", F.struct("kind", written).alias("new")))).alias("edits"))
+        .agg(F.sort_array(F.collect_list(edit)).alias("edits"))
     )
     return texts.join(in_order, "digest").selectExpr(
         "digest",

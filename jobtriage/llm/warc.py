@@ -78,8 +78,9 @@ def write_warc(
 
     # The fixed order makes a repeated task write the same files.
     rows = _with_responses(pages, min_revisit_bytes).sortWithinPartitions("content", "page")
-    map_batches(rows, write_partition, "path string, n_records long").write.parquet(f"{folder}/_manifest/files")
-    return pages.sparkSession.read.parquet(f"{folder}/_manifest/files")
+    manifest = f"{folder}/_manifest/files"
+    map_batches(rows, write_partition, "path string, n_records long").write.parquet(manifest)
+    return pages.sparkSession.read.parquet(manifest)
 
 
 def _with_responses(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
@@ -154,9 +155,10 @@ def read_warc(
     def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
         for part in chain.from_iterable(batch.to_pylist() for batch in batches):
-            with open_file(part["path"]) as file:
-                for found in salvage(file.read_at, file.size(), max_record_bytes, part["start"], part["stop"]):
-                    rows.append({"path": part["path"], **_describe(found, with_content)})
+            path, start, stop = part.values()
+            with open_file(path) as file:
+                for found in salvage(file.read_at, file.size(), max_record_bytes, start, stop):
+                    rows.append({"path": path, **_describe(found, with_content)})
                     held += 1024 + len(rows[-1].get("payload") or b"")
                     if held >= SLICE_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, _ROWS)
@@ -174,7 +176,7 @@ def read_warc(
     n_parts, n_bytes = parts.selectExpr("count(*)", "coalesce(sum(stop - start), 0)").first()
     n_tasks = min(n_parts, max(n_bytes // _TASK_BYTES, spark.sparkContext.defaultParallelism))
     dealt = parts.repartitionByRange(max(n_tasks, 1), "path", "start")
-    return map_batches(dealt, read_ranges, from_arrow_schema(_ROWS).simpleString())
+    return map_batches(dealt, read_ranges, from_arrow_schema(_ROWS))
 
 
 def quarantine_log(rows: DataFrame) -> DataFrame:

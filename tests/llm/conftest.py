@@ -6,6 +6,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from jobtriage.llm.cluster import Scratch
+
 
 @pytest.fixture(scope="session")
 def tokenizers() -> Path:
@@ -18,6 +20,12 @@ def sample(sample_tables):
     return lambda name: pq.read_table(f"{sample_tables}/{name}.parquet").to_pylist()
 
 
+@pytest.fixture
+def scratch(spark):
+    with Scratch(spark) as tables:
+        yield tables
+
+
 @pytest.fixture
 def documents(spark):
     """A table of `(doc_id, text)` rows. Bare texts are numbered from 0."""

@@ -52,10 +52,10 @@ def test_sketches_fill_every_bin_and_concentrate(union):
     assert np.std(estimates) < 1.3 * np.sqrt(0.8 * 0.2 / 256)
 
 
-def test_components_of_a_shuffled_chain_and_a_star(spark):
+def test_components_of_a_shuffled_chain_and_a_star(spark, scratch):
     chain = random.Random(0).sample(range(100, 160), 60)
     links = [*zip(chain, chain[1:]), *((99, leaf) for leaf in range(30)), (500, 500), (3, 99)]
-    found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    found = connected_components(spark.createDataFrame(links, "a long, b long"), scratch).collect()
     expected = components({node for link in links for node in link}, links)
     assert sorted(found) == sorted((node, root) for node, root in expected.items() if node != root)
 
