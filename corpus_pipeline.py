@@ -7,9 +7,12 @@ treated as the stage's operator says, and an empty table gives an empty one.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobtriage import build_session
 from jobtriage.llm.batches import spare_name
 from jobtriage.llm.cluster import store
 from jobtriage.llm.decontamination import drop_contaminated
@@ -41,7 +44,8 @@ def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     rewritten = replace_personal_data(docs, surrogate_key(spark), replaced)
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        rewritten = rewritten.withColumn("n_chars", F.when(F.size(replaced) > 0, length).otherwise(F.col("n_chars")))
+        n_chars = F.when(F.size(replaced) > 0, length).otherwise(F.col("n_chars"))
+        rewritten = rewritten.withColumn("n_chars", n_chars)
     return rewritten.drop(replaced)
 
 
@@ -68,3 +72,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
