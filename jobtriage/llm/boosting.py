@@ -17,6 +17,8 @@ class Boosting:
     learning_rate: float = 0.1
     l2_penalty: float = 1.0
     min_leaf_rows: int = 3
+    # The probability before any rows are seen. It weighs as much as one row.
+    prior: float = 0.75
 
 
 @dataclass(frozen=True)
@@ -43,11 +45,12 @@ class Forest:
 
 
 def fit_forest(values: np.ndarray, targets: np.ndarray, boosting: Boosting = Boosting()) -> Forest:
-    """Fit targets between 0 and 1 by Newton steps on the log loss. Without rows, all scores are 0.5."""
+    """Fit targets between 0 and 1 by Newton steps on the log loss. Without rows, the prior stays."""
     inner_nodes = 2**boosting.depth - 1
     n_trees = boosting.trees if len(targets) else 0
+    base_rate = (targets.sum() + boosting.prior) / (len(targets) + 1)
     forest = Forest(
-        bias=float(np.log((targets.sum() + 1) / (len(targets) - targets.sum() + 1))),
+        bias=float(np.log(base_rate / (1 - base_rate))),
         features=np.zeros((n_trees, inner_nodes), np.int64),
         thresholds=np.zeros((n_trees, inner_nodes)),
         leaves=np.zeros((n_trees, inner_nodes + 1)),

@@ -27,6 +27,8 @@ def _position_masks(pattern: str) -> dict[str, int]:
     return masks
 
 
+# Periodic text, such as a long ruled line, asks the same question at every position.
+@lru_cache(maxsize=2048)
 def substring_distance(pattern: str, text: str) -> int:
     """The fewest edits that turn the pattern into some substring of the text (Myers, 1999).
 
@@ -91,25 +93,21 @@ class ItemMatcher:
     def search(self, text: str) -> dict[int, int]:
         """The numbers of the items that occur in a normalised text, with their smallest distances."""
         found: dict[int, int] = {}
-        tried: set[tuple[_Part, int]] = set()
         for last, pieces in self._automaton.iter(text) if len(self._automaton) else ():
             for piece in pieces:
                 if found.get(piece.item) == 0:
                     continue
                 item_start = last + 1 - len(piece.text) - piece.start
-                distance = _verify(piece.parent, text, item_start, tried)
+                distance = _verify(piece.parent, text, item_start)
                 if distance is not None:
                     found[piece.item] = min(distance, found.get(piece.item, distance))
         return found
 
 
-def _verify(part: _Part | None, text: str, item_start: int, tried: set) -> int | None:
-    """The whole item's distance near `item_start`; None if a part fails or was tried there before."""
+def _verify(part: _Part | None, text: str, item_start: int) -> int | None:
+    """The whole item's distance near `item_start`, or None if a part on the way up fails."""
     distance = 0
     while part is not None:
-        if (part, item_start) in tried:
-            return None
-        tried.add((part, item_start))
         start = item_start + part.start
         near = text[max(start - part.budget, 0) : start + len(part.text) + part.budget]
         distance = substring_distance(part.text, near)

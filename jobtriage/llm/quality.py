@@ -28,7 +28,7 @@ def fit_quality_model(
 
     A label with a null id, with another value or without a document is ignored. Several labels of one
     document count as their mean, and a repeated document counts once. With no usable label the model
-    scores every text 0.5.
+    gives every text its prior, 0.75, so that missing labels do not reject a whole corpus.
     """
     draw = [F.xxhash64("doc_id"), "doc_id"]
     sample = (

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
-from jobtriage.llm.queries import PIECE_MODEL
+from jobtriage.llm.queries import PIECE_MODEL, read_table
 from tests.llm.texts import AWKWARD, words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -23,8 +23,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_tables, sample,
     }
     extra = [(i, text, None, None, len(text)) for i, text in added.items()] * 2
     extra += [(None, text, None, None, None) for text in AWKWARD]
-    docs = spark.read.parquet(f"{sample_tables}/documents.parquet").union(spark.createDataFrame(extra, SCHEMA))
-    docs = docs.withColumns({name: F.lit(name) for name in ("score", "document", "leaks", "surrogates", "ids")})
+    docs = read_table(spark, sample_tables, "documents").union(spark.createDataFrame(extra, SCHEMA))
+    clashing = ("score", "document", "leaks", "surrogates", "ids")
+    docs = docs.withColumns({name: F.lit(name) for name in clashing})
 
     columns, survivors = docs.dtypes, []
     for name, stage in corpus_pipeline.STAGES:
@@ -44,5 +45,5 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_tables, sample,
 
 def test_empty_corpus(spark, sample_tables, tmp_path):
     for name in ("documents", "labels", "benchmark"):
-        spark.read.parquet(f"{sample_tables}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+        read_table(spark, sample_tables, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -40,9 +40,15 @@ def test_matcher_finds_exactly_the_items_within_budget(percent):
         for _ in range(draw.randint(0, 8)):
             at = draw.randint(0, len(text))
             text[at : at + draw.randint(0, 1)] = draw.choice(["", "a", "d"])
-        text = "".join(draw.choices("abcd", k=draw.randint(0, 6)) + text + draw.choices("abcd", k=draw.randint(0, 6)))
+        before, after = (draw.choices("abcd", k=draw.randint(0, 6)) for _ in range(2))
+        text = "".join(before + text + after)
         distances = {number: plain_distance(item, text) for number, item in enumerate(items)}
-        assert matcher.search(text) == {n: d for n, d in distances.items() if 100 * d <= percent * len(items[n])}
+        expected = {n: d for n, d in distances.items() if 100 * d <= percent * len(items[n])}
+        assert matcher.search(text) == expected
+
+
+def test_periodic_text_with_a_hit_everywhere():
+    assert ItemMatcher(["ab" * 50 + "c" + "ab" * 50], 10).search("ab" * 5000) == {0: 1}
 
 
 @pytest.mark.parametrize("block_chars", [150, 2_000_000])
@@ -50,9 +56,10 @@ def test_budget_borders_and_odd_rows(spark, documents, block_chars):
     item, other = prose(1, 40)[:99] + "x", prose(2, 20)
 
     def with_edits(count):
-        return "".join("#" if i % 9 == 2 and i // 9 < count else character for i, character in enumerate(item))
+        return "".join("#" if i in range(2, 9 * count, 9) else old for i, old in enumerate(item))
 
-    items = spark.createDataFrame([(1, item), (1, item), (None, other), (3, None), (4, "x"), (5, " " * 50)], ITEMS)
+    unusable = [(3, None), (4, "x"), (5, " " * 50)]
+    items = spark.createDataFrame([(1, item), (1, item), (None, other), *unusable], ITEMS)
     expected = {
         f"{prose(3, 150_000)} {item}": [(0, 1)],
         item.upper().replace(" ", " \n "): [(0, 1)],

@@ -60,7 +60,8 @@ def test_held_out_labels_are_predicted_but_never_learned(spark, sample_tables, s
 
     flipped = F.when(F.col("doc_id").isin([label["doc_id"] for label in held_out]), 1 - F.col("quality"))
     labels = spark.read.parquet(f"{sample_tables}/labels.parquet")
-    labels.withColumn("quality", flipped.otherwise(F.col("quality"))).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = labels.withColumn("quality", flipped.otherwise(F.col("quality")))
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{sample_tables}/documents.parquet")
     assert {row.doc_id: row for row in quality_scores(spark, str(tmp_path)).collect()} == scores
 
@@ -80,7 +81,7 @@ def test_odd_rows_and_a_bounded_sample(spark, documents):
     assert kept == {(text, "mine") for text, score in scores.items() if score >= 0.7}
 
 
-def test_without_labels_every_score_is_even(spark, documents):
+def test_without_labels_nothing_is_rejected(spark, documents):
     model = fit_quality_model(documents([]), spark.createDataFrame([], "doc_id long, quality int"))
-    assert score_quality(documents(["text"]), model).collect() == [(0, "text", 0.5, 0)]
+    assert score_quality(documents(["text"]), model).collect() == [(0, "text", pytest.approx(0.75), 1)]
     assert score_quality(documents([]), model).collect() == []

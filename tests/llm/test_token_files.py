@@ -17,6 +17,8 @@ from jobtriage.llm.task_files import create_file
 from jobtriage.llm.token_files import TokenFile, TokenLayout, read_token_files, write_token_files
 from tests.llm.texts import AWKWARD, prose
 
+AT_WORD_ENDS = " \n\t  　\x85\x1c.,'stAé日1"
+
 
 @pytest.fixture(scope="module")
 def tokenizer_path(tokenizers):
@@ -36,7 +38,7 @@ def encoders(request, tokenizers):
 
 
 @settings(max_examples=400, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.text() | st.text(" \n\t\u00a0\u2003\u3000\x85\x1c.,'stAé日1", max_size=60), min_size=1, max_size=5))
+@given(st.lists(st.text() | st.text(AT_WORD_ENDS, max_size=60), min_size=1, max_size=5))
 def test_words_encode_like_whole_texts(encoders, texts):
     encoder, library = encoders
     ids, offsets = encoder.encode(pa.array(texts))
@@ -46,8 +48,10 @@ def test_words_encode_like_whole_texts(encoders, texts):
 
 def test_files_hold_the_documents_in_order(spark, documents, tokenizer_path, closed_ids, tmp_path):
     rows = [(100 - i, text) for i, text in enumerate(AWKWARD)]
-    rows += [(None, "no id!"), (5, "twice!"), (5, "twice!"), (-3, "long text " * 230_000), (2**40, prose(1, 99))]
-    folder, layout = tmp_path / "token files", TokenLayout(sequence_length=64, batch_sequences=50, file_tokens=500)
+    rows += [(None, "no id!"), (5, "twice!"), (5, "twice!")]
+    rows += [(-3, "long text " * 230_000), (2**40, prose(1, 99))]
+    folder = tmp_path / "token files"
+    layout = TokenLayout(sequence_length=64, batch_sequences=50, file_tokens=500)
     docs = documents(rows).withColumn("file", F.lit(1))
     manifest = write_token_files(docs, str(folder), tokenizer_path, 0, layout).orderBy("file").collect()
 
@@ -55,13 +59,15 @@ def test_files_hold_the_documents_in_order(spark, documents, tokenizer_path, clo
     encoded = [closed_ids(text) for _, text in rows]
     starts = accumulate(map(len, encoded), initial=0)
     assert read_token_files(spark, str(folder)).orderBy("start").collect() == [
-        (row[0], start, len(ids), np.array(ids, "<u4").tobytes()) for row, ids, start in zip(rows, encoded, starts)
+        (row[0], start, len(ids), np.array(ids, "<u4").tobytes())
+        for row, ids, start in zip(rows, encoded, starts)
     ]
 
     stream = []
     for file in manifest:
         assert file.first_token == len(stream)
-        assert pa.ipc.open_file(folder / file.file).schema.field("input_ids").type == pa.list_(pa.uint16(), 64)
+        schema = pa.ipc.open_file(folder / file.file).schema
+        assert schema.field("input_ids").type == pa.list_(pa.uint16(), 64)
         with TokenFile(str(folder / file.file)) as sequences:
             assert len(sequences) == file.n_sequences
             assert np.shares_memory(sequences[-1][0], sequences[len(sequences) - 1][0])
@@ -93,5 +99,6 @@ def test_sample_corpus(spark, sample_tables, sample, closed_ids):
     encoded = sorted((doc["doc_id"], closed_ids(doc["text"])) for doc in sample("documents"))
     starts = accumulate((len(ids) for _, ids in encoded), initial=0)
     assert sorted(token_file_index(spark, sample_tables).collect()) == [
-        (doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4"))) for (doc_id, ids), start in zip(encoded, starts)
+        (doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4")))
+        for (doc_id, ids), start in zip(encoded, starts)
     ]

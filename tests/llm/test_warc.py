@@ -96,7 +96,8 @@ def test_round_trip_of_odd_pages(spark, tmp_path, compress):
     ]
     pages = spark.createDataFrame([row[:3] for row in rows], PAGES).withColumn("payload", F.lit(1))
     folder = f"{tmp_path}/web archive"
-    assert sum(file.n_records for file in write_warc(pages, folder, CAPTURED, 1, compress, 600).collect()) == 7
+    files = write_warc(pages, folder, CAPTURED, min_revisit_bytes=1, compress=compress, file_bytes=600)
+    assert sum(file.n_records for file in files.collect()) == len(rows)
     found = read_warc(spark, folder).collect()
     expected = [
         (page_id, kind, target, len(payload), payload if kind == "response" else None)
