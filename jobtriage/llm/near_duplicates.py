@@ -1,13 +1,8 @@
 """Groups of near-duplicate documents, by banded MinHash sketches and exact verification.
 
 Documents with equal shingle sets become one node. Nodes that agree in a band of their sketches share a
-bucket, and are linked only if their full sets are similar. A bucket is never expanded into its pairs:
-
-1. Each member is compared with the bucket's first one, its pivot. That connects a group of copies.
-2. Where a bucket still spans several components, those outside its largest component are compared
-   with all other members. This happens in tiles of bounded size, which return only new connections.
-
-The groups are thus the same as if all pairs of every bucket had been verified.
+bucket, whose first node is its pivot. The buckets of one pivot are verified together, on full sets, so
+that a group of copies is dealt with a few times and not once for each band.
 """
 
 from __future__ import annotations
@@ -21,10 +16,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtriage.llm.arrays import list_array, owners_of
+from jobtriage.llm.arrays import list_array
 from jobtriage.llm.batches import spare_name, text_function, with_fields
 from jobtriage.llm.cluster import Scratch, store
-from jobtriage.llm.components import connected_components, with_component, with_leader
+from jobtriage.llm.components import with_leader
+from jobtriage.llm.set_links import SetLinker
 from jobtriage.llm.sketches import band_keys, fast_sketches, shingle_sets
 
 # Tells documents apart even where ids repeat, and orders them by id with null last.
@@ -86,15 +82,11 @@ def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     with Scratch(docs.sparkSession) as scratch:
         sketched = scratch.store(_sketch(texts, similarity))
         nodes = scratch.store(_distinct_sets(sketched))
-        members = scratch.store(_shared_buckets(nodes, scratch))
-        contested = nodes.join(members.select("node").distinct(), "node")
-        sets = scratch.store(_full_sets(texts, contested, similarity))
-
-        roots = connected_components(_pivot_links(members, sets, similarity), scratch)
-        more_links = scratch.store(_remaining_links(members, roots, sets, similarity, scratch))
-        if not more_links.isEmpty():
-            roots = connected_components(roots.union(more_links), scratch)
-
+        members = scratch.store(_bucket_members(nodes, scratch))
+        candidates = members.selectExpr("explode(array(node, pivot)) AS node").distinct()
+        sets = scratch.store(_full_sets(texts, nodes.join(candidates, "node"), similarity))
+        linker = SetLinker(members, sets, similarity.min_percent, similarity.block_shingles, scratch)
+        roots = linker.components()
         leaders = with_leader(nodes, roots, "document", scratch).select("set_digest", "leader")
         rows = sketched.join(leaders, "set_digest", "left").selectExpr(
             "document", "n_shingles", "coalesce(leader, document) AS leader"
@@ -128,11 +120,12 @@ def _distinct_sets(sketched: DataFrame) -> DataFrame:
     )
 
 
-def _shared_buckets(nodes: DataFrame, scratch: Scratch) -> DataFrame:
-    """The members of all buckets that have several, with the bucket's `pivot` and `n_members`."""
+def _bucket_members(nodes: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each `node` once for every other node that is the `pivot` of one of its buckets."""
     entries = nodes.selectExpr("node", "n_shingles", "explode(buckets) AS bucket")
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n_members"))
-    return entries.join(scratch.store(buckets.where("n_members > 1")), "bucket")
+    buckets = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
+    members = entries.join(scratch.store(buckets.where("n > 1").drop("n")), "bucket")
+    return members.where("node != pivot").drop("bucket").distinct()
 
 
 def _full_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -145,70 +138,3 @@ def _full_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     shingles_of = text_function(texts.sparkSession, shingles, "array<long>")
     chosen = texts.dropDuplicates(["document"]).join(nodes.select("document", "node"), "document")
     return chosen.select("node", shingles_of("text").alias("shingles"))
-
-
-def _pivot_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that are similar to their pivots. A union is both sizes less what is shared."""
-    pairs = members.where("node != pivot").select("node", "pivot").distinct()
-    return (
-        pairs.join(sets, "node")
-        .join(sets.toDF("pivot", "others"), "pivot")
-        .withColumn("shared", F.expr("bigint(size(array_intersect(shingles, others)))"))
-        .withColumn("both_sizes", F.expr("bigint(size(shingles)) + size(others)"))
-        .where(f"{100 + similarity.min_percent} * shared >= {similarity.min_percent} * both_sizes")
-        .select("node", "pivot")
-    )
-
-
-def _remaining_links(
-    members: DataFrame, roots: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Scratch
-) -> DataFrame:
-    """Links between components that share a bucket but are not connected through its pivot."""
-    placed = scratch.store(with_component(members.where("n_members > 2 AND node != pivot"), roots))
-    shares = placed.groupBy("bucket", "component").agg(F.sum("n_shingles").alias("size"))
-    mixed = shares.groupBy("bucket").agg(
-        F.max_by("component", "size").alias("largest"),
-        F.ceil((F.sum("size") - F.max("size")) / similarity.block_shingles).alias("outer_blocks"),
-        F.ceil(F.max("size") / similarity.block_shingles).alias("inner_blocks"),
-    )
-    # An outer block meets every other block. Blocks of the largest component need not meet each other.
-    block = "if(outside, pmod(hash(node), outer_blocks), outer_blocks + pmod(hash(node), inner_blocks))"
-    partners = "sequence(0L, outer_blocks - 1 + if(outside, inner_blocks, 0))"
-    tiles = (
-        placed.join(scratch.store(mixed.where("outer_blocks > 0")), "bucket")
-        .withColumn("outside", F.expr("component != largest"))
-        .join(sets, "node")
-        .selectExpr("*", f"{block} AS block", f"explode({partners}) AS partner")
-        .where("block != partner")
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .select("bucket", "low", "high", "component", "outside", "shingles")
-    )
-
-    def link(tile: pa.Table) -> pa.Table:
-        return _link_tile(tile, similarity.min_percent)
-
-    return tiles.groupBy("bucket", "low", "high").applyInArrow(link, "node long, root long")
-
-
-def _link_tile(tile: pa.Table, min_percent: int) -> pa.Table:
-    """Just enough links to connect the components of a tile that have similar members."""
-    sets = tile["shingles"].combine_chunks()
-    sizes = sets.value_lengths().to_numpy().astype(np.int64)
-    _, elements, holders = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
-    owners, shared = owners_of(sizes), holders[elements] > 1
-    # A member that has too much to itself can match nobody, like most that only share a passage.
-    hopeful = 100 * np.bincount(owners[shared], minlength=len(sizes)) >= min_percent * sizes
-    relevant = shared & hopeful[owners]
-    elements, owners = elements[relevant], owners[relevant]
-    bounds = np.searchsorted(owners, np.arange(len(sizes) + 1))
-
-    components, links = tile["component"].to_numpy().copy(), []
-    for member in np.flatnonzero(hopeful & tile["outside"].to_numpy()):
-        held = np.zeros(len(holders), bool)
-        held[elements[bounds[member] : bounds[member + 1]]] = True
-        common = np.bincount(owners[held[elements]], minlength=len(sizes))
-        similar = 100 * common >= min_percent * (sizes + sizes[member] - common)
-        for other in np.setdiff1d(components[similar], components[member]):
-            links.append((other, components[member]))
-            components[components == other] = components[member]
-    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "root"])

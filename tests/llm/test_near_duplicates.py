@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from jobtriage.llm.components import connected_components
 from jobtriage.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from jobtriage.llm.queries import near_duplicate_documents
+from jobtriage.llm.set_links import SetLinker
 from jobtriage.llm.sketches import EMPTY_BIN, fast_sketches, shingle_sets
 from tests.llm.texts import AWKWARD, components, prose, words
 
@@ -78,6 +79,17 @@ def test_crowded_buckets_lose_no_link(documents):
     assert sorted(group_near_duplicates(documents(texts), similarity).collect()) == expected
 
 
+def test_links_that_avoid_the_pivot_are_found_across_blocks(spark, scratch):
+    # 1 to 19 are copies of the pivot. 20 is close to 7 alone, 21 to 20 alone, and 30 to 45 come in pairs.
+    sets = {node: [*range(100), 1000 + node] for node in range(20)}
+    sets |= {7: list(range(10, 110)), 20: list(range(20, 120)), 21: list(range(30, 130))}
+    sets |= {node: [*range(100 * (node // 2), 100 * (node // 2) + 99), -node] for node in range(30, 46)}
+    table = spark.createDataFrame(sets.items(), "node long, shingles array<long>")
+    members = table.where("node > 0").selectExpr("0L AS pivot", "node", "size(shingles) AS n_shingles")
+    expected = {node: 0 for node in range(1, 22)} | {node: node - 1 for node in range(31, 46, 2)}
+    assert dict(SetLinker(members, table, 80, 400, scratch).components().collect()) == expected
+
+
 def test_null_and_repeated_ids_and_clashing_columns(documents):
     one, two, three = prose(1, 200), prose(2, 200), prose(3, 200)
     rows = [(None, one), (7, one + " more"), (7, one + " more"), (7, two), (None, three), (9, None), (10, "")]
