@@ -11,7 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobtriage.sources.files import locate, write_bytes
+from jobtriage.sources.files import locate, qualified, write_bytes
 from jobtriage.sources.storage import shared_folder
 
 # Small row groups keep the memory of writers and readers low, and let later stages split files.
@@ -72,7 +72,7 @@ def supply_executors(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for module in _PACKAGE.rglob("*.py"):
             archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    path = f"{fresh_folder(spark, 'library')}.zip"
+    path = qualified(spark, f"{fresh_folder(spark, 'library')}.zip")
     write_bytes(spark, path, content.getvalue())
     context.addPyFile(path)
     _supplied_contexts.add(context)

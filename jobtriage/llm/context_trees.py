@@ -28,11 +28,12 @@ def gram_blocks(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.nd
     """The gram of every byte, in blocks of bounded size, with each text's offset in the block."""
     data, offsets = flat_bytes(texts)
     padded = np.concatenate([np.zeros(order, np.uint8), data])
+    # In the first grams of a text, the bytes of the text before it are blanked out.
     opening = np.minimum(np.diff(offsets), order)
     early = ranges(offsets[:-1], opening)
-    depth = early - np.repeat(offsets[:-1], opening)
+    own_bits = 8 * (early - np.repeat(offsets[:-1], opening) + 1)
     no_context = int.from_bytes(bytes([_BEFORE_TEXT] * (order + 1)), "big")
-    blanks = no_context >> 8 * (depth + 1) << 8 * (depth + 1)
+    blanks = (no_context >> own_bits) << own_bits
     for start in range(0, len(data), _GRAMS_AT_ONCE):
         stop = min(start + _GRAMS_AT_ONCE, len(data))
         grams = np.zeros(stop - start, np.int64)
@@ -45,7 +46,7 @@ def gram_blocks(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.nd
 
 
 def _last_bytes(grams: np.ndarray, count: int) -> np.ndarray:
-    return grams & (1 << 8 * count) - 1
+    return grams & (256**count - 1)
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

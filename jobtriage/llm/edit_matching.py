@@ -23,7 +23,7 @@ def normalize(text: str) -> str:
 def _position_masks(pattern: str) -> dict[str, int]:
     masks: dict[str, int] = {}
     for position, character in enumerate(pattern):
-        masks[character] = masks.get(character, 0) | 1 << position
+        masks[character] = masks.get(character, 0) | (1 << position)
     return masks
 
 
@@ -36,12 +36,12 @@ def substring_distance(pattern: str, text: str) -> int:
     """
     if pattern in text:
         return 0
-    mask_of, last_row = _position_masks(pattern).get, 1 << len(pattern) - 1
+    mask_of, last_row = _position_masks(pattern).get, 1 << (len(pattern) - 1)
     all_rows = rises = 2 * last_row - 1
     falls, distance, best = 0, len(pattern), len(pattern)
     for character in text:
         matches = mask_of(character, 0)
-        unchanged = ((matches & rises) + rises ^ rises) | matches | falls
+        unchanged = (((matches & rises) + rises) ^ rises) | matches | falls
         grown, shrunk = falls | ~(unchanged | rises), rises & unchanged
         if grown & last_row:
             distance += 1
@@ -49,7 +49,8 @@ def substring_distance(pattern: str, text: str) -> int:
             distance -= 1
             best = min(best, distance)
         grown <<= 1
-        rises, falls = (shrunk << 1 | ~(unchanged | grown)) & all_rows, grown & unchanged & all_rows
+        rises = ((shrunk << 1) | ~(unchanged | grown)) & all_rows
+        falls = grown & unchanged & all_rows
     return best
 
 

@@ -87,7 +87,8 @@ class PieceCodec:
         """The ids of all texts in one array, and each text's offset in it."""
         normal = [self._library.normalize(text).replace(_SPACE_MARK, " ") for text in texts]
         data, offsets = flat_bytes(pa.array(normal, pa.large_string()))
-        cuts = np.flatnonzero(self._separable.take(data[:-1].astype(np.uint16) << 8 | data[1:])) + 1
+        byte_pairs = (data[:-1].astype(np.uint16) << 8) | data[1:]
+        cuts = np.flatnonzero(self._separable.take(byte_pairs)) + 1
         ids, offsets = self._memo.tokenize(data, offsets, cuts)
 
         # In a vocabulary without byte pieces, a whole run of unknown characters is one id.

@@ -70,7 +70,7 @@ class PrefixFreeIndex:
         """The positions in suffix order, and whether each shares `depth` bytes with the next one."""
         phrases = np.searchsorted(self._borders, positions, "right") - 1
         heads = self._dictionary_ranks[self._entry_of_phrase[phrases] + positions - self._borders[phrases]]
-        keys = heads << 32 | self._parse_ranks[phrases + 1]
+        keys = (heads << 32) | self._parse_ranks[phrases + 1]
         order = np.argsort(keys)
         heads, tails = np.divmod(keys[order], 1 << 32)
 
@@ -78,12 +78,15 @@ class PrefixFreeIndex:
         needed = self._depth - (self._borders[phrases + 1] - positions)[order]
         alike = heads[1:] == heads[:-1]
         open_pairs = np.flatnonzero(alike & (needed[1:] > self._overlap))
-        low, high = tails[open_pairs], tails[open_pairs + 1]
-        level = np.frexp(high - low)[1] - 1
-        shared = np.minimum(self._shared_bytes[level, low], self._shared_bytes[level, high - (1 << level)])
+        shared = self._shared_between(tails[open_pairs], tails[open_pairs + 1])
         alike[open_pairs] = shared >= needed[open_pairs]
         return positions[order], alike
 
+    def _shared_between(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """The bytes that parse suffixes of two ranks share: the least that neighbours between them do."""
+        level = np.log2(high - low).astype(np.int64)
+        return np.minimum(self._shared_bytes[level, low], self._shared_bytes[level, high - 2**level])
+
 
 def _dictionary_ranks(letters: np.ndarray, entries: np.ndarray, depth: int) -> np.ndarray:
     """The rank of every phrase suffix. The first sort key packs several bytes and how many are left."""
@@ -94,8 +97,9 @@ def _dictionary_ranks(letters: np.ndarray, entries: np.ndarray, depth: int) -> n
         keys <<= 8
         keys |= padded[place : place + len(letters)]
     present = np.minimum(remaining, width)
-    beyond = 8 * (width - present)
-    return _suffix_ranks(keys >> beyond << beyond + 3 | present, remaining, width, depth)
+    bits_past_phrase = 8 * (width - present)
+    keys = (keys >> bits_past_phrase) << bits_past_phrase
+    return _suffix_ranks((keys << 3) | present, remaining, width, depth)
 
 
 def _suffix_ranks(keys: np.ndarray, remaining: np.ndarray, width: int, depth: int) -> np.ndarray:
@@ -107,6 +111,7 @@ def _suffix_ranks(keys: np.ndarray, remaining: np.ndarray, width: int, depth: in
     while True:
         order = np.argsort(keys)
         tied, heads = tied[order], run_heads(keys[order])
+        # A suffix moves up by the number of those in its old group that now sort before it.
         old, places = ranks[tied], np.arange(len(tied))
         moved_by = np.maximum.accumulate(places * heads) - np.maximum.accumulate(places * run_heads(old))
         ranks[tied] = old + moved_by
@@ -115,7 +120,8 @@ def _suffix_ranks(keys: np.ndarray, remaining: np.ndarray, width: int, depth: in
         if width == depth or not len(tied):
             return ranks
         step = min(width, depth - width)
-        keys = ranks[tied] << 32 | (ranks.take(tied + step, mode="clip") + 1) * (remaining[tied] > step)
+        following = np.where(remaining[tied] > step, ranks.take(tied + step, mode="clip") + 1, 0)
+        keys = (ranks[tied] << 32) | following
         width += step
 
 
@@ -135,6 +141,6 @@ def _range_minima(values: np.ndarray) -> np.ndarray:
     """Row k holds the minimum of the 2 ** k values from each position on."""
     table = np.tile(values, (len(values).bit_length(), 1))
     for level in range(1, len(table)):
-        half = 1 << level - 1
+        half = 2 ** (level - 1)
         np.minimum(table[level - 1, :-half], table[level - 1, half:], out=table[level, :-half])
     return table

@@ -59,9 +59,10 @@ def fast_sketches(elements: np.ndarray, offsets: np.ndarray, size: int) -> np.nd
     sizes = np.diff(offsets)
     unfinished, first_cells = np.flatnonzero(sizes), owners_of(sizes) * size
     for turn, salt in enumerate(scramble(np.arange(2 * size, dtype=np.uint64))):
+        # The low 24 bits of a draw pick the bin. The other 40, below the pass number, are the value.
         draws = scramble(elements ^ salt)
-        bins = ((draws & 0xFFFFFF) * size >> 24).view(np.int64) if turn < size else turn - size
-        np.minimum.at(sketches.ravel(), first_cells + bins, draws >> 24 | np.uint64(turn << 40))
+        bins = (((draws & 0xFFFFFF) * size) >> 24).view(np.int64) if turn < size else turn - size
+        np.minimum.at(sketches.ravel(), first_cells + bins, (draws >> 24) | np.uint64(turn << 40))
         has_gap = sketches[unfinished].max(axis=1) == EMPTY_BIN
         if not has_gap.any():
             break

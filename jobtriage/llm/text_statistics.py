@@ -66,7 +66,7 @@ def _means(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def _variety(codes: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     """Of each text's units, the share that is distinct and the share of the commonest one."""
     sizes = np.diff(offsets)
-    units, counts = np.unique(owners_of(sizes) << 32 | codes, return_counts=True)
+    units, counts = np.unique((owners_of(sizes) << 32) | codes, return_counts=True)
     commonest = np.zeros(len(sizes), np.int64)
     np.maximum.at(commonest, units >> 32, counts)
     distinct = np.bincount(units >> 32, minlength=len(sizes))

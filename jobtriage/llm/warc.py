@@ -120,14 +120,14 @@ def _page_record(row: dict, date: str, compress: bool) -> bytes:
     block += b"Content-Length: %d\r\n\r\n" % len(payload)
     if page == response:
         return format_record(fields, block + payload, compress)
-    reference = {
+    revisit = {
         "WARC-Profile": _SAME_PAYLOAD,
         "WARC-Refers-To": record_id(response),
         "WARC-Refers-To-Target-URI": uri(response),
         "WARC-Refers-To-Date": date,
         "WARC-Refers-To-Page-ID": response["id"],
     }
-    return format_record(fields | reference, block, compress)
+    return format_record(fields | revisit, block, compress)
 
 
 def read_warc(
