@@ -142,7 +142,7 @@ class Sources:
         if location is None:
             return f"source table {name} is missing"
         if location.format == "parquet":
-            present = self.spark.read.parquet(location.path).columns
+            present = files.parquet_columns(self.spark, location.path)
         elif location.format == "csv":
             present = csv_header(self.spark, location.path)
         else:

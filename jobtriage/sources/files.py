@@ -42,6 +42,21 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(hadoop_path))
 
 
+def parquet_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns of a Parquet file or folder. A single file's footer is read without a Spark job."""
+    file_system, hadoop_path = locate(spark, path)
+    if not file_system.isFile(hadoop_path):
+        return spark.read.parquet(path).columns
+    input_file = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+    file_reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    reader = file_reader.open(input_file.fromPath(hadoop_path, file_system.getConf()))
+    try:
+        schema = reader.getFileMetaData().getSchema()
+    finally:
+        reader.close()
+    return [schema.getFieldName(index) for index in range(schema.getFieldCount())]
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create or replace a small file."""
     file_system, hadoop_path = locate(spark, path)
