@@ -17,9 +17,10 @@ MACRO_AVERAGE = "macro avg"
 WEIGHTED_AVERAGE = "weighted avg"
 SCORE_NAMES = ("precision_score", "recall_score", "f1_score")
 
-# ROC thresholds are probabilities to six decimals, in blocks of a thousand thresholds.
-_STEPS = 1_000_000
-_STEPS_PER_BLOCK = 1_000
+_SIX_DECIMALS = "floor(probability * 1000000 + 0.5) / 1000000"
+# Thresholds whose odds are within 0.1% share a block, which spreads those that crowd near 0 or 1.
+# All doubles from 0 to 1 fill under a million blocks.
+_THRESHOLD_BLOCK = "-floor(1000 * ln(greatest(threshold, 1e-300) / greatest(1 - threshold, 1e-300)))"
 
 
 def _cells(scored: DataFrame) -> DataFrame:
@@ -95,24 +96,23 @@ def with_averages(scores: DataFrame) -> DataFrame:
     return tabulate(scores, lines)
 
 
-def threshold_counts(scored: DataFrame) -> DataFrame:
+def threshold_counts(scored: DataFrame, exact: bool = False) -> DataFrame:
     """For each category and distinct probability, the positives and negatives at and above it.
 
-    Jobs collapse into at most a million thresholds for each category before anything is ordered.
+    Unless `exact`, probabilities are rounded to six decimals, so that a curve has at most a million points.
     """
     tallies = {"positives": "count_if(is_positive)", "negatives": "count_if(NOT is_positive)"}
+    threshold = "probability" if exact else _SIX_DECIMALS
     thresholds = materialize(
         scored.selectExpr(
             "target", f"posexplode(array({', '.join(PROBABILITY_COLUMNS)})) AS (code, probability)"
         )
-        .selectExpr(
-            "code", f"floor(probability * {_STEPS} + 0.5) AS step", "target = code AS is_positive"
-        )
-        .groupBy("code", "step")
+        .selectExpr("code", f"{threshold} AS threshold", "target = code AS is_positive")
+        .groupBy("code", "threshold")
         .agg(*columns(tallies))
-        .selectExpr("*", "1L AS points", f"-(step DIV {_STEPS_PER_BLOCK}) AS {BLOCK}")
+        .selectExpr("*", "1L AS points", f"{_THRESHOLD_BLOCK} AS {BLOCK}")
     )
-    return running_totals(thresholds, ["code"], "step DESC", [*tallies, "points"])
+    return running_totals(thresholds, ["code"], "threshold DESC", [*tallies, "points"])
 
 
 def roc_points(thresholds: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def roc_points(thresholds: DataFrame) -> DataFrame:
     """
     point = (
         "struct(points_running AS point_number, "
-        f"CAST(step * {1 / _STEPS:f} AS DECIMAL(7, 6)) AS threshold, "
+        "CAST(threshold AS DECIMAL(7, 6)) AS threshold, "
         "negatives_running / negatives_total AS fpr, positives_running / positives_total AS tpr)"
     )
     origin = "struct(0L AS point_number, NULL AS threshold, 0D AS fpr, 0D AS tpr)"
@@ -158,10 +158,10 @@ def roc_areas(thresholds: DataFrame) -> DataFrame:
     return tabulate(thresholds.groupBy("code").agg(*columns(figures)), lines)
 
 
-def judge_holdout(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
+def judge_holdout(scored: DataFrame) -> DataFrame:
     """Each category's labelled jobs, and its scores and area on the jobs whose `split` is test.
 
-    `thresholds` are the `threshold_counts` of those test jobs.
+    The areas come from unrounded probabilities. The jobs are read several times and should be stored.
     """
     labelled = tabulate(
         scored,
@@ -170,8 +170,9 @@ def judge_holdout(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
             for code, category in enumerate(CATEGORIES)
         ),
     )
-    areas = roc_areas(thresholds).selectExpr("category", "auc")
-    return labelled.join(class_scores(held_out(scored)), "category").join(areas, "category")
+    test_jobs = held_out(scored)
+    areas = roc_areas(threshold_counts(test_jobs, exact=True)).selectExpr("category", "auc")
+    return labelled.join(class_scores(test_jobs), "category").join(areas, "category")
 
 
 def held_out(scored: DataFrame) -> DataFrame:

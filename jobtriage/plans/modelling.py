@@ -137,7 +137,7 @@ def holdout_report(
     _, scored = _split_train_score(encoder.encode(unencoded), encoder, seed)
     labelled = scored.where("target IS NOT NULL")
     judged = materialize(labelled.selectExpr("target", "split", "predicted_category", *PROBABILITY_COLUMNS))
-    return metrics.judge_holdout(judged, metrics.threshold_counts(metrics.held_out(judged)))
+    return metrics.judge_holdout(judged)
 
 
 def _describe_run(holdout: DataFrame, n_features: int) -> DataFrame:
@@ -208,16 +208,15 @@ def write_model(output: Output, seed: int = DEFAULT_SEED) -> DataFrame:
     scored = output.write(SCORED_JOBS, scored.selectExpr(*kept))
 
     test_jobs = metrics.held_out(scored)
-    thresholds = metrics.threshold_counts(test_jobs)
     coefficients = model.coefficient_table(spark)
     stored = output.write_all(
         {
             MODEL: model.to_table(spark),
             "model_coefficients": coefficients,
             "top_coefficients": _strongest(coefficients, encoder, STRONGEST_FEATURES),
-            "holdout_report": metrics.judge_holdout(scored, thresholds),
+            "holdout_report": metrics.judge_holdout(scored),
             "confusion_matrix": metrics.confusion_counts(test_jobs),
-            "roc_curves": metrics.roc_points(thresholds),
+            "roc_curves": metrics.roc_points(metrics.threshold_counts(test_jobs)),
         }
     )
     run = output.write("model_metadata", _describe_run(stored["holdout_report"], len(encoder.names)))

@@ -7,12 +7,11 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from jobtriage.operators import regression
+from jobtriage.operators import metrics, regression
 from jobtriage.operators.features import MISSING_MARKERS, MODEL_FEATURES, FeatureEncoder
 from jobtriage.operators.scoring import INTERCEPT, score
 from jobtriage.operators.training import CategoryModel, train
 from jobtriage.plans import modelling
-from jobtriage.plans.features import feature_list
 from jobtriage.plans.features import feature_list, impute_recency_features, recency_features
 from jobtriage.sources.schemas import STORED_LABELS
 from jobtriage.sources.storage import Output
@@ -194,6 +193,14 @@ def test_the_holdout_report_counts_each_test_job_once(spark, messy_tables):
     assert report.support.sum() == report.predicted.sum() == -(-3 * sizes.sum() // 10)
 
 
+def test_the_holdout_area_tells_apart_scores_that_round_alike(spark):
+    rows = [(target, 1 - urgent, 0.0, 0.0, urgent) for target, urgent in [(0, 0.0), (0, 1e-9), (3, 2e-9)]]
+    scored = spark.createDataFrame(rows, ["target", *PROBABILITIES])
+    judged = scored.selectExpr("*", "'test' AS split", "'NoAction' AS predicted_category")
+    areas = {row.category: row.auc for row in metrics.judge_holdout(judged).collect()}
+    assert [areas[category] for category in CATEGORIES] == [1, None, None, 1]
+
+
 def test_the_strongest_features_are_ranked_in_each_category(spark, messy_tables):
     top = modelling.top_coefficients(spark, messy_tables, top=5).toPandas()
     exact = pd.DataFrame(exact_fit(matrix_of(messy_tables)).weights[:, 1:], CATEGORIES, MODEL_FEATURES)
