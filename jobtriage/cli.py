@@ -24,7 +24,7 @@ from jobtriage.sources.storage import Output
 from jobtriage.sources.streams import DEFAULT_BATCH_BYTES
 
 # Options that are passed on, under the same name, to whichever job takes them.
-_JOB_OPTIONS = ("as_of", "policy", "seed", "noise_rate", "cohort", "model_path")
+_JOB_OPTIONS = ("as_of", "policy", "seed", "noise_rate", "cohort", "model_path", "recommended_on")
 _REQUIRED = inspect.Parameter.empty
 
 
@@ -146,6 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--noise-rate", type=float, help="share of labels that step to a neighbouring category")
     option("--cohort", metavar="LOCATION", help="table with the account_id values to keep")
     option("--model-path", metavar="PATH", help="the model table of an earlier run")
+    option("--recommended-on", type=date.fromisoformat, metavar="DATE", help="the date a backtest replays")
 
     parser = argparse.ArgumentParser(prog="jobtriage", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
-from jobtriage.functions.keys import ENTITY_KEY
-from jobtriage.functions.sql import money
+from jobtriage.functions.dates import midnight
+from jobtriage.functions.keys import ENTITY_KEY, JOB_KEY
+from jobtriage.functions.sql import columns, first_match, money
 from jobtriage.operators.facts import child_facts
-from jobtriage.operators.revisions import REVISION
+from jobtriage.operators.revisions import REVISION, loaded_between
 from jobtriage.sources.schemas import INVOICE, QUOTE
 
 # Aggregates over rows of `entity_type` and `amount`.
@@ -17,9 +20,49 @@ EXPOSURE_TOTALS = {
     "money_at_risk": money("sum(amount)"),
 }
 
+# What can become of money at risk, by the later state of its document. The first match wins.
+RECOVERY_OUTCOMES = {
+    "paid_amount": "is_settled",
+    "approved_amount": "is_approved",
+    "open_amount": "is_sent",
+    "other_amount": "true",
+}
+
+_AMOUNT = "if(is_at_risk, coalesce(total, 0), 0) AS amount"
+
 
 def amounts_at_risk(quote_log: DataFrame, invoice_log: DataFrame) -> DataFrame:
     """Each revision with the `amount` that it puts at risk, 0 if none."""
     return child_facts({QUOTE: quote_log, INVOICE: invoice_log}).selectExpr(
-        *ENTITY_KEY, REVISION, "loaded_ts", "if(is_at_risk, coalesce(total, 0), 0) AS amount"
+        *ENTITY_KEY, REVISION, "loaded_ts", _AMOUNT
+    )
+
+
+def trace_recovery(quote_log: DataFrame, invoice_log: DataFrame, earlier: date, later: date) -> DataFrame:
+    """Each job's money at risk when the earlier date began, split by `RECOVERY_OUTCOMES` on the later one.
+
+    A document counts with its earlier total and for its earlier job, even if either has changed since.
+    One aggregate finds both of its states, so the logs are read once and not joined with themselves.
+    An outcome without documents is null, and a job with no money at risk may have no row.
+    """
+    if later < earlier:
+        raise ValueError(f"money cannot be traced backwards, from {earlier} to {later}")
+    outcome = first_match((state, str(code)) for code, state in enumerate(RECOVERY_OUTCOMES.values()))
+    known_earlier = f"FILTER (WHERE loaded_ts < {midnight(earlier)})"
+    states = {
+        "job_id": f"max_by(job_id, {REVISION}) {known_earlier}",
+        "amount": f"max_by(amount, {REVISION}) {known_earlier}",
+        "outcome": f"max_by({outcome}, {REVISION})",
+    }
+    totals = {
+        name: f"sum(amount) FILTER (WHERE outcome = {code})" for code, name in enumerate(RECOVERY_OUTCOMES)
+    }
+    return (
+        loaded_between(child_facts({QUOTE: quote_log, INVOICE: invoice_log}), None, later)
+        .selectExpr("*", _AMOUNT)
+        .groupBy(*ENTITY_KEY)
+        .agg(*columns(states))
+        .where("amount != 0 AND job_id IS NOT NULL")
+        .groupBy(*JOB_KEY)
+        .agg(*columns(totals))
     )

@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtriage.functions.keys import JOB_KEY
+from jobtriage.functions.sql import aliased, money
 from jobtriage.operators import outcomes
 from jobtriage.operators.actions import ACTION_COLUMNS, ACTION_INPUTS, recommend, with_context
+from jobtriage.operators.exposure import RECOVERY_OUTCOMES, trace_recovery
+from jobtriage.operators.facts import JobBook
 from jobtriage.operators.scoring import SCORECARD_INPUTS, read_scorecard, score
+from jobtriage.operators.state import build_job_state
 from jobtriage.plans.features import load_features
-from jobtriage.plans.inputs import checked_sources, load_state
+from jobtriage.plans.inputs import checked_sources, load_logs, load_state
 from jobtriage.plans.scoring import score_jobs, score_state
 from jobtriage.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
 from jobtriage.sources.catalog import Source
-from jobtriage.sources.schemas import MODEL_WEIGHTS
+from jobtriage.sources.schemas import INVOICE, MODEL_WEIGHTS, QUOTE
 from jobtriage.sources.storage import Folder, Output, run_together
 from jobtriage.vocabulary import PROBABILITY_COLUMNS
 
 FINAL_OUTPUT = "final_output"
 ACCOUNT_SUMMARY = "account_summary"
+BACKTEST_SPAN = timedelta(days=30)
 
 _SHOWN_FEATURES = (
     "money_at_risk",
@@ -139,3 +144,26 @@ def urgent_worklist(
 ) -> DataFrame:
     """All jobs predicted urgent, ranked by money at risk overall and within their account."""
     return outcomes.rank_urgent_jobs(_actions(spark, source, as_of, policy))
+
+
+def backtest_money_recovery(
+    spark: SparkSession,
+    source: Source,
+    as_of: date = DEFAULT_AS_OF,
+    policy: Policy = DEFAULT_POLICY,
+    recommended_on: date | None = None,
+) -> DataFrame:
+    """Each job's recommendation of an earlier date, and what has become of its money at risk since.
+
+    The earlier date is `recommended_on`, or else 30 days before the as-of date. Scores, medians and
+    actions use only the rows that had been loaded by then, so nothing later can flatter them.
+    """
+    earlier = recommended_on or as_of - BACKTEST_SPAN
+    logs = load_logs(spark, source)
+    recovery = trace_recovery(logs[QUOTE], logs[INVOICE], earlier, as_of)
+    state = build_job_state(JobBook.known_on(logs, earlier, policy), earlier)
+    # Before scoring, both sides are still partitioned by job, so this join adds no shuffle.
+    traced = state.join(recovery, list(JOB_KEY), "left")
+    actions = recommend(score_state(traced, source, [*ACTION_INPUTS, "money_at_risk", *RECOVERY_OUTCOMES]))
+    amounts = aliased({name: money(name) for name in RECOVERY_OUTCOMES})
+    return actions.selectExpr(*JOB_KEY, "predicted_category", "next_action_type", "money_at_risk", *amounts)

@@ -114,6 +114,7 @@ JOBS: Mapping[str, Callable[..., DataFrame]] = {
         delivery.risk_by_category,
         delivery.account_summary,
         delivery.urgent_worklist,
+        delivery.backtest_money_recovery,
         end_to_end.triage_end_to_end,
         revisions.stream_job_state_upsert,
         revisions.stream_emergency_alerts,

@@ -40,6 +40,12 @@ def test_labelling_scans_each_log_once_and_shuffles_no_text(plans_of):
     assert not steps(plan, "SortAggregate")
 
 
+def test_the_backtest_pushes_its_dates_down_and_joins_without_a_shuffle(plans_of):
+    plan = plans_of("backtest_money_recovery")
+    assert all("LessThan(loaded_ts" in scan for scan in steps(plan, "Scan parquet"))
+    assert len(steps(plan, "Exchange")) == 5
+
+
 def test_a_narrow_report_reads_only_its_own_columns(plans_of):
     scans = "".join(steps(plans_of("entity_coverage"), "Scan parquet"))
     assert not re.search("job_description|status|total|_ts|timestamp", scans)

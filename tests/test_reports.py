@@ -7,7 +7,7 @@ import pytest
 
 from jobtriage.operators import metrics
 from jobtriage.registry import JOBS
-from jobtriage.sources.schemas import EVENTS, STORED_LABELS
+from jobtriage.sources.schemas import EVENTS, MODEL_WEIGHTS, STORED_LABELS
 from tests.books import Book, ago
 from tests.checks import assert_same_rows
 
@@ -175,3 +175,44 @@ def test_classification_report(spark):
         ("weighted avg", 0.5, 0.6, 8 / 15, 5, 0.6),
     ]
     assert_same_rows(metrics.with_averages(metrics.class_scores(scored)).collect(), expected)
+
+
+def recovery_book() -> Book:
+    """Jobs with money at risk are urgent, and all others need no action."""
+    before, since = {"loaded_ts": ago(30, microseconds=1)}, {"loaded_ts": ago(30), "entity_revision": 2}
+    book = (
+        Book()
+        .add(MODEL_WEIGHTS, feature="log_money_at_risk", no_action=0, cold=0, follow_up=0, urgent=1)
+        .job(1, **before, **UNFLAGGED)
+        .job(2, **before)
+        .job(3, loaded_ts=ago(30))
+    )
+    for own_id, total in enumerate([1, 2, 4, None]):
+        book.invoice(1, invoice_id=own_id, total=total, **before)
+    for own_id, total in enumerate([100, -200, 400]):
+        book.quote(1, quote_id=own_id, total=total, **before)
+    return (
+        book.invoice(2, "PAID", invoice_id=0, total=999, **since)
+        .invoice(1, "Void", invoice_id=1, paid_timestamp=ago(9), **since)
+        .invoice(1, "paid ", invoice_id=2, **since)
+        .invoice(1, "Paid", invoice_id=3, total=999, **since)
+        .quote(None, "Rejected", quote_id=0, is_approved=True, **since)
+        .quote(1, None, quote_id=1, **since)
+        .quote(1, quote_id=2, is_approved=True, entity_revision=2, loaded_ts=ago(0))
+    )
+
+
+def test_backtest_follows_earlier_totals_to_later_outcomes(report):
+    expected = [
+        ("A", 1, "Urgent", "FollowUpQuote", 307, 3, 100, 400, -196),
+        ("A", 2, "NoAction", None, 0, 0, 0, 0, 0),
+    ]
+    assert sorted(report("backtest_money_recovery", recovery_book())) == expected
+
+
+def test_backtest_takes_both_dates(spark, tmp_path):
+    backtest, source = JOBS["backtest_money_recovery"], recovery_book().write(tmp_path)
+    rows = sorted(backtest(spark, source, date(2026, 3, 24), recommended_on=date(2026, 3, 1)).collect())
+    assert len(rows) == 3 and rows[0] == ("A", 1, "Urgent", "FollowUpQuote", 400, 0, 400, 0, 0)
+    with pytest.raises(ValueError, match="backwards"):
+        backtest(spark, source, date(2026, 3, 1), recommended_on=date(2026, 3, 2))

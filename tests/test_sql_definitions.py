@@ -18,6 +18,7 @@ BROAD_JOBS = [
     "roc_curves",
     "deliver_next_actions",
     "urgent_worklist",
+    "backtest_money_recovery",
 ]
 
 # Jobs that fit something to their input, or that owe rows even without any.
@@ -36,6 +37,7 @@ JOBS_WITH_AN_EMPTY_CASE = [
     "classification_report",
     "roc_auc",
     "deliver_next_actions",
+    "backtest_money_recovery",
 ]
 
 
