@@ -38,6 +38,37 @@ _ANY_CHARACTER = {
     r"\p{L}": string.ascii_lowercase,
 }
 
+# Words for kinds of streets, the German ones that end a compound, and particles inside street names.
+_STREET_WORDS = {
+    "English": "Avenue Ave Boulevard Blvd Drive Lane Road Rd Street St Terrace",
+    "French": "allée avenue boulevard chemin impasse quai rue Rue",
+    "German": "Allee Gasse Straße Strasse",
+    "Spanish": "Avenida Calle Paseo Plaza",
+    "Russian": r"переулок проспект улица ул\.",
+}
+_STREET_ENDINGS = r"allee gasse platz straße strasse str\. weg"
+_PARTICLES = "de del des du la"
+
+# The countries whose IBANs have each length.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+}
+
 WORD_START, WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 
 
@@ -128,6 +159,14 @@ def _draw_ipv4() -> str:
     return f"array_join(transform(split(value, '[.]'), (part, i) -> string({octet})), '.')"
 
 
+def _draw_street_address() -> str:
+    widened = "regexp_replace(value, '(?<=[0-9])(?![0-9])', repeat('0', spare))"
+    scrambled = _scrambled(widened, {**_ANY_CHARACTER, r"\p{N}": "123456789"})
+    kept = _extract("old", f"^{_any_of(*_STREET_WORDS.values(), _PARTICLES)}$|{_any_of(_STREET_ENDINGS)}$")
+    word = _let("kept", kept, "concat(left(new, length(new) - length(kept)), kept)")
+    return f"array_join(zip_with(split(value, ' '), split({scrambled}, ' '), (old, new) -> {word}), ' ')"
+
+
 def _invented_name(script: Script, ending: str) -> str:
     syllable = f"concat({_letter(script.consonants, '0, i')}, {_letter(script.vowels, '1, i')})"
     stem = f"array_join(transform(sequence(0, 1 + spare DIV 2), i -> {syllable}), '')"
@@ -169,6 +208,11 @@ class Kind:
     written: str = "surrogate"
 
 
+def _name_kind(draw: str) -> Kind:
+    """A name in capitals is the same name, and gets the same surrogate in capitals."""
+    return Kind(draw, value="initcap(body)", written="if(body = upper(body), upper(surrogate), surrogate)")
+
+
 _COMPACT = _without("body", "[^0-9A-Z]")
 _IN_SAME_LAYOUT = (
     "array_join(zip_with(split(body, '[0-9A-Z]'), split(surrogate, ''), "
@@ -183,8 +227,32 @@ _SECRET_LABEL = (
     r"(?i:(?:api|access|auth|client|private|secret)[_-]?(?:key|secret|token)|password|passwd|secret|token)"
     r"""["']? ?[=:] ?["']?"""
 )
-# The public prefixes of access keys of some widely used services.
-_SECRET_PREFIX = r"(?:AKIA|ASIA|gh[opsur]_|sk-|xox[abprs]-|Bearer )"
+# The public prefixes of access keys of some widely used services, and that of web tokens.
+_SECRET_PREFIX = r"(?:AKIA|ASIA|gh[opsur]_|sk-|xox[abprs]-|Bearer |eyJ)"
+# In quotes, a secret may hold any sign. A bare one may go on in parts, as signed web tokens do.
+_LATER_PARTS = r"(?:\.[\w-]{8,}){0,4}"
+_LABELLED_SECRET = (
+    r"""(?<=["'])(?=[^\s"']{0,200}\d)[^\s"']{8,}"""
+    rf"|(?=[\w+/-]{{0,200}}\d)[\w+/-]{{8,}}{_LATER_PARTS}"
+)
+_PRIVATE_KEY_START = r"BEGIN (?:[A-Z]{2,9} )?PRIVATE KEY-----"
+_PHONE_LABEL = r"(?iu:fax|mobile?|phone|t[eé]l|t[eé]l[eé](?:fono?|phone))\.?:? "
+# A country's length says where its IBAN ends. Otherwise a word such as EUR would spoil the checksum.
+_KNOWN_IBAN = "|".join(
+    rf"{_any_of(countries)}\d\d(?: ?[0-9A-Z]){{{size - 4}}}" for size, countries in _IBAN_COUNTRIES.items()
+)
+_OTHER_IBAN = r"[0-9A-Z]{4}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?"
+_PLACE = r"\p{Lu}[\p{L}-]{1,40}"
+_PLACE_AFTER_PARTICLES = rf"(?:{_any_of(_PARTICLES)} ){{0,2}}(?:[dl]')?{_PLACE}(?: {_PLACE})?"
+_HOUSE = r"[1-9]\d{0,4}[A-Fa-f]?"
+_STREET_ADDRESSES = (
+    rf"{_HOUSE} (?:{_PLACE} ){{1,3}}{_any_of(_STREET_WORDS['English'])}(?! \p{{Lu}}\p{{Ll}})",
+    rf"{_HOUSE},? {_any_of(_STREET_WORDS['French'])} {_PLACE_AFTER_PARTICLES}",
+    rf"{_PLACE}+ {_any_of(_STREET_WORDS['German'])} {_HOUSE}",
+    rf"(?={_PLACE}+\.? \d){_PLACE}{_any_of(_STREET_ENDINGS)} {_HOUSE}",
+    rf"{_any_of(_STREET_WORDS['Spanish'])} {_PLACE_AFTER_PARTICLES},? {_HOUSE}",
+    rf"{_any_of(_STREET_WORDS['Russian'])} {_PLACE},? {_HOUSE}",
+)
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _HEXTET = r"\p{XDigit}{1,4}"
 
@@ -197,20 +265,23 @@ KINDS = {
         written=_IN_SAME_CASE,
     ),
     "secret": Kind(
-        pattern=rf"{_SECRET_LABEL}(?=[\w+/-]{{0,200}}\d)[\w+/-]{{8,}}|{_SECRET_PREFIX}[\w-]{{16,}}",
-        lead_in=f"(?:{_SECRET_LABEL})?{_SECRET_PREFIX}?",
+        pattern=rf"{_SECRET_LABEL}(?:{_LABELLED_SECRET})|{_SECRET_PREFIX}[\w-]{{16,}}{_LATER_PARTS}"
+        rf"|{_PRIVATE_KEY_START}[\r\n0-9A-Za-z+/=]{{40,}}",
+        lead_in=f"(?:{_SECRET_LABEL}|{_PRIVATE_KEY_START})?{_SECRET_PREFIX}{{0,2}}",
         draw=f"if(value RLIKE '^[0-9a-fA-F-]+$', {_scrambled('value', _HEX_DIGITS)}, {_scrambled('value')})",
         valid="regexp_count(value, '[0-9a-zA-Z]') >= 6",
     ),
     "iban": Kind(
-        pattern=r"[A-Z]{2}\d\d(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?",
+        pattern=rf"(?=[A-Z]{{2}}\d\d)(?:{_KNOWN_IBAN}|{_OTHER_IBAN})",
         value=_COMPACT,
         valid=f"{_iban_remainder('concat(substr(value, 5), left(value, 4))')} = 1",
         draw=_draw_iban(),
         written=_IN_SAME_LAYOUT,
     ),
     "card": Kind(
-        pattern=r"\d{4}(?:[ -]?\d{4}){3}|\d{4}[ -]?\d{6}[ -]?\d{5}",
+        # A year before a card is not its first group.
+        pattern=r"(?=\d{4})(?!(?:19|20)\d\d(?: \d{4}){4})"
+        r"(?:\d{4}(?:[ -]?\d{4}){3}|\d{4}[ -]?\d{6}[ -]?\d{5}|3[068]\d\d[ -]?\d{6}[ -]?\d{4})",
         value=_COMPACT,
         valid=f"{_luhn_remainder('value')} = 0",
         draw=_draw_card(),
@@ -230,17 +301,25 @@ KINDS = {
         draw=f"concat(left(value, 1), {_scrambled('substr(value, 2)', _HEX_DIGITS)})",
         written=_IN_SAME_CASE,
     ),
+    "mac_address": Kind(
+        pattern=r"\p{XDigit}{2}(?::\p{XDigit}{2}){5}",
+        value="lower(body)",
+        draw=_scrambled("value", _HEX_DIGITS),
+        written=_IN_SAME_CASE,
+    ),
     "phone": Kind(
         pattern=r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
-        r"|\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){6,11}(?![.-]\d)",
-        lead_in=r"\+(?:[17]|\d{1,3}(?=\D)|\d\d)",
+        r"|\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){6,11}(?![.-]\d)"
+        rf"|{_PHONE_LABEL}\(?0[1-9]\d{{0,3}}\)?(?:[ ./-]?\d){{5,9}}(?![./-]\d)",
+        lead_in=rf"(?:\+(?:[17]|\d{{1,3}}(?=\D)|\d\d)|{_PHONE_LABEL}\(?0)",
         value=_COMPACT,
         draw=_draw_phone(),
         written=_IN_SAME_LAYOUT,
     ),
-    "female_name": Kind(draw=_draw_given_name(female=True)),
-    "male_name": Kind(draw=_draw_given_name(female=False)),
-    "family_name": Kind(draw=_draw_family_name()),
+    "street_address": Kind(pattern="|".join(_STREET_ADDRESSES), draw=_draw_street_address()),
+    "female_name": _name_kind(_draw_given_name(female=True)),
+    "male_name": _name_kind(_draw_given_name(female=False)),
+    "family_name": _name_kind(_draw_family_name()),
 }
 
 FORMATTED = "|".join(kind.pattern for kind in KINDS.values() if kind.pattern)
@@ -261,7 +340,7 @@ PERSON = (
 
 
 def names_in(text: str) -> str:
-    """The distinct `(word, kind)` of all personal names in a text.
+    """The distinct `(word, kind)` of all personal names in a text, as written and in capitals.
 
     A name of unknown gender is treated like a family name, whose surrogates suggest none.
     """
@@ -277,7 +356,8 @@ def names_in(text: str) -> str:
     )
     persons = f"regexp_extract_all({text}, {literal(WORD_START + PERSON + WORD_END)}, 0)"
     bare = _without("person", rf"^(?:{_TITLE})+| \p{{Lu}}\.")
-    words = f"transform(split({bare}, ' '), word -> named_struct('word', word, 'kind', {kind}))"
+    spellings = f"transform(array(word, upper(word)), spelt -> named_struct('word', spelt, 'kind', {kind}))"
+    words = f"flatten(transform(split({bare}, ' '), word -> {spellings}))"
     return f"array_distinct(flatten(transform(array_distinct({persons}), person -> {words})))"
 
 
