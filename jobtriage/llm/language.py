@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from jobtriage.llm.arrays import distinct_values, sums_by_sequence
 from jobtriage.llm.batches import map_batches, text_function, with_fields
-from jobtriage.llm.cluster import store
+from jobtriage.llm.cluster import Scratch
 from jobtriage.llm.context_trees import MAX_ORDER, ContextTree, gram_blocks
 
 UNDETERMINED = "und"
@@ -67,7 +67,6 @@ def fit_language_model(
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}")
     labelled = docs.where("lang IS NOT NULL AND text != ''").selectExpr("lang", "text", f"{_LOT} AS lot")
-    sample = labelled.join(F.broadcast(_draw_lots(labelled, max_training_bytes)), ["lang", "lot"])
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,12 +76,15 @@ def fit_language_model(
                     langs = pa.repeat(lang, len(counts))
                     yield pa.record_batch({"lang": langs, "gram": distinct, "n": counts})
 
-    counts = (
-        map_batches(sample.select("lang", "text"), count_grams, "lang string, gram long, n long")
-        .groupBy("lang", "gram")
-        .agg(F.sum("n").alias("n"))
-        .toArrow()
-    )
+    with Scratch(docs.sparkSession) as scratch:
+        lots = _draw_lots(labelled, max_training_bytes, scratch)
+        sample = labelled.join(F.broadcast(lots), ["lang", "lot"])
+        counts = (
+            map_batches(sample.select("lang", "text"), count_grams, "lang string, gram long, n long")
+            .groupBy("lang", "gram")
+            .agg(F.sum("n").alias("n"))
+            .toArrow()
+        )
     trees = {}
     for lang in sorted(counts["lang"].unique().to_pylist()):
         own = counts.filter(pc.field("lang") == lang)
@@ -90,9 +92,9 @@ def fit_language_model(
     return LanguageModel(order, trees)
 
 
-def _draw_lots(labelled: DataFrame, max_bytes: int) -> DataFrame:
+def _draw_lots(labelled: DataFrame, max_bytes: int, scratch: Scratch) -> DataFrame:
     """The `(lang, lot)` pairs to train on: each language's first lots, up to its share of the bytes."""
-    sizes = store(labelled.groupBy("lang", "lot").agg(F.sum(F.octet_length("text")).alias("size")), "lots")
+    sizes = scratch.store(labelled.groupBy("lang", "lot").agg(F.sum(F.octet_length("text")).alias("size")))
     n_languages = sizes.select("lang").distinct().count()
     if n_languages > MAX_LANGUAGES:
         raise ValueError(f"lang has {n_languages} different values; at most {MAX_LANGUAGES} are allowed")

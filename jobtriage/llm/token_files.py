@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from jobtriage.llm.arrays import binary_array, list_array
 from jobtriage.llm.batches import map_batches, text_slices
 from jobtriage.llm.byte_tokens import TextEncoder, text_encoder
-from jobtriage.llm.cluster import store
+from jobtriage.llm.cluster import Scratch
 from jobtriage.llm.segments import TOKENIZER_SLICE_BYTES
 from jobtriage.llm.task_files import create_file, new_output_folder, open_file
 from jobtriage.sources.files import qualified, read_bytes
@@ -78,11 +78,12 @@ def write_token_files(
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     files = map_batches(ordered, write_partition, "file string, n_tokens long, n_sequences long")
     so_far = Window.orderBy("file")
-    store(files, "token-files").select(
-        "*",
-        (F.sum("n_tokens").over(so_far) - F.col("n_tokens")).alias("first_token"),
-        (F.sum("n_sequences").over(so_far) - F.col("n_sequences")).alias("first_sequence"),
-    ).write.parquet(f"{folder}/_manifest/files")
+    with Scratch(spark) as scratch:
+        scratch.store(files).select(
+            "*",
+            (F.sum("n_tokens").over(so_far) - F.col("n_tokens")).alias("first_token"),
+            (F.sum("n_sequences").over(so_far) - F.col("n_sequences")).alias("first_sequence"),
+        ).write.parquet(f"{folder}/_manifest/files")
     return token_manifest(spark, folder)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from jobtriage.llm.batches import SLICE_BYTES, map_batches, text_slices
-from jobtriage.llm.cluster import store
+from jobtriage.llm.cluster import Scratch
 from jobtriage.llm.task_files import create_file, new_output_folder, open_file
 from jobtriage.llm.warc_records import Gap, Record, format_record, parse_fields, salvage, sha1_base32
 
@@ -76,14 +76,15 @@ def write_warc(
                         break
             yield pa.record_batch({"path": [path], "n_records": [count]})
 
-    # The fixed order makes a repeated task write the same files.
-    rows = _with_responses(pages, min_revisit_bytes).sortWithinPartitions("content", "page")
     manifest = f"{folder}/_manifest/files"
-    map_batches(rows, write_partition, "path string, n_records long").write.parquet(manifest)
+    with Scratch(pages.sparkSession) as scratch:
+        # The fixed order makes a repeated task write the same files.
+        rows = _with_responses(pages, min_revisit_bytes, scratch).sortWithinPartitions("content", "page")
+        map_batches(rows, write_partition, "path string, n_records long").write.parquet(manifest)
     return pages.sparkSession.read.parquet(manifest)
 
 
-def _with_responses(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
+def _with_responses(pages: DataFrame, min_revisit_bytes: int, scratch: Scratch) -> DataFrame:
     """Each `page` and `payload`, with the page that is the `response` if the payload is shared."""
     rows = pages.selectExpr(
         "struct(bigint(page_id) AS id, make_valid_utf8(url) AS url) AS page",
@@ -95,7 +96,7 @@ def _with_responses(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         .agg(F.max("page").alias("response"), F.count("*").alias("n"))
         .where("n > 1")
     )
-    return rows.join(store(shared.drop("n"), "shared-payloads"), "content", "left")
+    return rows.join(scratch.store(shared.drop("n")), "content", "left")
 
 
 def _page_record(row: dict, date: str, compress: bool) -> bytes:

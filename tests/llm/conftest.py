@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from jobtriage.llm.cluster import Scratch
+from jobtriage.sources.storage import shared_folder
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +27,14 @@ def scratch(spark):
         yield tables
 
 
+@pytest.fixture
+def left_behind(spark):
+    """The data files that the shared folder has gained since the test began."""
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(folder.rglob("part-*"))
+    return lambda: set(folder.rglob("part-*")) - before
+
+
 @pytest.fixture
 def documents(spark):
     """A table of `(doc_id, text)` rows. Bare texts are numbered from 0."""
