@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtriage.llm.batches import spare_name, text_function
+from jobtriage.llm.batches import content_digest, spare_name, text_function
+from jobtriage.llm.cluster import Scratch, store
 from jobtriage.llm.edit_matching import ItemMatcher, normalize
-from jobtriage.sources.storage import materialize
 
 _LEAKS = pa.list_(pa.struct([("distance", pa.int32()), ("item_id", pa.int64())]))
 
@@ -56,17 +57,20 @@ def find_leaks(
     """Add or replace `leaks`: the `(distance, item_id)` of each item that occurs in `text`, closest first.
 
     `items` has `item_id` and `text`. The search is exact: an item is listed if and only if some
-    substring of the whole document is within its edit budget. The documents are not shuffled.
+    substring of the whole document is within its edit budget. The documents are never copied, and not
+    shuffled for the first block of items. The hits of all further blocks are joined to them once.
 
     A null or empty text has no leaks, nor has any text if there are no items. Null items are ignored, a
     repeated item is listed once, and an item with a null id is listed with it. Every row is returned.
     """
     blocks = _item_blocks(items, search)
-    docs = docs.withColumn(column, _leaks_from(docs, next(blocks)))
-    for block in blocks:
-        # Finishing each pass keeps one block at a time in the workers' memory.
-        docs = materialize(docs).withColumn(column, F.concat(column, _leaks_from(docs, block)))
-    return docs.withColumn(column, F.sort_array(F.array_distinct(column)))
+    marked = docs.withColumn(column, _leaks_from(docs, next(blocks)))
+    if (further := _stored_leaks(docs, blocks)) is not None:
+        hit = spare_name(marked, "hit")
+        hits = further.select(F.struct("*").alias(hit))
+        joined = marked.join(hits, content_digest("text") == F.col(f"{hit}.digest"), "left")
+        marked = joined.withColumn(column, F.concat(column, F.coalesce(f"{hit}.leaks", F.array()))).drop(hit)
+    return marked.withColumn(column, F.sort_array(F.array_distinct(column)))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
@@ -75,8 +79,8 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, search: LeakSearch = Le
     return find_leaks(docs, items, search, column).where(F.size(column) == 0).drop(column)
 
 
-def _item_blocks(items: DataFrame, search: LeakSearch) -> Iterator[_ItemBlock]:
-    """The usable items, dealt by hash into at least one block."""
+def _item_blocks(items: DataFrame, search: LeakSearch) -> Iterator[Broadcast]:
+    """The usable items, dealt by hash into at least one `_ItemBlock`. Each is broadcast when asked for."""
     usable = items.selectExpr("bigint(item_id) AS item_id", "make_valid_utf8(text) AS text")
     usable = usable.where(F.length("text") >= search.min_item_chars).distinct()
     n_blocks = (usable.agg(F.sum(F.length("text"))).first()[0] or 0) // search.block_chars + 1
@@ -86,14 +90,28 @@ def _item_blocks(items: DataFrame, search: LeakSearch) -> Iterator[_ItemBlock]:
             if len(text := normalize(text)) >= search.min_item_chars:
                 block.ids.append(item_id)
                 block.texts.append(text)
-        yield block
-
-
-def _leaks_from(docs: DataFrame, block: _ItemBlock) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(block)
-
+        yield items.sparkSession.sparkContext.broadcast(block)
+
+
+def _stored_leaks(docs: DataFrame, blocks: Iterator[Broadcast]) -> DataFrame | None:
+    """The `digest` and `leaks` of each distinct text that holds an item. None if there are no blocks."""
+    with Scratch(docs.sparkSession) as scratch:
+        passes = []
+        for block in blocks:
+            hits = docs.select("text", _leaks_from(docs, block).alias("leaks")).where("size(leaks) > 0")
+            hits = hits.select(content_digest("text").alias("digest"), F.explode("leaks").alias("leak"))
+            passes.append(scratch.store(hits))
+            # The pass is stored, so executors can let go of its block before the next one comes.
+            block.unpersist()
+        if not passes:
+            return None
+        by_text = reduce(DataFrame.union, passes).groupBy("digest")
+        return store(by_text.agg(F.collect_set("leak").alias("leaks")), "leaks")
+
+
+def _leaks_from(docs: DataFrame, block: Broadcast) -> Column:
     def leaks(texts: pa.Array) -> pa.Array:
-        return shared.value.leaks(texts)
+        return block.value.leaks(texts)
 
     result_type = "array<struct<distance: int, item_id: long>>"
     return text_function(docs.sparkSession, leaks, result_type)(F.make_valid_utf8("text"))

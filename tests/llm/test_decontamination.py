@@ -76,6 +76,16 @@ def test_budget_borders_and_odd_rows(spark, documents, block_chars):
     assert kept == [(text, "mine") for text, leaks in expected.items() if not leaks] * 2
 
 
+def test_many_blocks_store_hits_and_not_documents(spark, documents, left_behind):
+    items = [prose(seed, 20) for seed in range(12)]
+    texts = [" ".join(items), items[5], *(prose(100 + seed, 5000) for seed in range(20))]
+    search = LeakSearch(block_chars=len(texts[0]) // 3)
+    found = find_leaks(documents(texts), spark.createDataFrame(enumerate(items), ITEMS), search)
+    leaks = [[leak.item_id for leak in row.leaks] for row in found.orderBy("doc_id").collect()]
+    assert leaks == [list(range(12)), [5]] + [[]] * 20
+    assert sum(file.stat().st_size for file in left_behind()) < sum(map(len, texts)) / 50
+
+
 def test_empty_tables(spark, documents):
     assert find_leaks(documents(["text"]), spark.createDataFrame([], ITEMS)).collect() == [(0, "text", [])]
     assert find_leaks(documents([]), spark.createDataFrame([(1, prose(1, 20))], ITEMS)).collect() == []
