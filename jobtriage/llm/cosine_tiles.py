@@ -44,11 +44,21 @@ class CosineSearch:
             for start, stop in zip([0, *stops], stops)
         ]
 
+    def clique(self) -> np.ndarray:
+        """Marks rows that are all linked with one another, as most of a large group of near copies are.
+
+        They lie within half the threshold's angle of the mean direction, so no two are further apart.
+        """
+        units = self._vectors / self._norms[:, None]
+        centre = units.sum(axis=0)
+        cosine_of_half = np.sqrt((1 + self._min_cosine) / 2 + SLACK)
+        return units @ centre > cosine_of_half * max(np.linalg.norm(centre), SLACK)
+
     def links(self, lefts: np.ndarray, rights: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Block by block, the linked pairs of a left row and a later right row. Rows must ascend."""
         for left in np.split(lefts, range(_BLOCK_ROWS, len(lefts), _BLOCK_ROWS)):
             for right in np.split(rights, range(_BLOCK_ROWS, len(rights), _BLOCK_ROWS)):
-                if left[0] < right[-1]:
+                if len(left) and len(right) and left[0] < right[-1]:
                     yield self._confirm(*self._narrow(left, right))
 
     def _narrow(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -169,8 +169,16 @@ def _compare_tiles(tiles: pa.Table, low: int, high: int, axes: np.ndarray, min_c
     nodes, weights, tile = (tiles[name].to_numpy() for name in ("node", "weight", "tile"))
     search = CosineSearch(_matrix(tiles["embedding"].combine_chunks()), axes, min_cosine)
     counts, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    for left, right in search.links(np.flatnonzero(tile == low), np.flatnonzero(tile == high)):
-        np.add.at(counts, left, weights[right])
-        np.add.at(counts, right, weights[left])
-        unite(roots, left, right)
+    lows, highs, clique = tile == low, tile == high, search.clique()
+
+    # Links within the clique are counted in bulk. Only pairs with a row outside it are compared.
+    if (lows & clique).any() and (highs & clique).any():
+        for own, others in ((lows & clique, highs & clique), (highs & clique, lows & clique)):
+            counts[own] = weights[others].sum() - (weights * others)[own]
+        roots[clique] = clique.argmax()
+    for lefts, rights in ((lows & ~clique, highs), (lows & clique, highs & ~clique)):
+        for left, right in search.links(np.flatnonzero(lefts), np.flatnonzero(rights)):
+            np.add.at(counts, left, weights[right])
+            np.add.at(counts, right, weights[left])
+            unite(roots, left, right)
     return pa.table({"node": nodes, "root": nodes[roots], "n": counts}).filter(counts > 0)

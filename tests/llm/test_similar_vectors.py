@@ -3,29 +3,59 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from jobtriage.llm.cosine_tiles import CosineSearch
 from jobtriage.llm.similar_vectors import group_similar_vectors
 from tests.llm.texts import components
 
 
+def brute_force(vectors):
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (units @ units.T >= 0.95) & ~np.eye(len(units), dtype=bool)
+    first = components(range(len(units)), np.argwhere(np.triu(linked)).tolist())
+    return [(i, int(linked[i].sum()), first[i], first[i] == i) for i in range(len(units))]
+
+
 def test_clusters_and_chains_equal_brute_force(spark):
     draw = np.random.default_rng(0)
     strengths = 0.8 ** np.arange(24)
     centres = draw.normal(size=(40, 24)) * strengths
     noisy = centres[draw.zipf(1.5, 1500) % 40] + draw.normal(size=(1500, 24)) * strengths * 0.3
     vectors = np.concatenate([noisy, noisy[:200], 3 * noisy[:50]]).astype(np.float32).astype(float)
-
-    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    linked = (units @ units.T >= 0.95) & ~np.eye(len(units), dtype=bool)
-    first = components(range(len(units)), np.argwhere(np.triu(linked)).tolist())
-    expected = [(i, int(linked[i].sum()), first[i], first[i] == i) for i in range(len(units))]
+    expected = brute_force(vectors)
 
     table = spark.createDataFrame(enumerate(vectors.tolist()), "vec_id long, embedding array<float>")
     for tile_rows in (60, 8192):
         assert sorted(group_similar_vectors(table, tile_rows=tile_rows).collect()) == expected
 
 
+def fraying_group(size):
+    """Near copies of one vector, from almost exact ones to some beyond the threshold."""
+    draw = np.random.default_rng(1)
+    return 1 + draw.normal(size=(size, 24)) * np.linspace(0.01, 0.7, size)[:, None] ** 2
+
+
+@pytest.mark.parametrize("min_cosine", [-1, 0, 0.95, 0.999])
+def test_a_clique_holds_only_linked_rows(min_cosine):
+    vectors = np.concatenate([fraying_group(500), -fraying_group(20)])
+    members = vectors[CosineSearch(vectors, np.eye(24), min_cosine).clique()]
+    units = members / np.linalg.norm(members, axis=1, keepdims=True)
+    assert len(units) > 50 and (units @ units.T).min() >= min_cosine
+
+
+def test_opposite_vectors_are_no_clique():
+    assert not CosineSearch(np.array([[1.0, 0.0], [-1.0, 0.0]]), np.eye(2), 0.95).clique().any()
+
+
+def test_a_large_group_across_tiles_equals_brute_force(spark):
+    group = fraying_group(500)
+    vectors = np.concatenate([group, group[::7], np.random.default_rng(2).normal(size=(200, 24))])
+    table = spark.createDataFrame(enumerate(vectors.tolist()), "vec_id long, embedding array<double>")
+    assert sorted(group_similar_vectors(table, tile_rows=90).collect()) == brute_force(vectors)
+
+
 def test_threshold_and_odd_vectors(spark):
     def at(cosine):
         return [cosine, math.sqrt(1 - cosine**2)]
