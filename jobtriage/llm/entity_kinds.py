@@ -70,6 +70,8 @@ _IBAN_COUNTRIES = {
 }
 
 WORD_START, WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+# No kind opens with two words in lower case. Ruling those out first spares most of prose all other patterns.
+MENTION_START = WORD_START + r"(?=[\p{L}\p{N}(+])(?!\p{Ll}++[,.]? \p{Ll})"
 
 
 def matches(text: str, pattern: str) -> str:
@@ -354,7 +356,7 @@ def names_in(text: str) -> str:
         ],
         "'family_name'",
     )
-    persons = f"regexp_extract_all({text}, {literal(WORD_START + PERSON + WORD_END)}, 0)"
+    persons = f"regexp_extract_all({text}, {literal(MENTION_START + PERSON + WORD_END)}, 0)"
     bare = _without("person", rf"^(?:{_TITLE})+| \p{{Lu}}\.")
     spellings = f"transform(array(word, upper(word)), spelt -> named_struct('word', spelt, 'kind', {kind}))"
     words = f"flatten(transform(split({bare}, ' '), word -> {spellings}))"

@@ -15,7 +15,7 @@ from jobtriage.functions.sql import literal
 from jobtriage.llm import entity_kinds
 from jobtriage.llm.batches import content_digest, spare_name
 from jobtriage.llm.cluster import Scratch, store
-from jobtriage.llm.entity_kinds import FORMATTED, PERSON, WORD_END, WORD_START, for_each_kind
+from jobtriage.llm.entity_kinds import FORMATTED, MENTION_START, PERSON, WORD_END, for_each_kind
 
 # So many draws keep the exact format. Later ones widen it, so that a crowded format still has room.
 _STRICT_DRAWS = 3
@@ -84,10 +84,10 @@ def assign_surrogates(entities: DataFrame, key: str, scratch: Scratch) -> DataFr
 
 def _split_at_mentions(docs: DataFrame) -> DataFrame:
     """Each distinct text with personal data, as its `mentions` and the `gaps` around them."""
-    any_mention = f"{WORD_START}(?:{FORMATTED}|{PERSON}){WORD_END}"
+    any_mention = f"{MENTION_START}(?:{FORMATTED}|{PERSON}){WORD_END}"
     # Descending order puts Anna-Lena before Anna.
     own_names = "array_join(transform(sort_array(names.word, false), word -> concat('|', word)), '')"
-    pattern = f"concat({literal(f'{WORD_START}(?:{FORMATTED}')}, {own_names}, {literal(')' + WORD_END)})"
+    pattern = f"concat({literal(f'{MENTION_START}(?:{FORMATTED}')}, {own_names}, {literal(')' + WORD_END)})"
     return (
         docs.where(F.col("text").rlike(any_mention))
         .groupBy(content_digest("text").alias("digest"))
