@@ -89,7 +89,7 @@ def _session() -> SparkSession:
 
 
 def _sources(options: argparse.Namespace) -> Sources:
-    return Sources(_session(), options.source, dict(options.table), options.multiline)
+    return Sources(_session(), options.source, dict(options.table), options.multiline, options.csv_range_bytes)
 
 
 def _settings(options: argparse.Namespace, job: Callable, *more: str) -> dict:
@@ -140,6 +140,7 @@ def _parser() -> argparse.ArgumentParser:
         metavar="NAME",
         help="the CSV tables whose fields may hold line breaks; by default those with free text",
     )
+    option("--csv-range-bytes", type=int, metavar="N", help="how much of such a CSV file one task reads")
     option("--as-of", type=date.fromisoformat, metavar="DATE", help="ages run to 00:00 UTC of it")
     option("--policy", type=_policy_file, metavar="FILE", help="JSON with fields of the policy")
     option("--seed", type=int, help="seed of the label noise and the split")

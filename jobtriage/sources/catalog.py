@@ -47,8 +47,9 @@ class Sources:
     Entities come from their revision log (`job_revisions`) if there is one, and otherwise from a
     table with one row for each entity (`jobs`), such as the extraction stage writes.
 
-    A CSV file is split among tasks, unless `multiline` names its table as one whose fields may hold line
-    breaks. Every table is checked for its columns before it is first read.
+    Large CSV files are split among tasks. `multiline` names the tables whose fields may hold line breaks;
+    their files are cut into ranges of `csv_range_bytes`, by default a size that suits the cluster. Every
+    table is checked for its columns before it is first read.
     """
 
     def __init__(
@@ -57,11 +58,13 @@ class Sources:
         folder: str | os.PathLike | None = None,
         locations: Mapping[str, str] | None = None,
         multiline: Collection[str] = FREE_TEXT_TABLES,
+        csv_range_bytes: int | None = None,
     ) -> None:
         self.spark = spark
         self.folder = None if folder is None else os.fspath(folder)
         self.locations = dict(locations or {})
         self.multiline = set(multiline)
+        self.csv_range_bytes = csv_range_bytes
         if unknown := (self.locations.keys() | self.multiline) - SCHEMAS.keys():
             raise SourceError(f"unknown source tables: {', '.join(sorted(unknown))}")
         self._found: dict[str, Location] = {}
@@ -96,7 +99,7 @@ class Sources:
             # A partitioned folder brings its partition columns along, and puts them last.
             return rows if rows.columns == list(schema) else rows.selectExpr(*schema)
         if location.format == "csv":
-            return read_csv(self.spark, location.path, schema, multiline=name in self.multiline)
+            return read_csv(self.spark, location.path, schema, name in self.multiline, self.csv_range_bytes)
         table = self.spark.table(location.path)
         stored = dict(table.dtypes)
         casts = {column: _cast(column, stored.get(column), kind) for column, kind in schema.items()}

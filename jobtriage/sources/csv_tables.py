@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from jobtriage.functions.parsing import parse_time
 from jobtriage.functions.sql import aliased
+from jobtriage.sources.csv_ranges import split_large_files
 from jobtriage.sources.schemas import TIME, Schema
 
 # RFC 4180: a quote inside a field is doubled, backslashes are ordinary and white space is data.
@@ -21,7 +23,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file with line breaks inside fields can only be read by one task, so files are kept small.
+# Splitting a file with line breaks inside fields costs further passes, so files are kept small.
 ROWS_PER_FILE = 500_000
 
 
@@ -39,22 +41,40 @@ def csv_header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**_DIALECT, multiLine=True).csv(path).columns
 
 
-def read_csv(spark: SparkSession, path: str, schema: Schema, multiline: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: Schema, multiline: bool = True, range_bytes: int | None = None
+) -> DataFrame:
     """Read the declared columns by name, with their declared types.
 
     Columns may come in any order and others are ignored, but all files of a folder must have the
     same header. Empty fields and unreadable values are null.
 
-    If fields may hold line breaks, which is `multiline`, each file is read by one task. Otherwise files
-    are split among tasks, and a line that is not a whole record is an error, so that a wrong promise
-    cannot garble rows unnoticed.
+    Large files are split among tasks. If fields may hold line breaks, which is `multiline`, that takes
+    a first pass over them, in ranges of `range_bytes` (see `csv_ranges`). Otherwise a line that is not a
+    whole record is an error, so that a wrong promise cannot garble rows unnoticed.
     """
     layout = StructType([StructField(name, StringType()) for name in csv_header(spark, path)])
     lines = {"multiLine": True} if multiline else {"mode": "FAILFAST", "columnPruning": False}
     text = spark.read.options(**_DIALECT, **lines, enforceSchema=False).csv(path, layout)
+    if multiline:
+        text = _with_large_files_split(text, path, layout, range_bytes)
     return text.selectExpr(*aliased({name: _typed(name, kind) for name, kind in schema.items()}))
 
 
+def _with_large_files_split(
+    whole_files: DataFrame, path: str, layout: StructType, range_bytes: int | None
+) -> DataFrame:
+    """The same rows as a reader of whole files gives, but without a task that has a large file to itself."""
+    by_position = ", ".join(f"field_{position} string" for position in range(len(layout)))
+    fields = F.from_csv("record", by_position, _DIALECT)
+    is_header = fields == F.struct(*map(F.lit, layout.names))
+    split = split_large_files(whole_files.sparkSession, path, is_header, range_bytes)
+    if split is None:
+        return whole_files
+    parsed = split.records.select(fields.alias("fields")).select("fields.*")
+    return whole_files.where(~split.covers).union(parsed)
+
+
 def _typed(column: str, data_type: str) -> str:
     if data_type == TIME:
         return parse_time(column, fractions=True)

@@ -67,12 +67,12 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
-def read_bytes(spark: SparkSession, path: str) -> bytes:
-    """The content of a small file."""
+def read_bytes(spark: SparkSession, path: str, limit: int | None = None) -> bytes:
+    """The content of a small file, or the first `limit` bytes of any file."""
     file_system, hadoop_path = locate(spark, path)
     stream = file_system.open(hadoop_path)
     try:
-        return bytes(stream.readAllBytes())
+        return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
     finally:
         stream.close()
 
