@@ -27,12 +27,15 @@ def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"
 
 
-def count_shards(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The hot keys of some rows, each with the number of shards that it needs."""
+def count_shards(rows: DataFrame, keys: Sequence[str], weight: str = "1") -> DataFrame:
+    """The hot keys of some rows, each with the number of shards that it needs.
+
+    A row counts as `weight` rows, so that a table of counts can stand in for the rows themselves.
+    """
     return (
-        rows.selectExpr(f"{_key_hash(keys)} AS _key")
+        rows.selectExpr(f"{_key_hash(keys)} AS _key", f"{weight} AS _weight")
         .groupBy("_key")
-        .agg(F.expr(f"int(least(ceil(count(*) / {ROWS_PER_SHARD}), {MAX_SHARDS})) AS _shards"))
+        .agg(F.expr(f"int(least(ceil(sum(_weight) / {ROWS_PER_SHARD}), {MAX_SHARDS})) AS _shards"))
         .where("_shards > 1")
         .orderBy(F.desc("_shards"), "_key")
         .limit(MAX_HOT_KEYS)

@@ -22,6 +22,15 @@ _SIX_DECIMALS = "floor(probability * 1000000 + 0.5) / 1000000"
 # All doubles from 0 to 1 fill under a million blocks.
 _THRESHOLD_BLOCK = "-floor(1000 * ln(greatest(threshold, 1e-300) / greatest(1 - threshold, 1e-300)))"
 
+# The columns that `judge_holdout` reads, and the figures of a whole run as aggregates over its result.
+HOLDOUT_INPUTS = ("target", "split", "predicted_category", *PROBABILITY_COLUMNS)
+HOLDOUT_TOTALS = {
+    "n_train": "sum(labelled_jobs - support)",
+    "n_test": "sum(support)",
+    "accuracy": ratio("sum(correct)", "sum(support)"),
+    "macro_auc": "avg(auc)",
+}
+
 
 def _cells(scored: DataFrame) -> DataFrame:
     return (

@@ -26,7 +26,7 @@ from jobtriage.plans.inputs import (
 from jobtriage.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
 from jobtriage.sources.catalog import Source
 from jobtriage.sources.schemas import ESTIMATE, EVENTS, INVOICE, JOB, QUOTE
-from jobtriage.sources.storage import Folder, Output, materialize
+from jobtriage.sources.storage import Folder, Output, Scratch, materialize
 
 FEATURES = "features"
 FEATURE_LIST = "feature_list"
@@ -36,21 +36,35 @@ TOP_IN_MATRIX = 15
 
 
 def load_features(
-    spark: SparkSession, source: Source, as_of: date, policy: Policy, names: Sequence[str]
+    spark: SparkSession,
+    source: Source,
+    as_of: date,
+    policy: Policy,
+    names: Sequence[str],
+    scratch: Scratch | None = None,
 ) -> tuple[DataFrame, FeatureEncoder]:
     """Every job's label and unencoded features, and an encoder fitted on them all.
 
-    They are stored as Parquet, so that a pass for medians or the split reads only its own columns.
+    In a `scratch` folder they are stored as Parquet, so that a pass for medians or the split reads only
+    its own columns. Without one they are a checkpoint, which lasts as long as a result refers to it.
     """
     state = load_engaged_state(spark, source, as_of, policy, names)
     labelled = attach_stored_labels(state, load_labels(spark, source))
     inputs = FeatureEncoder.inputs(names)
     label = [name for name in ("v1_category", "v1_money_at_risk", "target") if name in labelled.columns]
     kept = ["job_key", "status", *inputs, "sent_quote_amount", *label]
-    unencoded = Output(spark).write("unencoded_features", select_features(labelled, kept))
+    unencoded = (scratch.store if scratch else materialize)(select_features(labelled, kept))
     return unencoded, FeatureEncoder.fit(unencoded, names)
 
 
+def encode_jobs(
+    spark: SparkSession, source: Source, as_of: date, policy: Policy, encoder: FeatureEncoder
+) -> DataFrame:
+    """Every job's features as an earlier run encoded them, in one pass and without labels."""
+    state = load_engaged_state(spark, source, as_of, policy, encoder.names)
+    return encoder.encode(select_features(state, FeatureEncoder.inputs(encoder.names)))
+
+
 def _as_doubles(matrix: DataFrame, names: Sequence[str]) -> DataFrame:
     numbers = {name: f"double({name})" for name in (*names, "sent_quote_amount")}
     return matrix.selectExpr("job_key", *JOB_KEY, "status", *aliased(numbers), "v1_category", "target")
@@ -66,9 +80,10 @@ def write_features(
 ) -> DataFrame:
     """Write `features`, with money still exact, and `feature_list`, with the fitted encoding."""
     sources = checked_sources(spark, source, labels=True)
-    unencoded, encoder = load_features(spark, sources, as_of, policy, names)
-    tables = {FEATURES: encoder.encode(unencoded), FEATURE_LIST: encoder.to_table(spark)}
-    return output.write_all(tables)[FEATURES]
+    with Scratch(spark) as scratch:
+        unencoded, encoder = load_features(spark, sources, as_of, policy, names, scratch)
+        tables = {FEATURES: encoder.encode(unencoded), FEATURE_LIST: encoder.to_table(spark)}
+        return output.write_all(tables)[FEATURES]
 
 
 def write_correlations(output: Output) -> None:

@@ -8,17 +8,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtriage.functions.keys import JOB_KEY
-from jobtriage.functions.sql import aliased, first_match, literal, ratio, struct_of
+from jobtriage.functions.sql import aliased, first_match, literal, struct_of
 from jobtriage.operators import labels, metrics
 from jobtriage.operators.actions import ACTION_INPUTS
-from jobtriage.operators.features import MODEL_FEATURES, FeatureEncoder, select_features
+from jobtriage.operators.features import MODEL_FEATURES, FeatureEncoder
 from jobtriage.operators.labels import DEFAULT_NOISE_RATE, DEFAULT_TEST_SHARE
 from jobtriage.operators.training import DEFAULT_C, CategoryModel, examples_of, measure, train
-from jobtriage.plans.features import FEATURE_LIST, FEATURES, load_features, write_features
-from jobtriage.plans.inputs import load_engaged_state, load_labels
+from jobtriage.plans.features import FEATURE_LIST, FEATURES, encode_jobs, load_features, write_features
+from jobtriage.plans.inputs import load_labels
 from jobtriage.policy import DEFAULT_AS_OF, DEFAULT_POLICY, DEFAULT_SEED, Policy
 from jobtriage.sources.catalog import Source
-from jobtriage.sources.storage import Folder, Output, materialize
+from jobtriage.sources.storage import Folder, Output, Scratch, materialize
 from jobtriage.vocabulary import CATEGORIES, PROBABILITY_COLUMNS, WEIGHT_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -112,9 +112,10 @@ def fit_category_model(
 def _fit_on_all(
     spark: SparkSession, source: Source, as_of: date, policy: Policy
 ) -> tuple[DataFrame, FeatureEncoder]:
-    unencoded, encoder = load_features(spark, source, as_of, policy, MODEL_FEATURES)
-    coefficients = train(encoder.encode(unencoded), encoder).coefficient_table(spark)
-    return coefficients.where(literal(len(labels.class_sizes(unencoded)) > 1)), encoder
+    with Scratch(spark) as scratch:
+        unencoded, encoder = load_features(spark, source, as_of, policy, MODEL_FEATURES, scratch)
+        coefficients = train(encoder.encode(unencoded), encoder).coefficient_table(spark)
+        return coefficients.where(literal(len(labels.class_sizes(unencoded)) > 1)), encoder
 
 
 def _split_train_score(
@@ -133,10 +134,10 @@ def holdout_report(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Train on 70% of the labelled jobs, and judge each category on the other 30%."""
-    unencoded, encoder = load_features(spark, source, as_of, policy, MODEL_FEATURES)
-    _, scored = _split_train_score(encoder.encode(unencoded), encoder, seed)
-    labelled = scored.where("target IS NOT NULL")
-    judged = materialize(labelled.selectExpr("target", "split", "predicted_category", *PROBABILITY_COLUMNS))
+    with Scratch(spark) as scratch:
+        unencoded, encoder = load_features(spark, source, as_of, policy, MODEL_FEATURES, scratch)
+        _, scored = _split_train_score(encoder.encode(unencoded), encoder, seed)
+        judged = materialize(scored.where("target IS NOT NULL").select(*metrics.HOLDOUT_INPUTS))
     return metrics.judge_holdout(judged)
 
 
@@ -146,10 +147,7 @@ def _describe_run(holdout: DataFrame, n_features: int) -> DataFrame:
         "class_weight": "'balanced'",
         "c": literal(DEFAULT_C),
         "n_features": literal(n_features),
-        "n_train": "sum(labelled_jobs - support)",
-        "n_test": "sum(support)",
-        "accuracy": ratio("sum(correct)", "sum(support)"),
-        "macro_auc": "avg(auc)",
+        **metrics.HOLDOUT_TOTALS,
     }
     return holdout.selectExpr(*aliased(run))
 
@@ -249,9 +247,8 @@ def score_with_saved_model(
 ) -> DataFrame:
     """Score every job with the `model` table of an earlier run, in one pass and without labels."""
     model = CategoryModel.from_table(spark.read.parquet(model_path))
-    state = load_engaged_state(spark, source, as_of, policy, model.encoder.names)
-    unencoded = select_features(state, FeatureEncoder.inputs(model.encoder.names))
-    return model.score(model.encoder.encode(unencoded)).selectExpr(*_PREDICTION_COLUMNS)
+    scored = model.score(encode_jobs(spark, source, as_of, policy, model.encoder))
+    return scored.selectExpr(*_PREDICTION_COLUMNS)
 
 
 def score_unlabelled_jobs(
@@ -263,9 +260,10 @@ def score_unlabelled_jobs(
 ) -> DataFrame:
     """Train and save a model, then load it to categorise the jobs that have no usable label."""
     folder = Output(spark, output)
-    unencoded, encoder = load_features(spark, source, as_of, policy, MODEL_FEATURES)
-    folder.write(MODEL, train(encoder.encode(unencoded), encoder).to_table(spark))
+    with Scratch(spark) as scratch:
+        unencoded, encoder = load_features(spark, source, as_of, policy, MODEL_FEATURES, scratch)
+        folder.write(MODEL, train(encoder.encode(unencoded), encoder).to_table(spark))
 
-    model = CategoryModel.from_table(folder.read(MODEL))
-    scored = model.score(model.encoder.encode(unencoded.where("target IS NULL")))
-    return folder.write("scored_unlabelled_jobs", scored.selectExpr(*_PREDICTION_COLUMNS))
+        model = CategoryModel.from_table(folder.read(MODEL))
+        scored = model.score(model.encoder.encode(unencoded.where("target IS NULL")))
+        return folder.write("scored_unlabelled_jobs", scored.selectExpr(*_PREDICTION_COLUMNS))

@@ -21,6 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from jobtriage.session import SETTINGS
+from jobtriage.sources.files import locate
+
+# Small row groups keep the memory of writers and readers low, and let later stages split files.
+_ROW_GROUP_BYTES = 16 << 20
 
 _METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 # For each session, the running actions on whose behalf that limit is set.
@@ -74,6 +78,63 @@ def materialize(rows: DataFrame) -> DataFrame:
         return rows.checkpoint()
 
 
+def fresh_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write a result to the shared folder as Parquet and read it back."""
+    return _write_and_read(rows, fresh_folder(rows.sparkSession, purpose))
+
+
+class Scratch:
+    """A context for working tables, in a new folder of its own that is removed again at its end.
+
+    Besides cutting lineage, operators store an aggregate before joining it back to its own input.
+    Otherwise the join reuses the aggregate's partitioning, and adaptive execution cannot split a hot key.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = fresh_folder(spark, "scratch")
+        self._tables: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._remove(self._folder)
+
+    def new_path(self) -> str:
+        """An unused path that is removed with this context."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like `store`, for rows that are not needed after this context."""
+        path = self.new_path()
+        stored = _write_and_read(rows, path)
+        self._tables[stored] = path
+        return stored
+
+    def replace(self, earlier: DataFrame, rows: DataFrame) -> DataFrame:
+        """Store the next step of a sequence, and then remove the one before if this context stored it."""
+        stored = self.store(rows)
+        if earlier in self._tables:
+            self._remove(self._tables.pop(earlier))
+        return stored
+
+    def _remove(self, own_path: str) -> None:
+        file_system, hadoop_path = locate(self._spark, own_path)
+        file_system.delete(hadoop_path, True)
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    with _compilable_methods(rows.sparkSession):
+        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order.
 
@@ -90,7 +151,7 @@ class Output:
     def __init__(self, spark: SparkSession, folder: Folder = None) -> None:
         self.spark = spark
         if folder is None:
-            folder = f"{shared_folder(spark)}/jobtriage-{uuid.uuid4().hex}"
+            folder = fresh_folder(spark, "jobtriage")
         self.folder = os.fspath(folder)
         self._schemas: dict[str, StructType] = {}
 
