@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -113,11 +113,16 @@ _JOB_FEATURES = RECENCY | FREQUENCY | FINANCIAL | LIFECYCLE | BEHAVIOUR | CONVER
 DEFINITIONS = _JOB_FEATURES | ENGAGEMENT | EXTRAS
 
 # The model's inputs, in order. `sent_quote_amount` follows from two other amounts and stays out.
-MODEL_FEATURES = (
-    *(name for name in _JOB_FEATURES if name != "sent_quote_amount"),
-    *LEAD_SOURCE_FLAGS,
-    *ENGAGEMENT,
-)
+FEATURE_GROUPS = {
+    "recency": tuple(RECENCY),
+    "frequency": tuple(FREQUENCY),
+    "financial": tuple(name for name in FINANCIAL if name != "sent_quote_amount"),
+    "lifecycle": tuple(LIFECYCLE),
+    "behavioural": tuple(BEHAVIOUR),
+    "be_engagement": (*CONVERSION, *LEAD_SOURCE_FLAGS),
+    "fe_engagement": tuple(ENGAGEMENT),
+}
+MODEL_FEATURES = tuple(name for group in FEATURE_GROUPS.values() for name in group)
 EXTENDED_FEATURES = (*MODEL_FEATURES, *EXTRAS)
 
 # The only features that can be missing, and what stands in when no job has a value at all.
@@ -179,6 +184,10 @@ class FeatureEncoder:
         sources = ("lead_source" if name in LEAD_SOURCE_FLAGS else name for name in names)
         return list(dict.fromkeys(sources))
 
+    def without(self, dropped: Sequence[str]) -> FeatureEncoder:
+        """The encoder of the remaining features."""
+        return replace(self, names=tuple(name for name in self.names if name not in dropped))
+
     def encode(self, features: DataFrame) -> DataFrame:
         """Fill missing values with the medians, where there is one, and flag the lead sources."""
         encoded = {name: f"`{name}`" for name in features.columns}

@@ -76,13 +76,17 @@ class CategoryModel:
     coefficients: Scorecard
 
     def score(self, matrix: DataFrame) -> DataFrame:
-        """Add the prediction columns to encoded features. The scaling is folded into the weights."""
+        """Add the prediction columns to encoded features."""
+        return score(matrix, self.scorecard())
+
+    def scorecard(self) -> Scorecard:
+        """The weights of the unscaled features, with the scaling folded into them."""
         scorecard = {}
         for category, weights in self.coefficients.items():
             slopes = {name: weights[name] / self.scaler.divisor(name) for name in self.encoder.names}
             shift = sum(slope * self.scaler.means[name] for name, slope in slopes.items())
             scorecard[category] = {INTERCEPT: weights[INTERCEPT] - shift, **slopes}
-        return score(matrix, scorecard)
+        return scorecard
 
     def coefficient_table(self, spark: SparkSession) -> DataFrame:
         """The coefficients, ranked and ordered by each feature's largest absolute weight."""

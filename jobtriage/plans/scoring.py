@@ -20,14 +20,19 @@ from jobtriage.sources.storage import materialize
 from jobtriage.vocabulary import PROBABILITY_COLUMNS
 
 
-def score_state(state: DataFrame, source: Source, keep: Sequence[str]) -> DataFrame:
-    """Score the job state with the stored scorecard, keeping the named features or columns.
+def scorecard_inputs(state: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The encoded inputs of a stored scorecard, and the named features or columns of the job state.
 
-    The inputs are materialised because a missing one is filled with its median over all jobs.
+    They are materialised because a missing one is filled with its median over all jobs.
     """
     inputs = materialize(select_features(state, [*SCORECARD_INPUTS, *keep]))
-    encoded = FeatureEncoder.fit(inputs, SCORECARD_INPUTS).encode(inputs)
-    return score(encoded, read_scorecard(load(state.sparkSession, source, MODEL_WEIGHTS)))
+    return FeatureEncoder.fit(inputs, SCORECARD_INPUTS).encode(inputs)
+
+
+def score_state(state: DataFrame, source: Source, keep: Sequence[str]) -> DataFrame:
+    """Score the job state with the stored scorecard, keeping the named features or columns."""
+    scorecard = read_scorecard(load(state.sparkSession, source, MODEL_WEIGHTS))
+    return score(scorecard_inputs(state, keep), scorecard)
 
 
 def _scores_and_labels(spark: SparkSession, source: Source, as_of: date, policy: Policy) -> DataFrame:

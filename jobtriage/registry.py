@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from jobtriage.plans import (
     audits,
     delivery,
+    diagnostics,
     end_to_end,
     engagement,
     exchange,
@@ -108,6 +109,8 @@ JOBS: Mapping[str, Callable[..., DataFrame]] = {
         scoring.roc_auc,
         scoring.rule_vs_model_counts,
         scoring.rule_model_disagreements,
+        diagnostics.explain_job_scores,
+        diagnostics.feature_group_ablation,
         delivery.deliver_next_actions,
         delivery.assign_next_action,
         delivery.next_action_counts,

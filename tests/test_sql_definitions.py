@@ -16,6 +16,7 @@ BROAD_JOBS = [
     "profile_job_book",
     "build_extended_feature_matrix",
     "roc_curves",
+    "explain_job_scores",
     "deliver_next_actions",
     "urgent_worklist",
     "backtest_money_recovery",
@@ -36,6 +37,7 @@ JOBS_WITH_AN_EMPTY_CASE = [
     "balanced_class_weights",
     "classification_report",
     "roc_auc",
+    "explain_job_scores",
     "deliver_next_actions",
     "backtest_money_recovery",
 ]
