@@ -1,65 +1,21 @@
-"""What the corpus operators need from the cluster: their code on executors, and shared storage."""
+"""Handing the corpus operators' code to the executors."""
 
 from __future__ import annotations
 
 import io
-import itertools
-import uuid
 import weakref
 import zipfile
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from jobtriage.sources.files import locate, qualified, write_bytes
-from jobtriage.sources.storage import shared_folder
-
-# Small row groups keep the memory of writers and readers low, and let later stages split files.
-_ROW_GROUP_BYTES = 16 << 20
+from jobtriage.sources.files import qualified, write_bytes
+from jobtriage.sources.storage import fresh_folder
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
 
 
-def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
-def store(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write rows to the shared folder and read them back, so that no lost executor can lose them."""
-    return _write_and_read(rows, fresh_folder(rows.sparkSession, purpose))
-
-
-class Scratch:
-    """A context for working tables, in a new folder of its own that is removed again at its end.
-
-    Besides cutting lineage, operators store an aggregate before joining it back to its own input.
-    Otherwise the join reuses the aggregate's partitioning, and adaptive execution cannot split a hot key.
-    """
-
-    def __init__(self, spark: SparkSession) -> None:
-        self._spark = spark
-        self._folder = fresh_folder(spark, "scratch")
-        self._numbers = itertools.count()
-
-    def __enter__(self) -> Scratch:
-        return self
-
-    def __exit__(self, *_) -> None:
-        file_system, own_folder = locate(self._spark, self._folder)
-        file_system.delete(own_folder, True)
-
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Like `store`, for rows that are not needed after this context."""
-        return _write_and_read(rows, f"{self._folder}/{next(self._numbers)}")
-
-
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def supply_executors(spark: SparkSession) -> None:
     """Make this library importable in Python tasks, once for each application.
 

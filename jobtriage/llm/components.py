@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtriage.llm.cluster import Scratch
+from jobtriage.sources.storage import Scratch
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:

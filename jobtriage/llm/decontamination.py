@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtriage.llm.batches import content_digest, spare_name, text_function
-from jobtriage.llm.cluster import Scratch, store
 from jobtriage.llm.edit_matching import ItemMatcher, normalize
+from jobtriage.sources.storage import Scratch, store
 
 _LEAKS = pa.list_(pa.struct([("distance", pa.int32()), ("item_id", pa.int64())]))
 

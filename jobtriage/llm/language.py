@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from jobtriage.llm.arrays import distinct_values, sums_by_sequence
 from jobtriage.llm.batches import map_batches, text_function, with_fields
-from jobtriage.llm.cluster import Scratch
 from jobtriage.llm.context_trees import MAX_ORDER, ContextTree, gram_blocks
+from jobtriage.sources.storage import Scratch
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500

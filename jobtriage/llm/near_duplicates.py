@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from jobtriage.llm.arrays import list_array
 from jobtriage.llm.batches import spare_name, text_function, with_fields
-from jobtriage.llm.cluster import Scratch, store
 from jobtriage.llm.components import with_leader
 from jobtriage.llm.set_links import SetLinker
 from jobtriage.llm.sketches import band_keys, fast_sketches, shingle_sets
+from jobtriage.sources.storage import Scratch, store
 
 # Tells documents apart even where ids repeat, and orders them by id with null last.
 _DOCUMENT = "struct(doc_id IS NULL AS no_id, doc_id, xxhash64(text) AS text_hash)"

@@ -1,4 +1,4 @@
-"""The corpus operators applied to whole tables, as reports with one row for each input row.
+"""The corpus operators applied to whole tables, as reports.
 
 Each takes a session and the folder that holds the tables as `NAME.parquet`.
 """
@@ -8,15 +8,16 @@ from __future__ import annotations
 import logging
 import os
 from datetime import datetime, timezone
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtriage.llm.batches import content_digest
 from jobtriage.llm.boosting import Forest
-from jobtriage.llm.cluster import fresh_folder
 from jobtriage.llm.decontamination import find_leaks
 from jobtriage.llm.language import fit_language_model, identify_language
+from jobtriage.llm.lookups import with_group_total
 from jobtriage.llm.near_duplicates import Similarity, group_near_duplicates
 from jobtriage.llm.pieces import encode_pieces
 from jobtriage.llm.quality import fit_quality_model, score_quality
@@ -24,7 +25,10 @@ from jobtriage.llm.repeats import find_repeats
 from jobtriage.llm.similar_vectors import group_similar_vectors
 from jobtriage.llm.surrogates import replace_personal_data
 from jobtriage.llm.token_files import read_token_files, write_token_files
+from jobtriage.llm.top_k import search_top_k
+from jobtriage.llm.vector_codes import compress_vectors
 from jobtriage.llm.warc import read_warc, write_warc
+from jobtriage.sources.storage import fresh_folder
 
 log = logging.getLogger(__name__)
 
@@ -45,6 +49,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def report_sql(name: str) -> str:
+    """What a report returns, as plain SQL for DuckDB over views named like the tables."""
+    return files(__package__).joinpath(f"sql/{name}.sql").read_text(encoding="utf-8")
+
+
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     """The path of a vocabulary in a folder, by default the one that `TOKENIZER_DIR` names."""
     return f"{tokenizer_dir or 'file:' + os.path.abspath(os.environ['TOKENIZER_DIR'])}/{name}"
@@ -87,7 +96,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document lies in repeated strings of 400 bytes, and a digest of the rest."""
+    """Whether and how much of each document lies in repeated 400-byte strings, and a digest of the rest."""
     docs = read_table(spark, folder, "documents").selectExpr("doc_id", "coalesce(text, '') AS text")
     edits = find_repeats(docs).selectExpr(
         "digest", "length(kept_bytes) AS n_kept", "size(removed_spans) AS n", "sha2(kept_bytes, 256) AS cut"
@@ -105,6 +114,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         "coalesce(n_bytes - n_kept, 0L) AS n_removed",
         "coalesce(bigint(n), 0L) AS n_spans",
         "coalesce(cut, whole) AS kept_sha256",
+        "cut IS NOT NULL AS has_repeat",
     )
 
 
@@ -159,3 +169,17 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         "get(leaks, 0).distance AS edit_distance",
         "array_join(CAST(leaks.item_id AS array<string>), ',') AS items",
     )
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's 16-byte code and its error, with the error of its whole label."""
+    codes, books = compress_vectors(read_table(spark, folder, "embeddings").select("vec_id", "embedding", "label"))
+    return with_group_total(codes, "label", "error", "label_error").selectExpr(
+        "vec_id", "lower(hex(code)) AS code", "error", "label_error", f"'{books.sha256()}' AS codebooks_sha256"
+    )
+
+
+def highest_scoring_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest inner products."""
+    vectors = read_table(spark, folder, "embeddings")
+    return search_top_k(vectors.where("vec_id % 100 = 0"), vectors)

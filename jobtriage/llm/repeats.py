@@ -31,8 +31,8 @@ from jobtriage.llm.batches import (
     text_slices,
     whole_groups,
 )
-from jobtriage.llm.cluster import Scratch, store
 from jobtriage.llm.prefix_free import PrefixFreeIndex, doubling_steps, rolling_hashes
+from jobtriage.sources.storage import Scratch, store
 
 MIN_BYTES = 400
 # The most bytes that the runs of one key may have in a task. It affects memory, never the result.

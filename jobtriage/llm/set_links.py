@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtriage.llm.arrays import owners_of
-from jobtriage.llm.cluster import Scratch, supply_executors
+from jobtriage.llm.cluster import supply_executors
 from jobtriage.llm.components import connected_components, with_component
+from jobtriage.sources.storage import Scratch
 
 # Members outside a neighbourhood's largest component fill its first blocks, and the rest the others.
 _BLOCK = "if(outside, pmod(hash(node), outer_blocks), outer_blocks + pmod(hash(node), inner_blocks))"

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from jobtriage.llm.arrays import list_array
 from jobtriage.llm.batches import map_batches
-from jobtriage.llm.cluster import Scratch, store, supply_executors
+from jobtriage.llm.cluster import supply_executors
 from jobtriage.llm.components import connected_components, with_leader
 from jobtriage.llm.cosine_tiles import SLACK, CosineSearch, principal_coordinates, unite
 from jobtriage.operators.ordering import rank_rows
+from jobtriage.sources.storage import Scratch, store
 
 # Longer vectors are compared in their own order of coordinates. This bounds the broadcast axes.
 MAX_ROTATED_LENGTH = 2048

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from jobtriage.functions.sql import literal
 from jobtriage.llm import entity_kinds
 from jobtriage.llm.batches import content_digest, spare_name
-from jobtriage.llm.cluster import Scratch, store
 from jobtriage.llm.entity_kinds import FORMATTED, MENTION_START, PERSON, WORD_END, for_each_kind
+from jobtriage.sources.storage import Scratch, store
 
 # So many draws keep the exact format. Later ones widen it, so that a crowded format still has room.
 _STRICT_DRAWS = 3

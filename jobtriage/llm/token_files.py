@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 from jobtriage.llm.arrays import binary_array, list_array
 from jobtriage.llm.batches import map_batches, text_slices
 from jobtriage.llm.byte_tokens import TextEncoder, text_encoder
-from jobtriage.llm.cluster import Scratch
 from jobtriage.llm.segments import TOKENIZER_SLICE_BYTES
 from jobtriage.llm.task_files import create_file, new_output_folder, open_file
 from jobtriage.sources.files import qualified, read_bytes
+from jobtriage.sources.storage import Scratch
 
 _MANIFEST = "file string, n_tokens long, n_sequences long, first_token long, first_sequence long"
 

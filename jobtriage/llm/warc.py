@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from jobtriage.llm.batches import SLICE_BYTES, map_batches, text_slices
-from jobtriage.llm.cluster import Scratch
 from jobtriage.llm.task_files import create_file, new_output_folder, open_file
 from jobtriage.llm.warc_records import Gap, Record, format_record, parse_fields, salvage, sha1_base32
+from jobtriage.sources.storage import Scratch
 
 QUARANTINED = "quarantined"
 

@@ -3,11 +3,12 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
-from jobtriage.llm.cluster import Scratch
-from jobtriage.sources.storage import shared_folder
+from jobtriage.llm.queries import report_sql
+from jobtriage.sources.storage import Scratch, shared_folder
 
 
 @pytest.fixture(scope="session")
@@ -44,3 +45,22 @@ def documents(spark):
         return spark.createDataFrame(rows, "doc_id long, text string")
 
     return build
+
+
+@pytest.fixture
+def embeddings(spark):
+    """A table of `(vec_id, embedding, label)` rows, with columns named like the operators' own."""
+
+    def build(rows, label_type="int"):
+        table = spark.createDataFrame(rows, f"vec_id long, embedding array<double>, label {label_type}")
+        return table.selectExpr("*", "'x' AS code", "'x' AS score", "'x' AS contest", "'x' AS vector")
+
+    return build
+
+
+@pytest.fixture(scope="session")
+def stated_in_sql(sample_tables):
+    """The sorted rows that a report's SQL gives on the sample embeddings."""
+    with duckdb.connect() as database:
+        database.execute(f"CREATE VIEW embeddings AS FROM '{sample_tables}/embeddings.parquet'")
+        yield lambda report: sorted(database.sql(report_sql(report.__name__)).fetchall())

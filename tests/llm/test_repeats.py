@@ -58,7 +58,7 @@ def test_groups_stay_whole_across_batches():
 def test_sample_corpus_equals_brute_force(spark, sample_tables, sample):
     rows = sample("documents")
     expected = [
-        (row["doc_id"], size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (row["doc_id"], size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), bool(spans))
         for row, (spans, kept) in zip(rows, brute_force([row["text"] for row in rows], 400))
         for size in [len((row["text"] or "").encode())]
     ]
