@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from jobtriage import build_session
 from jobtriage.llm.batches import spare_name
-from jobtriage.llm.cluster import store
 from jobtriage.llm.decontamination import drop_contaminated
 from jobtriage.llm.near_duplicates import drop_near_duplicates
 from jobtriage.llm.pieces import encode_pieces
 from jobtriage.llm.quality import keep_good_documents
 from jobtriage.llm.queries import PIECE_MODEL, learn_quality, read_table, surrogate_key, tokenizer_file
 from jobtriage.llm.surrogates import replace_personal_data
+from jobtriage.sources.storage import store
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
