@@ -3,28 +3,47 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
-from jobtriage.sources.files import any_match, qualified
+from jobtriage.sources.files import any_match, locate, qualified
 
 
 def new_output_folder(spark: SparkSession, folder: str) -> str:
     """The full form of an output folder. One that holds files is refused, as nothing is deleted."""
     if any_match(spark, f"{folder}/*"):
         raise FileExistsError(f"{folder} is not empty")
-    return qualified(spark, folder)
+    file_system, hadoop_path = locate(spark, folder)
+    file_system.mkdirs(hadoop_path)
+    return check_reachable(qualified(spark, folder))
+
+
+def check_reachable(location: str) -> str:
+    """Return a location that Spark has found, or fail before any task starts if PyArrow cannot find it too."""
+    advice = f"tasks cannot reach {location}: they open it with PyArrow, whose schemes and credentials are its own"
+    try:
+        file_system, path = _resolve(location)
+        is_missing = file_system.get_file_info(path).type == fs.FileType.NotFound
+    except (OSError, pa.ArrowException) as error:
+        raise OSError(advice) from error
+    if is_missing:
+        raise OSError(advice)
+    return location
 
 
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:
-    if location.startswith("file:") or "://" not in location:
-        return fs.LocalFileSystem(use_mmap=True), location.removeprefix("file:")
-    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
+    """PyArrow's file system and path for a qualified Hadoop path, which is not percent-encoded."""
+    scheme, authority, path = re.fullmatch(r"(?:([\w+.-]+):)?(?://([^/]*))?(.*)", location, re.DOTALL).groups("")
+    if scheme in ("", "file"):
+        return fs.LocalFileSystem(use_mmap=True), path
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}{quote(path)}")
 
 
 def open_file(location: str) -> pa.NativeFile:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import re
 import uuid
 from collections.abc import Iterator
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from jobtriage.llm.batches import SLICE_BYTES, map_batches, text_slices
-from jobtriage.llm.task_files import create_file, new_output_folder, open_file
-from jobtriage.llm.warc_records import Gap, Record, format_record, parse_fields, salvage, sha1_base32
+from jobtriage.llm.task_files import check_reachable, create_file, new_output_folder, open_file
+from jobtriage.llm.warc_records import Gap, Record, content_length, format_record, salvage, sha1_base32, split_http
 from jobtriage.sources.storage import Scratch
 
 QUARANTINED = "quarantined"
@@ -29,14 +30,18 @@ _ROWS = pa.schema(
         "path": pa.string(),
         "start": pa.int64(),
         "end": pa.int64(),
+        "inner_start": pa.int64(),
+        "inner_end": pa.int64(),
         "record_type": pa.string(),
         "damage": pa.string(),
+        "member_damage": pa.string(),
         "page_id": pa.int64(),
         "url": pa.string(),
         "refers_to": pa.int64(),
         "payload_bytes": pa.int64(),
         "payload_digest": pa.string(),
         "fields": pa.map_(pa.string(), pa.string()),
+        "payload_offset": pa.int64(),
         "payload": pa.binary(),
     }
 )
@@ -136,18 +141,21 @@ def read_warc(
     location: str,
     with_content: bool = True,
     split_bytes: int | None = None,
-    max_record_bytes: int = 256 << 20,
+    part_bytes: int = 64 << 20,
 ) -> DataFrame:
     """Every valid record of the `.warc` and `.warc.gz` files at a location, and every gap between them.
 
-    A record must pass its gzip checksum, version line, header, length and block digest. After a failure
-    the reader searches for the next valid member or version line and goes on from there. The bytes
-    skipped become a row of the type `quarantined`, whose `damage` names the failed check. A record or
-    gzip member that holds more than `max_record_bytes` is quarantined too.
+    A record must pass its version line, header, length and block digest. After a failure the reader
+    searches for the next valid gzip member or version line, also inside a member, and goes on from there.
+    The bytes skipped become a row of the type `quarantined`, whose `damage` names the failed check. The
+    records of a member that is cut short or fails its checksum are kept with that as `member_damage`,
+    unless the wrong checksum covers a single record and nothing else.
 
-    Rows have `path`, `start`, `end`, `record_type`, `damage`, `page_id`, `url`, `refers_to`,
-    `payload_bytes`, `payload_digest`, the header's `fields` and the `payload`. The last two are null
-    unless `with_content`. A revisit has the size and digest of the payload that it stands for.
+    Rows have `path`, `start` and `end` in the file, `inner_start` and `inner_end` in an inflated member,
+    `record_type`, `page_id`, `url`, `refers_to`, `payload_bytes` and `payload_digest`. A revisit has the
+    size and digest of the payload that it stands for. `with_content` adds the header's `fields` and the
+    `payload`. One of over `part_bytes` takes several rows, which `payload_offset` puts in order. No size
+    is too large, and a location without archives gives no rows.
 
     A file is read by one task, in bounded memory, or in ranges of `split_bytes`. Split only files that
     hold no other archives as payloads, since a range cannot tell those records from the file's own.
@@ -158,9 +166,10 @@ def read_warc(
         for part in chain.from_iterable(batch.to_pylist() for batch in batches):
             path, start, stop = part.values()
             with open_file(path) as file:
-                for found in salvage(file.read_at, file.size(), max_record_bytes, start, stop):
-                    rows.append({"path": path, **_describe(found, with_content)})
-                    held += 1024 + len(rows[-1].get("payload") or b"")
+                found = salvage(file.read_at, file.size(), start, stop)
+                for row in chain.from_iterable(_rows_of(it, with_content, part_bytes) for it in found):
+                    rows.append({"path": path, **row})
+                    held += 1024 + len(row.get("payload") or b"")
                     if held >= SLICE_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, _ROWS)
                         rows, held = [], 0
@@ -174,39 +183,45 @@ def read_warc(
         .selectExpr("path", "length", f"explode(sequence(0L, length - 1, {step})) AS start")
         .selectExpr("path", "start", f"least(start + {step}, length) AS stop")
     )
-    n_parts, n_bytes = parts.selectExpr("count(*)", "coalesce(sum(stop - start), 0)").first()
+    n_parts, n_bytes, a_path = parts.selectExpr("count(*)", "coalesce(sum(stop - start), 0)", "min(path)").first()
+    if a_path is not None:
+        check_reachable(a_path)
     n_tasks = min(n_parts, max(n_bytes // _TASK_BYTES, spark.sparkContext.defaultParallelism))
     dealt = parts.repartitionByRange(max(n_tasks, 1), "path", "start")
     return map_batches(dealt, read_ranges, from_arrow_schema(_ROWS))
 
 
 def quarantine_log(rows: DataFrame) -> DataFrame:
-    """The gaps among the rows of `read_warc`: `path`, `start`, `end` and `damage`."""
-    return rows.where("damage IS NOT NULL").select("path", "start", "end", "damage")
+    """The gaps among the rows of `read_warc`: where each lies, and its `damage`."""
+    return rows.where("damage IS NOT NULL").select("path", "start", "end", "damage", "inner_start", "inner_end")
 
 
-def _describe(found: Record | Gap, with_content: bool) -> dict:
-    row = {"start": found.start, "end": found.end}
+def _rows_of(found: Record | Gap, with_content: bool, part_bytes: int) -> Iterator[dict]:
+    row = {"start": found.start, "end": found.end, **dict(zip(("inner_start", "inner_end"), found.inner or ()))}
     if isinstance(found, Gap):
-        return row | {"record_type": QUARANTINED, "damage": found.reason}
-    fields, http_header, payload = found.fields, b"", found.block
+        yield row | {"record_type": QUARANTINED, "damage": found.reason}
+        return
+    fields, http_header, payload = found.fields, None, found.block
     if fields.get("content-type", "").startswith("application/http"):
-        http_header, _, payload = payload.partition(b"\r\n\r\n")
-    if fields["warc-type"] == "revisit":
-        size = _whole_number(parse_fields(http_header).get("content-length"))
-        payload, digest = None, fields.get("warc-payload-digest", "").partition(":")[2] or None
-    else:
-        size, digest = len(payload), sha1_base32(payload)
-    return row | {
+        http_header, payload = split_http(found.block)
+    row |= {
         "record_type": fields["warc-type"],
+        "member_damage": found.member_damage,
         "page_id": _whole_number(fields.get("warc-page-id")),
         "url": fields.get("warc-target-uri"),
         "refers_to": _whole_number(fields.get("warc-refers-to-page-id")),
-        "payload_bytes": size,
-        "payload_digest": digest,
         "fields": list(fields.items()) if with_content else None,
-        "payload": payload if with_content else None,
     }
+    if fields["warc-type"] == "revisit":
+        digest = fields.get("warc-payload-digest", "").partition(":")[2] or None
+        yield row | {"payload_bytes": http_header and content_length(http_header), "payload_digest": digest}
+        return
+    row |= {"payload_bytes": payload.size, "payload_digest": base64.b32encode(payload.digest("sha1")).decode()}
+    if not with_content:
+        yield row
+        return
+    for number, part in enumerate(payload.chunks(part_bytes) if payload.size else [b""]):
+        yield row | {"payload_offset": number * part_bytes, "payload": part}
 
 
 def _whole_number(text: str | None) -> int | None:

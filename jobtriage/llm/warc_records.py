@@ -6,38 +6,55 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import chain, islice
 from typing import NamedTuple
 
-_GZIP_MAGIC = b"\x1f\x8b\x08"
-_GZIP_FORMAT = 31
+from jobtriage.llm.byte_access import CORRUPT, GZIP_FORMAT, GZIP_MAGIC, Buffered, Member, ReadAt, Stretch
+
 _BLANK_LINE = b"\r\n\r\n"
+_HEADER_END = re.compile(_BLANK_LINE)
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
-_RECORD_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
+_UNIT_START = re.compile(re.escape(GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
+# A header that was cut short runs on into the next one, which shows by a version line and then a type.
+_END_OR_VERSION = re.compile(_BLANK_LINE + b"|" + _VERSION_LINE.pattern)
+_END_OR_TYPE = re.compile(_BLANK_LINE + rb"|\n(?:(?i:warc-type:)|" + _VERSION_LINE.pattern + b")")
+_CONTENT_LENGTH = re.compile(rb"(?i)\ncontent-length[ \t]{0,9}:\s{0,40}([0-9]{1,18})[ \t]{0,40}\r")
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
-_MAX_HEADER_BYTES = 1 << 20
-_READ_BYTES = 8 << 10
-_BUFFER_BYTES = 1 << 20
-
-# Reads `(size, offset)`, and returns fewer bytes only at the end of the file.
-ReadAt = Callable[[int, int], bytes]
+# An inflater takes in up to so many bytes beyond those that it has given out.
+_READ_AHEAD = 8
 
 
 class Record(NamedTuple):
-    """A record, and the bytes of the file that it or its gzip member takes. Field names are lower case."""
+    """A record, and the bytes of the file that it or its gzip member takes. Field names are lower case.
+
+    In a member, `inner` is its place among the inflated bytes, and `member_damage` names a check that the
+    member failed although the record passed its own.
+    """
 
     start: int
     end: int
     fields: dict[str, str]
-    block: bytes
+    block: Stretch
+    inner: tuple[int, int] | None = None
+    member_damage: str | None = None
 
 
 class Gap(NamedTuple):
-    """Bytes between valid records, and the check that failed at their start."""
+    """Bytes between valid records, and the check that failed at their start. `inner` is as for a record."""
 
     start: int
     end: int
     reason: str
+    inner: tuple[int, int] | None = None
+
+
+class _Unit(NamedTuple):
+    """A plain record or a gzip member with at least one record, and why it breaks off at `end`, if it does."""
+
+    found: Iterable[Record | Gap]
+    end: int
+    failure: str | None = None
 
 
 class _Damaged(Exception):
@@ -59,7 +76,7 @@ def format_record(fields: Mapping[str, object], block: bytes, compress: bool) ->
     record = b"".join(["\r\n".join(lines).encode(), _BLANK_LINE, block, _BLANK_LINE])
     if not compress:
         return record
-    member = zlib.compressobj(wbits=_GZIP_FORMAT)
+    member = zlib.compressobj(wbits=GZIP_FORMAT)
     return member.compress(record) + member.flush()
 
 
@@ -70,125 +87,110 @@ def parse_fields(header: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip(" \t") for name, colon, value in parts if colon}
 
 
-def salvage(
-    read_at: ReadAt, size: int, max_record_bytes: int, start: int = 0, stop: int | None = None
-) -> Iterator[Record | Gap]:
+def split_http(block: Stretch) -> tuple[Stretch, Stretch]:
+    """The header of an HTTP message, with its blank line, and the payload."""
+    border = min(block.search(_HEADER_END)[0] + len(_BLANK_LINE), block.end)
+    return Stretch(block.read_at, block.start, border), Stretch(block.read_at, border, block.end)
+
+
+def content_length(header: Stretch) -> int | None:
+    """The length that a WARC or HTTP header states."""
+    _, match = header.search(_CONTENT_LENGTH)
+    return match and int(match[1])
+
+
+def salvage(read_at: ReadAt, size: int, start: int = 0, stop: int | None = None) -> Iterator[Record | Gap]:
     """The valid records of a plain or gzip file that begin from `start` to before `stop`, and the gaps.
 
     After a failed check, each later gzip header or version line is tried until one begins a valid
-    record. A gap is reported with the record before it, or by the range that starts the file. So
+    record. The same search runs inside each member, as far as it inflates. No member or block is ever
+    held whole. A gap is reported with the record before it, or by the range that starts the file. So
     adjoining ranges account for every byte once.
     """
-    read_at = _Buffered(read_at, size)
-    stop = size if stop is None else stop
+    return _scan(Buffered(read_at, size), size, start, size if stop is None else stop, _read_unit)
+
+
+def _scan(
+    read_at: ReadAt, size: int, start: int, stop: int, read_unit: Callable[[ReadAt, int, int], _Unit]
+) -> Iterator[Record | Gap]:
     position, in_step, gap = start, start == 0, None
     while position < (size if in_step else stop):
         try:
-            records = _read_unit(read_at, position, max_record_bytes)
+            unit = read_unit(read_at, position, size)
         except _Damaged as damage:
             if in_step and gap is None:
                 gap = Gap(position, size, str(damage))
-            position = _next_candidate(read_at, position + 1, size)
+            position, _ = Stretch(read_at, position + 1, size).search(_UNIT_START)
             continue
         if gap is not None:
             yield gap._replace(end=position)
         if position >= stop:
             return
-        yield from records
-        position, in_step, gap = records[-1].end, True, None
+        yield from unit.found
+        position, in_step, gap = unit.end, True, unit.failure and Gap(unit.end, size, unit.failure)
     if gap is not None:
         yield gap
 
 
-class _Buffered:
-    """Serves many small reads, mostly forwards, from few large ones."""
-
-    def __init__(self, read_at: ReadAt, size: int) -> None:
-        self._read_at, self._size = read_at, size
-        self._start, self._data = 0, b""
+def _read_unit(read_at: ReadAt, position: int, size: int) -> _Unit:
+    is_member = read_at(len(GZIP_MAGIC), position) == GZIP_MAGIC
+    return _read_member(read_at, position) if is_member else _read_record(read_at, position, size)
 
-    def __call__(self, count: int, offset: int) -> bytes:
-        end = min(offset + count, self._size)
-        if end <= offset:
-            return b""
-        if offset < self._start or end > self._start + len(self._data):
-            self._start = offset
-            self._data = self._read_at(min(max(count, _BUFFER_BYTES), self._size - offset), offset)
-        return self._data[offset - self._start : end - self._start]
 
+def _read_member(read_at: ReadAt, start: int) -> _Unit:
+    member = Member(read_at, start)
+    size, end = member.size, member.end
+    if member.failure:
+        # The inflater may have run on into the next member. So this one ends with its last valid record.
+        everything = _scan(member.read_at, size, 0, size, _read_record)
+        last = max((found[:2] for found in everything if isinstance(found, Record)), default=None)
+        # If one record is all there is, then a wrong checksum can only mean that record.
+        if last is None or (member.failure == CORRUPT and last == (0, size)):
+            raise _Damaged(member.failure)
+        size, end = last[1], max(member.position_of(last[1]) - _READ_AHEAD, start + 1)
 
-def _next_candidate(read_at: ReadAt, position: int, size: int) -> int:
-    for offset in range(position, size, _READ_BYTES):
-        match = _RECORD_START.search(read_at(_READ_BYTES + len(b"WARC/1.1\r\n"), offset))
-        if match:
-            return offset + match.start()
-    return size
+    def placed(found: Record | Gap) -> Record | Gap:
+        if isinstance(found, Gap):
+            return Gap(start, end, found.reason, found[:2])
+        return Record(start, end, found.fields, found.block, found[:2], member.failure)
 
+    contents = _scan(member.read_at, size, 0, size, _read_record)
+    first_two = list(islice(contents, 2))
+    if not any(isinstance(found, Record) for found in first_two):
+        raise _Damaged(first_two[0].reason if first_two else "no version line")
+    return _Unit(map(placed, chain(first_two, contents)), end, member.failure)
 
-def _read_unit(read_at: ReadAt, position: int, limit: int) -> list[Record]:
-    """The plain record at a position, or the records of the gzip member there."""
-    if read_at(len(_GZIP_MAGIC), position) != _GZIP_MAGIC:
-        return [_read_record(read_at, position, limit)]
-    content, end = _inflate(read_at, position, limit)
 
-    def read_content(count: int, offset: int) -> bytes:
-        return content[offset : offset + count]
-
-    records = [_read_record(read_content, 0, limit)]
-    while records[-1].end < len(content):
-        records.append(_read_record(read_content, records[-1].end, limit))
-    return [record._replace(start=position, end=end) for record in records]
-
-
-def _inflate(read_at: ReadAt, position: int, limit: int) -> tuple[bytes, int]:
-    member, content = zlib.decompressobj(_GZIP_FORMAT), bytearray()
-    while not member.eof:
-        chunk = read_at(_READ_BYTES, position)
-        if not chunk:
-            raise _Damaged("truncated gzip member")
-        try:
-            content += member.decompress(chunk)
-        except zlib.error:
-            raise _Damaged("corrupt gzip member") from None
-        if len(content) > limit:
-            raise _Damaged("record too large")
-        position += len(chunk)
-    return bytes(content), position - len(member.unused_data)
-
-
-def _read_record(read_at: ReadAt, position: int, limit: int) -> Record:
-    head = read_at(_READ_BYTES, position)
-    if not _VERSION_LINE.match(head):
+def _read_record(read_at: ReadAt, position: int, size: int) -> _Unit:
+    if not _VERSION_LINE.match(read_at(len(b"WARC/1.1\r\n"), position)):
         raise _Damaged("no version line")
-    if _BLANK_LINE not in head:
-        head = read_at(_MAX_HEADER_BYTES, position)
-    header, blank_line, _ = head.partition(_BLANK_LINE)
-    # A header that was cut short runs on into the header of the next record.
-    if not blank_line or _runs_into_next(header):
-        raise _Damaged("truncated header")
-    fields = parse_fields(header)
-    if "warc-type" not in fields or not re.fullmatch("[0-9]{1,18}", fields.get("content-length", "")):
+    header = Stretch(read_at, position, _header_end(read_at, position, size))
+    if (length := content_length(header)) is None:
         raise _Damaged("no type or length")
-    block_start, length = position + len(header) + len(_BLANK_LINE), int(fields["content-length"])
-    if read_at(len(_BLANK_LINE), block_start + length) != _BLANK_LINE:
+    block = Stretch(read_at, header.end, header.end + length)
+    if read_at(len(_BLANK_LINE), block.end) != _BLANK_LINE:
         raise _Damaged("wrong length")
-    if length > limit:
-        raise _Damaged("record too large")
-    block = read_at(length, block_start)
+    fields = parse_fields(header.read())
+    if "warc-type" not in fields:
+        raise _Damaged("no type or length")
     if not _digest_holds(fields.get("warc-block-digest", ""), block):
         raise _Damaged("wrong block digest")
-    return Record(position, block_start + length + len(_BLANK_LINE), fields, block)
+    end = block.end + len(_BLANK_LINE)
+    return _Unit([Record(position, end, fields, block)], end)
 
 
-def _runs_into_next(header: bytes) -> bool:
-    again = _VERSION_LINE.search(header, 1)
-    return again is not None and b"warc-type:" in header[again.end() :].lower()
+def _header_end(read_at: ReadAt, position: int, size: int) -> int:
+    for pattern in (_END_OR_VERSION, _END_OR_TYPE):
+        position, match = Stretch(read_at, position + 1, size).search(pattern)
+        if match and match[0] == _BLANK_LINE:
+            return position + len(_BLANK_LINE)
+    raise _Damaged("truncated header")
 
 
-def _digest_holds(labelled_digest: str, block: bytes) -> bool:
+def _digest_holds(labelled_digest: str, block: Stretch) -> bool:
     """Whether a base32 or hexadecimal digest matches. An absent or unknown one cannot fail."""
     algorithm, _, stated = labelled_digest.lower().partition(":")
     if algorithm not in _DIGESTS:
         return True
-    digest = hashlib.new(algorithm, block).digest()
+    digest = block.digest(algorithm)
     return stated.rstrip("=") in (base64.b32encode(digest).decode().lower().rstrip("="), digest.hex())

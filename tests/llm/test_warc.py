@@ -6,12 +6,16 @@ import base64
 import gzip
 import hashlib
 import random
+import tracemalloc
+import zlib
 from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
+from jobtriage.llm import byte_access
 from jobtriage.llm.queries import archived_pages
+from jobtriage.llm.task_files import check_reachable
 from jobtriage.llm.warc import quarantine_log, read_warc, write_warc
 from jobtriage.llm.warc_records import Gap, Record, format_record, salvage
 from tests.llm.texts import prose
@@ -25,8 +29,8 @@ def record(number, compress):
     return format_record({"WARC-Type": "resource", "WARC-Page-ID": number}, block, compress)
 
 
-def scan(data, start=0, stop=None, limit=1 << 20):
-    return list(salvage(lambda size, at: data[at : at + size], len(data), limit, start, stop))
+def scan(data, start=0, stop=None):
+    return list(salvage(lambda size, at: data[at : at + size], len(data), start, stop))
 
 
 def summary(found):
@@ -58,12 +62,92 @@ def test_damage_costs_only_its_own_bytes(compress, damage, reason):
     assert summary(scan(broken + after)) == [Gap(0, len(broken), reason), 3]
 
 
-def test_file_ends_shared_members_and_oversized_records():
+def test_file_ends_and_shared_members():
     whole = record(1, True)
     assert scan(b"") == []
     assert summary(scan(whole + whole[:90])) == [1, Gap(len(whole), len(whole) + 90, "truncated gzip member")]
     assert summary(scan(gzip.compress(record(1, False) + record(2, False)))) == [1, 2]
-    assert scan(whole, limit=100) == [Gap(0, len(whole), "record too large")]
+
+
+@pytest.fixture
+def small_pages(monkeypatch):
+    """Makes a member of a few records outgrow everything that the reader keeps of it."""
+    monkeypatch.setattr(byte_access, "_PAGE_BYTES", 100)
+    monkeypatch.setattr(byte_access, "_MAX_MARKS", 8)
+
+
+@pytest.mark.parametrize(
+    "broken, reason",
+    [
+        (flip(record(2, False), 300), "wrong block digest"),
+        (record(2, False)[:300], "wrong length"),
+        (b"\r\n", "no version line"),
+    ],
+    ids=["flipped", "cut", "stray line end"],
+)
+def test_damage_inside_a_member_costs_only_its_own_bytes(small_pages, broken, reason):
+    before, after = record(1, False), record(3, False)
+    member = gzip.compress(before + broken + after)
+    gap = Gap(0, len(member), reason, (len(before), len(before + broken)))
+    assert summary(scan(member + record(4, True))) == [1, gap, 3, 4]
+
+
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize("following", [[], [99]])
+def test_a_cut_member_keeps_the_records_before_the_cut(small_pages, level, following):
+    records = [record(number, False) for number in range(8)]
+    member = gzip.compress(b"".join(records), level)
+    for cut in range(20, len(member), 97):
+        inflated = len(zlib.decompressobj(31).decompress(member[:cut]))
+        whole = [number for number in range(8) if len(b"".join(records[: number + 1])) <= inflated]
+        data = member[:cut] + b"".join(record(number, True) for number in following)
+        found = scan(data)
+        assert summary(item for item in found if isinstance(item, Record)) == whole + following
+        assert all(item.member_damage for item in found[: len(whole)])
+        assert found[len(whole)][:2] == (found[0].end if whole else 0, cut)
+
+
+def test_a_wrong_checksum_marks_the_records_of_a_shared_member():
+    member = gzip.compress(record(1, False) + record(2, False))
+    first, second, gap = scan(flip(member, len(member) - 6))
+    assert first.member_damage == second.member_damage == gap.reason == "corrupt gzip member"
+
+
+def test_a_huge_member_record_and_header_are_read_in_bounded_memory():
+    megabyte, packer, digest = bytes(1 << 20), zlib.compressobj(1, wbits=31), hashlib.sha1()
+    for _ in range(260):
+        digest.update(megabyte)
+    header = f"WARC/1.1\r\nWARC-Type: resource\r\nNote: {'x' * (2 << 20)}\r\nWARC-Page-ID: 0\r\n"
+    header += f"WARC-Block-Digest: sha1:{digest.hexdigest()}\r\nContent-Length: {260 << 20}\r\n\r\n"
+    plain = [header.encode(), *[megabyte] * 260, b"\r\n\r\n", *(record(number, False) for number in (1, 2))]
+    member = b"".join(map(packer.compress, plain)) + packer.flush()
+    tracemalloc.start()
+    try:
+        found, (_, peak) = scan(member), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert summary(found) == [0, 1, 2] and found[0].block.size == 260 << 20 and peak < 40 << 20
+
+
+def test_a_large_payload_comes_in_parts(spark, tmp_path):
+    payload = prose(1, 1000).encode()
+    (tmp_path / "large.warc.gz").write_bytes(format_record({"WARC-Type": "resource"}, payload, True))
+    parts = read_warc(spark, str(tmp_path), part_bytes=1000).orderBy("payload_offset").collect()
+    assert len(parts) > 1 and b"".join(part.payload for part in parts) == payload
+    described = read_warc(spark, str(tmp_path), with_content=False, part_bytes=1000).collect()
+    assert [row.payload_bytes for row in described] == [len(payload)]
+
+
+def test_equal_ids_are_decided_by_the_url(spark, tmp_path):
+    write_warc(spark.createDataFrame([(1, url, "same") for url in "bac"], PAGES), str(tmp_path), CAPTURED)
+    types = dict(read_warc(spark, str(tmp_path)).select("url", "record_type").collect())
+    assert types == {"a": "revisit", "b": "revisit", "c": "response"}
+
+
+@pytest.mark.parametrize("location", ["wasbs://box@account.example/out", "viewfs:/out", "file:/no/such/folder"])
+def test_a_place_that_tasks_cannot_reach_is_refused_at_once(location):
+    with pytest.raises(OSError, match="tasks cannot reach"):
+        check_reachable(location)
 
 
 @pytest.mark.parametrize("compress", [True, False])
@@ -75,7 +159,10 @@ def test_random_damage_and_ranges_account_for_every_byte(compress):
             parts[number] = parts[number][: draw.randrange(len(parts[number]) - 9)] + draw.randbytes(5)
         data = b"".join(parts)
         found = scan(data)
-        assert summary(item for item in found if isinstance(item, Record)) == sorted({*range(12)} - {*hit})
+        records = [item for item in found if isinstance(item, Record)]
+        assert summary(item for item in records if not item.member_damage) == sorted({*range(12)} - {*hit})
+        # A member may be cut so late that its record is still whole.
+        assert all(record(summary([it])[0], False).endswith(it.block.read() + b"\r\n\r\n") for it in records)
         assert [0, *(item.end for item in found)] == [*(item.start for item in found), len(data)]
         step = draw.randint(50, 2000)
         ranges = [(start, min(start + step, len(data))) for start in range(0, len(data), step)]
@@ -118,7 +205,7 @@ def test_reader_logs_gaps(spark, tmp_path, split_bytes):
     (tmp_path / "notes.txt").write_text("not an archive")
     rows = read_warc(spark, str(tmp_path), split_bytes=split_bytes)
     assert [row.page_id for row in rows.orderBy("start").collect()] == [1, None, 2]
-    gap = (f"file:{tmp_path}/crawl.warc.gz", len(first), len(first) + 700, "no version line")
+    gap = (f"file:{tmp_path}/crawl.warc.gz", len(first), len(first) + 700, "no version line", None, None)
     assert quarantine_log(rows).collect() == [gap]
 
 
