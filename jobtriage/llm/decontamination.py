@@ -24,14 +24,12 @@ class LeakSearch:
 
     # An item may differ by this many inserted, deleted or changed characters in a hundred.
     max_edit_percent: int = 10
-    # Shorter items, such as "yes", occur in ordinary text and are not searched for.
-    min_item_chars: int = 20
     # Items are collected and broadcast in blocks of about this size, with one pass for each block.
-    block_chars: int = 2_000_000
+    block_chars: int = 4_000_000
 
     def __post_init__(self) -> None:
-        if not 0 <= self.max_edit_percent < 100 or min(self.min_item_chars, self.block_chars) < 1:
-            raise ValueError("max_edit_percent must be from 0 to 99, and sizes must be positive")
+        if not 0 <= self.max_edit_percent < 100 or self.block_chars < 1:
+            raise ValueError("max_edit_percent must be from 0 to 99, and block_chars must be positive")
 
 
 @dataclass
@@ -47,7 +45,7 @@ class _ItemBlock:
         return ItemMatcher(self.texts, self.max_edit_percent)
 
     def leaks(self, texts: pa.Array) -> pa.Array:
-        found = (self._matcher.search(normalize(text)) for text in texts.to_pylist())
+        found = self._matcher.search(list(map(normalize, texts.to_pylist())))
         return pa.array([[(d, self.ids[item]) for item, d in hits.items()] for hits in found], _LEAKS)
 
 
@@ -60,8 +58,11 @@ def find_leaks(
     substring of the whole document is within its edit budget. The documents are never copied, and not
     shuffled for the first block of items. The hits of all further blocks are joined to them once.
 
-    A null or empty text has no leaks, nor has any text if there are no items. Null items are ignored, a
-    repeated item is listed once, and an item with a null id is listed with it. Every row is returned.
+    Every item with a word is searched for, however short. To spare texts that merely say "yes", leave such
+    items out of `items`. A repeated item is listed once, and an item with a null id is listed with it.
+
+    A null or empty text has no leaks, nor has any text if there are no items. Every row is returned, so
+    an empty table gives an empty one. A text is searched whole, in some 15 bytes of memory a character.
     """
     blocks = _item_blocks(items, search)
     marked = docs.withColumn(column, _leaks_from(docs, next(blocks)))
@@ -82,12 +83,12 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, search: LeakSearch = Le
 def _item_blocks(items: DataFrame, search: LeakSearch) -> Iterator[Broadcast]:
     """The usable items, dealt by hash into at least one `_ItemBlock`. Each is broadcast when asked for."""
     usable = items.selectExpr("bigint(item_id) AS item_id", "make_valid_utf8(text) AS text")
-    usable = usable.where(F.length("text") >= search.min_item_chars).distinct()
+    usable = usable.where("text != ''").distinct()
     n_blocks = (usable.agg(F.sum(F.length("text"))).first()[0] or 0) // search.block_chars + 1
     for number in range(n_blocks):
         block = _ItemBlock([], [], search.max_edit_percent)
         for item_id, text in usable.where(f"pmod(xxhash64(*), {n_blocks}) = {number}").collect():
-            if len(text := normalize(text)) >= search.min_item_chars:
+            if text := normalize(text):
                 block.ids.append(item_id)
                 block.texts.append(text)
         yield items.sparkSession.sparkContext.broadcast(block)

@@ -1,17 +1,25 @@
-"""Finding test items in a text within an edit budget, without missing any.
+"""Finding test items in texts within an edit budget, without missing any.
 
-An item that may have k edits is cut into k + 1 pieces, one of which any occurrence holds unchanged.
-Pieces are found with an Aho-Corasick automaton. A hit is then verified against ever larger parts of
-the item (Navarro and Baeza-Yates, 1999), so that a chance hit fails on a short comparison.
+An item that may have k edits is cut into k + 1 pieces, one of which any occurrence holds unchanged. A hit
+of a piece is verified against ever larger parts of the item (Navarro and Baeza-Yates, 1999): 2, 4, 8 and
+more consecutive pieces, with one edit fewer than pieces. If a part occurs within its budget, then so does
+one of its halves, so no occurrence is lost, while a chance hit fails on the first short comparison.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
-import ahocorasick
+import numpy as np
+
+from jobtriage.llm.arrays import offsets_of, owners_of, run_heads
+from jobtriage.llm.item_pieces import FlatTexts, PieceFinder, rare_cuts
+
+_WORD_BITS = 64
+_COMPARISONS_AT_ONCE = 4096
+# Beyond all code points: what stands past the end of a pattern, and past the end of a window.
+_NO_PATTERN, _NO_TEXT = 0x200000, 0x200001
 
 
 def normalize(text: str) -> str:
@@ -54,65 +62,81 @@ def substring_distance(pattern: str, text: str) -> int:
     return best
 
 
-@dataclass(frozen=True, eq=False, slots=True)
-class _Part:
-    """Consecutive pieces of an item, from `start` on, which may have one edit fewer than pieces.
-
-    If a part occurs within its budget, then so does one of its two halves.
-    """
-
-    item: int
-    start: int
-    text: str
-    budget: int
-    parent: _Part | None
-
-
-def _pieces(part: _Part) -> Iterator[_Part]:
-    if not part.budget:
-        yield part
-        return
-    count = part.budget + 1
-    cut = len(part.text) * (count // 2) // count
-    yield from _pieces(_Part(part.item, part.start, part.text[:cut], count // 2 - 1, part))
-    yield from _pieces(_Part(part.item, part.start + cut, part.text[cut:], (count - 1) // 2, part))
+def substring_distances(patterns: np.ndarray, lengths: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """`substring_distance` for each row of code points, side by side, where a pattern fits one word."""
+    last_row, one = (lengths - 1).astype(np.uint64), np.uint64(1)
+    rises, falls = np.full(len(lengths), ~np.uint64(0)), np.zeros(len(lengths), np.uint64)
+    distances, best = lengths.astype(np.uint64), lengths.astype(np.uint64)
+    equal = np.zeros((len(lengths), _WORD_BITS), bool)
+    for characters in windows.T:
+        np.equal(patterns, characters[:, None], out=equal[:, : patterns.shape[1]])
+        matches = np.packbits(equal, bitorder="little").view("<u8")
+        unchanged = (((matches & rises) + rises) ^ rises) | matches | falls
+        grown, shrunk = falls | ~(unchanged | rises), rises & unchanged
+        distances += (grown >> last_row) & one
+        distances -= (shrunk >> last_row) & one
+        np.minimum(best, distances, out=best)
+        grown <<= one
+        rises, falls = (shrunk << one) | ~(unchanged | grown), grown & unchanged
+    return best
 
 
 class ItemMatcher:
     """Searches for normalised, non-empty items, each with up to `max_edit_percent` of its length edited."""
 
-    def __init__(self, items: Iterable[str], max_edit_percent: int) -> None:
-        by_text: dict[str, list[_Part]] = {}
-        for number, item in enumerate(items):
-            for piece in _pieces(_Part(number, 0, item, len(item) * max_edit_percent // 100, None)):
-                by_text.setdefault(piece.text, []).append(piece)
-        self._automaton = ahocorasick.Automaton()
-        for text, pieces in by_text.items():
-            self._automaton.add_word(text, pieces)
-        self._automaton.make_automaton()
-
-    def search(self, text: str) -> dict[int, int]:
-        """The numbers of the items that occur in a normalised text, with their smallest distances."""
-        found: dict[int, int] = {}
-        for last, pieces in self._automaton.iter(text) if len(self._automaton) else ():
-            for piece in pieces:
-                if found.get(piece.item) == 0:
-                    continue
-                item_start = last + 1 - len(piece.text) - piece.start
-                distance = _verify(piece.parent, text, item_start)
-                if distance is not None:
-                    found[piece.item] = min(distance, found.get(piece.item, distance))
+    def __init__(self, items: Sequence[str], max_edit_percent: int) -> None:
+        self._items = FlatTexts(items)
+        n_pieces = np.diff(self._items.offsets) * max_edit_percent // 100 + 1
+        self._first_pieces, self._item_of = offsets_of(n_pieces), owners_of(n_pieces)
+        self._cuts = rare_cuts(self._items, n_pieces)
+        self._finder = PieceFinder(self._items, self._cuts)
+
+    def search(self, texts: Sequence[str]) -> list[dict[int, int]]:
+        """For each normalised text, the numbers of the items that occur in it, with their least distances."""
+        flat, found = FlatTexts(texts), [{} for _ in texts]
+        for places, pieces in self._finder.hits(flat):
+            owners = np.searchsorted(flat.offsets, places, "right") - 1
+            for text, item, distance in self._verified(flat, owners, pieces, places - self._cuts[pieces]):
+                found[text][item] = min(distance, found[text].get(item, distance))
         return found
 
-
-def _verify(part: _Part | None, text: str, item_start: int) -> int | None:
-    """The whole item's distance near `item_start`, or None if a part on the way up fails."""
-    distance = 0
-    while part is not None:
-        start = item_start + part.start
-        near = text[max(start - part.budget, 0) : start + len(part.text) + part.budget]
-        distance = substring_distance(part.text, near)
-        if distance > part.budget:
-            return None
-        part = part.parent
-    return distance
+    def _verified(
+        self, texts: FlatTexts, owners: np.ndarray, pieces: np.ndarray, shifts: np.ndarray
+    ) -> Iterator[list[int]]:
+        """The text, item and distance of the hits that hold. A shift leads from an item into its text."""
+        span = 2
+        while len(pieces):
+            items = self._item_of[pieces]
+            item_firsts, item_lasts = self._first_pieces[items], self._first_pieces[items + 1]
+            firsts = pieces - (pieces - item_firsts) % span
+            lasts = np.minimum(firsts + span, item_lasts)
+            starts, ends, budgets = self._cuts[firsts], self._cuts[lasts], lasts - firsts - 1
+            near = np.stack([starts + shifts - budgets, ends + shifts + budgets])
+            near = near.clip(texts.offsets[owners], texts.offsets[owners + 1])
+            distances = self._distances(starts, ends, texts, *near)
+
+            holds, is_whole = distances <= budgets, item_lasts - item_firsts <= span
+            yield from _distinct(np.stack([owners, items, distances])[:, holds & is_whole]).T.tolist()
+            owners, pieces, shifts = _distinct(np.stack([owners, firsts, shifts])[:, holds & ~is_whole])
+            span *= 2
+
+    def _distances(
+        self, starts: np.ndarray, ends: np.ndarray, texts: FlatTexts, lows: np.ndarray, highs: np.ndarray
+    ) -> np.ndarray:
+        """The substring distance of each part of the items to a window of the texts."""
+        lengths = ends - starts
+        distances, by_length = np.empty(len(lengths), np.int64), np.argsort(lengths)
+        short, long = np.split(by_length, [np.count_nonzero(lengths <= _WORD_BITS)])
+        for first in range(0, len(short), _COMPARISONS_AT_ONCE):
+            some = short[first : first + _COMPARISONS_AT_ONCE]
+            patterns = self._items.rows(starts[some], ends[some], _NO_PATTERN)
+            windows = texts.rows(lows[some], highs[some], _NO_TEXT)
+            distances[some] = substring_distances(patterns, lengths[some], windows)
+        for row, (start, end, low, high) in zip(long, np.stack([starts, ends, lows, highs]).T[long].tolist()):
+            distances[row] = substring_distance(self._items.joined[start:end], texts.joined[low:high])
+        return distances
+
+
+def _distinct(columns: np.ndarray) -> np.ndarray:
+    columns = columns[:, np.lexsort(columns)]
+    return columns[:, np.logical_or.reduce(list(map(run_heads, columns)))]

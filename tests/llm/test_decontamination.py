@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from jobtriage.llm.decontamination import LeakSearch, drop_contaminated, find_leaks
 from jobtriage.llm.edit_matching import ItemMatcher, substring_distance
+from jobtriage.llm.item_pieces import FlatTexts, PieceFinder, equal_cuts, rare_cuts
 from jobtriage.llm.queries import benchmark_leaks
-from tests.llm.texts import AWKWARD, prose
+from tests.llm.texts import AWKWARD, prose, words
 
 ITEMS = "item_id long, text string"
 
@@ -44,11 +46,51 @@ def test_matcher_finds_exactly_the_items_within_budget(percent):
         text = "".join(before + text + after)
         distances = {number: plain_distance(item, text) for number, item in enumerate(items)}
         expected = {n: d for n, d in distances.items() if 100 * d <= percent * len(items[n])}
-        assert matcher.search(text) == expected
+        assert matcher.search([text]) == [expected]
 
 
 def test_periodic_text_with_a_hit_everywhere():
-    assert ItemMatcher(["ab" * 50 + "c" + "ab" * 50], 10).search("ab" * 5000) == {0: 1}
+    assert ItemMatcher(["ab" * 50 + "c" + "ab" * 50], 10).search(["ab" * 5000]) == [{0: 1}]
+
+
+def test_no_match_crosses_from_one_text_into_the_next():
+    item = prose(1, 30)
+    assert ItemMatcher([item], 10).search([item[:100], "", item[100:], item[3:], item[:-2]]) == [
+        {}, {}, {}, {0: 3}, {0: 2}
+    ]
+
+
+def test_rare_pieces_are_hit_less_often_than_equal_ones():
+    draw, vocabulary = random.Random(0), words(1, 3000)
+    weights = [1 / rank for rank in range(1, len(vocabulary) + 1)]
+    items = FlatTexts([" ".join(draw.choices(vocabulary, weights, k=30)) for _ in range(500)])
+    corpus = FlatTexts([" ".join(draw.choices(vocabulary, weights, k=20_000))])
+    n_pieces = np.diff(items.offsets) // 10 + 1
+
+    def n_hits(cuts):
+        return sum(len(places) for places, _ in PieceFinder(items, cuts).hits(corpus))
+
+    assert n_hits(rare_cuts(items, n_pieces)) < n_hits(equal_cuts(items, n_pieces)) / 2
+
+
+def test_short_items_are_found(spark, documents):
+    items = spark.createDataFrame([(1, "What is 17 * 23?"), (2, "é")], ITEMS)
+    found = find_leaks(documents(["So what is 17 * 23? Easy.", "what is 17 x 23?", "café", "what is it"]), items)
+    assert [row.leaks for row in found.collect()] == [[(0, 1)], [(1, 1)], [(0, 2)], []]
+
+
+def test_report_equals_plain_edit_distance(spark, documents, tmp_path):
+    draw, vocabulary = random.Random(3), ["a", "the", "of", "Theory", "other", "often", "ÉTÉ"]
+    items = [" ".join(draw.choices(vocabulary, k=draw.randint(3, 24))) for _ in range(12)]
+    texts = ["  ".join(draw.choices(vocabulary, k=30)) for _ in range(15)]
+    texts += ["".join(c if draw.random() > 0.07 else draw.choice(["", "x", c + c]) for c in item) for item in items * 2]
+    documents(texts).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(enumerate(items), ITEMS).write.parquet(f"{tmp_path}/benchmark.parquet")
+    for row, text in zip(sorted(benchmark_leaks(spark, str(tmp_path)).collect()), texts, strict=True):
+        distances = [plain_distance(item.lower(), " ".join(text.lower().split())) for item in items]
+        leaks = sorted((d, number) for number, d in enumerate(distances) if 10 * d <= len(items[number]))
+        closest = leaks[0][0] if leaks else None
+        assert row[1:] == (bool(leaks), len(leaks), closest, ",".join(str(number) for _, number in leaks))
 
 
 @pytest.mark.parametrize("block_chars", [150, 2_000_000])
@@ -58,7 +100,7 @@ def test_budget_borders_and_odd_rows(spark, documents, block_chars):
     def with_edits(count):
         return "".join("#" if i in range(2, 9 * count, 9) else old for i, old in enumerate(item))
 
-    unusable = [(3, None), (4, "x"), (5, " " * 50)]
+    unusable = [(3, None), (4, ""), (5, " " * 50)]
     items = spark.createDataFrame([(1, item), (1, item), (None, other), *unusable], ITEMS)
     expected = {
         f"{prose(3, 150_000)} {item}": [(0, 1)],
