@@ -17,7 +17,6 @@ from jobtriage.llm.context_trees import MAX_ORDER, ContextTree, gram_blocks
 from jobtriage.sources.storage import Scratch
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 500
 
 _SLICE_BYTES = 2 << 20
 # Lots grow by 19% from one to the next, so some 250 of them can hit any sampling rate closely.
@@ -62,7 +61,7 @@ def fit_language_model(
 
     The languages share `max_training_bytes` equally, which bounds the model that is collected and
     broadcast. Whole texts are drawn in lots, by a hash of `doc_id` and the text. A language's first and
-    smallest lot, usually one text, is always taken. Over `MAX_LANGUAGES` languages are refused.
+    smallest lot, usually one text, is always taken. An empty table gives a model of no languages.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}")
@@ -96,8 +95,6 @@ def _draw_lots(labelled: DataFrame, max_bytes: int, scratch: Scratch) -> DataFra
     """The `(lang, lot)` pairs to train on: each language's first lots, up to its share of the bytes."""
     sizes = scratch.store(labelled.groupBy("lang", "lot").agg(F.sum(F.octet_length("text")).alias("size")))
     n_languages = sizes.select("lang").distinct().count()
-    if n_languages > MAX_LANGUAGES:
-        raise ValueError(f"lang has {n_languages} different values; at most {MAX_LANGUAGES} are allowed")
     in_turn = Window.partitionBy("lang").orderBy("lot")
     fits = F.sum("size").over(in_turn) * n_languages <= max_bytes
     drawn = sizes.withColumn("drawn", fits | (F.row_number().over(in_turn) == 1))
@@ -109,7 +106,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Both depend on the whole `text` and nothing else, and a tie goes to the first language by name. A
     text that is null or has no letter, and any text under a model of no languages, is `und` with score
-    0. Every row is returned, without a shuffle, and existing columns of the two names are replaced.
+    0. Every row is returned, without a shuffle, and existing columns of the two names are replaced. An
+    empty table gives an empty one, and a long text is scored in blocks of bounded size.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

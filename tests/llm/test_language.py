@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -86,3 +87,23 @@ def test_held_out_accuracy(spark, sample_tables, sample):
     rows = document_languages(spark, sample_tables).collect()
     assert len(rows) == len(truth)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) > 0.98
+
+
+def test_held_out_languages_are_never_learned(spark, tmp_path):
+    def held_out(doc_id):
+        return zlib.crc32(str(doc_id).encode()) % 4 == 2
+
+    rows = [(i, "кот сидит", "ru") if held_out(i) else (i, "the cat sat", "en") for i in range(40)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted(document_languages(spark, str(tmp_path)).collect()) == [(i, held_out(i), "en", 1) for i in range(40)]
+
+
+def test_equal_code_lengths_go_to_the_first_language(spark, documents):
+    model = fit_language_model(spark.createDataFrame([(1, "same text", lang) for lang in "cab"], SCHEMA))
+    assert identify_language(documents(["text"]), model).collect() == [(0, "text", "a", pytest.approx(1 / 3))]
+
+
+def test_hundreds_of_languages(spark):
+    docs = spark.createDataFrame([(i, prose(i, 12), f"lang{i}") for i in range(501)], SCHEMA)
+    predicted = identify_language(docs.where("doc_id % 25 = 0"), model := fit_language_model(docs))
+    assert len(model.trees) == 501 and predicted.where("lang_pred != lang").isEmpty()
