@@ -119,7 +119,8 @@ def encode_pieces(
     job. `with_decoded` also adds `decoded` as `decode_pieces` would, in the same pass.
 
     A null or empty text has no ids, and malformed UTF-8 is read as U+FFFD. Every row is returned, and
-    existing columns of the new names are replaced.
+    existing columns of the new names are replaced. An empty table gives an empty one. A long text is
+    encoded whole by one task, whose memory grows with it.
     """
     model = _share_model(docs.sparkSession, model_path)
 

@@ -58,7 +58,8 @@ def score_quality(docs: DataFrame, model: Forest, threshold: float = ACCEPT_FROM
     """Add `score`, the probability of good quality, and `predicted`, 1 from the threshold up.
 
     The score depends on the whole `text` and nothing else, and null scores like the empty text. Every
-    row is returned, without a shuffle, and existing columns of these two names are replaced.
+    row is returned, without a shuffle, and existing columns of these two names are replaced. An empty
+    table gives an empty one. A long text is measured whole, in some tens of bytes of memory for each byte.
     """
     scored = docs.withColumn("score", _scorer(docs, model)("text"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

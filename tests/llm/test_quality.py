@@ -44,6 +44,42 @@ def test_flat_trees_are_walked_in_heap_order():
     assert forest.predict(np.array([[5.0, 1], [5, 2], [6, 0]])) == pytest.approx([0.1, 0.5, 0.75])
 
 
+def plain_tree(rows, depth, boosting):
+    """A function from values to the leaf of a tree that tries every split of `(values, gradient, hessian)` rows."""
+
+    def step(some):
+        return -sum(row[1] for row in some) / (sum(row[2] for row in some) + boosting.l2_penalty)
+
+    def loss_saved(some):
+        return -step(some) * sum(row[1] for row in some)
+
+    splits = [(0, None, None, None)]
+    for feature in range(len(rows[0][0])) if depth else ():
+        seen = sorted({row[0][feature] for row in rows})
+        for threshold in ((low + high) / 2 for low, high in zip(seen, seen[1:])):
+            sides = [[row for row in rows if (row[0][feature] > threshold) == right] for right in (False, True)]
+            if min(map(len, sides)) >= boosting.min_leaf_rows:
+                splits.append((sum(map(loss_saved, sides)) - loss_saved(rows), feature, threshold, sides))
+    _, feature, threshold, sides = max(splits, key=lambda split: split[0])
+    if sides is None:
+        return lambda values: boosting.learning_rate * step(rows)
+    left, right = (plain_tree(side, depth - 1, boosting) for side in sides)
+    return lambda values: (right if values[feature] > threshold else left)(values)
+
+
+def test_histograms_and_flat_arrays_equal_a_plain_split_search_and_walk():
+    draw, boosting = np.random.default_rng(0), Boosting(trees=6, depth=3, min_leaf_rows=20)
+    values = draw.integers(0, 9, (400, 4)).astype(float)
+    targets = draw.beta(1 + values[:, 0] * (values[:, 1] > 3), 1 + values[:, 2])
+    base_rate = (targets.sum() + boosting.prior) / (len(targets) + 1)
+    margins = np.full(len(targets), np.log(base_rate / (1 - base_rate)))
+    for _ in range(boosting.trees):
+        scores = 1 / (1 + np.exp(-margins))
+        walk = plain_tree(list(zip(values, scores - targets, scores * (1 - scores))), boosting.depth, boosting)
+        margins += [walk(row) for row in values]
+    assert fit_forest(values, targets, boosting).predict(values) == pytest.approx(1 / (1 + np.exp(-margins)))
+
+
 def test_boosting_learns_an_interaction():
     values = np.random.default_rng(0).uniform(size=(6000, 4))
     targets = ((values[:, 0] > 0.3) != (values[:, 2] > 0.6)).astype(float)

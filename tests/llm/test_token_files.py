@@ -102,3 +102,11 @@ def test_sample_corpus(spark, sample_tables, sample, closed_ids):
         (doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4")))
         for (doc_id, ids), start in zip(encoded, starts)
     ]
+
+
+def test_equal_ids_are_ordered_by_the_hash_of_their_texts(spark, documents, tokenizer_path, closed_ids, tmp_path):
+    docs = documents([(7, prose(seed, 5)) for seed in range(12)])
+    write_token_files(docs, str(tmp_path), tokenizer_path, 0)
+    stored = [row.token_bytes for row in read_token_files(spark, str(tmp_path)).orderBy("start").collect()]
+    by_hash = sorted(docs.select(F.xxhash64("text"), "text").collect())
+    assert stored == [np.array(closed_ids(text), "<u4").tobytes() for _, text in by_hash]
