@@ -96,3 +96,17 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         stop = max(int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1, start + 1)
         yield slice(start, stop)
         start = stop
+
+
+def padded_rows(lists: pa.Array, min_width: int = 1) -> np.ndarray:
+    """Lists of numbers as the rows of a matrix of doubles, with zeros after the shorter ones."""
+    lengths = lists.value_lengths().to_numpy()
+    matrix = np.zeros((len(lengths), lengths.max(initial=min_width)))
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = lists.flatten().to_numpy()
+    return matrix
+
+
+def vector_slices(embeddings: pa.Array, max_values: int) -> Iterator[slice]:
+    """Slices of whole vectors with at most so many components once they are filled up to one width."""
+    longest = embeddings.value_lengths().to_numpy().max(initial=1)
+    return bounded_slices(np.full(len(embeddings), longest), max_values)

@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobtriage.llm.arrays import run_heads
+from jobtriage.llm.arrays import run_heads, vector_slices
 from jobtriage.llm.batches import map_batches
-from jobtriage.llm.integer_vectors import to_integers, vector_slices
+from jobtriage.llm.integer_vectors import to_integers
 from jobtriage.sources.storage import Scratch
 
 LOWEST, HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max

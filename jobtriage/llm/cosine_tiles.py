@@ -8,6 +8,8 @@ import numpy as np
 
 # Covers the rounding errors of rotated coordinates, so that no bound discards a true link.
 SLACK = 1e-9
+# Whatever lies off so many leading axes is bounded by its norm, so vectors may have any length.
+MAX_AXES = 256
 
 _BLOCK_ROWS = 1024
 
@@ -18,48 +20,64 @@ def rescaled(vectors: np.ndarray) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
-def principal_coordinates(vectors: np.ndarray, axes: np.ndarray | None = None) -> np.ndarray:
-    """Unit vectors on the axes. Vectors of another length than the axes keep their own coordinates."""
+def unit_vectors(vectors: np.ndarray) -> np.ndarray:
+    """Each row scaled to length 1. A zero row stays as it is."""
     vectors = rescaled(vectors)
-    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    return units @ axes if axes is not None and len(axes) == units.shape[1] else units
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), SLACK)
+
+
+def principal_axes(units: np.ndarray) -> np.ndarray:
+    """The leading axes as columns. The vectors are not centred, so rotating leaves dot products as they are."""
+    return np.linalg.svd(units, full_matrices=False).Vh[:MAX_AXES].T.copy()
+
+
+def principal_coordinates(vectors: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """Unit vectors on the axes. Whichever of the two is shorter counts as filled up with zeros."""
+    return unit_vectors(vectors)[:, : len(axes)] @ axes[: vectors.shape[1]]
+
+
+def densest_direction(vectors: np.ndarray, min_cosine: float) -> np.ndarray:
+    """The mean direction of the row with the most links and the rows linked to it."""
+    units = unit_vectors(vectors)
+    linked = units @ units.T >= min_cosine - SLACK
+    return units[linked[linked.sum(axis=1).argmax()]].mean(axis=0)
+
+
+def in_clique(vectors: np.ndarray, centres: np.ndarray, min_cosine: float) -> np.ndarray:
+    """Whether rows lie within half the threshold's angle of their centres. All around one centre are linked."""
+    return (unit_vectors(vectors) * unit_vectors(centres)).sum(axis=1) > np.sqrt((1 + min_cosine) / 2 + SLACK)
 
 
 class CosineSearch:
     """Finds the pairs of rows whose cosine reaches a threshold.
 
-    Dot products are accumulated over a quarter, a half and then all of the principal coordinates. The
-    coordinates still to come add at most the product of their norms, so after each stage the rows and
-    columns in which no pair can reach the threshold are dropped.
+    Dot products are accumulated over a quarter, a half and then all of the principal coordinates. What is
+    still to come adds at most the product of its norms, so after each stage the rows and columns in which
+    no pair can reach the threshold are dropped. Those that remain are compared as they were given.
     """
 
     def __init__(self, vectors: np.ndarray, axes: np.ndarray, min_cosine: float) -> None:
         self._vectors, self._min_cosine = rescaled(vectors), min_cosine
         self._norms = np.linalg.norm(self._vectors, axis=1)
-        rotated, length = principal_coordinates(vectors, axes), vectors.shape[1]
-        stops = sorted({-(-length // 4), -(-length // 2), length})
+        rotated, n_axes = principal_coordinates(vectors, axes), axes.shape[1]
+        rests = np.sqrt(1 + SLACK - np.cumsum(rotated**2, axis=1))
+        stops = sorted({-(-n_axes // 4), -(-n_axes // 2), n_axes})
         # With the norm of the rest as one more column, a single matrix product gives the bound.
         self._stages = [
-            np.column_stack([rotated[:, start:stop], np.linalg.norm(rotated[:, stop:], axis=1)])
-            for start, stop in zip([0, *stops], stops)
+            np.column_stack([rotated[:, start:stop], rests[:, stop - 1]]) for start, stop in zip([0, *stops], stops)
         ]
 
-    def clique(self) -> np.ndarray:
-        """Marks rows that are all linked with one another, as most of a large group of near copies are.
+    def links(self, lefts: np.ndarray, rights: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Block by block: left rows, right rows, and where a left one is linked with a later right one.
 
-        They lie within half the threshold's angle of the mean direction, so no two are further apart.
+        Rows must ascend.
         """
-        units = self._vectors / self._norms[:, None]
-        centre = units.sum(axis=0)
-        cosine_of_half = np.sqrt((1 + self._min_cosine) / 2 + SLACK)
-        return units @ centre > cosine_of_half * max(np.linalg.norm(centre), SLACK)
-
-    def links(self, lefts: np.ndarray, rights: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Block by block, the linked pairs of a left row and a later right row. Rows must ascend."""
         for left in np.split(lefts, range(_BLOCK_ROWS, len(lefts), _BLOCK_ROWS)):
             for right in np.split(rights, range(_BLOCK_ROWS, len(rights), _BLOCK_ROWS)):
                 if len(left) and len(right) and left[0] < right[-1]:
-                    yield self._confirm(*self._narrow(left, right))
+                    open_left, open_right = self._narrow(left, right)
+                    if len(open_left):
+                        yield open_left, open_right, self._confirm(open_left, open_right)
 
     def _narrow(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         so_far = np.where(left[:, None] < right, 0, -np.inf) if left[-1] >= right[0] else None
@@ -75,17 +93,18 @@ class CosineSearch:
             so_far = bounds[np.ix_(rows, columns)] - np.outer(stage[left, -1], stage[right, -1])
         return left, right
 
-    def _confirm(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _confirm(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         products = self._vectors[left] @ self._vectors[right].T
         cosines = products / np.outer(self._norms[left], self._norms[right])
-        rows, columns = np.nonzero((cosines >= self._min_cosine) & (left[:, None] < right))
-        return left[rows], right[columns]
+        return (cosines >= self._min_cosine) & (left[:, None] < right)
 
 
-def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Update each row's smallest connected row, in place, for new links."""
-    while (apart := roots[left] != roots[right]).any():
-        left, right = left[apart], right[apart]
-        np.minimum.at(roots, np.maximum(roots[left], roots[right]), np.minimum(roots[left], roots[right]))
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> None:
+    """Update each row's smallest connected row, in place, for a block of new links."""
+    while (apart := linked & (roots[left, None] != roots[right])).any():
+        rows, columns = apart.any(axis=1), apart.any(axis=0)
+        ones = roots[np.concatenate([left[rows], left[apart.argmax(axis=0)[columns]]])]
+        others = roots[np.concatenate([right[apart.argmax(axis=1)[rows]], right[columns]])]
+        np.minimum.at(roots, np.maximum(ones, others), np.minimum(ones, others))
         while (roots[roots] != roots).any():
             roots[:] = roots[roots]

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 
-from jobtriage.llm.arrays import bounded_slices
+from jobtriage.llm.arrays import padded_rows
 
 # True for a vector without null or non-finite components. Spark orders NaN above infinity.
 FINITE = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
@@ -22,11 +20,9 @@ def to_integers(embeddings: pa.Array, scale: int, width: int | None = None) -> n
 
     Raises an `OverflowError` for a vector that is too large for exact arithmetic at this scale.
     """
-    lengths = embeddings.value_lengths().to_numpy()
-    matrix = np.zeros((len(lengths), max(lengths.max(initial=1), width or 0)))
+    matrix = padded_rows(embeddings, width or 1)
     if width is not None and matrix.shape[1] > width:
         raise ValueError(f"a vector has {matrix.shape[1]} components, where at most {width} are expected")
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = embeddings.flatten().to_numpy()
     with np.errstate(over="ignore"):
         np.floor(matrix * scale, out=matrix)
         if norms(matrix).max(initial=0) > MAX_NORM:
@@ -49,9 +45,3 @@ def for_products(*matrices: np.ndarray) -> list[np.ndarray]:
     width = min(matrix.shape[1] for matrix in matrices)
     is_small = all(squares(matrix).max(initial=0) < _EXACT_IN_DOUBLES / width for matrix in matrices)
     return [matrix[:, :width].astype(np.float64 if is_small else np.int64) for matrix in matrices]
-
-
-def vector_slices(embeddings: pa.Array, max_values: int) -> Iterator[slice]:
-    """Slices of whole vectors with at most so many components once they are filled up to one width."""
-    longest = embeddings.value_lengths().to_numpy().max(initial=1)
-    return bounded_slices(np.full(len(embeddings), longest), max_values)

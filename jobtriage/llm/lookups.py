@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtriage.operators.joins import count_shards, fits_broadcast, join_in_shards
+from jobtriage.operators.joins import MAX_BROADCAST_BYTES, count_shards, join_in_shards
 
 # The most 64-bit hashes that are broadcast to pick out the rows that a table concerns.
 MAX_FILTER_KEYS = 1_000_000
@@ -23,6 +23,14 @@ def join_spread(
     return join_in_shards(rows, table, keys, how, "spark_partition_id()", count_shards(table, keys, weight))
 
 
+def join_by_size(rows: DataFrame, table: DataFrame, key: str, how: str, weight: str = "size") -> DataFrame:
+    """Broadcast the table if it is measured to be small even as JSON, and otherwise `join_spread` it."""
+    n_bytes = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if n_bytes < MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), key, how)
+    return join_spread(rows, table, [key], how, weight)
+
+
 def attach(rows: DataFrame, key: Column, table: DataFrame, name: str, weight: str = "copies") -> DataFrame:
     """Add to every row, as the struct `name`, the stored table's row whose `key` it has; null if none.
 
@@ -53,6 +61,4 @@ def with_group_total(rows: DataFrame, group: str, value: str, name: str) -> Data
     """Add to stored rows the sum of a value over their group. Rows whose group is null are one group."""
     keyed = rows.withColumn("_group", F.to_json(F.struct(group)))
     totals = keyed.groupBy("_group").agg(F.sum(value).alias(name), F.count("*").alias("_size"))
-    if fits_broadcast(totals):
-        return keyed.join(F.broadcast(totals), "_group").drop("_group", "_size")
-    return join_spread(keyed, totals, ["_group"], "inner", "_size").drop("_group", "_size")
+    return join_by_size(keyed, totals, "_group", "inner", "_size").drop("_group", "_size")

@@ -1,14 +1,19 @@
-"""Groups of near-duplicate embeddings, by an exact, tiled comparison on principal components.
+"""Groups of near-duplicate embeddings, by a tiled comparison on principal components.
 
-Identical vectors become one weighted node. Nodes are ordered by a grid over their leading principal
-coordinates and cut into tiles. Two tiles meet in a task only if their bounding boxes are close enough for
-a link, and the task returns a count and one connection for each linked node, never the pairs.
+1. Identical vectors become one weighted node, and an index sends each node to a few cells.
+2. A cell is compared in one task. A crowded cell is cut into tiles, which meet two at a time.
+3. What crowds a cell is mostly a large group of near copies. Those close to the group's centre form a
+   clique, whose links are counted in one sum and whose tiles never meet each other.
+
+A pair counts in the first cell that it shares. A task returns a count and one connection for each linked
+node, never the pairs.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,170 +21,208 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtriage.llm.arrays import list_array
-from jobtriage.llm.batches import map_batches
+from jobtriage.llm.arrays import list_array, padded_rows, vector_slices
 from jobtriage.llm.cluster import supply_executors
 from jobtriage.llm.components import connected_components, with_leader
-from jobtriage.llm.cosine_tiles import SLACK, CosineSearch, principal_coordinates, unite
-from jobtriage.operators.ordering import rank_rows
+from jobtriage.llm.cosine_tiles import CosineSearch, densest_direction, in_clique, unite
+from jobtriage.llm.integer_vectors import FINITE
+from jobtriage.llm.lookups import attach, join_by_size
+from jobtriage.llm.vector_cells import CellIndex, fit_cell_index
 from jobtriage.sources.storage import Scratch, store
 
-# Longer vectors are compared in their own order of coordinates. This bounds the broadcast axes.
-MAX_ROTATED_LENGTH = 2048
-
-_BOX_AXES = 8
+_USABLE = f"exists(embedding, x -> x != 0) AND {FINITE}"
 _TILE_VALUES = 1 << 20
-_USABLE = (
-    "exists(embedding, x -> x != 0) AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
-)
+_SLICE_VALUES = 1 << 18
+# Where vectors go to more cells than this, there are more cells too, so that a cell still fits a tile.
+_USUAL_PROBES = 4
+# About so many of a crowded cell's vectors are searched for the centre of its largest group.
+_CENTRE_ROWS = 256
+
+
+@dataclass(frozen=True)
+class Routing:
+    """Which vectors are compared with which. Every vector is routed; only the index rests on a sample."""
+
+    # The share of the pairs just at the threshold that must meet. At 1 all pairs do, at a quadratic cost.
+    min_recall: float = 0.99
+    # The index has a cell for so many distinct vectors.
+    cell_rows: int = 512
+    # The axes and the index are fitted on at most so many vectors, with at most so many components in all.
+    sample_rows: int = 8192
+    sample_values: int = 1 << 22
 
 
-def group_similar_vectors(vectors: DataFrame, min_cosine: float = 0.95, tile_rows: int = 8192) -> DataFrame:
+EXACT = Routing(min_recall=1)
+
+
+def group_similar_vectors(
+    vectors: DataFrame, min_cosine: float = 0.95, tile_rows: int = 4096, routing: Routing = Routing()
+) -> DataFrame:
     """For each row: `vec_id`, `n_links`, `component_id` (the smallest id reachable) and `kept`.
 
-    Two rows are linked if and only if the cosine of their `embedding`, in double precision, is at least
-    `min_cosine`. `tile_rows` affects memory and parallelism, never the result.
+    Two rows that meet are linked if and only if the cosine of their `embedding`, in double precision, is
+    at least `min_cosine`. With the `EXACT` routing all rows meet, and identical vectors always do.
+    `tile_rows` bounds the memory of a task.
 
     A vector that is null, empty or zero, or that has a null or non-finite component, is linked with
     nothing, and vectors of different lengths are never linked. Every row counts, also where ids repeat.
-    A null id is the component's id only if the component has no other. Other columns are ignored.
+    A null id is the component's id only if the component has no other. Other columns are ignored, and an
+    empty table gives an empty one.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("min_cosine must be from -1 to 1")
-    supply_executors(vectors.sparkSession)
-    rows = vectors.select("vec_id", "embedding")
+    spark, rows = vectors.sparkSession, vectors.select("vec_id", "embedding")
+    supply_executors(spark)
     copies = [F.count("*").alias("weight"), F.min("vec_id").alias("first_id")]
-    with Scratch(vectors.sparkSession) as scratch:
+    with Scratch(spark) as scratch:
         distinct = scratch.store(rows.where(_USABLE).groupBy("embedding").agg(*copies))
-        nodes, links = _link(distinct, min_cosine, tile_rows, scratch)
+        index = spark.sparkContext.broadcast(_fit_index(distinct, min_cosine, routing))
+        nodes, links = _Linker(index, min_cosine, tile_rows, scratch).link(distinct)
         roots = connected_components(links.select("node", "root"), scratch)
         grouped = (
-            with_leader(nodes, roots, "first_id", scratch)
-            .join(links.groupBy("node").agg(F.sum("n").alias("n")), "node", "left")
-            .selectExpr("embedding", "leader", "weight - 1 + coalesce(n, 0) AS n_links")
+            with_leader(nodes.select("node", "first_id"), roots, "first_id", scratch)
+            .join(links.groupBy("node").agg(F.sum("n").alias("n_links")), "node")
+            .join(nodes.select("node", "embedding", "weight"), "node")
         )
-        linked = store(grouped.where("n_links > 0"), "vector-groups")
+        linked = store(grouped.selectExpr("embedding AS key", "weight", "leader", "n_links"), "vector-groups")
     return (
-        rows.join(linked, "embedding", "left")
-        .selectExpr("vec_id", "coalesce(n_links, 0L) AS n_links", "coalesce(leader, vec_id) AS component_id")
+        attach(rows, F.col("embedding"), linked, "found", weight="weight")
+        .selectExpr(
+            "vec_id", "coalesce(found.n_links, 0L) AS n_links", "coalesce(found.leader, vec_id) AS component_id"
+        )
         .withColumn("kept", F.expr("vec_id <=> component_id"))
     )
 
 
-def _link(
-    distinct: DataFrame, min_cosine: float, tile_rows: int, scratch: Scratch
-) -> tuple[DataFrame, DataFrame]:
-    """The distinct vectors as numbered nodes, and what `_compare_tiles` finds in all close tiles."""
-    distinct = distinct.withColumn("length", F.size("embedding"))
-    axes = distinct.sparkSession.sparkContext.broadcast(_principal_axes(distinct))
-    radius = math.sqrt(2 - 2 * min_cosine + SLACK)
-    nodes = scratch.store(_tiled(distinct, axes, radius, tile_rows))
-
-    def compare(key: tuple[pa.Scalar, ...], tiles: pa.Table) -> pa.Table:
-        _, low, high = (part.as_py() for part in key)
-        return _compare_tiles(tiles, low, high, axes.value, min_cosine)
-
-    pairs = _close_tiles(scratch.store(_bounding_boxes(nodes)), radius)
-    sides = pairs.selectExpr("*", "explode(array_distinct(array(low, high))) AS tile")
-    meetings = nodes.select("length", "tile", "node", "weight", "embedding").join(sides, ["length", "tile"])
-    links = meetings.groupBy("length", "low", "high").applyInArrow(compare, "node long, root long, n long")
-    return nodes, scratch.store(links)
+def _fit_index(distinct: DataFrame, min_cosine: float, routing: Routing) -> CellIndex:
+    count, longest = distinct.selectExpr("count(*)", "coalesce(max(size(embedding)), 1)").first()
+    max_rows = max(min(routing.sample_rows, routing.sample_values // longest), 1)
+    lot = F.pmod(F.xxhash64("embedding"), F.lit(max(count, 1)))
+    drawn = distinct.where(lot < max_rows).orderBy(F.xxhash64("embedding")).limit(max_rows)
+    sample = padded_rows(drawn.select("embedding").toArrow()["embedding"].combine_chunks())
+    if not len(sample):
+        return CellIndex(np.ones((1, 1)))
+    n_cells = math.ceil(count / routing.cell_rows)
+    index = fit_cell_index(sample, n_cells, min_cosine, routing.min_recall)
+    if index.probes <= _USUAL_PROBES:
+        return index
+    return fit_cell_index(sample, n_cells * index.probes // _USUAL_PROBES, min_cosine, routing.min_recall)
+
+
+@dataclass(frozen=True)
+class _Linker:
+    index: Broadcast
+    min_cosine: float
+    tile_rows: int
+    scratch: Scratch
+
+    def link(self, distinct: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The numbered nodes, and for those with links some `root` that they reach and `n` of their links."""
+        nodes = self.scratch.replace(distinct, self._routed(distinct))
+        capacity = f"least({self.tile_rows}, {_TILE_VALUES} DIV max(length) + 1) AS capacity"
+        sizes = _placed(nodes).groupBy("cell").agg(F.count("*").alias("size"), F.expr(capacity))
+        crowded = self.scratch.store(sizes.where("size > capacity"))
+        links = nodes.where("weight > 1").selectExpr("node", "node AS root", "weight - 1 AS n")
+        if crowded.isEmpty():
+            meetings = _placed(nodes).selectExpr("*", "bigint(NULL) AS clique", "0L AS tile", "0L AS partner")
+        else:
+            members = self.scratch.store(self._clique_members(_placed(nodes), crowded))
+            links = links.union(self._clique_links(members))
+            meetings = self._tiled(_placed(nodes.join(members.drop("weight"), "node", "left")), crowded)
+        return nodes, self.scratch.store(links.union(self._compared(meetings)))
+
+    def _routed(self, distinct: DataFrame) -> DataFrame:
+        index = self.index
+
+        def route(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for embeddings in batches:
+                for some in vector_slices(embeddings, _SLICE_VALUES):
+                    cells = index.value.cells(padded_rows(embeddings[some]))
+                    # Every length has cells of its own.
+                    cells += embeddings[some].value_lengths().to_numpy()[:, None] * np.int64(index.value.n_cells)
+                    yield list_array(cells.ravel(), np.arange(len(cells) + 1) * cells.shape[1])
+
+        routed = distinct.withColumn("cells", F.arrow_udf(route, "array<long>")("embedding"))
+        return routed.selectExpr("*", "size(embedding) AS length", "monotonically_increasing_id() AS node")
+
+    def _clique_members(self, placed: DataFrame, crowded: DataFrame) -> DataFrame:
+        """The nodes close to the centre of a crowded cell. Their `clique` is the most crowded such cell."""
+        min_cosine = self.min_cosine
+
+        def centre(sample: pa.Table) -> pa.Table:
+            vectors = padded_rows(sample.sort_by("lot")["embedding"].combine_chunks())
+            direction = densest_direction(vectors, min_cosine)
+            return sample.select(["cell", "size"])[:1].append_column("centre", pa.array([direction]))
+
+        def is_close(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            for embeddings, centres in batches:
+                for some in vector_slices(embeddings, _SLICE_VALUES):
+                    yield pa.array(in_clique(padded_rows(embeddings[some]), padded_rows(centres[some]), min_cosine))
+
+        lots = join_by_size(placed, crowded, "cell", "inner").withColumn("lot", F.xxhash64("embedding"))
+        samples = lots.where(f"pmod(lot, size) < {_CENTRE_ROWS}").select("cell", "size", "lot", "embedding")
+        centres = samples.groupBy("cell").applyInArrow(centre, "cell long, size long, centre array<double>")
+        near = join_by_size(placed, self.scratch.store(centres), "cell", "inner")
+        close = near.where(F.arrow_udf(is_close, "boolean")("embedding", "centre"))
+        return close.groupBy("node", "weight").agg(F.expr("max((size, cell)).cell AS clique"))
+
+    def _clique_links(self, members: DataFrame) -> DataFrame:
+        totals = [F.min("node").alias("root"), F.sum("weight").alias("total"), F.count("*").alias("size")]
+        cliques = self.scratch.store(members.groupBy("clique").agg(*totals))
+        found = join_by_size(members, cliques.where("size > 1"), "clique", "inner")
+        return found.selectExpr("node", "root", "total - weight AS n")
+
+    def _tiled(self, placed: DataFrame, crowded: DataFrame) -> DataFrame:
+        """Each row with its `tile`, once for each `partner` tile. A cell's largest clique fills inner tiles."""
+        shares = placed.groupBy("cell", "clique").agg(F.count("clique").alias("n"))
+        largest = shares.groupBy("cell").agg(F.expr("max((n, clique)) AS largest"))
+        layouts = crowded.join(largest, "cell").selectExpr(
+            "cell",
+            "size",
+            "largest.clique AS inner_clique",
+            "ceil((size - largest.n) / capacity) AS outer_tiles",
+            "ceil(largest.n / capacity) AS inner_tiles",
+        )
+        inner = "clique = inner_clique"
+        return (
+            join_by_size(placed, self.scratch.store(layouts), "cell", "left")
+            .fillna({"outer_tiles": 1, "inner_tiles": 0})
+            .where("outer_tiles > 0")
+            .selectExpr(
+                "*",
+                f"if({inner}, outer_tiles + pmod(hash(node), inner_tiles), pmod(hash(node), outer_tiles)) AS tile",
+                f"explode(sequence(0L, outer_tiles - 1 + if({inner}, 0, inner_tiles))) AS partner",
+            )
+        )
 
+    def _compared(self, meetings: DataFrame) -> DataFrame:
+        index, min_cosine = self.index, self.min_cosine
 
-def _matrix(embeddings: pa.Array) -> np.ndarray:
-    return embeddings.flatten().to_numpy().reshape(len(embeddings), -1)
+        def compare(key: tuple[pa.Scalar, ...], tiles: pa.Table) -> pa.Table:
+            return _compare_tiles(tiles, *(part.as_py() for part in key), index.value.axes, min_cosine)
 
+        pair = ["cell", "least(tile, partner) AS low", "greatest(tile, partner) AS high"]
+        rows = meetings.selectExpr(*pair, "tile", "node", "weight", "clique", "cells", "embedding")
+        return rows.groupBy("cell", "low", "high").applyInArrow(compare, "node long, root long, n long")
 
-def _principal_axes(distinct: DataFrame) -> np.ndarray:
-    """The principal axes, strongest first, of all unit vectors of the commonest length.
 
-    The vectors are not centred, so rotating them leaves every dot product as it is.
-    """
-    lengths = distinct.where(F.col("length") <= MAX_ROTATED_LENGTH)
-    length = lengths.agg(F.mode("length", deterministic=True)).first()[0]
-    if length is None:
-        return np.empty((0, 0))
-
-    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((length, length))
-        for batch in batches:
-            units = principal_coordinates(_matrix(batch["embedding"]))
-            total += units.T @ units
-        cells = np.flatnonzero(np.tril(total))
-        yield pa.record_batch({"cell": cells, "moment": total.ravel()[cells]})
-
-    common = distinct.where(F.col("length") == length).select("embedding")
-    parts = map_batches(common, moments, "cell long, moment double")
-    sums = parts.groupBy("cell").agg(F.sum("moment").alias("moment")).toArrow()
-    lower_triangle = np.bincount(sums["cell"].to_numpy(), sums["moment"].to_numpy(), length * length)
-    return np.linalg.eigh(lower_triangle.reshape(length, length))[1][:, ::-1].copy()
-
-
-def _tiled(distinct: DataFrame, axes: Broadcast, radius: float, tile_rows: int) -> DataFrame:
-    """Add each vector's `leading` coordinates, its `node` number in grid order, and its `tile`."""
-
-    def leading(embeddings: pa.Array) -> pa.Array:
-        lengths, result = embeddings.value_lengths().to_numpy(), np.zeros((len(embeddings), _BOX_AXES))
-        for length in np.unique(lengths):
-            rotated = principal_coordinates(_matrix(embeddings.filter(lengths == length)), axes.value)
-            result[lengths == length, :length] = rotated[:, :_BOX_AXES]
-        return list_array(result.ravel(), np.arange(len(embeddings) + 1) * _BOX_AXES)
-
-    located = distinct.withColumn("leading", F.arrow_udf(leading, "array<double>")("embedding"))
-    gridded = located.withColumn("cells", F.transform("leading", lambda x: F.floor(2 * x / radius)))
-    nodes = rank_rows(gridded, ["length", "cells", F.xxhash64("embedding")], "node")
-    rows_in_tile = f"least({tile_rows}, {_TILE_VALUES} DIV length + 1)"
-    return nodes.withColumn("tile", F.expr(f"node DIV {rows_in_tile}")).drop("cells")
-
-
-def _bounding_boxes(nodes: DataFrame) -> DataFrame:
-    corners = [
-        F.array(*(extreme(F.col("leading")[axis]) for axis in range(_BOX_AXES))).alias(name)
-        for name, extreme in (("bottom", F.min), ("top", F.max))
-    ]
-    return nodes.groupBy("length", "tile").agg(*corners)
-
-
-def _close_tiles(boxes: DataFrame, radius: float) -> DataFrame:
-    """The `length` and the tiles `low <= high` of each pair whose boxes are at most the radius apart."""
-    first_cell, last_cell = (F.floor(2 * F.col(name)[0] / radius) for name in ("bottom", "top"))
-
-    # Tiles ascend on the first axis, where a link spans two cells. So a tile's partners are consecutive.
-    last_tiles = boxes.groupBy("length", first_cell.alias("cell")).agg(F.max("tile").alias("last"))
-    in_reach = (
-        boxes.withColumn("cell", F.explode(F.sequence(first_cell, last_cell + 2)))
-        .join(last_tiles, ["length", "cell"])
-        .groupBy("length", F.col("tile").alias("low"), "bottom", "top")
-        .agg(F.max("last").alias("last"))
-        .withColumn("high", F.explode(F.sequence("low", "last")))
-    )
-    gaps = (
-        f"greatest(other_bottom[{axis}] - top[{axis}], bottom[{axis}] - other_top[{axis}], 0)"
-        for axis in range(_BOX_AXES)
-    )
-    return (
-        in_reach.join(boxes.toDF("length", "high", "other_bottom", "other_top"), ["length", "high"])
-        .where(F.expr(" + ".join(f"pow({gap}, 2)" for gap in gaps)) <= radius**2)
-        .select("length", "low", "high")
-    )
+def _placed(nodes: DataFrame) -> DataFrame:
+    return nodes.withColumn("cell", F.explode("cells"))
 
 
-def _compare_tiles(tiles: pa.Table, low: int, high: int, axes: np.ndarray, min_cosine: float) -> pa.Table:
-    """For each linked node: the rows that it is linked with here, and the first node that it reaches."""
-    tiles = tiles.sort_by("node")
+def _compare_tiles(tiles: pa.Table, cell: int, low: int, high: int, axes: np.ndarray, min_cosine: float) -> pa.Table:
+    """For each linked node: the rows whose link with it counts here, and the first node that it reaches."""
+    tiles = tiles.sort_by("tile")
     nodes, weights, tile = (tiles[name].to_numpy() for name in ("node", "weight", "tile"))
-    search = CosineSearch(_matrix(tiles["embedding"].combine_chunks()), axes, min_cosine)
+    cliques = tiles["clique"].fill_null(-1).to_numpy()
+    cells = tiles["cells"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
+    search = CosineSearch(padded_rows(tiles["embedding"].combine_chunks()), axes, min_cosine)
     counts, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    lows, highs, clique = tile == low, tile == high, search.clique()
-
-    # Links within the clique are counted in bulk. Only pairs with a row outside it are compared.
-    if (lows & clique).any() and (highs & clique).any():
-        for own, others in ((lows & clique, highs & clique), (highs & clique, lows & clique)):
-            counts[own] = weights[others].sum() - (weights * others)[own]
-        roots[clique] = clique.argmax()
-    for lefts, rights in ((lows & ~clique, highs), (lows & clique, highs & ~clique)):
-        for left, right in search.links(np.flatnonzero(lefts), np.flatnonzero(rights)):
-            np.add.at(counts, left, weights[right])
-            np.add.at(counts, right, weights[left])
-            unite(roots, left, right)
+    for left, right, linked in search.links(np.flatnonzero(tile == low), np.flatnonzero(tile == high)):
+        linked &= (cliques[left, None] != cliques[right]) | (cliques[right] < 0)
+        for earlier in np.intersect1d(cells[left][cells[left] < cell], cells[right]):
+            linked[np.ix_((cells[left] == earlier).any(axis=1), (cells[right] == earlier).any(axis=1))] = False
+        counts[left] += linked @ weights[right]
+        counts[right] += weights[left] @ linked
+        unite(roots, left, right, linked)
     return pa.table({"node": nodes, "root": nodes[roots], "n": counts}).filter(counts > 0)

@@ -22,7 +22,7 @@ def test_rows_find_their_entry_with_and_without_a_key_filter(spark, scratch, mon
 
 @pytest.mark.parametrize("max_bytes", [0, 1 << 20])
 def test_group_totals_with_and_without_a_broadcast(spark, monkeypatch, max_bytes):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_bytes)
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", max_bytes)
     monkeypatch.setattr(joins, "ROWS_PER_SHARD", 2)
     rows = spark.range(9).selectExpr("array(NULL, '', 'null')[id % 3] AS label", "id")
     totals = lookups.with_group_total(rows, "label", "id", "total").collect()

@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from jobtriage.llm.cosine_tiles import CosineSearch
-from jobtriage.llm.similar_vectors import group_similar_vectors
+from jobtriage.llm.cosine_tiles import CosineSearch, densest_direction, in_clique, principal_axes, unit_vectors
+from jobtriage.llm.queries import near_duplicate_vectors
+from jobtriage.llm.similar_vectors import EXACT, Routing, group_similar_vectors
+from jobtriage.llm.vector_cells import fit_cell_index
 from tests.llm.texts import components
 
 
@@ -40,13 +42,13 @@ def fraying_group(size):
 @pytest.mark.parametrize("min_cosine", [-1, 0, 0.95, 0.999])
 def test_a_clique_holds_only_linked_rows(min_cosine):
     vectors = np.concatenate([fraying_group(500), -fraying_group(20)])
-    members = vectors[CosineSearch(vectors, np.eye(24), min_cosine).clique()]
+    members = vectors[in_clique(vectors, densest_direction(vectors, min_cosine)[None], min_cosine)]
     units = members / np.linalg.norm(members, axis=1, keepdims=True)
     assert len(units) > 50 and (units @ units.T).min() >= min_cosine
 
 
 def test_opposite_vectors_are_no_clique():
-    assert not CosineSearch(np.array([[1.0, 0.0], [-1.0, 0.0]]), np.eye(2), 0.95).clique().any()
+    assert not in_clique(np.array([[1.0, 0.0], [-1.0, 0.0]]), np.zeros((1, 2)), 0.95).any()
 
 
 def test_a_large_group_across_tiles_equals_brute_force(spark):
@@ -56,6 +58,55 @@ def test_a_large_group_across_tiles_equals_brute_force(spark):
     assert sorted(group_similar_vectors(table, tile_rows=90).collect()) == brute_force(vectors)
 
 
+def partners(units, cosine):
+    """For each unit vector, another at exactly a cosine, in a random direction."""
+    noise = np.random.default_rng(3).normal(size=units.shape)
+    sideways = unit_vectors(noise - units * (noise * units).sum(axis=1, keepdims=True))
+    return cosine * units + math.sqrt(1 - cosine**2) * sideways
+
+
+@pytest.mark.parametrize("n_cells, max_probes", [(100, 4), (10_000, 12), (1_000_000, 32), (100_000_000, 64)])
+def test_pairs_at_the_threshold_meet_in_few_of_many_cells(n_cells, max_probes):
+    sample, unseen = np.split(unit_vectors(np.random.default_rng(0).normal(size=(6000, 64))), [4000])
+    index = fit_cell_index(sample, n_cells, 0.95, 0.99)
+    meet = (index.cells(unseen)[:, :, None] == index.cells(partners(unseen, 0.95))[:, None]).any(axis=(1, 2))
+    assert index.n_cells >= n_cells and index.probes <= max_probes and meet.mean() > 0.96
+
+
+def test_routing_finds_nearly_all_links_once_and_no_others(spark):
+    units = unit_vectors(np.random.default_rng(0).normal(size=(2000, 24)))
+    vectors = np.concatenate([units, partners(units[:1000], 0.951), partners(units[1000:], 0.949)])
+    vectors = np.concatenate([vectors, fraying_group(2000)])
+    table = spark.createDataFrame(enumerate(vectors.tolist()), "vec_id long, embedding array<double>")
+    true_links = (unit_vectors(vectors) @ unit_vectors(vectors).T >= 0.95).sum(axis=1) - 1
+    exact, routed = (
+        np.array([row.n_links for row in sorted(group_similar_vectors(table, 0.95, 700, routing).collect())])
+        for routing in (EXACT, Routing(cell_rows=20, sample_rows=3000))
+    )
+    assert np.array_equal(exact, true_links) and (routed <= true_links).all()
+    assert routed[:4000].sum() > 0.95 * true_links[:4000].sum() and routed.sum() > 0.99 * true_links.sum()
+
+
+def test_long_vectors_are_ruled_out_on_their_leading_axes():
+    draw = np.random.default_rng(0)
+    units = unit_vectors(draw.normal(size=(300, 40)) @ draw.normal(size=(40, 3072)) * (np.arange(3072) > 2500))
+    vectors, rows = np.concatenate([units, partners(units[:1], 0.96)]), np.arange(301)
+    axes = principal_axes(units)
+    [(left, right, linked)] = CosineSearch(vectors, axes, 0.95).links(rows, rows)
+    assert axes.shape == (3072, 256) and (left.tolist(), right.tolist(), linked.tolist()) == ([0], [300], [[True]])
+
+
+def test_report_on_vectors_of_two_lengths(spark, tmp_path):
+    rows, expected = [], []
+    for first, length in ((0, 8), (1000, 3072)):
+        units = unit_vectors(np.random.default_rng(length).normal(size=(40, length)))
+        vectors = np.concatenate([units, partners(units[:20], 0.96), partners(units[20:], 0.94)])
+        rows += enumerate(vectors.tolist(), first)
+        expected += [(i + first, n, leader + first, kept) for i, n, leader, kept in brute_force(vectors)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<double>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    assert sorted(near_duplicate_vectors(spark, str(tmp_path)).collect()) == expected
+
+
 def test_threshold_and_odd_vectors(spark):
     def at(cosine):
         return [cosine, math.sqrt(1 - cosine**2)]
