@@ -12,8 +12,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from jobtriage.functions.sql import array_of, first_match, literal, one_of
-from jobtriage.llm import person_names
-from jobtriage.llm.person_names import SCRIPTS, Script
+from jobtriage.llm.person_names import SCRIPTS, Script, stem_and_ending
 
 # The first and last of the letters that stand in for those of scripts without upper and lower case.
 _LETTER_RANGES = {
@@ -72,6 +71,7 @@ _IBAN_COUNTRIES = {
 WORD_START, WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 # No kind opens with two words in lower case. Ruling those out first spares most of prose all other patterns.
 MENTION_START = WORD_START + r"(?=[\p{L}\p{N}(+])(?!\p{Ll}++[,.]? \p{Ll})"
+MENTION_END = f"(?:(?<=@)|{WORD_END})"
 
 
 def matches(text: str, pattern: str) -> str:
@@ -79,15 +79,18 @@ def matches(text: str, pattern: str) -> str:
     return f"{text} RLIKE {literal(pattern)}"
 
 
-def _extract(text: str, pattern: str, group: int = 0) -> str:
+def extract(text: str, pattern: str, group: int = 0) -> str:
+    """The first match in the text, or the empty text."""
     return f"regexp_extract({text}, {literal(pattern)}, {group})"
 
 
-def _without(text: str, pattern: str) -> str:
+def without(text: str, pattern: str) -> str:
+    """The text with all matches taken out."""
     return f"regexp_replace({text}, {literal(pattern)}, '')"
 
 
-def _any_of(*word_lists: str) -> str:
+def any_of(*word_lists: str) -> str:
+    """A pattern for any one of the words."""
     return f"(?:{'|'.join(' '.join(word_lists).split())})"
 
 
@@ -121,27 +124,41 @@ def _iban_remainder(account_then_country_and_check: str) -> str:
     return f"aggregate(split({account_then_country_and_check}, ''), 0, (rest, c) -> {step})"
 
 
+def _widened(text: str) -> str:
+    """A value of a fixed length gains digits only once that length has failed many times."""
+    return f"concat({text}, repeat('0', spare DIV 4))"
+
+
+def _seed_groups(count: str, size: int) -> str:
+    return f"array_join(transform(sequence(0, {count} - 1), i -> substr(seed, {size} * i + 1, {size})), ':')"
+
+
+def _draw_secret() -> str:
+    widened = "concat(value, repeat('0', spare))"
+    return f"if(value RLIKE '^[0-9a-fA-F-]+$', {_scrambled(widened, _HEX_DIGITS)}, {_scrambled(widened)})"
+
+
 def _draw_email() -> str:
     # The top-level domain stays, and so does a domain that is reserved for examples.
     ending = r"(?:(?<=[@.])example)?\.[^.]+$"
-    changed = _scrambled(f"concat(repeat('n', spare), {_without('value', ending)})")
-    return f"concat({changed}, {_extract('value', ending)})"
+    changed = _scrambled(f"concat(repeat('n', spare), {without('value', ending)})")
+    return f"concat({changed}, {extract('value', ending)})"
 
 
 def _draw_card() -> str:
-    digits = f"concat(left(value, 1), {_scrambled('substr(value, 3)', _DIGITS)})"
+    digits = f"concat(left(value, 1), {_scrambled(_widened('substr(value, 3)'), _DIGITS)})"
     return _let("digits", digits, f"concat(digits, (10 - {_luhn_remainder('concat(digits, 0)')}) % 10)")
 
 
 def _draw_iban() -> str:
     check = f"98 - {_iban_remainder('concat(account, left(value, 2), 0, 0)')}"
     iban = f"format_string('%s%02d%s', left(value, 2), {check}, account)"
-    return _let("account", _scrambled("substr(value, 5)"), iban)
+    return _let("account", _scrambled(_widened("substr(value, 5)")), iban)
 
 
 def _draw_social_security() -> str:
     area, group, serial = (f"1 + {_random(count, count)}" for count in (665, 99, 9999))
-    return f"format_string('%03d%02d%04d', {area}, {group}, {serial})"
+    return f"format_string('%03d%02d%04d%s', {area}, {group}, {serial}, {_scrambled(_widened(literal('')), _DIGITS)})"
 
 
 def _draw_phone() -> str:
@@ -158,49 +175,49 @@ def _draw_ipv4() -> str:
         ],
         f"100 + {_random('if(i = 0, 124, 155)', 'i')}",
     )
-    return f"array_join(transform(split(value, '[.]'), (part, i) -> string({octet})), '.')"
+    # A corpus can hold most of all IPv4 addresses. The last ones then become IPv6 addresses.
+    address = f"array_join(transform(split(value, '[.]'), (part, i) -> string({octet})), '.')"
+    return f"if(spare > 16, {_draw_ipv6()}, {address})"
+
+
+def _draw_ipv6() -> str:
+    alike = f"concat(left(value, 1), {_scrambled('substr(value, 2)', _HEX_DIGITS)})"
+    return f"if(spare = 0, {alike}, concat('2001:', {_seed_groups('7', 4)}))"
 
 
 def _draw_street_address() -> str:
     widened = "regexp_replace(value, '(?<=[0-9])(?![0-9])', repeat('0', spare))"
     scrambled = _scrambled(widened, {**_ANY_CHARACTER, r"\p{N}": "123456789"})
-    kept = _extract("old", f"^{_any_of(*_STREET_WORDS.values(), _PARTICLES)}$|{_any_of(_STREET_ENDINGS)}$")
+    kept = extract("old", f"^{any_of(*_STREET_WORDS.values(), _PARTICLES)}$|{any_of(_STREET_ENDINGS)}$")
     word = _let("kept", kept, "concat(left(new, length(new) - length(kept)), kept)")
     return f"array_join(zip_with(split(value, ' '), split({scrambled}, ' '), (old, new) -> {word}), ' ')"
 
 
-def _invented_name(script: Script, ending: str) -> str:
-    syllable = f"concat({_letter(script.consonants, '0, i')}, {_letter(script.vowels, '1, i')})"
-    stem = f"array_join(transform(sequence(0, 1 + spare DIV 2), i -> {syllable}), '')"
-    return f"initcap(concat({stem}, {ending}))"
-
-
-def _by_script(draws: dict[str, str]) -> str:
-    cases = [(matches("value", rf"^\p{{Is{name}}}"), draw) for name, draw in draws.items()]
-    return first_match(cases, _scrambled("concat(value, repeat('n', spare))"))
-
+def _draw_name(gender: str) -> str:
+    """A stem in the value's script. `gender` is `female`, `male`, `given` if it is unknown, or `family`."""
+    draws = [(matches("value", rf"^\p{{Is{name}}}"), _name_in(script, gender)) for name, script in SCRIPTS.items()]
+    return first_match(draws, _scrambled("concat(value, repeat('n', spare))"))
 
-def _draw_given_name(female: bool) -> str:
-    draws = {}
-    for name, script in SCRIPTS.items():
-        pool = (script.female if female else script.male).split()
-        invented = _invented_name(script, literal(script.given_endings[not female]))
-        draws[name] = f"if(spare = 0, {array_of(pool)}[{_random(len(pool), 0)}], {invented})"
-    return _by_script(draws)
 
-
-def _draw_family_name() -> str:
-    feminine = matches("value", _any_of(person_names.FEMININE_ENDINGS) + "$")
-    draws = {}
-    for name, script in SCRIPTS.items():
-        female, male = map(literal, script.family_endings)
-        draws[name] = _invented_name(script, f"if({feminine}, {female}, {male})")
-    return _by_script(draws)
+def _name_in(script: Script, gender: str) -> str:
+    """A listed name that declines like the value, or else an invented one, whose stem takes any ending."""
+    by_ending: dict[str, list[str]] = {}
+    for stem, ending in map(stem_and_ending, getattr(script, gender, "").split()):
+        by_ending.setdefault(ending, []).append(stem)
+    pools = [
+        (f"spare = 0 AND {one_of('value', stems) if len(by_ending) > 1 else 'true'}", array_of(stems), len(stems))
+        for stems in by_ending.values()
+    ]
+    syllable = f"concat({_letter(script.consonants, '0, i')}, {_letter(script.vowels, '1, i')})"
+    start = f"array_join(transform(sequence(0, 1 + spare DIV 2), i -> {syllable}), '')"
+    # Russian family names in -ский and -цкий decline like adjectives, and stay such.
+    invented = f"initcap(concat({start}, {literal(script.stem_endings[gender])}, {extract('value', '[сц]к$')}))"
+    return first_match(((usable, f"{pool}[{_random(size, 0)}]") for usable, pool, size in pools), invented)
 
 
 @dataclass(frozen=True)
 class Kind:
-    """One kind of entity. Names have no pattern of their own, as each document supplies them."""
+    """One kind of entity. Names have no pattern of their own, as the corpus supplies them."""
 
     draw: str
     pattern: str | None = None
@@ -210,12 +227,12 @@ class Kind:
     written: str = "surrogate"
 
 
-def _name_kind(draw: str) -> Kind:
-    """A name in capitals is the same name, and gets the same surrogate in capitals."""
-    return Kind(draw, value="initcap(body)", written="if(body = upper(body), upper(surrogate), surrogate)")
+def _name_kind(gender: str) -> Kind:
+    """A name keeps its case `ending`, and one in capitals gets its surrogate in capitals."""
+    return Kind(_draw_name(gender), written="if(body = upper(body), upper(surrogate || ending), surrogate || ending)")
 
 
-_COMPACT = _without("body", "[^0-9A-Z]")
+_COMPACT = without("body", "[^0-9A-Z]")
 _IN_SAME_LAYOUT = (
     "array_join(zip_with(split(body, '[0-9A-Z]'), split(surrogate, ''), "
     "(gap, c) -> concat_ws('', gap, c)), '')"
@@ -225,35 +242,39 @@ _IN_SAME_CASE = (
     "(old, c) -> if(old != lower(old), upper(c), c)), '')"
 )
 
-_SECRET_LABEL = (
-    r"(?i:(?:api|access|auth|client|private|secret)[_-]?(?:key|secret|token)|password|passwd|secret|token)"
-    r"""["']? ?[=:] ?["']?"""
-)
+_ASSIGNED = r"""["']? ?[=:] ?["']?"""
+_SECRET_LABEL = f"(?i:(?:api|access|auth|client|private|secret)[_-]?(?:key|secret|token)|secret|token){_ASSIGNED}"
+_PASSWORD_LABEL = f"(?i:passphrase|passwd|password|pwd){_ASSIGNED}"
+_USER_IN_URL = r"[a-z][a-z0-9+]{1,20}+://[^\s:/@]*+:"
 # The public prefixes of access keys of some widely used services, and that of web tokens.
 _SECRET_PREFIX = r"(?:AKIA|ASIA|gh[opsur]_|sk-|xox[abprs]-|Bearer |eyJ)"
-# In quotes, a secret may hold any sign. A bare one may go on in parts, as signed web tokens do.
+# A secret may go on in parts, as signed web tokens do.
 _LATER_PARTS = r"(?:\.[\w-]{8,}){0,4}"
-_LABELLED_SECRET = (
-    r"""(?<=["'])(?=[^\s"']{0,200}\d)[^\s"']{8,}"""
-    rf"|(?=[\w+/-]{{0,200}}\d)[\w+/-]{{8,}}{_LATER_PARTS}"
+# A labelled secret may hold any sign. It ends before closing punctuation, or the next parameter of a list.
+_TO_ITS_END = r"""[^\s"'<>]*?(?=[.,;:)\]}]*+(?:[\s"'<>]|$)|[&;]\w++=)"""
+_LABELLED_SECRET = rf"""(?<=["'])(?=[^\s"']{{0,200}}\d)[^\s"']{{8,}}|(?=[\w+/-]{{0,200}}\d)[\w+/-]{{8}}{_TO_ITS_END}"""
+# A password needs no digit. But a call or an index is code, and several words after a colon are prose.
+_PASSWORD = (
+    r"""(?<=["'])[^\s"',)+][^"'\r\n]{3,}(?=["']|$)"""
+    rf"""|(?![\w.]*+[(\[])(?!(?<=: )\p{{L}}++,? \p{{Ll}})[^\s"'<>=]{{4}}{_TO_ITS_END}"""
 )
 _PRIVATE_KEY_START = r"BEGIN (?:[A-Z]{2,9} )?PRIVATE KEY-----"
 _PHONE_LABEL = r"(?iu:fax|mobile?|phone|t[eé]l|t[eé]l[eé](?:fono?|phone))\.?:? "
 # A country's length says where its IBAN ends. Otherwise a word such as EUR would spoil the checksum.
 _KNOWN_IBAN = "|".join(
-    rf"{_any_of(countries)}\d\d(?: ?[0-9A-Z]){{{size - 4}}}" for size, countries in _IBAN_COUNTRIES.items()
+    rf"{any_of(countries)}\d\d(?: ?[0-9A-Z]){{{size - 4}}}" for size, countries in _IBAN_COUNTRIES.items()
 )
 _OTHER_IBAN = r"[0-9A-Z]{4}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?"
 _PLACE = r"\p{Lu}[\p{L}-]{1,40}"
-_PLACE_AFTER_PARTICLES = rf"(?:{_any_of(_PARTICLES)} ){{0,2}}(?:[dl]')?{_PLACE}(?: {_PLACE})?"
+_PLACE_AFTER_PARTICLES = rf"(?:{any_of(_PARTICLES)} ){{0,2}}(?:[dl]')?{_PLACE}(?: {_PLACE})?"
 _HOUSE = r"[1-9]\d{0,4}[A-Fa-f]?"
 _STREET_ADDRESSES = (
-    rf"{_HOUSE} (?:{_PLACE} ){{1,3}}{_any_of(_STREET_WORDS['English'])}(?! \p{{Lu}}\p{{Ll}})",
-    rf"{_HOUSE},? {_any_of(_STREET_WORDS['French'])} {_PLACE_AFTER_PARTICLES}",
-    rf"{_PLACE}+ {_any_of(_STREET_WORDS['German'])} {_HOUSE}",
-    rf"(?={_PLACE}+\.? \d){_PLACE}{_any_of(_STREET_ENDINGS)} {_HOUSE}",
-    rf"{_any_of(_STREET_WORDS['Spanish'])} {_PLACE_AFTER_PARTICLES},? {_HOUSE}",
-    rf"{_any_of(_STREET_WORDS['Russian'])} {_PLACE},? {_HOUSE}",
+    rf"{_HOUSE} (?:{_PLACE} ){{1,3}}{any_of(_STREET_WORDS['English'])}(?! \p{{Lu}}\p{{Ll}})",
+    rf"{_HOUSE},? {any_of(_STREET_WORDS['French'])} {_PLACE_AFTER_PARTICLES}",
+    rf"{_PLACE}+ {any_of(_STREET_WORDS['German'])} {_HOUSE}",
+    rf"(?={_PLACE}+\.? \d){_PLACE}{any_of(_STREET_ENDINGS)} {_HOUSE}",
+    rf"{any_of(_STREET_WORDS['Spanish'])} {_PLACE_AFTER_PARTICLES},? {_HOUSE}",
+    rf"{any_of(_STREET_WORDS['Russian'])} {_PLACE},? {_HOUSE}",
 )
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _HEXTET = r"\p{XDigit}{1,4}"
@@ -267,11 +288,13 @@ KINDS = {
         written=_IN_SAME_CASE,
     ),
     "secret": Kind(
-        pattern=rf"{_SECRET_LABEL}(?:{_LABELLED_SECRET})|{_SECRET_PREFIX}[\w-]{{16,}}{_LATER_PARTS}"
-        rf"|{_PRIVATE_KEY_START}[\r\n0-9A-Za-z+/=]{{40,}}",
-        lead_in=f"(?:{_SECRET_LABEL}|{_PRIVATE_KEY_START})?{_SECRET_PREFIX}{{0,2}}",
-        draw=f"if(value RLIKE '^[0-9a-fA-F-]+$', {_scrambled('value', _HEX_DIGITS)}, {_scrambled('value')})",
-        valid="regexp_count(value, '[0-9a-zA-Z]') >= 6",
+        pattern=rf"{_SECRET_LABEL}(?:{_LABELLED_SECRET})|{_PASSWORD_LABEL}(?:{_PASSWORD})|{_USER_IN_URL}[^\s/]+@"
+        rf"|{_SECRET_PREFIX}[\w-]{{16,}}{_LATER_PARTS}|{_PRIVATE_KEY_START}[\r\n0-9A-Za-z+/=]{{40,}}",
+        lead_in=f"(?:{_USER_IN_URL}|{_SECRET_LABEL}|{_PASSWORD_LABEL}|{_PRIVATE_KEY_START})?{_SECRET_PREFIX}{{0,2}}",
+        value=without("body", "@$"),
+        draw=_draw_secret(),
+        valid=matches("value", r"(?s)[\p{L}\p{N}].*[\p{L}\p{N}]"),
+        written=f"concat(surrogate, {extract('body', '@$')})",
     ),
     "iban": Kind(
         pattern=rf"(?=[A-Z]{{2}}\d\d)(?:{_KNOWN_IBAN}|{_OTHER_IBAN})",
@@ -300,17 +323,18 @@ KINDS = {
         pattern=rf"(?:[23]\p{{XDigit}}{{3}}|(?i:fe80|fd\p{{XDigit}}{{2}}))"
         rf"(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}})",
         value="lower(body)",
-        draw=f"concat(left(value, 1), {_scrambled('substr(value, 2)', _HEX_DIGITS)})",
+        draw=_draw_ipv6(),
         written=_IN_SAME_CASE,
     ),
     "mac_address": Kind(
         pattern=r"\p{XDigit}{2}(?::\p{XDigit}{2}){5}",
         value="lower(body)",
-        draw=_scrambled("value", _HEX_DIGITS),
+        draw=f"if(spare = 0, {_scrambled('value', _HEX_DIGITS)}, {_seed_groups('6 + spare DIV 4', 2)})",
         written=_IN_SAME_CASE,
     ),
     "phone": Kind(
         pattern=r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
+        r"|(?<!\d )[2-9]\d\d \d{3}[ -]\d{4}(?![ .,]\d)"
         r"|\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){6,11}(?![.-]\d)"
         rf"|{_PHONE_LABEL}\(?0[1-9]\d{{0,3}}\)?(?:[ ./-]?\d){{5,9}}(?![./-]\d)",
         lead_in=rf"(?:\+(?:[17]|\d{{1,3}}(?=\D)|\d\d)|{_PHONE_LABEL}\(?0)",
@@ -319,49 +343,11 @@ KINDS = {
         written=_IN_SAME_LAYOUT,
     ),
     "street_address": Kind(pattern="|".join(_STREET_ADDRESSES), draw=_draw_street_address()),
-    "female_name": _name_kind(_draw_given_name(female=True)),
-    "male_name": _name_kind(_draw_given_name(female=False)),
-    "family_name": _name_kind(_draw_family_name()),
+    **{f"{gender}_name": _name_kind(gender) for gender in ("female", "male", "given", "family")},
 }
 
 FORMATTED = "|".join(kind.pattern for kind in KINDS.values() if kind.pattern)
 
-_FEMALE = [name for script in SCRIPTS.values() for name in script.female.split()]
-_MALE = [name for script in SCRIPTS.values() for name in script.male.split()]
-_GIVEN = _any_of(*_FEMALE, *_MALE)
-_TITLE = _any_of(person_names.FEMALE_TITLES, person_names.MALE_TITLES, person_names.NEUTRAL_TITLES) + r"\.? "
-_NAME = (
-    f"(?!{_any_of(person_names.SENTENCE_OPENERS)}{WORD_END})"
-    r"\p{Lu}(?:'\p{Lu})?\p{Ll}{1,30}(?:-?\p{Lu}\p{Ll}{1,30})?"
-)
-# A title and a name, or a known given name and a family name. The look-ahead only saves time.
-PERSON = (
-    r"(?=\p{Lu}\p{Ll}{1,15}+\.? \p{Lu})"
-    f"(?:(?:{_TITLE}){{1,3}}{_NAME}(?: {_NAME})?|{_GIVEN}(?: {_GIVEN})?(?: \\p{{Lu}}\\.)? {_NAME})"
-)
-
-
-def names_in(text: str) -> str:
-    """The distinct `(word, kind)` of all personal names in a text, as written and in capitals.
-
-    A name of unknown gender is treated like a family name, whose surrogates suggest none.
-    """
-    kind = first_match(
-        [
-            (one_of("word", _FEMALE), "'female_name'"),
-            (one_of("word", _MALE), "'male_name'"),
-            ("endswith(person, word)", "'family_name'"),
-            (matches("person", "^" + _any_of(person_names.FEMALE_TITLES) + "[. ]"), "'female_name'"),
-            (matches("person", "^" + _any_of(person_names.MALE_TITLES) + "[. ]"), "'male_name'"),
-        ],
-        "'family_name'",
-    )
-    persons = f"regexp_extract_all({text}, {literal(MENTION_START + PERSON + WORD_END)}, 0)"
-    bare = _without("person", rf"^(?:{_TITLE})+| \p{{Lu}}\.")
-    spellings = f"transform(array(word, upper(word)), spelt -> named_struct('word', spelt, 'kind', {kind}))"
-    words = f"flatten(transform(split({bare}, ' '), word -> {spellings}))"
-    return f"array_distinct(flatten(transform(array_distinct({persons}), person -> {words})))"
-
 
 def for_each_kind(field: str) -> str:
     """One of the expressions of `Kind`, chosen by the column `kind`."""
@@ -376,5 +362,5 @@ def kind_of(mention: str) -> str:
 
 def lead_in_of(mention: str) -> str:
     """The start of a mention that stays as it is, by the column `kind`."""
-    lead_ins = {name: _extract(mention, f"^{kind.lead_in}") for name, kind in KINDS.items() if kind.lead_in}
+    lead_ins = {name: extract(mention, f"^{kind.lead_in}") for name, kind in KINDS.items() if kind.lead_in}
     return first_match(((f"kind = {literal(name)}", start) for name, start in lead_ins.items()), "''")

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 
 class Script(NamedTuple):
-    """Common given names of a script, its plain letters, and name endings as (female, male)."""
+    """Common given names of a script, its plain letters, and how the stems of invented names end."""
 
     female: str
     male: str
     vowels: str
     consonants: str
-    given_endings: tuple[str, str]
-    family_endings: tuple[str, str]
+    stem_endings: dict[str, str]
 
 
 # By the script's Unicode name. Given names that are also everyday words, such as Mark, are left out.
@@ -27,38 +27,72 @@ SCRIPTS = {
         "Matthew Michael Miguel Nicolas Paul Peter Pierre Richard Robert Stefan Steven Thomas William",
         vowels="aeiou",
         consonants="bcdfghjklmnpqrstvwxyz",
-        given_endings=("ina", "ard"),
-        family_endings=("ton", "ton"),
+        stem_endings={"female": "ina", "male": "ard", "given": "en", "family": "ton"},
     ),
     "Cyrillic": Script(
         female="Анастасия Анна Дарья Екатерина Елена Ирина Мария Наталья Оксана Ольга Светлана Татьяна",
         male="Александр Алексей Андрей Борис Владимир Дмитрий Иван Михаил Николай Павел Сергей Юрий",
         vowels="аеиоуыэюя",
         consonants="бвгджзклмнпрстфхцчшщ",
-        given_endings=("слава", "мир"),
-        family_endings=("нова", "нов"),
+        stem_endings={"female": "лин", "male": "мир", "given": "слав", "family": "нов"},
     ),
     "Greek": Script(
-        female="Αγγελική Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Ιωάννα Μαρία",
+        female="Αγγελική Αικατερίνη Αφροδίτη Βασιλική Γεωργία Δήμητρα Ειρήνη Ελένη Ιωάννα Καλλιόπη Μαρία",
         male="Αθανάσιος Γεώργιος Γιάννης Γιώργος Δημήτρης Κωνσταντίνος Νίκος Παναγιώτης",
         vowels="αεηιουω",
         consonants="βγδζθκλμνξπρστφχψ",
-        given_endings=("νίκη", "κλής"),
-        family_endings=("πούλου", "πουλος"),
+        stem_endings={"female": "νίκ", "male": "χάρ", "given": "δώρ", "family": "δάκ"},
     ),
 }
 
+# What Russian and Greek names add to their stem for gender and case. A surrogate takes it over.
+CASE_ENDING = "(?<=..)(?:(?:[аеёийоуыьэюя]|[еоы]м|ых|(?<=[сц]к)(?:им|их|ого))+|[αεηιουωάέήίόύώ]+ς?)$"
+
 # Forms of address in English, German, French, Spanish, Russian and Greek.
 FEMALE_TITLES = "Miss Mrs Ms Frau Madame Mlle Mme Señora Sra Srta Госпожа Κυρία"
 MALE_TITLES = "Mr Sir Herr Herrn Monsieur Señor Sr Господин Κύριος"
 NEUTRAL_TITLES = "Dr Prof"
+GREETINGS = "Dear Hello Hi Hallo Liebe Lieber Bonjour Cher Chère Hola Querida Querido Дорогая Дорогой"
+
+# Words that stand inside a family name, and that join the names of a list.
+PARTICLES = "bin|da|de|de la|de los|del|della|di|dos|du|ibn|ter|van|van de|van den|van der|von|von der"
+CONJUNCTIONS = "and or und et y и και"
 
-# Endings by which a Russian or Greek family name is a woman's.
-FEMININE_ENDINGS = "ая ева ёва ина ова ου ού η ή"
+# Words that mostly come right after a person's name, and right before one.
+WORDS_AFTER = (
+    "added admitted agreed argued asked called denied died explained insisted married met noted phoned "
+    "recalled replied said says signed testified thanked told visited who writes wrote "
+    "erklärte sagte schrieb traf déclare explique dijo escribió "
+    "видел видела встретил встретила написал написала сказал сказала είπε έγραψε"
+)
+WORDS_BEFORE = (
+    "asked hired interviewed invited married met phoned said says thanked told "
+    "author brother ceo colleague customer daughter director father friend husband judge manager mayor "
+    "minister mother neighbour officer patient president professor senator sister son spokesperson wife"
+)
+PHRASES_BEFORE = "according to|name is|name:|posted by|regards,|signed by|sincerely,|written by"
+FEMALE_PRONOUNS, MALE_PRONOUNS = "she она", "he his он"
 
 # Words that often open a sentence, and so are capitalised without being a name.
+ARTICLES = "A An The Das Der Die Ein Eine El La Las Le Les Los Un Una Une"
 SENTENCE_OPENERS = (
-    "An And Are As At But By For He If In Is It Of On She That The They This To Was We With "
-    "Das Den Der Des Die Ein Eine Er Es Ist Mit Sie Und Von Zu "
-    "Con Dans De Del Du El Elle En Est Et Il La Las Le Les Los Para Por Pour Que Un Una Une"
+    "After And Are As At But By For He If In Is It Later Of On She That Then They This To Today Was We When "
+    "With Yesterday Den Des Er Es Ist Mit Sie Und Von Zu Con Dans De Del Du Elle En Est Et Il Para Por Pour Que"
 )
+# Words by which a capitalised phrase is an organisation, a place or a thing.
+DESIGNATORS = (
+    "Agency Airport Avenue Bank Center Centre City College Committee Company Corp Corporation Council "
+    "County Court Department Foundation GmbH Group Hospital Hotel House Inc Institute Journal License Ltd "
+    "Museum News Office Party Police Press River Road School Square States Street Team Times University World"
+)
+# Everyday English words that are also common names. A corpus of some size shows this by itself.
+EVERYDAY_NAMES = (
+    "baker bell bill black brown bush cook fox frank grace grant gray green grey hall hill hope hunt king "
+    "little long mark may park price rich rose stone west white will wood young"
+)
+
+
+def stem_and_ending(name: str) -> tuple[str, str]:
+    """A name cut before its `CASE_ENDING`. Names in Latin letters have none."""
+    stem = re.sub(CASE_ENDING, "", name)
+    return stem, name[len(stem) :]

@@ -7,19 +7,22 @@ surrogate is an entity that was found. So a text still says who is who, and read
 from __future__ import annotations
 
 import hashlib
+import itertools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtriage.functions.sql import literal
+from jobtriage.functions.sql import literal, struct_of
 from jobtriage.llm import entity_kinds
 from jobtriage.llm.batches import content_digest, spare_name
-from jobtriage.llm.entity_kinds import FORMATTED, MENTION_START, PERSON, WORD_END, for_each_kind
+from jobtriage.llm.entity_kinds import FORMATTED, MENTION_END, MENTION_START, for_each_kind, matches
+from jobtriage.llm.lookups import attach, join_spread, narrowed
+from jobtriage.llm.name_detection import CAPITALISED, CONTEXT_CHARS, find_names, reads_as_plain_word
+from jobtriage.sources.files import write_text
 from jobtriage.sources.storage import Scratch, store
 
-# So many draws keep the exact format. Later ones widen it, so that a crowded format still has room.
+# So many draws keep the exact format. Later ones widen it without end, so that no format can fill up.
 _STRICT_DRAWS = 3
-_MAX_DRAWS = 64
 
 _ENTITY = ["kind", "value"]
 
@@ -28,32 +31,33 @@ def replace_personal_data(docs: DataFrame, key: str, column: str = "surrogates")
     """Rewrite `text`, and add or replace `surrogates`: the `(kind, text)` of each replacement, in order.
 
     The kinds are those of `entity_kinds.KINDS`. Names keep gender and script, numbers keep their layout
-    and stay valid, and addresses and secrets keep their shape. Once a person is named in a document,
-    each word of the name is replaced throughout it. The same key and corpus give the same result; in
-    another corpus an entity gets the same surrogate unless that collides there.
+    and stay valid, and addresses and secrets keep their shape. Once a person is named anywhere, each word
+    of the name is replaced throughout the corpus (see `name_detection`). The same key and corpus give the
+    same result; in another corpus an entity gets the same surrogate unless that collides there.
 
-    Whoever has the key can confirm a guessed original, and a value derived from it appears in query
-    plans. The working tables that hold originals are removed before this returns.
+    Whoever has the key can confirm a guessed original, so it appears in no query plan. The working files
+    that hold it or any originals are removed before this returns.
 
     A text without personal data, which includes null and empty ones, stays as it is, as do all other
-    columns. Every row is returned, and equal texts are rewritten alike.
+    columns. Every row is returned, so an empty table gives an empty one, and equal texts are rewritten
+    alike. A long text is searched whole by one task, in a few times its size of memory.
     """
     if not key:
         raise ValueError("the key must not be empty")
     with Scratch(docs.sparkSession) as scratch:
-        texts = scratch.store(_split_at_mentions(docs))
-        mentions = scratch.store(_classify(texts))
-        surrogates = assign_surrogates(mentions.where("kind IS NOT NULL"), key, scratch)
+        names = find_names(docs.select("text"), scratch)
+        texts = scratch.store(_split_at_mentions(docs, scratch.store(names.select("digest").distinct())))
+        mentions = scratch.store(_classify(texts, names))
+        entities = scratch.store(mentions.where("kind IS NOT NULL").groupBy(*_ENTITY).count())
+        surrogates = scratch.store(assign_surrogates(entities, key, scratch).join(entities, _ENTITY))
         rewritten = store(_rewrite(texts, mentions, surrogates), "rewritten-texts")
 
     edit = spare_name(docs, "edit")
-    edits = rewritten.select(F.struct("*").alias(edit))
     results = {
         "text": F.expr(f"coalesce({edit}.text, text)"),
         column: F.expr(f"coalesce({edit}.surrogates, array())"),
     }
-    joined = docs.join(edits, content_digest("text") == F.col(f"{edit}.digest"), "left")
-    return joined.withColumns(results).drop(edit)
+    return attach(docs, content_digest("text"), rewritten, edit).withColumns(results).drop(edit)
 
 
 def assign_surrogates(entities: DataFrame, key: str, scratch: Scratch) -> DataFrame:
@@ -62,15 +66,17 @@ def assign_surrogates(entities: DataFrame, key: str, scratch: Scratch) -> DataFr
     Every entity draws from the key, itself and the number of the attempt. A draw fails if it equals a
     real value or an earlier surrogate, or if an entity that sorts first drew the same. Losers draw again.
     """
-    secret = literal(hashlib.sha256(key.encode()).hexdigest())
+    # As a literal, the key would show in plans and logs.
+    write_text(entities.sparkSession, key_file := scratch.new_path(), hashlib.sha256(key.encode()).hexdigest())
+    secret = entities.sparkSession.read.text(key_file).scalar()
     waiting = scratch.store(entities.select(*_ENTITY).distinct())
     real_values = waiting.selectExpr("value AS surrogate")
     assigned = waiting.selectExpr("*", "value AS surrogate").limit(0)
-    for attempt in range(_MAX_DRAWS):
+    for attempt in itertools.count():
         if waiting.isEmpty():
             return assigned
-        seed = f"sha2(concat_ws(':', {secret}, '{attempt}', kind, value), 256)"
-        draws = waiting.selectExpr("*", f"{seed} AS seed", f"{max(attempt + 1 - _STRICT_DRAWS, 0)} AS spare")
+        seed = F.sha2(F.concat_ws(":", secret, F.lit(str(attempt)), *_ENTITY), 256)
+        draws = waiting.withColumns({"seed": seed, "spare": F.lit(max(attempt + 1 - _STRICT_DRAWS, 0))})
         winners = (
             draws.groupBy(F.expr(for_each_kind("draw")).alias("surrogate"))
             .agg(F.min(F.struct(*_ENTITY)).alias("entity"))
@@ -79,53 +85,71 @@ def assign_surrogates(entities: DataFrame, key: str, scratch: Scratch) -> DataFr
         winners = scratch.store(winners.select("entity.*", "surrogate"))
         assigned = assigned.union(winners)
         waiting = scratch.store(waiting.join(winners, _ENTITY, "left_anti"))
-    raise RuntimeError(f"some entities have no free surrogate after {_MAX_DRAWS} draws")
 
 
-def _split_at_mentions(docs: DataFrame) -> DataFrame:
-    """Each distinct text with personal data, as its `mentions` and the `gaps` around them."""
-    any_mention = f"{MENTION_START}(?:{FORMATTED}|{PERSON}){WORD_END}"
-    # Descending order puts Anna-Lena before Anna.
-    own_names = "array_join(transform(sort_array(names.word, false), word -> concat('|', word)), '')"
-    pattern = f"concat({literal(f'{MENTION_START}(?:{FORMATTED}')}, {own_names}, {literal(')' + WORD_END)})"
+def _split_at_mentions(docs: DataFrame, with_names: DataFrame) -> DataFrame:
+    """Each distinct text with personal data, as its possible `mentions` and the `gaps` around them."""
+    formatted, also_words = (f"{MENTION_START}(?:{FORMATTED}{more}){MENTION_END}" for more in ("", f"|{CAPITALISED}"))
+
+    def by_pattern(call: str) -> str:
+        return f"if(named, {call.format(literal(also_words))}, {call.format(literal(formatted))})"
+
+    texts = docs.select(content_digest("text").alias("digest"), "text")
     return (
-        docs.where(F.col("text").rlike(any_mention))
-        .groupBy(content_digest("text").alias("digest"))
-        .agg(F.first("text").alias("text"))
-        .selectExpr("*", f"{entity_kinds.names_in('text')} AS names")
-        .selectExpr("*", f"{pattern} AS pattern")
+        texts.where(matches("text", formatted))
+        .withColumn("formatted", F.lit(True))
+        .union(narrowed(texts, with_names, ["digest"]).withColumn("formatted", F.lit(False)))
+        .groupBy("digest")
+        .agg(F.first("text").alias("text"), F.bool_or("formatted").alias("formatted"), F.count("*").alias("copies"))
+        .join(with_names.withColumn("named", F.lit(True)), "digest", "left")
+        .where("formatted OR named")
         .selectExpr(
             "digest",
-            "names",
-            "split(text, pattern) AS gaps",
-            "regexp_extract_all(text, pattern, 0) AS mentions",
+            "copies",
+            f"{by_pattern('split(text, {})')} AS gaps",
+            f"{by_pattern('regexp_extract_all(text, {}, 0)')} AS mentions",
         )
     )
 
 
-def _classify(texts: DataFrame) -> DataFrame:
-    """One row for each mention. One that fails its kind's checksum has no `kind`, and stays as it is."""
-    kind = f"coalesce({entity_kinds.kind_of('m')}, get(filter(names, name -> name.word = m), 0).kind)"
-    typed = f"transform(mentions, (m, i) -> named_struct('place', i, 'mention', m, 'kind', {kind}))"
-    return (
-        texts.selectExpr("digest", f"inline_outer({typed})")
-        .selectExpr("*", f"{entity_kinds.lead_in_of('mention')} AS lead_in")
-        .selectExpr("digest", "place", "kind", "lead_in", "substr(mention, length(lead_in) + 1) AS body")
+def _classify(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """One row for each mention. A word that is no name, or a number that fails its checksum, has no `kind`."""
+    in_context = {
+        "place": "i",
+        "word": "mention",
+        "before": f"right(concat_ws('', get(mentions, i - 1), gaps[i]), {CONTEXT_CHARS})",
+        "after": f"left(gaps[i + 1], {CONTEXT_CHARS})",
+    }
+    is_word = matches("word", r"^\p{Lu}\p{Ll}+$")
+    typed = (
+        texts.selectExpr("digest", f"inline_outer(transform(mentions, (mention, i) -> {struct_of(in_context)}))")
+        .selectExpr("*", f"if({is_word}, NULL, {entity_kinds.kind_of('word')}) AS kind")
+        .selectExpr("*", f"{entity_kinds.lead_in_of('word')} AS lead_in")
+        .selectExpr("*", "substr(word, length(lead_in) + 1) AS body")
         .selectExpr("*", f"{for_each_kind('value')} AS value")
-        .withColumn("kind", F.expr(f"if({for_each_kind('valid')}, kind, NULL)"))
+        .selectExpr("*", f"{for_each_kind('valid')} AS valid", f"{reads_as_plain_word('before', 'after')} AS plain")
+    )
+    named = names.selectExpr("digest", "word", "guarded", "struct(kind, value, ending) AS name")
+    entity = "CASE WHEN valid THEN struct(kind, value, '' AS ending) WHEN NOT (guarded AND plain) THEN name END"
+    return (
+        typed.join(named, ["digest", "word"], "left")
+        .withColumn("entity", F.expr(entity))
+        .select("digest", "place", "lead_in", "body", "entity.*")
     )
 
 
 def _rewrite(texts: DataFrame, mentions: DataFrame, surrogates: DataFrame) -> DataFrame:
     written = F.expr(f"concat(lead_in, coalesce({for_each_kind('written')}, body))").alias("text")
     edit = F.struct("place", F.struct("kind", written).alias("new"))
+    replaced = join_spread(mentions.where("kind IS NOT NULL"), surrogates, _ENTITY, "inner", weight="count")
     in_order = (
-        mentions.join(surrogates, _ENTITY, "left")
+        replaced.unionByName(mentions.where("kind IS NULL"), allowMissingColumns=True)
         .groupBy("digest")
         .agg(F.sort_array(F.collect_list(edit)).alias("edits"))
     )
     return texts.join(in_order, "digest").selectExpr(
-        "digest",
+        "digest AS key",
+        "copies",
         "array_join(zip_with(gaps, edits.new, (gap, new) -> concat_ws('', gap, new.text)), '') AS text",
         "filter(edits.new, new -> new.kind IS NOT NULL) AS surrogates",
     )
