@@ -13,8 +13,9 @@ so that order is needed only among windows that can be equal:
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from jobtriage.llm.arrays import flat_bytes, list_array, offsets_of, ranges, run_heads
+from jobtriage.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, ranges, run_heads
 from jobtriage.llm.batches import (
     content_digest,
     map_batches,
@@ -32,12 +33,15 @@ from jobtriage.llm.batches import (
     whole_groups,
 )
 from jobtriage.llm.prefix_free import PrefixFreeIndex, doubling_steps, rolling_hashes
+from jobtriage.llm.sketches import hashed_words
 from jobtriage.sources.storage import Scratch, store
 
-MIN_BYTES = 400
+MIN_BYTES, MIN_WORDS = 400, 51
 # The most bytes that the runs of one key may have in a task. It affects memory, never the result.
 KEY_BYTES = 1 << 20
 
+# So many bytes of its hash stand for a word. Two words are taken for one with a chance of 6 in 100 million.
+_WORD_BYTES = 3
 _WINDOWS_AT_ONCE = 1 << 16
 _SHARD_BYTES = 1 << 19
 _RUN = np.dtype([("key", np.int64), ("start", np.int32), ("size", np.int32), ("weight", np.int32)])
@@ -53,22 +57,50 @@ def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, key_bytes: int = K
     `content_digest`, and the spans are the maximal removed runs as `(start, end)` byte offsets. What is
     kept is binary, since a span may end inside a character.
 
-    Every row is a document whatever its id, so a repeated row is a repeat. Null is an empty text.
+    Every row is a document whatever its id, so a repeated row is a repeat. Null is an empty text, and an
+    empty table gives no rows. A text is held whole by one task, but searched in pieces of bounded size.
     """
     if min_bytes < 2:
         raise ValueError("min_bytes must be at least 2")
     rows = docs.where(F.octet_length("text") >= min_bytes).selectExpr("binary(text) AS data")
     rows = rows.withColumn("digest", content_digest("data"))
-    # Once keys are hashes of whole windows, counting identical runs once leaves next to nothing of a key.
-    key_widths = [-(-min_bytes // 4), min_bytes - min_bytes // 16, min_bytes, min_bytes]
     with Scratch(docs.sparkSession) as scratch:
-        search = _RepeatSearch(min_bytes, key_bytes, scratch)
-        suspects, spans = search.find(rows, _distinct_texts(rows), key_widths)
-        by_text = spans.groupBy("digest").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-        affected = suspects.select("digest", "data").join(by_text, "digest")
+        suspects, spans = _RepeatSearch(min_bytes, key_bytes, scratch).spans_by_text(rows)
+        affected = suspects.select("digest", "data").join(spans, "digest")
         return store(map_batches(affected, _cut_out, from_arrow_schema(_EDITS)), "repeats")
 
 
+def find_repeated_words(docs: DataFrame, min_words: int = MIN_WORDS, key_bytes: int = KEY_BYTES) -> DataFrame:
+    """The `digest` and `word_spans` of each distinct `text` with `min_words` words in a row that occur again.
+
+    This is the search of `find_repeats` on texts in which every word has become a few bytes of its hash.
+    So it also finds passages of short words, and copies that differ in white space or in the case of A to
+    Z. The spans are maximal, as `(start, end)` word numbers. Odd rows count as they do there.
+    """
+
+    def word_codes(texts: pa.Array) -> pa.Array:
+        hashes, bounds = hashed_words(texts)
+        return binary_array(hashes.view(np.uint8).reshape(-1, 8)[:, :_WORD_BYTES].ravel(), bounds * _WORD_BYTES)
+
+    def in_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            whole_words = (
+                _merged((-(-span["start"] // _WORD_BYTES), span["end"] // _WORD_BYTES) for span in spans.as_py())
+                for spans in batch["spans"]
+            )
+            yield pa.record_batch({"digest": batch["digest"], "word_spans": pa.array(whole_words, _SPANS)})
+
+    if min_words < 2:
+        raise ValueError("min_words must be at least 2")
+    data = text_function(docs.sparkSession, word_codes, "binary")("text").alias("data")
+    coded = docs.select(data, content_digest("text").alias("digest"))
+    with Scratch(docs.sparkSession) as scratch:
+        rows = scratch.store(coded.where(F.length("data") >= min_words * _WORD_BYTES))
+        _, spans = _RepeatSearch(min_words * _WORD_BYTES, key_bytes, scratch).spans_by_text(rows)
+        schema = "digest binary, word_spans array<struct<start: long, end: long>>"
+        return store(map_batches(spans, in_words, schema), "repeated-words")
+
+
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, key_bytes: int = KEY_BYTES) -> DataFrame:
     """Every row, with `removed_spans` and `kept_bytes` of `find_repeats` added or replaced."""
     edit = spare_name(docs, "edit")
@@ -91,6 +123,13 @@ class _RepeatSearch:
     key_bytes: int
     scratch: Scratch
 
+    def spans_by_text(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The distinct texts that may hold repeats, and the overlapping `spans` of each that does."""
+        # Once keys are hashes of whole windows, counting identical runs once leaves next to nothing of a key.
+        key_widths = [-(-self.window // 4), self.window - self.window // 16, self.window, self.window]
+        suspects, spans = self.find(rows, _distinct_texts(rows), key_widths)
+        return suspects, spans.groupBy("digest").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+
     def find(
         self, rows: DataFrame, texts: DataFrame, key_widths: Sequence[int]
     ) -> tuple[DataFrame, DataFrame]:
@@ -194,10 +233,18 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _edit(digest: bytes, data: bytes, spans: list[dict]) -> dict:
-    merged, kept, reached = [], [], 0
-    for start, end in sorted((span["start"], span["end"]) for span in spans):
-        if not merged or start > reached:
-            merged.append({"start": start})
-            kept.append(data[reached:start])
-        merged[-1]["end"] = reached = max(reached, end)
-    return {"digest": digest, "removed_spans": merged, "kept_bytes": b"".join([*kept, data[reached:]])}
+    removed = _merged((span["start"], span["end"]) for span in spans)
+    borders = [0, *chain.from_iterable(removed), len(data)]
+    kept = b"".join(data[start:end] for start, end in zip(borders[::2], borders[1::2]))
+    return {"digest": digest, "removed_spans": removed, "kept_bytes": kept}
+
+
+def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The maximal runs that some spans cover, in order."""
+    merged = []
+    for start, end in sorted(spans):
+        if merged and start <= merged[-1][1]:
+            start, reached = merged.pop()
+            end = max(reached, end)
+        merged.append((start, end))
+    return merged

@@ -21,16 +21,20 @@ from jobtriage.llm.arrays import (
 EMPTY_BIN = np.iinfo(np.uint64).max
 
 
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word, with A to Z lower-cased, and each text's offset among them."""
+    words, bounds = split_words(*flat_bytes(pc.ascii_lower(texts)))
+    distinct, codes = distinct_values(words)
+    spellings = distinct.to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(distinct))[codes], bounds
+
+
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted, distinct 64-bit hashes of each text's runs of `width` words, with the texts' offsets.
 
     A to Z are lower-cased. A text with fewer words is one shingle, and one without words has none.
     """
-    words, bounds = split_words(*flat_bytes(pc.ascii_lower(texts)))
-    distinct, codes = distinct_values(words)
-    spellings = distinct.to_numpy(zero_copy_only=False)
-    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(distinct))[codes]
-
+    word_hashes, bounds = hashed_words(texts)
     n_words = np.diff(bounds)
     counts = np.maximum(n_words - width + 1, n_words > 0)
     firsts, available = ranges(bounds[:-1], counts), np.repeat(n_words, counts)

@@ -55,16 +55,40 @@ def test_groups_stay_whole_across_batches():
     assert [batch["key"].to_pylist() for batch in recut] == [[1, 1], [2] * 5, [3, 4, 4]]
 
 
+def repeated_words(texts, count):
+    """Each text's spans of words that lie in a repeated passage."""
+    split = [(text or "").encode().lower().split() for text in texts]
+    seen = Counter(hash(tuple(own[i : i + count])) for own in split for i in range(len(own) - count + 1))
+    for own in split:
+        covered = bytearray(len(own))
+        for i in range(len(own) - count + 1):
+            if seen[hash(tuple(own[i : i + count]))] > 1:
+                covered[i : i + count] = b"\1" * count
+        yield [run.span() for run in re.finditer(b"\1+", covered)]
+
+
 def test_sample_corpus_equals_brute_force(spark, sample_tables, sample):
     rows = sample("documents")
+    texts = [row["text"] for row in rows]
     expected = [
-        (row["doc_id"], size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), bool(spans))
-        for row, (spans, kept) in zip(rows, brute_force([row["text"] for row in rows], 400))
+        (row["doc_id"], size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        + (bool(spans or passages), sum(end - start for start, end in passages))
+        for row, (spans, kept), passages in zip(rows, brute_force(texts, 400), repeated_words(texts, 51))
         for size in [len((row["text"] or "").encode())]
     ]
     assert sorted(repeated_passages(spark, sample_tables).collect()) == sorted(expected)
 
 
+def test_passages_of_short_words_are_reported_but_not_removed(spark, documents, tmp_path):
+    long_enough, too_short = (" ".join(f"{letter}{i}" for i in range(n)) for letter, n in (("a", 51), ("b", 50)))
+    texts = [f"{prose(1, 80)} {long_enough}", long_enough.upper().replace(" ", "\n "), *AWKWARD[:4]]
+    texts += [f"{prose(seed, 80)} {too_short} {seed}" for seed in (2, 3)]
+    documents(texts).write.parquet(f"{tmp_path}/documents.parquet")
+    report = sorted(repeated_passages(spark, str(tmp_path)).collect())
+    found = [(row.n_removed, row.has_repeat, row.n_repeated_words) for row in report]
+    assert found == [(0, True, 51)] * 2 + [(0, False, 0)] * 6
+
+
 @pytest.mark.parametrize("window, key_bytes", [(400, 1 << 20), (400, 3000), (20, 100)])
 def test_borders_periods_and_crowded_keys(documents, window, key_bytes):
     draw, passage, other = random.Random(window), prose(1, 200), prose(2, 200)
