@@ -85,7 +85,7 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Write a result to the shared folder as Parquet and read it back."""
-    return _write_and_read(rows, fresh_folder(rows.sparkSession, purpose))
+    return write_and_read(rows, fresh_folder(rows.sparkSession, purpose))
 
 
 class Scratch:
@@ -113,7 +113,7 @@ class Scratch:
     def store(self, rows: DataFrame) -> DataFrame:
         """Like `store`, for rows that are not needed after this context."""
         path = self.new_path()
-        stored = _write_and_read(rows, path)
+        stored = write_and_read(rows, path)
         self._tables[stored] = path
         return stored
 
@@ -129,7 +129,8 @@ class Scratch:
         file_system.delete(hadoop_path, True)
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+def write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows as Parquet to a path that must not exist yet, and read them back."""
     with _compilable_methods(rows.sparkSession):
         rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
