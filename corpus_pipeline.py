@@ -1,13 +1,15 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate, pseudonymise, encode.
 
 Each stage takes the session, the documents that the stage before kept, and the folder of the tables.
-All but the last return rows with the columns that they were given. Null, empty and repeated rows are
-treated as the stage's operator says, and an empty table gives an empty one.
+All but the last return rows with the columns that they were given. Texts are treated whole, however
+long, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,28 +20,50 @@ from jobtriage.llm.decontamination import drop_contaminated
 from jobtriage.llm.near_duplicates import drop_near_duplicates
 from jobtriage.llm.pieces import encode_pieces
 from jobtriage.llm.quality import keep_good_documents
-from jobtriage.llm.queries import PIECE_MODEL, learn_quality, read_table, surrogate_key, tokenizer_file
+from jobtriage.llm.queries import (
+    PIECE_MODEL,
+    SURROGATE_KEY_SETTING,
+    learn_quality,
+    read_table,
+    surrogate_key,
+    tokenizer_file,
+)
 from jobtriage.llm.surrogates import replace_personal_data
-from jobtriage.sources.storage import store
+from jobtriage.sources.files import exists
+from jobtriage.sources.storage import Scratch, fresh_folder, write_and_read
+
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the `labels` table, rejects."""
+    """Drop the documents that a classifier, trained on the `labels` table, rejects.
+
+    A null text is judged like an empty one, and repeated rows stay or go together.
+    """
     return keep_good_documents(docs, learn_quality(docs, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that is linked by sharing 80% of five-word shingles."""
+    """Keep the first document of each group that is linked by sharing 80% of five-word shingles.
+
+    Texts without words are linked with nothing, null ids come last, and a repeated row stays once.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the `benchmark` table, even slightly edited."""
+    """Drop the documents that hold an item of the `benchmark` table, even slightly edited.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by surrogates, and count `n_chars` anew where a text has changed."""
+    """Replace personal data by surrogates, and count `n_chars` anew where a text has changed.
+
+    Every row stays. Null and empty texts are unchanged, and repeated rows are rewritten alike.
+    """
     replaced = spare_name(docs, "surrogates")
     rewritten = replace_personal_data(docs, surrogate_key(spark), replaced)
     if "n_chars" in docs.columns:
@@ -49,9 +73,12 @@ def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return rewritten.drop(replaced)
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's SentencePiece `ids`, their number, and whether they decode to its `text` again."""
-    encoded = encode_pieces(docs.select("doc_id", "text"), tokenizer_file(PIECE_MODEL), with_decoded=True)
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, verify: bool = True) -> DataFrame:
+    """Each document's SentencePiece `ids`, their number, and whether they decode to its `text` again.
+
+    A null or empty text has no ids. `verify` compares every text's ids with the sentencepiece library's.
+    """
+    encoded = encode_pieces(docs.select("doc_id", "text"), tokenizer_file(PIECE_MODEL), verify, with_decoded=True)
     return encoded.selectExpr(
         "doc_id", "bigint(size(ids)) AS n_tokens", "ids", "decoded = coalesce(text, '') AS lossless"
     )
@@ -67,20 +94,37 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` table. Each result is written as Parquet and read again."""
+    """Apply all stages to the `documents` table, and return the result as stored in the shared folder."""
+    return write_corpus(spark, sf_dir, fresh_folder(spark, "corpus"))
+
+
+def write_corpus(spark: SparkSession, sf_dir: str, output: str, stages: Sequence[Stage] = STAGES) -> DataFrame:
+    """Write each stage's result as Parquet and read it again, that of the last one at the new `output`.
+
+    The tables in between hold unscrubbed text. Each is removed as soon as the next is written, and none
+    outlives the run, whether it succeeds or fails.
+    """
+    *earlier, (_, last) = stages
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
-    return docs
+    with Scratch(spark) as scratch:
+        for _, stage in earlier:
+            docs = scratch.replace(docs, stage(spark, docs, sf_dir))
+        return write_and_read(last(spark, docs, sf_dir), output)
 
 
-def main() -> None:
-    """Run the pipeline from the command line."""
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, which insists on a key of the user's own."""
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("tables", help="folder with the documents, labels and benchmark tables")
     parser.add_argument("output", help="a new folder for the encoded documents")
-    options = parser.parse_args()
-    run(build_session(), options.tables).write.parquet(options.output)
+    parser.add_argument("--no-verify", action="store_true", help="do not compare the ids with the library's")
+    options, spark = parser.parse_args(arguments), SparkSession.getActiveSession() or build_session()
+    if not spark.conf.get(SURROGATE_KEY_SETTING, None):
+        parser.error(f"set {SURROGATE_KEY_SETTING}: with a public key, anyone could confirm a guessed original")
+    if exists(spark, options.output):
+        parser.error(f"{options.output} exists already")
+    stages = {**dict(STAGES), "sentencepiece": partial(encode, verify=not options.no_verify)}
+    write_corpus(spark, options.tables, options.output, list(stages.items()))
 
 
 if __name__ == "__main__":
