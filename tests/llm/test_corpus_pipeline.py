@@ -1,11 +1,15 @@
 from __future__ import annotations
 
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
-from jobtriage.llm.queries import PIECE_MODEL, read_table
-from tests.llm.texts import AWKWARD, words
+from jobtriage.llm.queries import PIECE_MODEL, SURROGATE_KEY_SETTING, learn_quality, read_table
+from jobtriage.llm.text_statistics import text_statistics
+from tests.checks import Stopped
+from tests.llm.texts import AWKWARD, prose, words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -43,6 +47,64 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_tables, sample,
     assert survivors[4][1].ids == library.encode(scrubbed.text) and survivors[4][1].lossless
 
 
+@pytest.fixture(scope="module")
+def odd_rows(sample):
+    """Made-up rows with ids: a very long text with an address, a repeated row, null and empty texts."""
+    good = {label["doc_id"] for label in sample("labels") if label["quality"]}
+    sound = next(doc["text"] for doc in sample("documents") if doc["doc_id"] in good and len(doc["text"]) > 4000)
+    texts = {9001: f"{prose(1, 250_000)} jo@mail.example.org", 9002: sound[:1500], 9003: None, 9004: "", 9005: ""}
+    rows = [(doc_id, text, None, None, text and len(text) or None) for doc_id, text in texts.items()]
+    return sorted([*rows, rows[1]], key=lambda row: row[0])
+
+
+def after(stage, spark, docs, tables):
+    return stage(spark, docs, tables).where("doc_id > 9000").orderBy("doc_id").collect()
+
+
+def test_quality_stage_on_odd_rows(spark, sample_tables, odd_rows):
+    docs = read_table(spark, sample_tables, "documents").union(spark.createDataFrame(odd_rows, SCHEMA))
+    scores = learn_quality(docs, sample_tables).predict(text_statistics(pa.array([row[1] for row in odd_rows])))
+    kept = after(corpus_pipeline.filter_quality, spark, docs, sample_tables)
+    assert kept == [row for row, score in zip(odd_rows, scores) if score >= 0.7]
+    assert kept.count(odd_rows[1]) == 2 and scores[3] == scores[4]
+
+
+@pytest.mark.parametrize("stage, gone", [(corpus_pipeline.deduplicate, 2), (corpus_pipeline.decontaminate, None)])
+def test_dropping_stages_on_odd_rows(spark, sample_tables, odd_rows, stage, gone):
+    kept = after(stage, spark, spark.createDataFrame(odd_rows, SCHEMA), sample_tables)
+    assert kept == [row for place, row in enumerate(odd_rows) if place != gone]
+
+
+def test_rewriting_stages_on_odd_rows(spark, sample_tables, odd_rows, tokenizers):
+    docs = spark.createDataFrame(odd_rows, SCHEMA)
+    long, *others = after(corpus_pipeline.pseudonymise, spark, docs, sample_tables)
+    assert others == odd_rows[1:] and long.text[:-19] == odd_rows[0][1][:-19] and "jo@mail" not in long.text
+
+    library = SentencePieceProcessor(model_file=str(tokenizers / PIECE_MODEL))
+    encoded = after(corpus_pipeline.encode, spark, docs, sample_tables)
+    assert [row.ids for row in encoded] == [library.encode(row[1] or "") for row in odd_rows]
+
+
+def test_no_stage_table_outlives_a_run_or_a_failure(spark, sample_tables, tmp_path, left_behind):
+    def keep(spark, docs, tables):
+        return docs
+
+    def fail(spark, docs, tables):
+        assert left_behind()
+        raise Stopped
+
+    corpus_pipeline.write_corpus(spark, sample_tables, f"{tmp_path}/out", [("keep", keep)] * 3)
+    with pytest.raises(Stopped):
+        corpus_pipeline.write_corpus(spark, sample_tables, f"{tmp_path}/other", [("keep", keep), ("fail", fail)])
+    assert not left_behind()
+
+
+def test_the_command_line_needs_a_key(spark, sample_tables, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main([sample_tables, f"{tmp_path}/out"])
+    assert SURROGATE_KEY_SETTING in capsys.readouterr().err and not (tmp_path / "out").exists()
+
+
 def test_empty_corpus(spark, sample_tables, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         read_table(spark, sample_tables, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
