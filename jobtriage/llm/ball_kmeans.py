@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from jobtriage.llm.integer_vectors import for_products, squares
+from jobtriage.llm.integer_vectors import exact_type, norms, squares
 
 
 class Assignment(NamedTuple):
@@ -31,7 +31,8 @@ class EntryBalls:
     def __init__(self, entries: np.ndarray) -> None:
         self._entries = entries
         n_books, size, _ = entries.shape
-        gaps = np.stack([squares(entries - entries[:, [index]]) for index in range(size)], axis=1)
+        centres = entries.astype(exact_type((2 * norms(entries).max()) ** 2))
+        gaps = np.stack([squares(centres - centres[:, [index]]) for index in range(size)], axis=1).astype(np.int64)
         # Every entry sorts first among its own neighbours, also before an equal one, and is cut off.
         gaps[:, range(size), range(size)] = -1
         order = np.argsort(gaps, axis=2, kind="stable")[:, :, 1:]
@@ -42,18 +43,18 @@ class EntryBalls:
 
     def assign_first(self, parts: np.ndarray) -> Assignment:
         """Compare parts that are in no ball yet with every entry of their codebook."""
-        codes = np.empty(parts.shape[:2], np.int64)
-        for book, entries in enumerate(self._entries):
-            own, entries = for_products(parts[:, book], entries)
-            codes[:, book] = (own @ (-2 * entries.T) + squares(entries)).argmin(axis=1)
+        codes, number_type = np.empty(parts.shape[:2], np.int64), self._number_type(parts)
+        for book, entries in enumerate(self._entries.astype(number_type)):
+            codes[:, book] = (parts[:, book].astype(number_type) @ (-2 * entries.T) + squares(entries)).argmin(axis=1)
         errors = squares(parts - self._entries[np.arange(len(self._entries)), codes])
         return Assignment(codes, errors, codes.size * self._entries.shape[1])
 
     def reassign(self, parts: np.ndarray, codes: np.ndarray) -> Assignment:
         """Move parts from their earlier entries to the nearest. A tie goes to the lower index."""
-        points, centres = parts.reshape(-1, parts.shape[2]), self._entries.reshape(-1, parts.shape[2])
+        number_type = self._number_type(parts)
+        points, centres = (each.reshape(-1, parts.shape[2]).astype(number_type) for each in (parts, self._entries))
         balls = (codes + self._first_balls).ravel()
-        nearest, errors = balls.copy(), squares(points - centres[balls])
+        nearest, errors = balls.copy(), squares(points - centres[balls]).astype(np.int64)
         # An entry's midpoint is within distance d if the entry itself is within 2d: 4 times the square.
         reaches, radii = 4 * errors.view(np.uint64), np.zeros(len(centres), np.uint64)
         reaches[errors >= 2**61] = 2**63
@@ -71,3 +72,7 @@ class EntryBalls:
             n_distances += len(outer)
         new_codes = nearest.reshape(codes.shape) - self._first_balls
         return Assignment(new_codes, errors.reshape(codes.shape), n_distances)
+
+    def _number_type(self, parts: np.ndarray) -> type:
+        """A type that holds the squared distance of any part to any entry."""
+        return exact_type((norms(parts).max() + norms(self._entries).max()) ** 2)

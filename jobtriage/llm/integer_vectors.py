@@ -10,29 +10,28 @@ from jobtriage.llm.arrays import padded_rows
 # True for a vector without null or non-finite components. Spark orders NaN above infinity.
 FINITE = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
 
-# Below this length, inner products and squared distances of two vectors fit 64-bit integers.
-MAX_NORM = 1.5e9
-_EXACT_IN_DOUBLES = 2.0**53
+# The magnitudes up to which integers are exact, with room for the rounding of a norm.
+_EXACT_IN_DOUBLES, _EXACT_IN_LONGS = 9e15, 9e18
 
 
 def to_integers(embeddings: pa.Array, scale: int, width: int | None = None) -> np.ndarray:
     """A row of `floor(scale * x)` for each vector, filled up with zeros to `width` or to the longest.
 
-    Raises an `OverflowError` for a vector that is too large for exact arithmetic at this scale.
+    Raises an `OverflowError` for a vector that is too large for 64-bit integers at this scale.
     """
     matrix = padded_rows(embeddings, width or 1)
     if width is not None and matrix.shape[1] > width:
         raise ValueError(f"a vector has {matrix.shape[1]} components, where at most {width} are expected")
     with np.errstate(over="ignore"):
         np.floor(matrix * scale, out=matrix)
-        if norms(matrix).max(initial=0) > MAX_NORM:
-            raise OverflowError(f"a vector is too large for 64-bit scores at a scale of {scale}")
+        if norms(matrix).max(initial=0) > _EXACT_IN_LONGS / 2:
+            raise OverflowError(f"a vector is too large for 64-bit integers at a scale of {scale}")
     return matrix.astype(np.int64)
 
 
 def norms(vectors: np.ndarray) -> np.ndarray:
     """The Euclidean length of each row."""
-    return np.sqrt(squares(vectors))
+    return np.sqrt(squares(vectors.astype(np.float64, copy=False)))
 
 
 def squares(vectors: np.ndarray) -> np.ndarray:
@@ -40,8 +39,16 @@ def squares(vectors: np.ndarray) -> np.ndarray:
     return np.einsum("...i,...i->...", vectors, vectors)
 
 
-def for_products(*matrices: np.ndarray) -> list[np.ndarray]:
-    """Matrices cut to their common width, in the fastest type that keeps their inner products exact."""
-    width = min(matrix.shape[1] for matrix in matrices)
-    is_small = all(squares(matrix).max(initial=0) < _EXACT_IN_DOUBLES / width for matrix in matrices)
-    return [matrix[:, :width].astype(np.float64 if is_small else np.int64) for matrix in matrices]
+def for_products(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two matrices cut to their common width, in the fastest type that keeps their inner products exact."""
+    width = min(left.shape[1], right.shape[1])
+    left, right = left[:, :width], right[:, :width]
+    number_type = exact_type(norms(left).max(initial=0) * norms(right).max(initial=0))
+    return left.astype(number_type), right.astype(number_type)
+
+
+def exact_type(magnitude: float) -> type:
+    """The fastest type that holds all integers up to a magnitude. Raises an `OverflowError` if none does."""
+    if magnitude > _EXACT_IN_LONGS:
+        raise OverflowError("the vectors are too large for 64-bit results; choose a smaller scale")
+    return np.float64 if magnitude < _EXACT_IN_DOUBLES else np.int64

@@ -21,7 +21,7 @@ from jobtriage.llm.arrays import binary_array, flat_bytes, list_array
 from jobtriage.llm.ball_kmeans import EntryBalls
 from jobtriage.llm.batches import map_batches, with_fields
 from jobtriage.llm.cluster import supply_executors
-from jobtriage.llm.integer_vectors import FINITE, to_integers
+from jobtriage.llm.integer_vectors import FINITE, exact_type, to_integers
 from jobtriage.sources.storage import Scratch, store
 
 _SLICE_VALUES = 1 << 18
@@ -147,7 +147,8 @@ def _assigned(rows: DataFrame, books: Codebooks) -> DataFrame:
                 else:
                     codes, errors, _ = shared.value.balls.assign_first(parts)
                 packed = binary_array(codes.astype(np.uint8).ravel(), np.arange(len(codes) + 1) * len(codes.T))
-                yield pa.StructArray.from_arrays([packed, errors.sum(axis=1)], ["code", "error"])
+                totals = errors.sum(axis=1, dtype=exact_type(errors.sum(axis=1, dtype=np.float64).max()))
+                yield pa.StructArray.from_arrays([packed, totals.astype(np.int64)], ["code", "error"])
 
     earlier = F.col("code") if has_codes else F.lit(b"")
     return with_fields(rows, F.arrow_udf(assign, "code binary, error long")("embedding", earlier))

@@ -56,6 +56,13 @@ def test_a_zero_query_stops_at_the_smallest_ids():
     assert searched(np.zeros((1, 4), np.int64), vectors, np.arange(5000)[::-1], 10, n_blocks=1).n_scored < 20
 
 
+def test_only_a_score_beyond_64_bits_is_refused():
+    vectors = np.array([[3, 1], [10**17, 0], [10**17, 1], [-(10**17), 5]])
+    searched(vectors[:1], vectors, np.arange(4), 3, n_blocks=1)
+    with pytest.raises(OverflowError):
+        searched(vectors[1:], vectors, np.arange(4), 3, n_blocks=1)
+
+
 def test_sample_embeddings_equal_plain_sql(spark, sample_tables, stated_in_sql):
     found = highest_scoring_vectors(spark, sample_tables)
     assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "bigint")]
