@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from jobtriage.llm.batches import content_digest, spare_name, text_function
 from jobtriage.llm.edit_matching import ItemMatcher, normalize
+from jobtriage.llm.lookups import attach
 from jobtriage.sources.storage import Scratch, store
 
 _LEAKS = pa.list_(pa.struct([("distance", pa.int32()), ("item_id", pa.int64())]))
@@ -65,13 +66,11 @@ def find_leaks(
     an empty table gives an empty one. A text is searched whole, in some 15 bytes of memory a character.
     """
     blocks = _item_blocks(items, search)
-    marked = docs.withColumn(column, _leaks_from(docs, next(blocks)))
+    leaks, hit = _leaks_from(docs, next(blocks)), spare_name(docs, "hit")
     if (further := _stored_leaks(docs, blocks)) is not None:
-        hit = spare_name(marked, "hit")
-        hits = further.select(F.struct("*").alias(hit))
-        joined = marked.join(hits, content_digest("text") == F.col(f"{hit}.digest"), "left")
-        marked = joined.withColumn(column, F.concat(column, F.coalesce(f"{hit}.leaks", F.array()))).drop(hit)
-    return marked.withColumn(column, F.sort_array(F.array_distinct(column)))
+        docs = attach(docs, content_digest("text"), further, hit)
+        leaks = F.concat(leaks, F.coalesce(f"{hit}.leaks", F.array()))
+    return docs.withColumn(column, F.sort_array(F.array_distinct(leaks))).drop(hit)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
@@ -95,19 +94,19 @@ def _item_blocks(items: DataFrame, search: LeakSearch) -> Iterator[Broadcast]:
 
 
 def _stored_leaks(docs: DataFrame, blocks: Iterator[Broadcast]) -> DataFrame | None:
-    """The `digest` and `leaks` of each distinct text that holds an item. None if there are no blocks."""
+    """The digest, as `key`, and the `leaks` of each distinct text that holds an item. None if there are no blocks."""
     with Scratch(docs.sparkSession) as scratch:
         passes = []
         for block in blocks:
             hits = docs.select("text", _leaks_from(docs, block).alias("leaks")).where("size(leaks) > 0")
-            hits = hits.select(content_digest("text").alias("digest"), F.explode("leaks").alias("leak"))
+            hits = hits.select(content_digest("text").alias("key"), F.explode("leaks").alias("leak"))
             passes.append(scratch.store(hits))
             # The pass is stored, so executors can let go of its block before the next one comes.
             block.unpersist()
         if not passes:
             return None
-        by_text = reduce(DataFrame.union, passes).groupBy("digest")
-        return store(by_text.agg(F.collect_set("leak").alias("leaks")), "leaks")
+        by_text = reduce(DataFrame.union, passes).groupBy("key")
+        return store(by_text.agg(F.collect_set("leak").alias("leaks"), F.count("*").alias("copies")), "leaks")
 
 
 def _leaks_from(docs: DataFrame, block: Broadcast) -> Column:

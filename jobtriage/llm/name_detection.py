@@ -67,7 +67,8 @@ def find_names(docs: DataFrame, scratch: Scratch) -> DataFrame:
     """
     run_words = scratch.store(_run_words(docs))
     if run_words.where("titled OR greeted OR cued OR listed").isEmpty():
-        docs = docs.limit(0)
+        # Nothing speaks for a person, which spares the two further passes over the texts.
+        docs = docs.where("false")
     usage = scratch.store(_usage(docs, scratch.store(run_words.select("key").distinct())))
     run_words = scratch.store(join_by_size(run_words, usage, "key", "inner"))
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from jobtriage.llm.batches import SLICE_BYTES, map_batches, text_slices
+from jobtriage.llm.lookups import attach
 from jobtriage.llm.task_files import check_reachable, create_file, new_output_folder, open_file
 from jobtriage.llm.warc_records import Gap, Record, content_length, format_record, salvage, sha1_base32, split_http
 from jobtriage.sources.storage import Scratch
@@ -97,11 +98,12 @@ def _with_responses(pages: DataFrame, min_revisit_bytes: int, scratch: Scratch)
     ).selectExpr("*", "unhex(sha2(payload, 256)) AS content")
     shared = (
         rows.where(F.length("payload") >= min_revisit_bytes)
-        .groupBy("content")
-        .agg(F.max("page").alias("response"), F.count("*").alias("n"))
-        .where("n > 1")
+        .groupBy(F.col("content").alias("key"))
+        .agg(F.max("page").alias("response"), F.count("*").alias("copies"))
+        .where("copies > 1")
     )
-    return rows.join(scratch.store(shared.drop("n")), "content", "left")
+    found = attach(rows, F.col("content"), scratch.store(shared), "shared")
+    return found.select(*rows.columns, "shared.response")
 
 
 def _page_record(row: dict, date: str, compress: bool) -> bytes:
