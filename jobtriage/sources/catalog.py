@@ -169,7 +169,7 @@ class Sources:
             return Location("table", path.removeprefix(TABLE_PREFIX))
         if path.endswith(".parquet"):
             return Location("parquet", path)
-        is_csv = path.endswith((".csv", ".csv.gz")) or files.any_match(self.spark, f"{path}/*.csv*")
+        is_csv = path.endswith((".csv", ".csv.bz2", ".csv.gz")) or files.any_match(self.spark, f"{path}/*.csv*")
         return Location("csv" if is_csv else "parquet", path)
 
 

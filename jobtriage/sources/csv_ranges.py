@@ -32,8 +32,8 @@ MIN_RANGE_BYTES, MAX_RANGE_BYTES = 16 << 20, 128 << 20
 # Ranges grow rather than outnumber this, which keeps the broadcast table of ranges under 16 MB.
 MAX_RANGES = 200_000
 
-# The suffixes of Hadoop's compression formats.
-_COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+# The suffixes of those compression formats of Hadoop that cannot be entered in the middle.
+_UNSPLITTABLE = r"(?i)\.(deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 _HEAD_BYTES = 1 << 16
 
 _IN_QUOTES = '(?:[^"]++|"")*+'
@@ -64,13 +64,13 @@ def split_large_files(
     """The records of those files at a path that span more than two ranges. None if there are none.
 
     `is_header` tells whether a `record` is the expected header. Headers and empty lines are left out,
-    and in a file whose lines end with CR LF, a line break inside a field becomes LF. Compressed files
-    are not split, nor are those with another header or with unclear quoting.
+    and in a file whose lines end with CR LF, a line break inside a field becomes LF. Files with another
+    header, with unclear quoting or with a compression other than bzip2 are not split.
     """
     if range_bytes is not None and range_bytes < 1:
         raise ValueError("range_bytes must be positive")
-    is_plain = ~F.col("_metadata.file_name").rlike(_COMPRESSED)
-    listing = spark.read.format("binaryFile").load(path).where(is_plain)
+    is_splittable = ~F.col("_metadata.file_name").rlike(_UNSPLITTABLE)
+    listing = spark.read.format("binaryFile").load(path).where(is_splittable)
     sizes = listing.selectExpr("sum(length)", "max(length)", "max_by(path, length)")
     total, largest, largest_path = sizes.first()
     if not total:
@@ -81,13 +81,14 @@ def split_large_files(
     if largest <= 2 * range_bytes or b"\n" not in files.read_bytes(spark, largest_path, _HEAD_BYTES):
         return None
 
-    covers = is_plain & (F.col("_metadata.file_size") > 2 * range_bytes)
+    covers = is_splittable & (F.col("_metadata.file_size") > 2 * range_bytes)
     lines = _with_turns(_lines_in_fixed_ranges(spark, path, covers, range_bytes))
     ranges = materialize(_survey(lines, is_header))
-    unclear, any_broken = ranges.selectExpr("collect_set(if(clear, NULL, path))", "any(any_broken)").first()
-    if unclear:
-        log.warning("%d CSV files cannot be split among tasks, such as %s", len(unclear), min(unclear))
-        covers &= ~F.col("_metadata.file_path").isin(unclear)
+    faults = "sort_array(collect_set(if(clear, NULL, (path, fault))))"
+    unclear, any_broken = ranges.selectExpr(faults, "any(any_broken)").first()
+    for file in unclear:
+        log.warning("%s cannot be split among tasks: %s", file.path, file.fault)
+    covers &= ~F.col("_metadata.file_path").isin([file.path for file in unclear])
     offsets = ranges.where("clear").select(*_RANGE, "turns_before", "crlf")
     return SplitFiles(_records(lines.join(F.broadcast(offsets), _RANGE), any_broken), covers)
 
@@ -100,7 +101,9 @@ def _lines_in_fixed_ranges(spark: SparkSession, path: str, wanted: Column, range
     """
     opener = spark.newSession()
     for name, value in spark.conf.getAll.items() - opener.conf.getAll.items():
-        opener.conf.set(name, value)
+        # Names outside Spark's own are those of file systems, such as credentials.
+        if spark.conf.isModifiable(name) or not name.startswith("spark."):
+            opener.conf.set(name, value)
     opener.conf.set("spark.sql.files.maxPartitionBytes", range_bytes)
     opener.conf.set("spark.sql.files.openCostInBytes", range_bytes)
     opener.conf.unset("spark.sql.files.maxPartitionNum")
@@ -151,7 +154,7 @@ def _ending(inside: bool) -> str:
 
 
 def _survey(lines: DataFrame, is_header: Column) -> DataFrame:
-    """For each range: the `turns_before` it, and whether its file is `clear` and ends lines with `crlf`."""
+    """For each range: the `turns_before` it, whether its file uses `crlf`, and is `clear` or has a `fault`."""
     judged = lines.selectExpr(
         "*",
         "turns % 2 AS parity",
@@ -160,25 +163,30 @@ def _survey(lines: DataFrame, is_header: Column) -> DataFrame:
         r"if(start = 0 AND number = 0, rtrim('\r', value), NULL) AS record",
     )
     tallies = judged.groupBy("path", *_RANGE, "parity", "if_outside", "if_inside").agg(
-        *columns({"n": "count(*)", "n_turns": "count_if(turning)", "last": "max(number)"}),
+        *columns({"n": "count(*)", "n_turns": "count_if(turning)", "first": "min(number)", "last": "max(number)"}),
         F.bool_and(F.col("record").isNull() | is_header).alias("headed"),
     )
     in_file = "OVER (PARTITION BY file)"
     earlier = "OVER (PARTITION BY file ORDER BY start RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    verdicts = {
-        "any_broken": f"sum(n_turns) {in_file} > 0",
-        "crlf": f"bool_or(ending = 'crlf') {in_file}",
-        # The last line needs no line end.
-        "lf": f"bool_or(ending = 'lf' AND (n > 1 OR (start, last) != last_in_file)) {in_file}",
-        "sound": f"bool_and(headed AND ending != 'unclear') {in_file} AND sum(n_turns) {in_file} % 2 = 0",
-    }
+    crlf = f"bool_or(ending = 'crlf') {in_file}"
+    # The last line needs no line end.
+    lf = f"bool_or(ending = 'lf' AND (n > 1 OR (start, last) != last_in_file)) {in_file}"
+    unclear_line = f"min(if(ending = 'unclear', line, NULL)) {in_file}"
+    faults = [
+        (f"NOT bool_and(headed) {in_file}", "'its first line is not the header'"),
+        (f"{unclear_line} IS NOT NULL", f"concat('the quoting is unclear at line ', {unclear_line})"),
+        (f"sum(n_turns) {in_file} % 2 = 1", "'a quote is never closed'"),
+        (f"{lf} AND {crlf}", "'its records end in different ways'"),
+    ]
+    verdicts = {"any_broken": f"sum(n_turns) {in_file} > 0", "crlf": crlf, "fault": first_match(faults)}
     return (
         tallies.selectExpr("*", f"coalesce(sum(n_turns) {earlier}, 0) AS turns_before")
         .selectExpr("*", f"max((start, last)) {in_file} AS last_in_file")
+        .selectExpr("*", f"coalesce(sum(n) {earlier}, 0) + first + 1 AS line")
         .selectExpr("*", "if(turns_before % 2 = parity, if_outside, if_inside) AS ending")
         .selectExpr("path", *_RANGE, "turns_before", *aliased(verdicts))
         .distinct()
-        .selectExpr("*", "sound AND NOT (lf AND crlf) AS clear")
+        .selectExpr("*", "fault IS NULL AS clear")
     )
 
 

@@ -71,7 +71,8 @@ def _with_large_files_split(
     split = split_large_files(whole_files.sparkSession, path, is_header, range_bytes)
     if split is None:
         return whole_files
-    parsed = split.records.select(fields.alias("fields")).select("fields.*")
+    # Filters cannot be pushed through a generator. Each would otherwise parse the record again.
+    parsed = split.records.select(F.inline(F.array(fields)))
     return whole_files.where(~split.covers).union(parsed)
 
 

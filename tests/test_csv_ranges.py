@@ -1,5 +1,6 @@
 """A CSV file with line breaks inside fields reads the same in byte ranges as from the top."""
 
+import bz2
 import csv
 import gzip
 import io
@@ -96,6 +97,19 @@ def test_a_file_with_unclear_quoting_is_read_from_the_top(both_ways, line):
     assert not both_ways(f'{HEADER}\n1,"two\nlines",x\n{line}\n4,a,b\n'.encode(), 16)[1]
 
 
+def test_the_warning_names_the_line_to_repair(both_ways, caplog):
+    both_ways(as_csv([("1", "two\nlines", "x")] * 50) + b'2,"a"b,x\n3,a,b\n', 100)
+    assert "table.csv cannot be split among tasks: the quoting is unclear at line 102" in caplog.text
+
+
+def test_a_bzip2_file_is_split_too(spark, tmp_path):
+    written = made_up_rows(15_000)
+    (tmp_path / "table.csv.bz2").write_bytes(bz2.compress(as_csv(written), compresslevel=1))
+    rows = read_csv(spark, str(tmp_path), SCHEMA, range_bytes=15_000)
+    assert counted(rows) == Counter(tuple(field or None for field in row) for row in written)
+    assert most_rows_in_a_task(rows) < len(written) / 3
+
+
 def test_lines_that_end_with_a_carriage_return_alone(both_ways):
     assert both_ways(as_csv([("1", "a", "b")] * 9, "\r"), 16)[0].count() == 9
 
