@@ -2,7 +2,7 @@
 
 1. A *run* is some capitalised words in a row. It names a person if it has a title or a listed given name,
    or if the words around it are those that surround people, and it is not made of ordinary words.
-   A word is *ordinary* if the corpus often has it in lower case.
+   A word is *ordinary* if the corpus often has it in lower case, or after "in" or "the" like a place.
 2. The given and family names found that way vouch for further runs, once.
 3. All runs vote on what each word is, so that it has one kind and gender in the whole corpus.
 4. A name is then a mention wherever it is capitalised, in any grammatical case. An ordinary word counts
@@ -19,6 +19,7 @@ from jobtriage.llm import person_names as words
 from jobtriage.llm.batches import content_digest
 from jobtriage.llm.entity_kinds import WORD_END, WORD_START, any_of, extract, matches, without
 from jobtriage.llm.lookups import join_by_size, narrowed
+from jobtriage.operators.tables import constant_table
 from jobtriage.sources.storage import Scratch
 
 # Every way in which a name can be spelt, also in capitals.
@@ -26,8 +27,8 @@ CAPITALISED = r"\p{Lu}(?:['’]\p{Lu})?\p{L}++(?:-\p{Lu}\p{L}++)?"
 # So many characters on either side of a run or a word are its context.
 CONTEXT_CHARS = 80
 
-# A word is ordinary if it is in lower case at least once for so many times that it is capitalised.
-_CAPITALS_PER_LOWER_CASE = 5
+# A word is ordinary from this share of its uses in lower case, or of at least so many uses like a place.
+_ORDINARY_SHARE, _MIN_USES_AS_PLACE = 0.15, 3
 # A name of so many letters is also known with an s after it, as a plural or a genitive.
 _MIN_LETTERS_BEFORE_S = 5
 
@@ -57,7 +58,14 @@ _AFTER_ARTICLE = rf"(?i){WORD_START}{any_of(words.ARTICLES)}(?<!{WORD_START}(?:{
 _AFTER_CUE = rf"(?iu){WORD_START}(?:{any_of(words.WORDS_BEFORE)}|{words.PHRASES_BEFORE})\s{{1,4}}\z"
 _BEFORE_CUE = rf"^,? {any_of(words.WORDS_AFTER)}{WORD_END}"
 # Lower case tells nothing inside addresses and paths, so only a word that stands alone counts.
-_ANY_WORD = rf"(?<!\S)\p{{Ll}}++(?=[.,;:!?]?(?:\s|$))|{WORD_START}{CAPITALISED}"
+_ANY_WORD = (
+    rf"{WORD_START}(?:{any_of(words.WORDS_BEFORE_PLACES)} )?{CAPITALISED}|(?<!\S)\p{{Ll}}++(?=[.,;:!?]?(?:\s|$))"
+)
+_MENTIONS = {
+    "digest": "binary",
+    **dict.fromkeys(("word", "ending", "kind", "value"), "string"),
+    "guarded": "boolean",
+}
 
 
 def find_names(docs: DataFrame, scratch: Scratch) -> DataFrame:
@@ -67,8 +75,7 @@ def find_names(docs: DataFrame, scratch: Scratch) -> DataFrame:
     """
     run_words = scratch.store(_run_words(docs))
     if run_words.where("titled OR greeted OR cued OR listed").isEmpty():
-        # Nothing speaks for a person, which spares the two further passes over the texts.
-        docs = docs.where("false")
+        return constant_table(docs.sparkSession, [], _MENTIONS)
     usage = scratch.store(_usage(docs, scratch.store(run_words.select("key").distinct())))
     run_words = scratch.store(join_by_size(run_words, usage, "key", "inner"))
 
@@ -145,25 +152,35 @@ def _run_words(docs: DataFrame) -> DataFrame:
 
 def _usage(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """For the keys of some words: how often they occur in the corpus, as `size`, and if they are `ordinary`."""
-    found = _with_key(docs.selectExpr(f"explode(regexp_extract_all(text, {literal(_ANY_WORD)}, 0)) AS word"))
-    in_lower_case = f"count_if(word = lower(word)) * {_CAPITALS_PER_LOWER_CASE + 1} >= count(*)"
-    figures = {"size": "count(*)", "ordinary": f"{in_lower_case} OR {one_of('key', words.EVERYDAY_NAMES.split())}"}
+    uses = docs.selectExpr(f"explode(regexp_extract_all(text, {literal(_ANY_WORD)}, 0)) AS phrase")
+    found = _with_key(uses.selectExpr("phrase", "substring_index(phrase, ' ', -1) AS word"))
+    signs = [
+        f"count_if(word = lower(word)) >= {_ORDINARY_SHARE} * count(*)",
+        f"count_if(word != phrase) >= greatest({_ORDINARY_SHARE} * count(*), {_MIN_USES_AS_PLACE})",
+        one_of("key", words.EVERYDAY_NAMES.split()),
+    ]
+    figures = {"size": "count(*)", "ordinary": " OR ".join(signs)}
     return narrowed(found, keys, ["key"]).groupBy("key").agg(*columns(figures)).join(keys, "key", "left_semi")
 
 
 def _person_words(run_words: DataFrame) -> DataFrame:
-    """The words of runs from where a person's name begins, each with the `role` that its place suggests."""
+    """The words of runs from where a person's name begins to where it ends, with the `role` of their place."""
     in_run = "OVER (PARTITION BY run)"
     is_given = "place < last AND (listed OR learned <=> 'given')"
     is_known = f"bool_or({is_given} OR place = last AND learned <=> 'family') {in_run}"
     # Before a known name, the first word of a sentence is more likely to be any other word.
     may_lead = f"if(bool_or({is_given}) {in_run}, false, cued) OR {is_known} AND NOT (opens_sentence AND place = 0)"
     begins = f"titled OR {is_given} OR NOT ordinary AND (greeted OR place < last AND ({may_lead}))"
+    # A headline goes on in capitals. So an ordinary word ends a name that already has its family name.
+    after_given = f"lag({is_given}) OVER (PARTITION BY run ORDER BY place)"
+    ends = f"ordinary AND place > first + 1 AND NOT {after_given}"
     roles = [("place = first AND (place < last OR greeted AND NOT titled)", "'given'"), ("place = last", "'family'")]
     return (
         run_words.selectExpr("*", f"{begins} AS begins")
         .selectExpr("*", f"min(if(begins, place, NULL)) {in_run} AS first")
-        .where("place >= first")
+        .selectExpr("*", f"if({ends}, place - 1, last) AS reach")
+        .withColumn("last", F.expr(f"min(reach) {in_run}"))
+        .where("place BETWEEN first AND last")
         .selectExpr("*", f"{first_match(roles)} AS role")
     )
 

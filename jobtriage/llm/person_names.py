@@ -79,11 +79,14 @@ SENTENCE_OPENERS = (
     "After And Are As At But By For He If In Is It Later Of On She That Then They This To Today Was We When "
     "With Yesterday Den Des Er Es Ist Mit Sie Und Von Zu Con Dans De Del Du Elle En Est Et Il Para Por Pour Que"
 )
+# Words that stand before places and things, but hardly ever before people.
+WORDS_BEFORE_PLACES = "in the im en в"
 # Words by which a capitalised phrase is an organisation, a place or a thing.
 DESIGNATORS = (
     "Agency Airport Avenue Bank Center Centre City College Committee Company Corp Corporation Council "
-    "County Court Department Foundation GmbH Group Hospital Hotel House Inc Institute Journal License Ltd "
-    "Museum News Office Party Police Press River Road School Square States Street Team Times University World"
+    "County Court Department East Foundation GmbH Group Hospital Hotel House Inc Institute Journal License "
+    "Ltd Mount Museum New News North Office Party Police Press River Road San School South Square States "
+    "Street Team Times United University World"
 )
 # Everyday English words that are also common names. A corpus of some size shows this by itself.
 EVERYDAY_NAMES = (

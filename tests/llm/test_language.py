@@ -89,10 +89,21 @@ def test_held_out_accuracy(spark, sample_tables, sample):
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) > 0.98
 
 
-def test_held_out_languages_are_never_learned(spark, tmp_path):
-    def held_out(doc_id):
-        return zlib.crc32(str(doc_id).encode()) % 4 == 2
+def held_out(doc_id):
+    return zlib.crc32(str(doc_id).encode()) % 4 == 2
+
+
+def test_report_equals_plain_code_lengths(spark, tmp_path):
+    rows = [(i, prose(i, 3), "xyz"[i % 3]) for i in range(45)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    learned = {lang: [text for i, text, own in rows if own == lang and not held_out(i)] for lang in "xyz"}
+    for found, (i, text, _) in zip(sorted(document_languages(spark, str(tmp_path)).collect()), rows, strict=True):
+        chances = {lang: 2 ** -plain_code_length(training, text, 4) for lang, training in learned.items()}
+        best = max(chances, key=chances.get)
+        assert found == (i, held_out(i), best, pytest.approx(chances[best] / sum(chances.values())))
+
 
+def test_held_out_languages_are_never_learned(spark, tmp_path):
     rows = [(i, "кот сидит", "ru") if held_out(i) else (i, "the cat sat", "en") for i in range(40)]
     spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     assert sorted(document_languages(spark, str(tmp_path)).collect()) == [(i, held_out(i), "en", 1) for i in range(40)]
