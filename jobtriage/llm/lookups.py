@@ -52,9 +52,17 @@ def narrowed(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFram
     return _filtered(rows, table, keys, "left_semi") if table.count() <= MAX_FILTER_KEYS else rows
 
 
+def without_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str], weight: str = "count") -> DataFrame:
+    """The rows whose keys, which must be short, a stored table lacks. Few enough keys are broadcast."""
+    if table.count() <= MAX_FILTER_KEYS // 4:
+        return rows.join(F.broadcast(table.select(*keys)), list(keys), "left_anti")
+    wrapped = rows.select(F.struct("*").alias("_row"), *keys)
+    return join_spread(wrapped, table, keys, "left_anti", weight).select("_row.*")
+
+
 def _filtered(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     hashes = table.select(F.xxhash64(*keys).alias("_hash"))
-    return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), how)
+    return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == hashes["_hash"], how)
 
 
 def with_group_total(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from jobtriage.llm.arrays import list_array
 from jobtriage.llm.batches import spare_name, text_function, with_fields
 from jobtriage.llm.components import with_leader
+from jobtriage.llm.lookups import join_spread, narrowed, without_keys
 from jobtriage.llm.set_links import SetLinker
 from jobtriage.llm.sketches import band_keys, fast_sketches, shingle_sets
 from jobtriage.sources.storage import Scratch, store
@@ -55,7 +56,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 
     A text that is null or has no words has no shingles and is linked with nothing. Each row is judged
     by its own whole text, also where ids repeat. A null id is the component's id only if the component
-    has no other. Columns other than `doc_id` and `text` are ignored.
+    has no other. Columns other than `doc_id` and `text` are ignored, and an empty table gives an empty
+    one. A long text is sketched whole by one task, in some tens of bytes of memory for each byte.
     """
     return _with_leaders(docs, similarity).selectExpr(
         "document.doc_id",
@@ -71,9 +73,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Rows that repeat both id and text count as one, even if the text is empty.
     """
     key = spare_name(docs, "document")
-    losers = _with_leaders(docs, similarity).where("document != leader").selectExpr(f"document AS {key}")
-    distinct = docs.withColumn(key, F.expr(_DOCUMENT)).dropDuplicates([key])
-    return distinct.join(losers.distinct(), key, "left_anti").drop(key)
+    verdicts = _with_leaders(docs, similarity).groupBy(F.col("document").alias(key), "leader").count()
+    # Only documents that lose or that repeat need a decision. All others stay where they are.
+    affected = store(verdicts.where(f"{key} != leader OR count > 1"), "duplicates")
+    repeated = affected.where(f"{key} = leader").select(key)
+    keyed = docs.withColumn(key, F.expr(_DOCUMENT))
+    once = narrowed(keyed, repeated, [key]).dropDuplicates([key]).join(repeated, key, "left_semi")
+    return without_keys(keyed, affected, [key]).unionByName(once).drop(key)
 
 
 def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -84,11 +90,12 @@ def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
         nodes = scratch.store(_distinct_sets(sketched))
         members = scratch.store(_bucket_members(nodes, scratch))
         candidates = members.selectExpr("explode(array(node, pivot)) AS node").distinct()
-        sets = scratch.store(_full_sets(texts, nodes.join(candidates, "node"), similarity))
+        chosen = scratch.store(nodes.select("node", "document").join(candidates, "node"))
+        sets = scratch.store(_full_sets(texts, chosen, similarity))
         linker = SetLinker(members, sets, similarity.min_percent, similarity.block_shingles, scratch)
         roots = linker.components()
-        leaders = with_leader(nodes, roots, "document", scratch).select("set_digest", "leader")
-        rows = sketched.join(leaders, "set_digest", "left").selectExpr(
+        leaders = scratch.store(with_leader(nodes, roots, "document", scratch).select("set_digest", "copies", "leader"))
+        rows = join_spread(sketched, leaders, ["set_digest"], "left").selectExpr(
             "document", "n_shingles", "coalesce(leader, document) AS leader"
         )
         return store(rows, "duplicate-groups")
@@ -115,7 +122,7 @@ def _distinct_sets(sketched: DataFrame) -> DataFrame:
     return (
         sketched.where("n_shingles > 0")
         .groupBy("set_digest", "n_shingles")
-        .agg(F.min("document").alias("document"), F.first("buckets").alias("buckets"))
+        .agg(F.min("document").alias("document"), F.first("buckets").alias("buckets"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
 
@@ -124,8 +131,8 @@ def _bucket_members(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     """Each `node` once for every other node that is the `pivot` of one of its buckets."""
     entries = nodes.selectExpr("node", "n_shingles", "explode(buckets) AS bucket")
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
-    members = entries.join(scratch.store(buckets.where("n > 1").drop("n")), "bucket")
-    return members.where("node != pivot").drop("bucket").distinct()
+    members = join_spread(entries, scratch.store(buckets.where("n > 1")), ["bucket"], "inner", weight="n")
+    return members.where("node != pivot").select("pivot", "node", "n_shingles").distinct()
 
 
 def _full_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -136,5 +143,5 @@ def _full_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
         return list_array(hashes.view(np.int64), offsets)
 
     shingles_of = text_function(texts.sparkSession, shingles, "array<long>")
-    chosen = texts.dropDuplicates(["document"]).join(nodes.select("document", "node"), "document")
+    chosen = narrowed(texts, nodes, ["document"]).dropDuplicates(["document"]).join(nodes, "document")
     return chosen.select("node", shingles_of("text").alias("shingles"))

@@ -18,11 +18,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobtriage.functions.sql import columns
 from jobtriage.llm.arrays import owners_of
 from jobtriage.llm.cluster import supply_executors
 from jobtriage.llm.components import connected_components, with_component
+from jobtriage.operators.joins import count_shards, join_in_shards
 from jobtriage.sources.storage import Scratch
 
+# However small its sets are, a block has at most about so many members. An inner block has only as many
+# as the outer ones that it meets, which evens out the tiles at little cost, but no fewer than the minimum.
+_MIN_BLOCK_MEMBERS, _MAX_BLOCK_MEMBERS = 256, 1024
+# When a pivot's members are split among tasks, so many shingles weigh as much as a plain row.
+_SHINGLES_PER_ROW = 25
+
 # Members outside a neighbourhood's largest component fill its first blocks, and the rest the others.
 _BLOCK = "if(outside, pmod(hash(node), outer_blocks), outer_blocks + pmod(hash(node), inner_blocks))"
 _OUTER_BLOCKS = "sequence(0L, outer_blocks - 1)"
@@ -58,9 +66,10 @@ class SetLinker:
     def _pivot_links(self) -> DataFrame:
         # The union is both sizes less what is shared. This form computes the intersection only once.
         similar = f"{100 + self.min_percent} * shared >= {self.min_percent} * both_sizes"
+        shards = count_shards(self.members, ["pivot"], weight=f"1 + n_shingles / {_SHINGLES_PER_ROW}")
+        members, pivots = self.members.join(self.sets, "node"), self.sets.toDF("pivot", "others")
         return (
-            self.members.join(self.sets, "node")
-            .join(self.sets.toDF("pivot", "others"), "pivot")
+            join_in_shards(members, pivots, ["pivot"], "inner", "xxhash64(node)", shards)
             .withColumn("shared", F.expr("bigint(size(array_intersect(shingles, others)))"))
             .withColumn("both_sizes", F.expr("n_shingles + size(others)"))
             .where(similar)
@@ -70,12 +79,17 @@ class SetLinker:
     def _unsettled(self, roots: DataFrame) -> DataFrame:
         """The members of the neighbourhoods that span several components, dealt into blocks."""
         placed = self.scratch.store(with_component(self.members, roots))
-        shares = placed.groupBy("pivot", "component").agg(F.sum("n_shingles").alias("size"))
-        layouts = shares.groupBy("pivot").agg(
-            F.max_by("component", "size").alias("largest"),
-            F.ceil((F.sum("size") - F.max("size")) / self.block_shingles).alias("outer_blocks"),
-            F.ceil(F.max("size") / self.block_shingles).alias("inner_blocks"),
-        )
+        size = F.expr(f"sum(greatest(n_shingles, {self.block_shingles // _MAX_BLOCK_MEMBERS})) AS size")
+        shares = placed.groupBy("pivot", "component").agg(size, F.count("*").alias("n"))
+        outer_blocks = f"ceil((sum(size) - max(size)) / {self.block_shingles})"
+        n_inner = "max((size, component, n)).n"
+        in_inner_block = f"greatest(try_divide(sum(n) - {n_inner}, {outer_blocks}), {_MIN_BLOCK_MEMBERS})"
+        layout = {
+            "largest": "max((size, component, n)).component",
+            "outer_blocks": outer_blocks,
+            "inner_blocks": f"ceil(greatest(max(size) / {self.block_shingles}, {n_inner} / {in_inner_block}))",
+        }
+        layouts = shares.groupBy("pivot").agg(*columns(layout))
         return (
             placed.join(self.scratch.store(layouts.where("outer_blocks > 0")), "pivot")
             .withColumn("outside", F.expr("component != largest"))

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from jobtriage.llm import lookups, near_duplicates
 from jobtriage.llm.components import connected_components
 from jobtriage.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from jobtriage.llm.queries import near_duplicate_documents
@@ -79,6 +80,12 @@ def test_crowded_buckets_lose_no_link(documents):
     assert sorted(group_near_duplicates(documents(texts), similarity).collect()) == expected
 
 
+def test_a_node_is_a_member_of_each_pivot_once(spark, scratch):
+    rows = [(1, 9, [10, 20]), (2, 9, [10, 20]), (3, 9, [20, 30])]
+    nodes = spark.createDataFrame(rows, "node long, n_shingles long, buckets array<long>")
+    assert sorted(near_duplicates._bucket_members(nodes, scratch).collect()) == [(1, 2, 9), (1, 3, 9)]
+
+
 def test_links_that_avoid_the_pivot_are_found_across_blocks(spark, scratch):
     # 1 to 19 are copies of the pivot. 20 is close to 7 alone, 21 to 20 alone, and 30 to 45 come in pairs.
     sets = {node: [*range(100), 1000 + node] for node in range(20)}
@@ -90,7 +97,9 @@ def test_links_that_avoid_the_pivot_are_found_across_blocks(spark, scratch):
     assert dict(SetLinker(members, table, 80, 400, scratch).components().collect()) == expected
 
 
-def test_null_and_repeated_ids_and_clashing_columns(documents):
+@pytest.mark.parametrize("max_filter_keys", [0, 1000])
+def test_null_and_repeated_ids_and_clashing_columns(documents, monkeypatch, max_filter_keys):
+    monkeypatch.setattr(lookups, "MAX_FILTER_KEYS", max_filter_keys)
     one, two, three = prose(1, 200), prose(2, 200), prose(3, 200)
     rows = [(None, one), (7, one + " more"), (7, one + " more"), (7, two), (None, three), (9, None), (10, "")]
     docs = documents(rows).withColumns({name: F.lit(name) for name in ("document", "node", "leader")})
