@@ -28,7 +28,7 @@ from jobtriage.llm.token_files import read_token_files, write_token_files
 from jobtriage.llm.top_k import search_top_k
 from jobtriage.llm.vector_codes import compress_vectors
 from jobtriage.llm.warc import read_warc, write_warc
-from jobtriage.sources.storage import fresh_folder, store
+from jobtriage.sources.storage import fresh_folder
 
 log = logging.getLogger(__name__)
 
@@ -98,17 +98,14 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document lies in repeated strings of 400 bytes, and a digest of the rest.
 
-    Over 50 short words can take less than that. So `n_repeated_words` counts those in repeated passages of
-    51 words, which are only reported, and `has_repeat` says whether there is a repeat of either kind.
+    Over 50 short words can take less than that. Such a repeated passage is not removed, but `has_repeat`
+    says whether a document holds a repeat of either kind.
     """
     docs = read_table(spark, folder, "documents").selectExpr("doc_id", "coalesce(text, '') AS text")
     edits = find_repeats(docs).selectExpr(
         "digest", "length(kept_bytes) AS n_kept", "size(removed_spans) AS n", "sha2(kept_bytes, 256) AS cut"
     )
-    passages = find_repeated_words(docs).selectExpr(
-        "digest", "aggregate(word_spans, 0L, (total, span) -> total + span.end - span.start) AS n_words"
-    )
-    findings = store(edits.join(passages, "digest", "full"), "repeat-counts")
+    findings = edits.unionByName(find_repeated_words(docs, settled=edits).select("digest"), allowMissingColumns=True)
     # Both sides are reduced to digests first, so that this join moves no text.
     wholes = docs.select(
         "doc_id",
@@ -116,14 +113,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.octet_length("text").cast("long").alias("n_bytes"),
         F.sha2("text", 256).alias("whole"),
     )
-    return wholes.join(findings, "digest", "left").selectExpr(
+    return wholes.join(findings.withColumn("found", F.lit(True)), "digest", "left").selectExpr(
         "doc_id",
         "n_bytes",
         "coalesce(n_bytes - n_kept, 0L) AS n_removed",
         "coalesce(bigint(n), 0L) AS n_spans",
         "coalesce(cut, whole) AS kept_sha256",
-        "cut IS NOT NULL OR n_words IS NOT NULL AS has_repeat",
-        "coalesce(n_words, 0L) AS n_repeated_words",
+        "found IS NOT NULL AS has_repeat",
     )
 
 

@@ -4,7 +4,8 @@ A window is `min_bytes` consecutive bytes of one document. Equal windows are nei
 so that order is needed only among windows that can be equal:
 
 1. A window's key is the smallest rolling hash inside it. Equal windows have equal keys, and consecutive
-   windows mostly do, so a document is a few runs of windows. A key that occurs once has no repeats.
+   windows mostly do, so a document is a few runs of windows. Exact copies are counted by their digests
+   and go whole. A key that occurs once among the distinct texts has no repeats.
 2. The bytes of all other runs are shuffled by key. A task thus holds highly repetitive text, whose
    suffixes it orders by prefix-free parsing. The bytes decide what is equal; hashes only route.
 3. The runs of a key that is too frequent for one task are treated as a corpus of their own, in which
@@ -23,7 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from jobtriage.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, ranges, run_heads
+from jobtriage.functions.sql import columns
+from jobtriage.llm.arrays import binary_array, bounded_slices, flat_bytes, list_array, ranges, run_heads
 from jobtriage.llm.batches import (
     content_digest,
     map_batches,
@@ -32,6 +34,7 @@ from jobtriage.llm.batches import (
     text_slices,
     whole_groups,
 )
+from jobtriage.llm.lookups import attach, join_spread, narrowed
 from jobtriage.llm.prefix_free import PrefixFreeIndex, doubling_steps, rolling_hashes
 from jobtriage.llm.sketches import hashed_words
 from jobtriage.sources.storage import Scratch, store
@@ -42,15 +45,15 @@ KEY_BYTES = 1 << 20
 
 # So many bytes of its hash stand for a word. Two words are taken for one with a chance of 6 in 100 million.
 _WORD_BYTES = 3
-_WINDOWS_AT_ONCE = 1 << 16
-_SHARD_BYTES = 1 << 19
+_WINDOWS_AT_ONCE = 1 << 15
+_SHARD_BYTES = 1 << 18
 _RUN = np.dtype([("key", np.int64), ("start", np.int32), ("size", np.int32), ("weight", np.int32)])
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-_EDITS = pa.schema({"digest": pa.binary(), "removed_spans": _SPANS, "kept_bytes": pa.binary()})
+_EDITS = pa.schema({"digest": pa.binary(), "copies": pa.int64(), "removed_spans": _SPANS, "kept_bytes": pa.binary()})
 
 
 def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, key_bytes: int = KEY_BYTES) -> DataFrame:
-    """One row for each distinct `text` that loses bytes: `digest`, `removed_spans` and `kept_bytes`.
+    """One row for each distinct `text` that loses bytes: `digest`, `copies`, `removed_spans` and `kept_bytes`.
 
     A byte of the UTF-8 text goes if a string of `min_bytes` that covers it also starts anywhere else, in
     any row or the same one. All occurrences go, and no match crosses documents. `digest` is the text's
@@ -66,16 +69,21 @@ def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, key_bytes: int = K
     rows = rows.withColumn("digest", content_digest("data"))
     with Scratch(docs.sparkSession) as scratch:
         suspects, spans = _RepeatSearch(min_bytes, key_bytes, scratch).spans_by_text(rows)
-        affected = suspects.select("digest", "data").join(spans, "digest")
+        affected = suspects.select("digest", "copies", "data").join(spans, "digest")
         return store(map_batches(affected, _cut_out, from_arrow_schema(_EDITS)), "repeats")
 
 
-def find_repeated_words(docs: DataFrame, min_words: int = MIN_WORDS, key_bytes: int = KEY_BYTES) -> DataFrame:
+def find_repeated_words(
+    docs: DataFrame, min_words: int = MIN_WORDS, key_bytes: int = KEY_BYTES, settled: DataFrame | None = None
+) -> DataFrame:
     """The `digest` and `word_spans` of each distinct `text` with `min_words` words in a row that occur again.
 
     This is the search of `find_repeats` on texts in which every word has become a few bytes of its hash.
     So it also finds passages of short words, and copies that differ in white space or in the case of A to
     Z. The spans are maximal, as `(start, end)` word numbers. Odd rows count as they do there.
+
+    Texts whose `digest` is in `settled` get no row, which spares the search for what only they share. They
+    still count as a place where another text's words occur again.
     """
 
     def word_codes(texts: pa.Array) -> pa.Array:
@@ -96,7 +104,7 @@ def find_repeated_words(docs: DataFrame, min_words: int = MIN_WORDS, key_bytes:
     coded = docs.select(data, content_digest("text").alias("digest"))
     with Scratch(docs.sparkSession) as scratch:
         rows = scratch.store(coded.where(F.length("data") >= min_words * _WORD_BYTES))
-        _, spans = _RepeatSearch(min_words * _WORD_BYTES, key_bytes, scratch).spans_by_text(rows)
+        _, spans = _RepeatSearch(min_words * _WORD_BYTES, key_bytes, scratch).spans_by_text(rows, settled)
         schema = "digest binary, word_spans array<struct<start: long, end: long>>"
         return store(map_batches(spans, in_words, schema), "repeated-words")
 
@@ -104,17 +112,12 @@ def find_repeated_words(docs: DataFrame, min_words: int = MIN_WORDS, key_bytes:
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, key_bytes: int = KEY_BYTES) -> DataFrame:
     """Every row, with `removed_spans` and `kept_bytes` of `find_repeats` added or replaced."""
     edit = spare_name(docs, "edit")
-    edits = find_repeats(docs, min_bytes, key_bytes).select(F.struct("*").alias(edit))
+    edits = find_repeats(docs, min_bytes, key_bytes).withColumnRenamed("digest", "key")
     results = {
         "removed_spans": F.expr(f"coalesce({edit}.removed_spans, array())"),
         "kept_bytes": F.expr(f"coalesce({edit}.kept_bytes, binary(text), X'')"),
     }
-    joined = docs.join(edits, content_digest("text") == F.col(f"{edit}.digest"), "left")
-    return joined.withColumns(results).drop(edit)
-
-
-def _distinct_texts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("digest").agg(F.first("data").alias("data"), F.count("*").alias("copies"))
+    return attach(docs, content_digest("text"), edits, edit).withColumns(results).drop(edit)
 
 
 @dataclass(frozen=True)
@@ -123,42 +126,61 @@ class _RepeatSearch:
     key_bytes: int
     scratch: Scratch
 
-    def spans_by_text(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The distinct texts that may hold repeats, and the overlapping `spans` of each that does."""
+    def spans_by_text(self, rows: DataFrame, settled: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+        """The distinct texts that may hold repeats, and the overlapping `spans` of each that does.
+
+        Copies and keys are counted without the texts. Only those of the suspects are fetched and shuffled.
+        """
         # Once keys are hashes of whole windows, counting identical runs once leaves next to nothing of a key.
         key_widths = [-(-self.window // 4), self.window - self.window // 16, self.window, self.window]
-        suspects, spans = self.find(rows, _distinct_texts(rows), key_widths)
+        runs = self.scratch.store(_cut_into_runs(rows, self.window, key_widths[0]))
+        once = runs.groupBy("digest").agg(F.count("*").alias("copies"), F.first("runs").alias("runs"))
+        if settled is not None:
+            once = once.join(settled.selectExpr("digest", "true AS settled"), "digest", "left")
+        wanted = self._suspects(self.scratch.replace(runs, once), may_split=True)
+        fetched = narrowed(rows, wanted, ["digest"]).dropDuplicates(["digest"])
+        suspects = self.scratch.store(fetched.join(wanted, "digest"))
+        spans = self._spans(suspects, key_widths[1:])
+        if settled is not None:
+            spans = spans.join(settled, "digest", "left_anti")
         return suspects, spans.groupBy("digest").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
-    def find(
-        self, rows: DataFrame, texts: DataFrame, key_widths: Sequence[int]
-    ) -> tuple[DataFrame, DataFrame]:
-        """Those of the distinct `texts` of `rows` that may hold repeats, and their repeated spans."""
-        runs = self.scratch.store(_cut_into_runs(rows, self.window, key_widths[0]))
-        runs = runs.selectExpr("digest", "inline(runs)")
-        crowded = (F.sum("size") > self.key_bytes) & F.lit(len(key_widths) > 1)
-        totals = runs.groupBy("key").agg(F.sum("weight").alias("n"), crowded.alias("crowded"))
-        keys = self.scratch.store(totals.where("n > 1").drop("n"))
-
-        shared = F.collect_set(F.struct("key", "start", "size", "crowded")).alias("runs")
-        with_runs = texts.join(runs.join(keys, "key").groupBy("digest").agg(shared), "digest", "left")
-        suspects = self.scratch.store(with_runs.where("copies > 1 OR runs IS NOT NULL"))
+    def _suspects(self, texts: DataFrame, may_split: bool) -> DataFrame:
+        """Those distinct texts that have copies or share a key, each with the `runs` whose key is shared."""
+        is_open = "settled IS NULL" if "settled" in texts.columns else "true"
+        runs = texts.selectExpr("digest", "copies", f"{is_open} AS open", "inline(runs)")
+        crowded = f"{may_split} AND sum(size) > {self.key_bytes}"
+        figures = {"n": "sum(weight)", "needed": "any(open)", "crowded": crowded}
+        keys = self.scratch.store(runs.groupBy("key").agg(*columns(figures)).where("needed AND n > 1"))
+        shared = join_spread(runs, keys, ["key"], "inner", weight="n")
+        reasons = shared.selectExpr("digest", "copies", "struct(key, start, size, crowded) AS run")
+        copied = texts.where(f"copies > 1 AND {is_open}").select("digest", "copies")
+        reasons = reasons.unionByName(copied, allowMissingColumns=True)
+        return self.scratch.store(reasons.groupBy("digest", "copies").agg(F.collect_list("run").alias("runs")))
+
+    def _spans(self, suspects: DataFrame, further_key_widths: Sequence[int]) -> DataFrame:
         pieces = suspects.selectExpr("digest", "data", "inline(runs)").selectExpr(
             "digest", "key", "start", "crowded", "substring(data, start + 1, size) AS data"
         )
-
         copied = suspects.where("copies > 1").selectExpr("digest", "0L", "bigint(length(data))")
         spans = _search_by_key(pieces.where("NOT crowded"), self.window).union(copied)
-        if not keys.where("crowded").isEmpty():
-            spans = spans.union(self._search_crowded(pieces.where("crowded"), key_widths[1:]))
-        return suspects, spans
+        if suspects.where("array_contains(runs.crowded, true)").isEmpty():
+            return spans
+        return spans.union(self._search_crowded(pieces.where("crowded"), further_key_widths))
 
     def _search_crowded(self, pieces: DataFrame, key_widths: Sequence[int]) -> DataFrame:
         """The repeated spans of runs, found by taking each distinct run as a text of its own."""
         placed = pieces.selectExpr("digest AS owner", "start AS shift", "data")
         placed = placed.withColumn("digest", content_digest("data"))
-        texts = self.scratch.store(_distinct_texts(placed))
-        _, spans = self.find(texts, texts, key_widths)
+        once = placed.groupBy("digest").agg(F.first("data").alias("data"), F.count("*").alias("copies"))
+        texts = self.scratch.store(once)
+        runs = self.scratch.store(_cut_into_runs(texts, self.window, key_widths[0]))
+        wanted = self._suspects(runs, may_split=len(key_widths) > 1)
+        suspects = self.scratch.store(texts.drop("copies").join(wanted, "digest"))
+        spans = self._spans(suspects, key_widths[1:]).join(wanted.drop("runs"), "digest")
+        # A run with copies goes whole, so one span does for it.
+        start = F.expr("if(copies > 1, 0, start) AS start")
+        spans = spans.groupBy("digest", "copies", start).agg(F.max("end").alias("end"))
         found = placed.join(self.scratch.store(spans), "digest")
         return found.selectExpr("owner", "shift + start", "shift + end")
 
@@ -168,7 +190,7 @@ def _cut_into_runs(rows: DataFrame, window: int, key_width: int) -> DataFrame:
         return _runs_of_texts(texts, window, key_width)
 
     result_type = "array<struct<key: long, start: int, size: int, weight: int>>"
-    return rows.select("digest", text_function(rows.sparkSession, runs_of, result_type)("data").alias("runs"))
+    return rows.withColumn("runs", text_function(rows.sparkSession, runs_of, result_type)("data")).drop("data")
 
 
 def _search_by_key(pieces: DataFrame, window: int) -> DataFrame:
@@ -181,33 +203,34 @@ def _search_by_key(pieces: DataFrame, window: int) -> DataFrame:
 
 def _runs_of_texts(texts: pa.Array, window: int, key_width: int) -> pa.Array:
     data, offsets = flat_bytes(texts)
-    runs, counts = [], np.zeros(len(texts), np.int64)
-    for row, text in enumerate(np.split(data, offsets[1:-1])):
-        for first in range(0, len(text) - window + 1, _WINDOWS_AT_ONCE):
-            runs.append(_runs(text[first : first + _WINDOWS_AT_ONCE + window - 1], window, key_width))
-            runs[-1]["start"] += first
-            counts[row] += len(runs[-1])
+    runs, n_windows = [], np.diff(offsets) - window + 1
+    for some in bounded_slices(np.diff(offsets), _WINDOWS_AT_ONCE):
+        windows = ranges(offsets[some], n_windows[some])
+        for first in range(0, len(windows), _WINDOWS_AT_ONCE):
+            runs.append(_runs(data, windows[first : first + _WINDOWS_AT_ONCE], window, key_width))
     flat = np.concatenate(runs, dtype=_RUN)
+    firsts = np.searchsorted(flat["start"], offsets)
+    flat["start"] -= offsets[:-1].repeat(np.diff(firsts))
     structs = pa.StructArray.from_arrays([flat[name].copy() for name in _RUN.names], _RUN.names)
-    return list_array(structs, offsets_of(counts))
+    return list_array(structs, firsts)
 
 
-def _runs(data: np.ndarray, window: int, key_width: int) -> np.ndarray:
-    """The runs of at most `window` consecutive windows with one key, and the bytes that each covers.
+def _runs(data: np.ndarray, windows: np.ndarray, window: int, key_width: int) -> np.ndarray:
+    """Of the windows at some places, the runs of at most `window` consecutive ones with one key.
 
     A run weighs 2 if the string behind its key occurs twice in it, as it may then repeat itself.
     """
-    keys = hashes = rolling_hashes(data, key_width)
+    keys = hashes = rolling_hashes(data[windows[0] : windows[-1] + window], key_width)
     for step in doubling_steps(window - key_width + 1):
         keys = np.minimum(keys[:-step], keys[step:])
-    heads = run_heads(keys)
-    recurs = np.append(hashes[: len(keys) - 1] == keys[1:], False)
+    keys, hashes, places = keys[windows - windows[0]], hashes[windows - windows[0]], np.arange(len(windows))
+    heads = run_heads(keys) | run_heads(windows - places)
+    recurs = np.append(hashes[:-1] == keys[1:], False)
     if recurs.any():
-        places = np.arange(len(keys))
         heads = (places - np.maximum.accumulate(places * heads)) % window == 0
     starts = np.flatnonzero(heads)
     runs = np.empty(len(starts), _RUN)
-    runs["key"], runs["start"] = keys[starts], starts
+    runs["key"], runs["start"] = keys[starts], windows[starts]
     runs["size"] = np.append(starts[1:], len(keys)) - starts + window - 1
     runs["weight"] = 1 + np.logical_or.reduceat(recurs, starts)
     return runs
@@ -232,11 +255,11 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pylist([_edit(**text) for text in batch[rows].to_pylist()], _EDITS)
 
 
-def _edit(digest: bytes, data: bytes, spans: list[dict]) -> dict:
+def _edit(data: bytes, spans: list[dict], **others) -> dict:
     removed = _merged((span["start"], span["end"]) for span in spans)
     borders = [0, *chain.from_iterable(removed), len(data)]
     kept = b"".join(data[start:end] for start, end in zip(borders[::2], borders[1::2]))
-    return {"digest": digest, "removed_spans": removed, "kept_bytes": kept}
+    return {**others, "removed_spans": removed, "kept_bytes": kept}
 
 
 def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:

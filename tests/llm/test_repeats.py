@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from jobtriage.llm.batches import whole_groups
 from jobtriage.llm.prefix_free import PrefixFreeIndex
 from jobtriage.llm.queries import repeated_passages
-from jobtriage.llm.repeats import remove_repeats
+from jobtriage.llm.repeats import find_repeated_words, remove_repeats
 from tests.llm.texts import AWKWARD, prose
 
 
@@ -71,8 +71,7 @@ def test_sample_corpus_equals_brute_force(spark, sample_tables, sample):
     rows = sample("documents")
     texts = [row["text"] for row in rows]
     expected = [
-        (row["doc_id"], size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        + (bool(spans or passages), sum(end - start for start, end in passages))
+        (row["doc_id"], size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), bool(spans or passages))
         for row, (spans, kept), passages in zip(rows, brute_force(texts, 400), repeated_words(texts, 51))
         for size in [len((row["text"] or "").encode())]
     ]
@@ -83,10 +82,21 @@ def test_passages_of_short_words_are_reported_but_not_removed(spark, documents,
     long_enough, too_short = (" ".join(f"{letter}{i}" for i in range(n)) for letter, n in (("a", 51), ("b", 50)))
     texts = [f"{prose(1, 80)} {long_enough}", long_enough.upper().replace(" ", "\n "), *AWKWARD[:4]]
     texts += [f"{prose(seed, 80)} {too_short} {seed}" for seed in (2, 3)]
+    # The last text shares its passage only with two copies, which are settled by their bytes.
+    other = long_enough.replace("a", "c")
+    texts += [f"{prose(4, 80)} {other}"] * 2 + [other]
     documents(texts).write.parquet(f"{tmp_path}/documents.parquet")
-    report = sorted(repeated_passages(spark, str(tmp_path)).collect())
-    found = [(row.n_removed, row.has_repeat, row.n_repeated_words) for row in report]
-    assert found == [(0, True, 51)] * 2 + [(0, False, 0)] * 6
+    found = [(row.n_removed > 0, row.has_repeat) for row in sorted(repeated_passages(spark, str(tmp_path)).collect())]
+    assert found == [(False, True)] * 2 + [(False, False)] * 6 + [(True, True)] * 2 + [(False, True)]
+
+
+def test_word_spans_equal_brute_force(documents):
+    draw, passage = random.Random(0), prose(1, 30).split()
+    texts = [" ".join([prose(i + 2, 5), *passage[draw.randrange(12) : draw.randrange(12, 31)]]) for i in range(40)]
+    texts += [*AWKWARD, "la " * 40, prose(99, 20)]
+    found = {bytes(row.digest): row.word_spans for row in find_repeated_words(documents(texts), 9, 600).collect()}
+    expected = zip(texts, repeated_words(texts, 9))
+    assert found == {hashlib.sha256(text.encode()).digest()[:16]: spans for text, spans in expected if spans}
 
 
 @pytest.mark.parametrize("window, key_bytes", [(400, 1 << 20), (400, 3000), (20, 100)])
