@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -21,7 +20,7 @@ from jobtriage.plans.scoring import scorecard_inputs
 from jobtriage.policy import DEFAULT_AS_OF, DEFAULT_POLICY, DEFAULT_SEED, Policy
 from jobtriage.sources.catalog import Source
 from jobtriage.sources.schemas import MODEL_WEIGHTS
-from jobtriage.sources.storage import Scratch, materialize, run_together
+from jobtriage.sources.storage import Scratch, materialize
 
 # The name of the trial from which no group is dropped.
 ALL_FEATURES = "none"
@@ -65,14 +64,12 @@ def feature_group_ablation(
     """Retrain without each group of features, and report how much held-out AUC that loses.
 
     The features are built and split once. Every trial then fits a model of its own to all training jobs.
-    The trials run side by side, so that one's passes fill the cluster while another's solver takes a step.
     """
     dropped = {ALL_FEATURES: (), **FEATURE_GROUPS}
     with Scratch(spark) as scratch:
         unencoded, encoder = load_features(spark, source, as_of, policy, MODEL_FEATURES, scratch)
         labelled = add_split(encoder.encode(unencoded), DEFAULT_TEST_SHARE, seed).where("target IS NOT NULL")
-        trials = [partial(_trial, labelled, encoder.without(names)) for names in dropped.values()]
-        results = dict(zip(dropped, run_together(spark, trials)))
+        results = {group: _trial(labelled, encoder.without(names)) for group, names in dropped.items()}
     table = constant_table(spark, [(group, *result) for group, result in results.items()], _TRIAL_SCHEMA)
     return table.selectExpr("*", f"{literal(results[ALL_FEATURES].macro_auc)} - macro_auc AS auc_loss")
 
