@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -56,11 +58,19 @@ def text_function(
         for texts in batches:
             for rows in text_slices(texts, slice_bytes):
                 yield compute(texts[rows].fill_null(""))
+            _release_freed_memory()
 
     # The mark keeps Spark from computing the result twice when it is both filtered on and returned.
     return F.arrow_udf(over_texts, result_type).asNondeterministic()
 
 
+def _release_freed_memory() -> None:
+    """Hand back what the allocators hoard. A worker is reused, and would keep the peak of every operator."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def map_batches(
     rows: DataFrame,
     compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],

@@ -22,7 +22,7 @@ from sentencepiece import SentencePieceProcessor
 from jobtriage.llm.arrays import bounded_slices, flat_bytes, list_array, offsets_of
 from jobtriage.llm.batches import SLICE_BYTES, text_function, with_fields
 from jobtriage.llm.cluster import supply_executors
-from jobtriage.llm.segments import TOKENIZER_SLICE_BYTES, SegmentMemo
+from jobtriage.llm.segments import MAX_REMEMBERED, TOKENIZER_SLICE_BYTES, SegmentMemo
 from jobtriage.sources.files import read_bytes
 
 _SPACE_MARK = "\u2581"
@@ -31,7 +31,7 @@ _SPACE_MARK = "\u2581"
 class PieceCodec:
     """Encodes with a model's vocabulary. The library normalises texts, checks ids and decodes."""
 
-    def __init__(self, model: bytes) -> None:
+    def __init__(self, model: bytes, remembered: int = MAX_REMEMBERED) -> None:
         self._library = library = SentencePieceProcessor(model_proto=model, num_threads=1)
         special = (library.is_control, library.is_unknown, library.is_unused, library.is_byte)
         self._ids = {
@@ -49,7 +49,7 @@ class PieceCodec:
         neighbours = {pair for piece in map(str.encode, self._ids) for pair in zip(piece, piece[1:])}
         for pair in neighbours:
             self._separable[pair] = False
-        self._memo = SegmentMemo(lambda segments: [self._segment_ids(s) for s in segments])
+        self._memo = SegmentMemo(lambda segments: [self._segment_ids(s) for s in segments], remembered)
 
     def merge(self, segment: str) -> list[str]:
         """The symbols that are left when no adjacent pair forms a piece any more."""
@@ -111,21 +111,22 @@ class PieceCodec:
 
 
 def encode_pieces(
-    docs: DataFrame, model_path: str, verify: bool = True, with_decoded: bool = False
+    docs: DataFrame, model_path: str, verify: bool = True, with_decoded: bool = False, low_memory: bool = False
 ) -> DataFrame:
     """Add `ids`, the pieces of the whole `text` without begin or end ids. Nothing is shuffled.
 
     With `verify`, every batch is compared with the sentencepiece library, and a difference fails the
-    job. `with_decoded` also adds `decoded` as `decode_pieces` would, in the same pass.
+    job. `with_decoded` also adds `decoded` as `decode_pieces` would, in the same pass. `low_memory`
+    quarters the slices and the memo of words, which costs some speed and changes no result.
 
     A null or empty text has no ids, and malformed UTF-8 is read as U+FFFD. Every row is returned, and
     existing columns of the new names are replaced. An empty table gives an empty one. A long text is
     encoded whole by one task, whose memory grows with it.
     """
-    model = _share_model(docs.sparkSession, model_path)
+    model, thrift = _share_model(docs.sparkSession, model_path), 4 if low_memory else 1
 
     def encode(batch: pa.Array) -> pa.Array:
-        codec, texts = _codec(model.value), batch.to_pylist()
+        codec, texts = _codec(model.value, MAX_REMEMBERED // thrift), batch.to_pylist()
         ids, offsets = codec.encode(texts)
         if verify:
             codec.check(texts, ids, offsets)
@@ -135,7 +136,7 @@ def encode_pieces(
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
     result_type = "ids array<int>, decoded string" if with_decoded else "ids array<int>"
-    encoded = text_function(docs.sparkSession, encode, result_type, TOKENIZER_SLICE_BYTES)
+    encoded = text_function(docs.sparkSession, encode, result_type, TOKENIZER_SLICE_BYTES // thrift)
     return with_fields(docs, encoded(F.make_valid_utf8("text")))
 
 
@@ -160,6 +161,6 @@ def _share_model(spark: SparkSession, path: str) -> Broadcast:
 
 
 @lru_cache(maxsize=1)
-def _codec(model: bytes) -> PieceCodec:
+def _codec(model: bytes, remembered: int = MAX_REMEMBERED) -> PieceCodec:
     """One codec for each Python worker, so that its memo serves task after task."""
-    return PieceCodec(model)
+    return PieceCodec(model, remembered)

@@ -11,7 +11,7 @@ from jobtriage.llm.arrays import binary_array, distinct_values, offsets_of, rang
 # Larger slices repeat more of their words, and the lookups need little memory for each byte.
 TOKENIZER_SLICE_BYTES = 2 << 20
 
-_MAX_REMEMBERED = 600_000
+MAX_REMEMBERED = 600_000
 _MAX_REMEMBERED_BYTES = 32
 
 
@@ -21,8 +21,8 @@ class SegmentMemo:
     `encode` turns segments into their ids, each as the bytes of native 32-bit integers.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]) -> None:
-        self._encode = encode
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], capacity: int = MAX_REMEMBERED) -> None:
+        self._encode, self._capacity = encode, capacity
         self._known: dict[bytes, bytes] = {}
 
     def tokenize(
@@ -44,7 +44,7 @@ class SegmentMemo:
         return ids[in_order], offsets_of(sizes[codes])[np.searchsorted(borders, offsets)]
 
     def _look_up(self, segments: list[bytes]) -> list[bytes]:
-        if len(self._known) > _MAX_REMEMBERED:
+        if len(self._known) > self._capacity:
             self._known.clear()
         encoded = list(map(self._known.get, segments))
         missing = [index for index, ids in enumerate(encoded) if ids is None]
