@@ -78,7 +78,9 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, verify: bool = Tru
 
     A null or empty text has no ids. `verify` compares every text's ids with the sentencepiece library's.
     """
-    encoded = encode_pieces(docs.select("doc_id", "text"), tokenizer_file(PIECE_MODEL), verify, with_decoded=True)
+    texts = docs.select("doc_id", "text")
+    # By this stage the executors have grown to their full size, and leave Python little room.
+    encoded = encode_pieces(texts, tokenizer_file(PIECE_MODEL), verify, with_decoded=True, low_memory=True)
     return encoded.selectExpr(
         "doc_id", "bigint(size(ids)) AS n_tokens", "ids", "decoded = coalesce(text, '') AS lossless"
     )
