@@ -1,8 +1,8 @@
 """Compressing embeddings to one byte for each part, with codebooks fitted by ball k-means.
 
-No vector is shuffled. In every round, a task moves its parts among the broadcast entries, and only sums
-for each entry go to the driver. Between rounds, the vectors are stored with their codes, as each round
-starts from the balls of the one before.
+No vector is shuffled. In every iteration, a task moves its parts among the broadcast entries, and only sums
+for each entry are collected. In between, the vectors are stored with their codes, as each iteration starts
+from the balls of the one before.
 """
 
 from __future__ import annotations
