@@ -13,6 +13,9 @@ from jobtriage.sources import files
 from jobtriage.sources.storage import materialize, run_together
 from jobtriage.sources.upserts import UpsertTable
 
+# The children of more jobs than this lie in every bucket and are too many to broadcast.
+MAX_LOOKED_UP_JOBS = 100_000
+
 
 class FactStore:
     """What the rules need of each job and child at its highest revision, in two narrow tables.
@@ -52,14 +55,19 @@ class FactStore:
 
         A child that moves away changes the job that it leaves. So children are picked by every job
         that they ever named, and with all their revisions, of which only the highest then counts.
-        Only the rows of these keys are rolled up; their number decides nothing but the kind of join.
+
+        For very many jobs, picking their children would shuffle all links and all children once more.
+        The book then keeps the children of other jobs too, which count for none of its jobs.
         """
         named = self.children.history(keys=broadcast_if_small(merged.children.selectExpr(*ENTITY_KEY)))
         job_keys = named.selectExpr(*JOB_KEY).union(merged.jobs.selectExpr(*JOB_KEY)).distinct()
         job_keys = broadcast_if_small(materialize(job_keys))
+        jobs = self.jobs.history(keys=job_keys)
+        if job_keys.count() > MAX_LOOKED_UP_JOBS:
+            return JobBook(jobs, self.children.history(), self.policy)
         child_keys = materialize(self.links.history(keys=job_keys).selectExpr(*ENTITY_KEY))
         children = self.children.history(keys=broadcast_if_small(child_keys))
-        return JobBook(self.jobs.history(keys=job_keys), children, self.policy)
+        return JobBook(jobs, children, self.policy)
 
     def require_same_wording(self) -> None:
         """Raise a `ValueError` if the stored facts were judged by other words than the policy's."""

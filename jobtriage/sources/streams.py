@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from jobtriage.sources import files
@@ -10,8 +12,11 @@ from jobtriage.sources.schemas import SCHEMAS, ddl
 
 DEFAULT_BATCH_BYTES = 4 * 1024**3
 
+# One limit for every source, or one for each by name, so that logs of unequal size can advance in step.
+BatchBytes = int | Mapping[str, int]
+
 
-def read_stream(sources: Sources, name: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
+def read_stream(sources: Sources, name: str, batch_bytes: BatchBytes = DEFAULT_BATCH_BYTES) -> DataFrame:
     """The rows of a source table, with its declared schema, as files arrive in its folder.
 
     The folder is read where it lies, so a restart sees every file that has come since. A batch takes
@@ -24,4 +29,5 @@ def read_stream(sources: Sources, name: str, batch_bytes: int = DEFAULT_BATCH_BY
     if files.any_match(spark, f"{folder}/[^._]*"):
         sources.check([name])
     reader = spark.readStream.schema(ddl(SCHEMAS[name]))
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(folder)
+    limit = batch_bytes[name] if isinstance(batch_bytes, Mapping) else batch_bytes
+    return reader.option("maxBytesPerTrigger", limit).parquet(folder)

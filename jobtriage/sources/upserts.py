@@ -139,8 +139,10 @@ class UpsertTable:
         rows = reduce(DataFrame.union, scans)
         if keys is not None:
             (buckets,) = keys.selectExpr(f"collect_set({self._bucket})").first()
-            near = rows.where(one_of("_bucket", buckets) if buckets else "false")
-            rows = near.join(keys, self.found_by, "left_semi").selectExpr(*rows.columns)
+            if len(buckets) < BUCKETS:
+                rows = rows.where(one_of("_bucket", buckets) if buckets else "false")
+            # Spark would push a semi join into every part, and one task would sort the keys once for each.
+            rows = rows.join(keys.select(*self.found_by).distinct(), self.found_by).selectExpr(*rows.columns)
         return rows.drop("_bucket")
 
     def _scan(self, part: _Part) -> DataFrame:

@@ -13,7 +13,7 @@ from jobtriage.functions.sql import aliased
 from jobtriage.operators.joins import broadcast_if_small
 from jobtriage.sources.catalog import Source, Sources
 from jobtriage.sources.storage import Folder, Output, materialize
-from jobtriage.sources.streams import DEFAULT_BATCH_BYTES, read_stream
+from jobtriage.sources.streams import DEFAULT_BATCH_BYTES, BatchBytes, read_stream
 from jobtriage.sources.upserts import UpsertTable
 
 
@@ -75,7 +75,7 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The main stored table as it stands."""
 
-    def writer(self, source: Source, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataStreamWriter:
+    def writer(self, source: Source, batch_bytes: BatchBytes = DEFAULT_BATCH_BYTES) -> DataStreamWriter:
         """The query over the sources' folders, ready to be given a trigger and started."""
         sources = Sources.of(self.spark, source)
         return (
@@ -85,7 +85,7 @@ class StreamJob(ABC):
             .foreachBatch(self.apply)
         )
 
-    def catch_up(self, source: Source, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
+    def catch_up(self, source: Source, batch_bytes: BatchBytes = DEFAULT_BATCH_BYTES) -> DataFrame:
         """Process whatever has arrived since the last run, stop, and return the result."""
         self.writer(source, batch_bytes).trigger(availableNow=True).start().awaitTermination()
         return self.result()

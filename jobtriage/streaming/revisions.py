@@ -22,7 +22,7 @@ from jobtriage.sources import files
 from jobtriage.sources.catalog import Source
 from jobtriage.sources.schemas import ENTITIES, INVOICE, JOB, QUOTE
 from jobtriage.sources.storage import Folder, materialize
-from jobtriage.sources.streams import DEFAULT_BATCH_BYTES
+from jobtriage.sources.streams import DEFAULT_BATCH_BYTES, BatchBytes
 from jobtriage.streaming.job import StreamJob, accumulate, cached, with_stored
 from jobtriage.vocabulary import JOB_CLOSED
 
@@ -119,7 +119,7 @@ class JobLabels(StreamJob):
         jobs = book.jobs.selectExpr(*JOB_KEY, REVISION, *RULE_FACTS).selectExpr("struct(*) AS job")
         return jobs.unionByName(book.children.selectExpr("struct(*) AS child"), allowMissingColumns=True)
 
-    def writer(self, source: Source, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataStreamWriter:
+    def writer(self, source: Source, batch_bytes: BatchBytes = DEFAULT_BATCH_BYTES) -> DataStreamWriter:
         record, settings = f"{self.folder}/_label_settings", repr((self.as_of, self.policy))
         if files.read_text(self.spark, record) != settings:
             self.facts.require_same_wording()
@@ -203,14 +203,14 @@ def stream_job_labels(
     output: Folder = None,
     as_of: date = DEFAULT_AS_OF,
     policy: Policy = DEFAULT_POLICY,
-    batch_bytes: int = DEFAULT_BATCH_BYTES,
+    batch_bytes: BatchBytes = DEFAULT_BATCH_BYTES,
 ) -> DataFrame:
     """Stream the five logs into a stored table of every job's rule label, and return it."""
     return JobLabels(spark, output, as_of, policy).catch_up(source, batch_bytes)
 
 
 def stream_money_at_risk(
-    spark: SparkSession, source: Source, output: Folder = None, batch_bytes: int = DEFAULT_BATCH_BYTES
+    spark: SparkSession, source: Source, output: Folder = None, batch_bytes: BatchBytes = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
     """Stream quotes and invoices into each account's stored money at risk, and return it."""
     return MoneyAtRisk(spark, output).catch_up(source, batch_bytes)

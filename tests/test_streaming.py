@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from jobtriage import DEFAULT_AS_OF, SourceError
 from jobtriage.operators import joins
+from jobtriage.plans import fact_store
 from jobtriage.sources import upserts
 from jobtriage.sources.upserts import UpsertTable
 from jobtriage.streaming import events, invoice_lines, revisions
@@ -104,6 +105,21 @@ def test_labels_are_the_same_when_a_batch_is_too_large_to_broadcast(
     assert_matches_definition(labels, "stream_job_labels", messy_tables)
 
 
+def test_a_batch_of_very_many_jobs_reads_no_links(spark, messy_tables, landed_tables, monkeypatch):
+    monkeypatch.setattr(fact_store, "MAX_LOOKED_UP_JOBS", 0)
+    job = revisions.JobLabels(spark)
+    monkeypatch.setattr(job.facts.links, "history", None)
+    assert_matches_definition(job.catch_up(landed_tables, **ONE_FILE), "stream_job_labels", messy_tables)
+
+
+def test_each_log_can_have_its_own_batch_size(spark, messy_tables, landed_tables):
+    job = revisions.MoneyAtRisk(spark)
+    totals = job.catch_up(landed_tables, {"quote_revisions": 1 << 30, "invoice_revisions": 1})
+    assert_matches_definition(totals, "stream_money_at_risk", messy_tables)
+    last_batches = job.documents.history().groupBy("entity_type").max("_version")
+    assert dict(last_batches.collect()) == {"quote": 0, "invoice": 2}
+
+
 @pytest.fixture
 def arrive(tmp_path):
     """Land a book's rows as new files, let a job catch up, and return its result."""

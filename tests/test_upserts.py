@@ -144,3 +144,13 @@ def test_backfilling_one_date_again_leaves_the_others(spark, tmp_path):
     history.backfill_labels(load_logs(spark, book.write(tmp_path / "second")), days[1:], path)
     stored = spark.read.parquet(path).select("as_of_date", "job_id").collect()
     assert sorted(stored) == [(days[0], 1), (days[1], 1), (days[1], 2)]
+
+
+def test_a_lookup_joins_its_keys_once_however_many_parts_there_are(spark, tmp_path, rows, capsys):
+    table = UpsertTable(spark, str(tmp_path), ["key"])
+    for version in range(3):
+        table.upsert(rows(a=version, b=version), version)
+    found = table.history(keys=rows(a=0, c=0).union(rows(a=1)))
+    found.explain()
+    assert capsys.readouterr().out.count("Join") == 1
+    assert sorted(found.collect()) == [("a", version, version) for version in range(3)]
