@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtriage.functions.sql import array_of, literal
+from jobtriage.operators import newton
 from jobtriage.operators.features import FeatureEncoder, model_input
-from jobtriage.operators.labels import ClassSizes, class_weight
-from jobtriage.operators.regression import fit_regression
+from jobtriage.operators.labels import ClassSizes, class_sizes, class_weight
+from jobtriage.operators.regression import MAX_ITERATIONS, fit_regression
 from jobtriage.operators.scoring import INTERCEPT, Scorecard, score
 from jobtriage.operators.tables import constant_table
 from jobtriage.sources.storage import materialize
@@ -26,6 +27,9 @@ log = logging.getLogger(__name__)
 
 # The inverse strength of the L2 penalty.
 DEFAULT_C = 1.0
+# MLlib's solver needs no Python workers, but some seventy passes over a dense copy of the features.
+# With more jobs than this, Newton's few passes over packed blocks cost less.
+MAX_MLLIB_JOBS = 100_000
 
 _WEIGHTS_SCHEMA = dict.fromkeys(WEIGHT_COLUMNS, "double")
 
@@ -134,7 +138,37 @@ def train(matrix: DataFrame, encoder: FeatureEncoder, c: float = DEFAULT_C) -> C
 
     It minimises the class-weighted log loss times `c`, plus half the squared coefficients. A class
     that does not occur is never predicted. With no labels at all, every class is equally likely.
+    The jobs are read twice and should be stored.
     """
+    return train_each(matrix, [encoder], c)[0]
+
+
+def train_each(
+    matrix: DataFrame, encoders: Sequence[FeatureEncoder], c: float = DEFAULT_C
+) -> list[CategoryModel]:
+    """Like `train`, with a model of its own for the features of each encoder."""
+    sizes = class_sizes(matrix)
+    if len(sizes) > 1 and sum(sizes.values()) > MAX_MLLIB_JOBS:
+        return _train_on_blocks(matrix, encoders, sizes, c)
+    return [_train_with_mllib(matrix, encoder, c) for encoder in encoders]
+
+
+def _train_on_blocks(
+    matrix: DataFrame, encoders: Sequence[FeatureEncoder], sizes: ClassSizes, c: float
+) -> list[CategoryModel]:
+    names = list(dict.fromkeys(name for encoder in encoders for name in encoder.names))
+    subsets = [list(map(names.index, encoder.names)) for encoder in encoders]
+    with newton.packed(matrix.where("target IS NOT NULL"), list(map(model_input, names))) as blocks:
+        means, deviations = newton.measure_blocks(blocks)
+        solutions = newton.fit_blocks(blocks, means, deviations, sizes, subsets, c, MAX_ITERATIONS)
+    models = []
+    for encoder, subset, solution in zip(encoders, subsets, solutions):
+        figures = (dict(zip(encoder.names, figure[subset].tolist())) for figure in (means, deviations))
+        models.append(_model_of(encoder, Scaler(*figures), [CATEGORIES[code] for code in sizes], solution))
+    return models
+
+
+def _train_with_mllib(matrix: DataFrame, encoder: FeatureEncoder, c: float) -> CategoryModel:
     names = encoder.names
     examples = materialize(examples_of(matrix, names))
     scaler, sizes = measure(examples, names)
@@ -144,7 +178,13 @@ def train(matrix: DataFrame, encoder: FeatureEncoder, c: float = DEFAULT_C) -> C
     else:
         log.warning("the labelled jobs differ too little to learn from: class sizes %s", sizes)
         solution = np.zeros((len(categories), 1 + len(names)))
-    coefficients = (dict(zip((INTERCEPT, *names), weights)) for weights in solution.tolist())
+    return _model_of(encoder, scaler, categories, solution)
+
+
+def _model_of(
+    encoder: FeatureEncoder, scaler: Scaler, categories: Sequence[str], solution: np.ndarray
+) -> CategoryModel:
+    coefficients = (dict(zip((INTERCEPT, *encoder.names), weights)) for weights in solution.tolist())
     return CategoryModel(encoder, scaler, dict(zip(categories, coefficients)))
 
 

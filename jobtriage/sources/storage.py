@@ -16,7 +16,7 @@ from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import RDD, StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -78,6 +78,17 @@ def materialize(rows: DataFrame) -> DataFrame:
         return rows.checkpoint()
 
 
+@contextmanager
+def cached_rows(rows: DataFrame) -> Iterator[RDD]:
+    """Keep rows on the executors, for many passes that Python makes over them."""
+    with _compilable_methods(rows.sparkSession):
+        cached = rows.rdd.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield cached
+    finally:
+        cached.unpersist()
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
