@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from jobtriage.functions.sql import aliased, literal
 from jobtriage.operators import metrics
 from jobtriage.operators.explanations import explain_scores
-from jobtriage.operators.features import FEATURE_GROUPS, MODEL_FEATURES, FeatureEncoder
+from jobtriage.operators.features import FEATURE_GROUPS, MODEL_FEATURES, model_input
 from jobtriage.operators.labels import DEFAULT_TEST_SHARE, add_split
 from jobtriage.operators.scoring import SCORECARD_INPUTS, read_scorecard
 from jobtriage.operators.tables import constant_table
-from jobtriage.operators.training import CategoryModel, train
+from jobtriage.operators.training import CategoryModel, train_each
 from jobtriage.plans.features import encode_jobs, load_features
 from jobtriage.plans.inputs import load, load_state
 from jobtriage.plans.scoring import scorecard_inputs
@@ -63,18 +63,24 @@ def feature_group_ablation(
 ) -> DataFrame:
     """Retrain without each group of features, and report how much held-out AUC that loses.
 
-    The features are built and split once. Every trial then fits a model of its own to all training jobs.
+    The features are built and split once. Every trial then fits a model of its own to all training jobs,
+    and scores only the test jobs.
     """
     dropped = {ALL_FEATURES: (), **FEATURE_GROUPS}
     with Scratch(spark) as scratch:
         unencoded, encoder = load_features(spark, source, as_of, policy, MODEL_FEATURES, scratch)
         labelled = add_split(encoder.encode(unencoded), DEFAULT_TEST_SHARE, seed).where("target IS NOT NULL")
-        results = {group: _trial(labelled, encoder.without(names)) for group, names in dropped.items()}
+        training = labelled.where("split = 'train'")
+        models = train_each(training, [encoder.without(names) for names in dropped.values()])
+        inputs = {name: model_input(name) for name in encoder.names}
+        test_jobs = scratch.store(metrics.held_out(labelled).selectExpr("target", "split", *aliased(inputs)))
+        n_train = training.count()
+        results = {group: _judge_trial(model, n_train, test_jobs) for group, model in zip(dropped, models)}
     table = constant_table(spark, [(group, *result) for group, result in results.items()], _TRIAL_SCHEMA)
     return table.selectExpr("*", f"{literal(results[ALL_FEATURES].macro_auc)} - macro_auc AS auc_loss")
 
 
-def _trial(labelled: DataFrame, encoder: FeatureEncoder) -> Row:
-    model = train(labelled.where("split = 'train'"), encoder)
-    holdout = metrics.judge_holdout(materialize(model.score(labelled).select(*metrics.HOLDOUT_INPUTS)))
-    return holdout.selectExpr(f"{len(encoder.names)} AS n_features", *aliased(metrics.HOLDOUT_TOTALS)).first()
+def _judge_trial(model: CategoryModel, n_train: int, test_jobs: DataFrame) -> Row:
+    holdout = metrics.judge_holdout(materialize(model.score(test_jobs).select(*metrics.HOLDOUT_INPUTS)))
+    figures = {"n_features": literal(len(model.encoder.names)), **metrics.HOLDOUT_TOTALS}
+    return holdout.selectExpr(*aliased(figures | {"n_train": literal(n_train)})).first()

@@ -1,11 +1,14 @@
 """The solver for large numbers of jobs, against the exact optimum."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from jobtriage.operators import training
+from jobtriage.operators import newton, training
 from jobtriage.operators.features import MODEL_FEATURES, FeatureEncoder
+from jobtriage.plans import diagnostics
 from jobtriage.vocabulary import COLD, URGENT
 from tests.exact_model import ExactModel
 from tests.test_model import assert_minimal, exact_fit, inputs, matrix_of, weights_of
@@ -59,3 +62,21 @@ def test_newton_copes_with_an_absent_class_a_constant_and_an_outlier(spark, alwa
     assert list(model.coefficients) == [COLD, URGENT]
     assert model.coefficients[COLD]["fixed"] == model.scaler.deviations["fixed"] == 0
     assert_minimal(weights_of(model), ExactModel(np.column_stack(list(columns.values())), targets))
+
+
+def test_models_that_share_passes_each_reach_their_own_minimum(spark, messy_tables, always_newton):
+    labelled = matrix_of(messy_tables).dropna(subset="target")
+    values, targets = inputs(labelled), labelled.target.to_numpy("int32")
+    jobs = spark.createDataFrame(pa.table(dict(zip(MODEL_FEATURES, values.T), target=targets)))
+    subsets = [slice(5, None), slice(None, 20), slice(None, None, -2)]
+    models = training.train_each(jobs, [FeatureEncoder(MODEL_FEATURES[kept], {}, {}) for kept in subsets])
+    for model, kept in zip(models, subsets, strict=True):
+        assert_minimal(weights_of(model), ExactModel(values[:, kept], targets))
+
+
+def test_the_ablation_packs_its_training_jobs_once(spark, sample_tables, always_newton):
+    with patch.object(newton, "packed", wraps=newton.packed) as packed:
+        trials = diagnostics.feature_group_ablation(spark, sample_tables).collect()
+    losses = {trial.dropped_group: trial.auc_loss for trial in trials}
+    assert packed.call_count == 1 and len(losses) == 8
+    assert min(losses["recency"], losses["behavioural"]) > 0.02 and abs(losses["frequency"]) < 0.01
