@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -120,6 +121,18 @@ def test_each_log_can_have_its_own_batch_size(spark, messy_tables, landed_tables
     assert dict(last_batches.collect()) == {"quote": 0, "invoice": 2}
 
 
+def test_a_large_batch_of_documents_is_not_joined_to_the_stored_ones(spark, arrive, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    job = revisions.MoneyAtRisk(spark)
+    first = Book().quote(1, total=Decimal(100)).invoice(1, total=Decimal(5))
+    arrive(job, first.quote(1, total=Decimal(7), account_id="B"))
+    with patch.object(job.documents, "history", wraps=job.documents.history) as history:
+        totals = arrive(job, Book().quote(1, total=Decimal(40), entity_revision=2))
+    history.assert_called_once_with(keys=None)
+    assert {row.account_id: row.money_at_risk for row in totals.collect()} == {"A": 45, "B": 7}
+    assert job.totals.history().where("_version = 1").count() == 1
+
+
 @pytest.fixture
 def arrive(tmp_path):
     """Land a book's rows as new files, let a job catch up, and return its result."""
