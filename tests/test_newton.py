@@ -8,8 +8,8 @@ import pytest
 
 from jobtriage.operators import newton, training
 from jobtriage.operators.features import MODEL_FEATURES, FeatureEncoder
-from jobtriage.plans import diagnostics
-from jobtriage.vocabulary import COLD, URGENT
+from jobtriage.plans import diagnostics, modelling
+from jobtriage.vocabulary import CATEGORIES, COLD, URGENT
 from tests.exact_model import ExactModel
 from tests.test_model import assert_minimal, exact_fit, inputs, matrix_of, weights_of
 
@@ -80,3 +80,13 @@ def test_the_ablation_packs_its_training_jobs_once(spark, sample_tables, always_
     losses = {trial.dropped_group: trial.auc_loss for trial in trials}
     assert packed.call_count == 1 and len(losses) == 8
     assert min(losses["recency"], losses["behavioural"]) > 0.02 and abs(losses["frequency"]) < 0.01
+
+
+def test_the_top_coefficients_of_a_large_fit_are_those_of_the_optimum(spark, sample_tables, always_newton):
+    exact = dict(zip(MODEL_FEATURES, exact_fit(matrix_of(sample_tables)).weights[:, 1:].T))
+    strengths = sorted((abs(weights).max() for weights in exact.values()), reverse=True)
+    top = modelling.top_coefficients(spark, sample_tables).collect()
+    assert len(top) == 72
+    for row in top:
+        assert row.weight == pytest.approx(exact[row.feature][CATEGORIES.index(row.category)], abs=0.003)
+        assert abs(exact[row.feature]).max() == pytest.approx(strengths[row.weight_rank - 1], abs=0.003)
