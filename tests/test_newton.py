@@ -11,7 +11,7 @@ from jobtriage.operators.features import MODEL_FEATURES, FeatureEncoder
 from jobtriage.plans import diagnostics, modelling
 from jobtriage.vocabulary import CATEGORIES, COLD, URGENT
 from tests.exact_model import ExactModel
-from tests.test_model import assert_minimal, exact_fit, inputs, matrix_of, weights_of
+from tests.test_model import PROBABILITIES, assert_minimal, exact_fit, indexed, inputs, matrix_of, weights_of
 
 
 @pytest.fixture
@@ -90,3 +90,11 @@ def test_the_top_coefficients_of_a_large_fit_are_those_of_the_optimum(spark, sam
     for row in top:
         assert row.weight == pytest.approx(exact[row.feature][CATEGORIES.index(row.category)], abs=0.003)
         assert abs(exact[row.feature]).max() == pytest.approx(strengths[row.weight_rank - 1], abs=0.003)
+
+
+def test_a_saved_large_fit_scores_unlabelled_jobs_like_the_optimum(spark, sample_tables, always_newton):
+    matrix = matrix_of(sample_tables)
+    unlabelled = matrix[matrix.target.isna()]
+    scored = indexed(modelling.score_unlabelled_jobs(spark, sample_tables))
+    assert list(scored.index) == list(unlabelled.index)
+    assert np.allclose(scored[PROBABILITIES], exact_fit(matrix).probabilities(inputs(unlabelled)), atol=0.001)
