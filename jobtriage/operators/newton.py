@@ -1,8 +1,12 @@
 """Class-balanced multinomial logistic regression by Newton's method, for large numbers of jobs.
 
 The jobs are packed once into compact blocks, which Spark caches. In each pass the tasks sum the loss,
-its gradient and its curvature over their blocks, and only these sums reach the driver. About a dozen
+its gradient and its curvature over their blocks, and only these sums reach the driver. About ten
 passes reach the optimum, and models on different subsets of the features share them.
+
+The curvature costs far more than the rest. Late steps move the scores of few jobs, such as those with a
+flag that all but decides their class, so late passes only correct it for these. The loss and the
+gradient, which alone define the optimum, are summed afresh over every job in every pass.
 """
 
 from __future__ import annotations
@@ -28,6 +32,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A fit ends once its next step promises less than this share of the objective.
 TOLERANCE = 1e-9
+# After a step that promises less than this share, the curvature is corrected instead of summed afresh.
+_SMALL_GAIN = 5e-4
+# A job's curvature is corrected once the log odds between two of its classes have moved by more than this.
+_MAX_DRIFT = 0.2
+# A step repeats the one before if they differ by less than this share of its length.
+_REPEATED = 0.2
+# The multiples of a repeated step from which one is chosen.
+_STRIDES = np.arange(1, 16, 0.25)
 # Few enough for an unpacked block to stay in the processor's cache.
 _BLOCK_ROWS = 1024
 _BLOCK_FIELDS = ("targets", "is_small", "small", "others")
@@ -36,6 +48,8 @@ _BLOCK_FIELDS = ("targets", "is_small", "small", "others")
 Moments = tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 # The loss, its gradient, and its curvature between each pair of classes.
 Sums = tuple[float, np.ndarray, np.ndarray]
+# A subset of the features, the weights to try on their centred values, and those of the anchor if there is one.
+Proposal = tuple[Sequence[int], np.ndarray, np.ndarray | None]
 
 
 def packed(jobs: DataFrame, inputs: Sequence[str]) -> AbstractContextManager[RDD]:
@@ -57,12 +71,13 @@ def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _unpack(block: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The targets of a block, and its values with one feature in each row."""
+    """The targets of a block, and its design: a row of ones for the intercept, then one for each feature."""
     targets, is_small, small, others = map(np.frombuffer, block, (np.int8, bool, np.int8, np.float64))
-    values = np.empty((len(is_small), len(targets)))
-    values[is_small] = small.reshape(-1, len(targets))
-    values[~is_small] = others.reshape(-1, len(targets))
-    return targets, values
+    design = np.empty((1 + len(is_small), len(targets)))
+    design[0] = 1.0
+    design[1:][is_small] = small.reshape(-1, len(targets))
+    design[1:][~is_small] = others.reshape(-1, len(targets))
+    return targets, design
 
 
 def measure_blocks(blocks: RDD) -> tuple[np.ndarray, np.ndarray]:
@@ -73,8 +88,8 @@ def measure_blocks(blocks: RDD) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _moments(block: Sequence[bytes]) -> Moments:
-    targets, values = _unpack(block)
-    count = len(targets)
+    targets, design = _unpack(block)
+    count, values = len(targets), design[1:]
     return count, values.mean(axis=1), values.var(axis=1) * count, values.min(axis=1), values.max(axis=1)
 
 
@@ -100,14 +115,13 @@ def fit_blocks(
     jobs, and takes the steps that it would take alone.
     """
     factors = np.array([1 / spread if spread else 0.0 for spread in deviations])
-    fits = [_Fit(len(sizes), len(subset), c) for subset in subsets]
+    fits = [_Fit(len(sizes), subset, factors, c) for subset in subsets]
     for _ in range(max_passes):
-        running = [(subset, fit) for subset, fit in zip(subsets, fits) if not fit.is_done]
+        running = [fit for fit in fits if not fit.is_done]
         if not running:
             break
-        proposals = [(subset, fit.proposal) for subset, fit in running]
-        in_block = partial(_block_sums, means, factors, sizes, proposals)
-        for (_, fit), sums in zip(running, blocks.map(in_block).treeReduce(_add_sums)):
+        in_block = partial(_block_sums, means, sizes, [fit.proposal for fit in running])
+        for fit, sums in zip(running, blocks.map(in_block).treeReduce(_add_sums)):
             fit.advance(*sums)
     if not all(fit.is_done for fit in fits):
         log.warning("the fit has not converged in %d passes", max_passes)
@@ -115,72 +129,120 @@ def fit_blocks(
 
 
 def _block_sums(
-    means: np.ndarray,
-    factors: np.ndarray,
-    sizes: Mapping[int, int],
-    proposals: Sequence[tuple[Sequence[int], np.ndarray]],
-    block: Sequence[bytes],
+    means: np.ndarray, sizes: Mapping[int, int], proposals: Sequence[Proposal], block: Sequence[bytes]
 ) -> list[Sums]:
-    targets, values = _unpack(block)
+    targets, whole = _unpack(block)
     labels, jobs = np.searchsorted(list(sizes), targets), np.arange(len(targets))
     counts = np.array(list(sizes.values()))
     job_weights = (counts.mean() / counts)[labels]
-    values -= means[:, None]
-    values *= factors[:, None]
+    whole[1:] -= means[:, None]
 
     sums = []
-    for subset, weights in proposals:
-        design = np.empty((1 + len(subset), len(jobs)))
-        design[0] = 1.0
-        values.take(subset, axis=0, out=design[1:], mode="clip")
-        scores = weights @ design
-        scores -= scores.max(axis=0)
-        odds = np.exp(scores)
-        totals = odds.sum(axis=0)
-        probabilities = odds / totals
-        loss = job_weights @ (np.log(totals) - scores[labels, jobs])
-        errors = probabilities * job_weights
+    for subset, weights, anchor in proposals:
+        rows = [0, *(1 + feature for feature in subset)]
+        design = whole if rows == list(range(len(whole))) else whole[rows]
+        logs = _log_probabilities(weights, design)
+        errors = np.exp(logs) * job_weights
         errors[labels, jobs] -= job_weights
-        stretched, curvatures = np.empty_like(design), []
-        for first, second in combinations(probabilities, 2):
-            np.multiply(design, np.sqrt(job_weights * first * second), out=stretched)
-            curvatures.append(stretched @ stretched.T)
-        sums.append((loss, errors @ design.T, np.array(curvatures)))
+        if anchor is None:
+            curvatures = _curvatures(design, _pair_products(logs) * job_weights)
+        else:
+            earlier = _log_probabilities(anchor, design)
+            moved = np.flatnonzero(np.ptp(logs - earlier, axis=0) > _MAX_DRIFT)
+            changes = _pair_products(logs[:, moved]) - _pair_products(earlier[:, moved])
+            curvatures = _corrections(design.take(moved, axis=1), changes * job_weights[moved])
+        sums.append((-job_weights @ logs[labels, jobs], errors @ design.T, curvatures))
     return sums
 
 
+def _log_probabilities(weights: np.ndarray, design: np.ndarray) -> np.ndarray:
+    scores = weights @ design
+    scores -= scores.max(axis=0)
+    return scores - np.log(np.exp(scores).sum(axis=0))
+
+
+def _pair_products(logs: np.ndarray) -> np.ndarray:
+    """For each pair of classes, the product of each job's two probabilities."""
+    return np.exp([first + second for first, second in combinations(logs, 2)])
+
+
+def _curvatures(design: np.ndarray, spreads: np.ndarray) -> np.ndarray:
+    """For each row of `spreads`, the sum of the jobs' outer products, weighted by it."""
+    stretched, curvatures = np.empty_like(design), []
+    for roots in np.sqrt(spreads):
+        np.multiply(design, roots, out=stretched)
+        curvatures.append(stretched @ stretched.T)
+    return np.array(curvatures)
+
+
+def _corrections(design: np.ndarray, changes: np.ndarray) -> np.ndarray:
+    """Like `_curvatures`, for weights of either sign."""
+    return (changes[:, None] * design) @ design.T
+
+
 def _add_sums(first: Sequence[Sums], second: Sequence[Sums]) -> list[Sums]:
     return [tuple(map(np.add, *of_model)) for of_model in zip(first, second)]
 
 
 class _Fit:
-    """The best weights of one model so far, and the step from them that the next pass tries."""
+    """The best weights of one model so far, in standard units, and the step from them that the next pass tries.
+
+    Its anchor is where the curvature was last summed afresh. While steps are small, passes give the change since.
+    """
 
-    def __init__(self, classes: int, features: int, c: float) -> None:
-        self.weights = np.zeros((classes, 1 + features))
+    def __init__(self, classes: int, subset: Sequence[int], factors: np.ndarray, c: float) -> None:
+        self.weights = np.zeros((classes, 1 + len(subset)))
         self.is_done = False
-        self._penalty = np.array([0.0, *[1 / c] * features])
+        self._subset = subset
+        self._factors = np.array([1.0, *factors[list(subset)]])
+        self._penalty = np.array([0.0, *[1 / c] * len(subset)])
         self._step = np.zeros_like(self.weights)
         self._objective = np.inf
+        self._is_close = False
+        self._anchor = self._anchor_curvatures = None
 
     @property
-    def proposal(self) -> np.ndarray:
-        return self.weights - self._step
+    def proposal(self) -> Proposal:
+        anchor = self._anchor * self._factors if self._is_close else None
+        return self._subset, (self.weights - self._step) * self._factors, anchor
 
     def advance(self, loss: float, gradient: np.ndarray, curvatures: np.ndarray) -> None:
         """Given the sums at the proposal, accept it and find the next step, or else halve the step."""
-        objective = loss + (self._penalty * self.proposal**2).sum() / 2
+        tried = self.weights - self._step
+        objective = loss + (self._penalty * tried**2).sum() / 2
         if not np.isfinite(objective):
             raise ValueError("the features hold values that are not finite")
         if objective > self._objective:
             self._step /= 2
             return
-        self.weights, self._objective = self.proposal, objective
-        gradient = (gradient + self._penalty * self.weights).ravel()
-        step = np.linalg.solve(self._hessian(curvatures), gradient)
-        by_class = step.reshape(self.weights.shape)
-        self._step = by_class - by_class.mean(axis=0)
-        self.is_done = gradient @ step / 2 <= TOLERANCE * objective
+        self.weights, self._objective = tried, objective
+        if self._is_close:
+            curvatures = self._anchor_curvatures + curvatures
+        else:
+            self._anchor, self._anchor_curvatures = tried, curvatures
+        gradient = gradient * self._factors + self._penalty * tried
+        hessian = self._hessian(curvatures * np.outer(self._factors, self._factors))
+        step = np.linalg.solve(hessian, gradient.ravel()).reshape(tried.shape)
+        step -= step.mean(axis=0)
+        gain = np.vdot(gradient, step) / 2
+        self._is_close, self.is_done = gain <= _SMALL_GAIN * objective, gain <= TOLERANCE * objective
+        is_repeated = np.linalg.norm(step - self._step) < _REPEATED * np.linalg.norm(step)
+        self._step = step * self._stride(gradient, step) if self._is_close and is_repeated else step
+
+    def _stride(self, gradient: np.ndarray, step: np.ndarray) -> float:
+        """How many times to take a step that repeats the one before.
+
+        Where a flag decides the class, the loss falls exponentially. Newton's method then repeats one step
+        until the penalty stops it, which takes the more passes the more jobs there are. This is the minimum
+        of the penalty plus an exponential that has the slope and the curvature of the loss.
+        """
+        slope = np.vdot(gradient - self._penalty * self.weights, step)
+        curvature = np.vdot(gradient - self._penalty * step, step)
+        if min(slope, curvature) <= 0:
+            return 1.0
+        losses = slope**2 / curvature * np.expm1(-curvature / slope * _STRIDES)
+        penalties = [(self._penalty * (self.weights - stride * step) ** 2).sum() / 2 for stride in _STRIDES]
+        return _STRIDES[np.argmin(losses + penalties)]
 
     def _hessian(self, curvatures: np.ndarray) -> np.ndarray:
         classes = np.eye(len(self.weights))

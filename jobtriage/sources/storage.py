@@ -80,9 +80,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached_rows(rows: DataFrame) -> Iterator[RDD]:
-    """Keep rows on the executors, for many passes that Python makes over them."""
+    """Keep rows on the executors as tuples, for many passes that Python makes over them."""
     with _compilable_methods(rows.sparkSession):
-        cached = rows.rdd.persist(StorageLevel.MEMORY_AND_DISK)
+        # The JVM pickles bytes as text, which every pass would decode. So Python pickles them anew, once.
+        cached = rows.rdd.map(tuple).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield cached
     finally:

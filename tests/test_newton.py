@@ -36,6 +36,40 @@ def test_many_jobs_are_fitted_in_few_passes(spark):
     assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("large fit")) <= 16
 
 
+@pytest.mark.parametrize("copies", [5, 100])
+def test_a_flag_that_decides_the_class_takes_few_passes_at_any_size(spark, always_newton, copies):
+    draw = np.random.default_rng(0)
+    values = np.column_stack([draw.normal(size=(3000, 4)), draw.random(3000) < 0.06])
+    targets = np.where(values[:, 4], 0, (values[:, :4] + draw.gumbel(size=(3000, 4))).argmax(axis=1))
+    values, targets = np.tile(values, (copies, 1)), np.tile(targets, copies)
+    columns = dict(zip(("a", "b", "c", "d", "cancelled"), values.T))
+    jobs = spark.createDataFrame(pa.table({**columns, "target": targets.astype("int32")})).coalesce(4)
+
+    with patch.object(newton._Fit, "advance", autospec=True, side_effect=newton._Fit.advance) as passes:
+        model = training.train(jobs, FeatureEncoder(tuple(columns), {}, {}))
+    assert np.allclose(weights_of(model)[:, 1:], ExactModel(values, targets).weights[:, 1:], atol=0.003)
+    assert passes.call_count <= 11
+
+
+def test_the_curvature_is_corrected_for_exactly_the_jobs_that_moved():
+    draw = np.random.default_rng(0)
+    examples = np.column_stack([np.arange(900) % 3, draw.normal(size=900), draw.random(900) < 0.1])
+    (batch,) = newton._pack([pa.record_batch([examples.tolist()], names=["example"])])
+    block = [field[0].as_py() for field in batch]
+
+    def sums_at(weights, anchor):
+        return newton._block_sums(np.zeros(2), dict.fromkeys(range(3), 300), [([0, 1], weights, anchor)], block)[0]
+
+    earlier = draw.normal(size=(3, 3))
+    later = earlier + np.outer([2, -1, -1], [0, 0, 1])
+    with patch.object(newton, "_corrections", wraps=newton._corrections) as corrections:
+        loss, gradient, change = sums_at(later, earlier)
+    assert corrections.call_args.args[0].shape[1] == examples[:, 2].sum()
+    for corrected, fresh in zip((loss, gradient, sums_at(earlier, None)[2] + change), sums_at(later, None)):
+        assert np.allclose(corrected, fresh)
+    assert not sums_at(earlier, earlier)[2].any()
+
+
 @pytest.mark.parametrize("tables", ["sample_tables", "messy_tables"])
 def test_newton_reaches_the_minimum_on_all_features(spark, request, always_newton, tables):
     matrix = matrix_of(request.getfixturevalue(tables))
