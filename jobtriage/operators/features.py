@@ -9,11 +9,11 @@ from functools import partial
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from jobtriage.functions.keys import JOB_KEY
+from jobtriage.functions.keys import JOB_KEY, text_key
 from jobtriage.functions.sql import aliased, first_match, flag, literal, one_of
 from jobtriage.operators.engagement import category_counts
 from jobtriage.operators.tables import constant_table
-from jobtriage.sources.storage import run_together
+from jobtriage.sources.storage import Scratch, run_together
 from jobtriage.vocabulary import JOB_CANCELLED
 
 
@@ -131,6 +131,9 @@ MISSING_MARKERS = {
     "staleness_bucket": 0.0,
 }
 
+# The features that are always 0 or 1.
+_FLAGS = {*(name for name in DEFINITIONS if name.startswith(("has_", "fe_has_"))), *BEHAVIOUR, *CONVERSION}
+
 
 def model_input(name: str) -> str:
     """An encoded feature as a model sees it: a double that is never null."""
@@ -142,6 +145,24 @@ def select_features(state: DataFrame, names: Sequence[str]) -> DataFrame:
     return state.selectExpr(*JOB_KEY, *aliased({name: DEFINITIONS.get(name, name) for name in names}))
 
 
+def store_features(features: DataFrame, scratch: Scratch) -> DataFrame:
+    """Store what `select_features` gave in as few columns as possible, and read the same rows back.
+
+    Parquet takes nearly as long over a flag as over any other value, so the flags are kept as the bits
+    of one number. The text key and the logarithms of stored amounts are derived again by whoever reads them.
+    """
+    names = features.columns
+    flags = [name for name in names if name in _FLAGS]
+    bits = " | ".join(["0L", *(f"shiftleft(bigint({name}), {bit})" for bit, name in enumerate(flags))])
+    derived = {
+        "job_key": text_key("job_id"),
+        **_logarithms(*names),
+        **{name: f"int(shiftright(_flags, {bit}) & 1)" for bit, name in enumerate(flags)},
+    }
+    stored = scratch.store(features.selectExpr(*(name for name in names if name not in derived), f"{bits} AS _flags"))
+    return stored.selectExpr(*aliased({name: derived.get(name, name) for name in names}))
+
+
 def fit_medians(features: DataFrame, names: Sequence[str]) -> dict[str, float]:
     """The exact medians of those features that can be missing and have a value somewhere.
 

@@ -12,7 +12,7 @@ from jobtriage.functions.sql import aliased, flag
 from jobtriage.operators import features
 from jobtriage.operators.correlation import correlate_strongest, rank_by_target_correlation
 from jobtriage.operators.engagement import measure_engagement
-from jobtriage.operators.features import MODEL_FEATURES, FeatureEncoder, select_features
+from jobtriage.operators.features import MODEL_FEATURES, FeatureEncoder, select_features, store_features
 from jobtriage.operators.joins import account_join
 from jobtriage.operators.labels import attach_stored_labels
 from jobtriage.plans.inputs import (
@@ -53,7 +53,8 @@ def load_features(
     inputs = FeatureEncoder.inputs(names)
     label = [name for name in ("v1_category", "v1_money_at_risk", "target") if name in labelled.columns]
     kept = ["job_key", "status", *inputs, "sent_quote_amount", *label]
-    unencoded = (scratch.store if scratch else materialize)(select_features(labelled, kept))
+    selected = select_features(labelled, kept)
+    unencoded = store_features(selected, scratch) if scratch else materialize(selected)
     return unencoded, FeatureEncoder.fit(unencoded, names)
 
 

@@ -8,13 +8,14 @@ import pyarrow as pa
 import pytest
 
 from jobtriage.operators import metrics, regression
-from jobtriage.operators.features import MISSING_MARKERS, MODEL_FEATURES, FeatureEncoder
+from jobtriage.operators.features import EXTENDED_FEATURES, MISSING_MARKERS, MODEL_FEATURES, FeatureEncoder
 from jobtriage.operators.scoring import INTERCEPT, score
 from jobtriage.operators.training import CategoryModel, train
 from jobtriage.plans import modelling
-from jobtriage.plans.features import feature_list, impute_recency_features, recency_features
+from jobtriage.plans.features import feature_list, impute_recency_features, load_features, recency_features
+from jobtriage.policy import DEFAULT_AS_OF, DEFAULT_POLICY
 from jobtriage.sources.schemas import STORED_LABELS
-from jobtriage.sources.storage import Output
+from jobtriage.sources.storage import Output, Scratch
 from jobtriage.vocabulary import CATEGORIES, COLD, PROBABILITY_COLUMNS, URGENT, WEIGHT_COLUMNS
 from tests.books import Book, messy_book
 from tests.checks import assert_stratified, by_job, defined
@@ -217,6 +218,16 @@ def test_lead_source_flags_are_named_beside_their_weights(spark, messy_tables):
     assert len(named) == 5 and named == set(encoding.select("feature", "lead_source").collect())
 
 
+@pytest.mark.parametrize("names", [MODEL_FEATURES, EXTENDED_FEATURES])
+def test_working_features_are_stored_in_few_columns_and_come_back_whole(spark, messy_tables, names):
+    whole, encoder = load_features(spark, messy_tables, DEFAULT_AS_OF, DEFAULT_POLICY, names)
+    with Scratch(spark) as scratch:
+        stored, stored_encoder = load_features(spark, messy_tables, DEFAULT_AS_OF, DEFAULT_POLICY, names, scratch)
+        assert stored.dtypes == whole.dtypes and stored_encoder == encoder
+        assert sorted(stored.collect()) == sorted(whole.collect())
+        assert len(spark.read.parquet(*stored.inputFiles()).columns) < 0.6 * len(whole.columns)
+
+
 def test_a_saved_model_scores_a_job_alike_in_any_company(spark, messy_tables, tmp_path):
     scored = indexed(modelling.score_unlabelled_jobs(spark, messy_tables, tmp_path))
     matrix = matrix_of(messy_tables)
