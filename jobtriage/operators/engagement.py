event_gaps: shuffle each event time once

Symptom: event_gaps shuffled 111 MB for a 24 MB table of 2.4 million events.
Evidence: Nearly every event crossed two shuffles as its own row, 38 MB to count repeats and 54 MB to be ordered within its hour.
Fix: One aggregate gathers the distinct times of each account and hour before the shuffle and measures the gaps inside it. Repeated rows still combine in each task.
Effect: at 1 GB of input CPU 414 -> 334 s, shuffle 1.17 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 369 -> 152 MB; at 6 GB of input CPU 1252 -> 924 s, shuffle 7.14 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 25 -> 28 s, peak JVM execution memory of a task 638 -> 308 MB; with hot keys, at 1 GB of input CPU 380 -> 278 s, shuffle 1.11 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 369 -> 152 MB.

@@ -104,17 +104,21 @@ def gaps_between_events(events: DataFrame, block_seconds: int = 3600) -> DataFra
 
     Gaps are measured inside blocks of time and then between the blocks, so a busy account is never
     sorted in one task. The mean needs no order at all: it is the whole span over the gaps in it.
+
+    Each task gathers the distinct times of a block before the shuffle, so a time is shuffled once,
+    without its own copy of the account, and however often a row is repeated.
     """
     since_epoch = "CAST(action_timestamp - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(18, 6))"
-    instants = (
+    gaps = "zip_with(times, slice(times, 2, size(times)), (earlier, later) -> later - earlier)"
+    span = {"first": "times[0]", "last": "element_at(times, -1)", "longest": f"coalesce(array_max({gaps}), 0)"}
+    blocks = (
         events.where("account_id IS NOT NULL AND action_timestamp IS NOT NULL")
-        .groupBy("account_id", "action_timestamp")
-        .agg(*columns({"events": "count(*)"}))
-        .selectExpr("account_id", "events", f"bigint({since_epoch} * 1000000) AS micros")
-        .selectExpr("account_id", "events", "micros AS first", "micros AS last", "0L AS longest")
-        .selectExpr("*", f"first DIV {block_seconds * 1_000_000} AS block")
+        .selectExpr("account_id", f"bigint({since_epoch} * 1000000) AS micros")
+        .selectExpr("*", f"micros DIV {block_seconds * 1_000_000} AS block")
+        .groupBy("account_id", "block")
+        .agg(*columns({"events": "count(*)", "times": "sort_array(collect_set(micros))"}))
+        .selectExpr("account_id", "events", *aliased(span))
     )
-    blocks = _merge_spans(instants, ["account_id", "block"])
     return _merge_spans(blocks, ["account_id"]).selectExpr(
         "account_id",
         "events",
