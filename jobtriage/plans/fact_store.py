@@ -8,13 +8,16 @@ from jobtriage.functions.keys import ENTITY_KEY, JOB_KEY
 from jobtriage.operators.facts import RULE_FACTS, JobBook
 from jobtriage.operators.joins import broadcast_if_small
 from jobtriage.operators.revisions import REVISION, latest_revision
+from jobtriage.operators.tables import stack
 from jobtriage.policy import Policy
 from jobtriage.sources import files
 from jobtriage.sources.storage import materialize, run_together
-from jobtriage.sources.upserts import UpsertTable
+from jobtriage.sources.upserts import BUCKETS, UpsertTable
 
 # The children of more jobs than this lie in every bucket and are too many to broadcast.
 MAX_LOOKED_UP_JOBS = 100_000
+# More keys than this lie in 95% of the buckets, so a pass to list their buckets would save nothing.
+MAX_BUCKETED_KEYS = 3 * BUCKETS
 
 
 class FactStore:
@@ -59,14 +62,20 @@ class FactStore:
         For very many jobs, picking their children would shuffle all links and all children once more.
         The book then keeps the children of other jobs too, which count for none of its jobs.
         """
-        named = self.children.history(keys=broadcast_if_small(merged.children.selectExpr(*ENTITY_KEY)))
-        job_keys = named.selectExpr(*JOB_KEY).union(merged.jobs.selectExpr(*JOB_KEY)).distinct()
+        arrived = merged.children.dropna(subset=ENTITY_KEY)
+        arrived_keys = broadcast_if_small(arrived.selectExpr(*ENTITY_KEY))
+        # The newest part holds the arrived rows themselves. This filter takes its scan out of the plan.
+        is_earlier = f"_version < {self.children.versions()[-1]}"
+        earlier = _history_of(self.children, arrived_keys, arrived.count()).where(is_earlier)
+        job_keys = stack(rows.selectExpr(*JOB_KEY) for rows in (earlier, arrived, merged.jobs)).distinct()
         job_keys = broadcast_if_small(materialize(job_keys))
-        jobs = self.jobs.history(keys=job_keys)
-        if job_keys.count() > MAX_LOOKED_UP_JOBS:
+        job_count = job_keys.count()
+        jobs = _history_of(self.jobs, job_keys, job_count)
+        if job_count > MAX_LOOKED_UP_JOBS:
             return JobBook(jobs, self.children.history(), self.policy)
-        child_keys = materialize(self.links.history(keys=job_keys).selectExpr(*ENTITY_KEY))
-        children = self.children.history(keys=broadcast_if_small(child_keys))
+        links = _history_of(self.links, job_keys, job_count)
+        child_keys = materialize(links.selectExpr(*ENTITY_KEY).distinct())
+        children = _history_of(self.children, broadcast_if_small(child_keys), job_count)
         return JobBook(jobs, children, self.policy)
 
     def require_same_wording(self) -> None:
@@ -77,3 +86,11 @@ class FactStore:
             files.write_text(self.spark, record, wording)
         elif files.read_text(self.spark, record) != wording:
             raise ValueError(f"the facts in {self.folder} rest on other words; use a new folder")
+
+
+def _history_of(table: UpsertTable, keys: DataFrame, count: int) -> DataFrame:
+    """The stored rows of about `count` distinct keys. The count picks the plan and never the rows."""
+    if count <= MAX_BUCKETED_KEYS:
+        return table.history(keys=keys)
+    rows = table.history()
+    return rows.join(keys, table.found_by).selectExpr(*rows.columns)

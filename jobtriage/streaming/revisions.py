@@ -132,10 +132,16 @@ class JobLabels(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as rows:
+            # Fill the cache first, or the two writes that run side by side would each read the files.
+            rows.count()
             jobs = rows.where("job IS NOT NULL").selectExpr("job.*")
             children = rows.where("child IS NOT NULL").selectExpr("child.*")
             merged = self.facts.merge(JobBook(jobs, children), batch_id)
-        self._judge(self.facts.affected_by(merged) if batch_id else merged)
+        self._judge(self._affected_by(merged) if batch_id else merged)
+
+    def _affected_by(self, merged: JobBook) -> JobBook:
+        with cached(merged.children.selectExpr(*ENTITY_KEY, "job_id")) as children:
+            return self.facts.affected_by(JobBook(merged.jobs, children))
 
     def _judge(self, book: JobBook) -> None:
         """Labels follow from the facts alone, so storing them again after a stop does no harm."""
